@@ -1,0 +1,145 @@
+"""Building blocks that keep jobs parallel and bounded whatever the size and skew of their input."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import add, and_
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
+
+from lakeferry.functions.arithmetic import MIB, whole_div
+from lakeferry.functions.sql_text import identifier
+from lakeferry.session import prepare, ship_package
+
+BROADCAST_BYTES = 64 * MIB
+METADATA_ROWS = 1_000_000
+
+# File work is sized by bytes; opening an object costs about as much as moving this many.
+BYTES_PER_TASK = 1024 * MIB
+BYTES_PER_OPEN = MIB // 4
+MAX_TASKS = 100_000
+
+_NUMBERS_PER_ROW = 65_536
+
+
+def materialize(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint a frame to the shared folder and evaluate aggregates over it in the same pass.
+
+    The metrics always include ``rows``. Afterwards a lost executor can't make Spark compute the
+    frame again, which matters where computing it touches files or samples rows.
+    """
+    prepare(frame.sparkSession)
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
+    return frame.observe(observation, *named).checkpoint(), observation.get
+
+
+def lookup_side(frame: DataFrame) -> DataFrame:
+    """Prepare the smaller side of a join: broadcast if its measured size allows, else shuffled.
+
+    Either way it is materialized, which lets adaptive execution split the other side's hot keys;
+    it can't do that in a join that reads straight from an aggregation.
+    """
+    return measured_lookup_side(frame)[0]
+
+
+def measured_lookup_side(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """`lookup_side` with the metrics of `materialize`."""
+    row_bytes = reduce(add, map(_field_bytes, frame.schema), F.lit(32).cast("bigint"))
+    frozen, measured = materialize(frame, bytes=F.sum(row_bytes), **metrics)
+    return frozen.hint("broadcast" if (measured["bytes"] or 0) <= BROADCAST_BYTES else "merge"), measured
+
+
+def _field_bytes(field: StructField) -> Column:
+    value = F.col(identifier(field.name))
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+    if isinstance(field.dataType, AtomicType):
+        return F.lit(8)
+    return F.coalesce(F.octet_length(F.to_json(value)), F.lit(0)) + 16
+
+
+def collect_metadata(frame: DataFrame, what: str) -> list[Row]:
+    """Collect a frame that describes data, such as tables or partitions; refuse one that is too large."""
+    rows = frame.limit(METADATA_ROWS + 1).collect()
+    if len(rows) > METADATA_ROWS:
+        raise ValueError(f"more than {METADATA_ROWS} {what}")
+    return rows
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame without rows that the optimizer knows to be empty."""
+    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which null matches null; the keys come from the left side."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = reduce(and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    Catalyst copies a column's expression into every filter that it pushes past it. It pushes no
+    filter past the generator that yields the column.
+    """
+    kept = [identifier(name) for name in frame.columns if name not in columns]
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return frame.select(*kept, F.inline(F.array(values)))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Repartition before heavy row work, but only if the rows come from fewer files than there are cores."""
+    spark = frame.sparkSession
+    if 0 < len(frame.inputFiles()) < spark.sparkContext.defaultParallelism:
+        return frame.repartition(shuffle_width(spark), *keys)
+    return frame
+
+
+def explode_count(frame: DataFrame, count: str, number: str) -> DataFrame:
+    """Repeat each row ``count`` times, numbered from 1. A row with a huge count is shared among tasks."""
+    last_block = whole_div(F.col(count) - 1, _NUMBERS_PER_ROW)
+    blocks = frame.withColumn("_block", F.explode(F.when(F.col(count) > 0, F.sequence(F.lit(0), last_block))))
+    before = F.col("_block") * _NUMBERS_PER_ROW
+    numbers = F.sequence(before + 1, F.least(before + _NUMBERS_PER_ROW, F.col(count)))
+    return blocks.repartition(shuffle_width(frame.sparkSession)).withColumn(number, F.explode(numbers)).drop("_block")
+
+
+def task_count(spark: SparkSession, objects: int, total_bytes: float | None = 0) -> int:
+    """How many tasks to use for file work.
+
+    Adaptive execution would size them by the rows that name the files, not by the bytes behind them.
+    """
+    by_cost = math.ceil((objects * BYTES_PER_OPEN + (total_bytes or 0)) / BYTES_PER_TASK)
+    return max(1, min(objects, MAX_TASKS, max(by_cost, spark.sparkContext.defaultParallelism)))
+
+
+def with_task_results(frame: DataFrame, inputs: Sequence[str], outputs: str, work: Callable[..., dict]) -> DataFrame:
+    """Call ``work(**inputs)`` for each row inside the tasks, and add what it returns as columns.
+
+    This is for file operations, which Spark has no expression for. ``outputs`` is a DDL schema;
+    columns that a result leaves out are null.
+    """
+    ship_package(frame.sparkSession)
+    added = StructType.fromDDL(outputs)
+    arrow_schema = to_arrow_schema(added)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results = [work(**row) for row in batch.select(inputs).to_pylist()]
+            columns = pa.RecordBatch.from_pylist(results, arrow_schema).columns
+            yield pa.RecordBatch.from_arrays(batch.columns + columns, batch.schema.names + arrow_schema.names)
+
+    return frame.mapInArrow(run, StructType(frame.schema.fields + added.fields))
