@@ -26,6 +26,11 @@ class LakeLayout:
         if self.table_level < max(1, self.prefix.count("/")):
             raise ValueError(f"table level {self.table_level} lies above the folder {self.root!r}")
 
+    @classmethod
+    def of_table(cls, folder: str) -> LakeLayout:
+        """The layout in which this folder is the only table."""
+        return cls(folder, folder.strip("/").count("/") + 1)
+
     @property
     def prefix(self) -> str:
         return f"{self.root.strip('/')}/" if self.root else ""
@@ -57,3 +62,8 @@ def partition_value(folders: str, name: str) -> str:
     """SQL for the value of the first ``name=`` step in a folder path; null without such a step."""
     pattern = literal(rf"(?:\A|/){re.escape(name)}=([^/]*)")
     return f"get(regexp_extract_all({folders}, {pattern}, 1), 0)"
+
+
+def parent_folder(path: str) -> str:
+    """SQL for what stands before a path's last slash."""
+    return f"left({path}, length({path}) - length(substring_index({path}, '/', -1)) - 1)"

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakeferry.functions.arithmetic import ceil_div, whole_div
+from lakeferry.functions.arithmetic import ceil_div
 from lakeferry.operators.ordering import scan_in_order
 from lakeferry.operators.scaling import collect_metadata
 
@@ -18,40 +20,70 @@ TIME_LIMIT_SECONDS = 900
 OVERHEAD_MS = 500
 BYTES_PER_MS = 50_000
 
+_CLASSES_PER_DOUBLING = 32
+
+
+class _Stretch(NamedTuple):
+    """Consecutive batches that have the same room left."""
+
+    first_batch: int
+    batches: int
+    room_ms: int
+
+
+class _Allotment(NamedTuple):
+    """Consecutive members of a size class that go to consecutive batches, equally many to each."""
+
+    size_class: int
+    first_place: int
+    last_place: int
+    first_batch: int
+    per_batch: int
+
 
 def pack_batches(listing: DataFrame, limit_ms: int = TIME_LIMIT_SECONDS * 1000) -> DataFrame:
     """Give each object a ``batch_no`` so that no batch's ``cost_ms`` passes the limit.
 
     An ``oversize`` object, which passes it alone, gets a batch of its own.
 
-    This is next-fit decreasing over size classes. An object's class is how many of its kind fit a
-    batch, so there are at most ``limit_ms / OVERHEAD_MS`` classes however many objects there are.
-    Only the classes are laid out in sequence; an object's batch then follows from its place in its
-    class. Every batch but the last is more than half full, and most are nearly full.
+    This is first-fit decreasing over size classes whose costs differ by about 2%. There are a few
+    hundred of those however many objects there are, and only they are fitted in sequence. An object's
+    batch then follows from its place in its class.
     """
     cost = OVERHEAD_MS + ceil_div(F.col("size"), BYTES_PER_MS)
-    objects = listing.select("path", cost.alias("cost_ms"), whole_div(F.lit(limit_ms), cost).alias("per_batch"))
-    classes = objects.groupBy("per_batch").agg(F.count("*").alias("members"), F.max("cost_ms").alias("cost_ms"))
-    starts = _class_starts(collect_metadata(classes, "size classes"), limit_ms)
-
-    placed = scan_in_order(objects, ["per_batch"], ["path"], totals={"place": F.lit(1)})
-    slot = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.col("per_batch").cast("int")] + F.col("place")
-    batch_no = ceil_div(slot, F.greatest("per_batch", F.lit(1)))
-    return placed.select("path", "cost_ms", (F.col("per_batch") == 0).alias("oversize"), batch_no.alias("batch_no"))
-
-
-def _class_starts(classes: list[Row], limit_ms: int) -> list[int]:
-    """For each class, how many slots of its own size lie before its first object. Large objects come first."""
-    starts = [0] * (limit_ms // OVERHEAD_MS + 1)
-    batches, room_ms = 0, 0
-    for size_class in sorted(classes):
-        slots = max(size_class.per_batch, 1)
-        free_slots = room_ms // size_class.cost_ms
-        starts[size_class.per_batch] = batches * slots - free_slots
-        overflow = size_class.members - free_slots
-        if overflow <= 0:
-            room_ms -= size_class.members * size_class.cost_ms
-        else:
-            batches += -(-overflow // slots)
-            room_ms = max(limit_ms - ((overflow - 1) % slots + 1) * size_class.cost_ms, 0)
-    return starts
+    size_class = F.greatest(F.floor(F.log2(limit_ms / cost) * _CLASSES_PER_DOUBLING), F.lit(-1))
+    objects = listing.select("path", cost.alias("cost_ms"), size_class.alias("size_class"))
+
+    classes = objects.groupBy("size_class").agg(F.count("*").alias("members"), F.max("cost_ms").alias("cost_ms"))
+    fitted = [each._asdict() for each in _first_fit(sorted(collect_metadata(classes, "size classes")), limit_ms)]
+    schema = pa.schema(dict.fromkeys(_Allotment._fields, pa.int64()))
+    allotments = listing.sparkSession.createDataFrame(pa.Table.from_pylist(fitted, schema))
+
+    return (
+        scan_in_order(objects, ["size_class"], ["path"], totals={"place": F.lit(1)})
+        .join(F.broadcast(allotments), "size_class")
+        .where("place BETWEEN first_place AND last_place")
+        .selectExpr(
+            "path",
+            "cost_ms",
+            f"cost_ms > {limit_ms} AS oversize",
+            "first_batch + (place - first_place) div per_batch AS batch_no",
+        )
+    )
+
+
+def _first_fit(classes: list[Row], limit_ms: int) -> Iterator[_Allotment]:
+    """Put each class, costliest first, into the earliest batches that have room for its costliest member."""
+    stretches = [_Stretch(1, sum(each.members for each in classes), limit_ms)]
+    for size_class, members, cost_ms in classes:
+        cost_ms, placed, index = min(cost_ms, limit_ms), 0, 0
+        while placed < members:
+            first_batch, batches, room_ms = stretches[index]
+            if per_batch := min(room_ms // cost_ms, members - placed):
+                used = min(batches, (members - placed) // per_batch)
+                yield _Allotment(size_class, placed + 1, placed + used * per_batch, first_batch, per_batch)
+                placed += used * per_batch
+                stretches[index] = _Stretch(first_batch, used, room_ms - per_batch * cost_ms)
+                if used < batches:
+                    stretches.insert(index + 1, _Stretch(first_batch + used, batches - used, room_ms))
+            index += 1

@@ -2,15 +2,17 @@
 
 Both are regularized linear models over what is known before a copy starts. Features are coarse, so
 the log is first reduced to one weighted row per combination; fitting then costs the same for any
-length of log. Buckets are hashed into the feature vector, so an unseen one needs no special case.
+length of log. A bucket that is unseen, or too rare for the vocabulary, counts as an average one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml import Estimator, Model, regression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ SIZE_CLASSES = {
 }
 
 _SETTINGS = ("chunk_size", "max_workers", "checksum")
-_FEATURE_SLOTS = 512
+_VOCABULARY_SIZE = 1000
 _CELLS_PER_TASK = 100_000
 
 _PARTS = f"if(source_size >= {MIN_PART_SIZE}, ceil(source_size / greatest(coalesce(chunk_size, {DEFAULT_CHUNK_SIZE}), 1)), 1)"
@@ -49,9 +51,11 @@ class ModelSpec:
     """What a model predicts and from which features, all as SQL over a copy's columns."""
 
     output: str
-    family: str
+    learner: Callable[..., Estimator]
+    model_type: type[Model]
     label: str
-    features: dict[str, str]
+    categories: dict[str, str]
+    numbers: dict[str, str]
     # Turns the regression's `prediction` into the output.
     finish: str
     # The output while there is nothing to learn from.
@@ -59,14 +63,22 @@ class ModelSpec:
     # How many copies' worth of evidence pull every effect towards zero.
     prior_strength: float
 
+    @property
+    def features(self) -> dict[str, str]:
+        terms = ", ".join(f"concat('{name}=', {value})" for name, value in self.categories.items())
+        return {"terms": f"array({terms})", **self.numbers}
+
 
 SECONDS = ModelSpec(
     output="predicted_seconds",
-    family="gaussian",
+    learner=partial(regression.LinearRegression, solver="normal", standardization=False),
+    model_type=regression.LinearRegressionModel,
     label=f"ln(actual_seconds) - ln({_NOMINAL_SECONDS})",
-    features={
-        "bucket_regime": f"concat({_MOVING_SHARE} > 0.5, ' ', source_bucket)",
-        "hour": "string(hour(started_at))",
+    categories={
+        "bucket": f"concat(if({_MOVING_SHARE} > 0.5, 'speed of ', 'latency of '), source_bucket)",
+        "hour": "hour(started_at)",
+    },
+    numbers={
         "moving": _MOVING_SHARE,
         "moving_workers": f"{_MOVING_SHARE} * round(log2({_WORKERS}), 1)",
         "moving_checksum": f"{_MOVING_SHARE} * int(checksum <=> true)",
@@ -74,14 +86,15 @@ SECONDS = ModelSpec(
     },
     finish=f"round(exp(least(greatest(prediction, -9), 30)), 6) * {_NOMINAL_SECONDS}",
     fallback=1.0,
-    prior_strength=5,
+    prior_strength=1,
 )
 FAILURE = ModelSpec(
     output="failure_probability",
-    family="binomial",
+    learner=partial(regression.GeneralizedLinearRegression, family="binomial", tol=1e-3),
+    model_type=regression.GeneralizedLinearRegressionModel,
     label="double(failed)",
-    features={
-        "bucket": "source_bucket",
+    categories={"bucket": "source_bucket"},
+    numbers={
         "refused": f"double({_REFUSED})",
         "large": f"double(source_size >= {MIN_PART_SIZE})",
         "log_parts": f"round(log2({_PARTS}))",
@@ -96,7 +109,8 @@ FAILURE = ModelSpec(
 @dataclass(frozen=True)
 class CopyModel:
     spec: ModelSpec
-    regression: GeneralizedLinearRegressionModel | None
+    vocabulary: list[str]
+    fitted: Model | None = None
 
     @classmethod
     def fit(cls, spec: ModelSpec, examples: DataFrame) -> CopyModel:
@@ -107,32 +121,38 @@ class CopyModel:
         )
         cells, measured = materialize(cells, examples=F.sum("weight"))
         if not measured["rows"]:
-            return cls(spec, None)
-        learner = GeneralizedLinearRegression(
-            family=spec.family, weightCol="weight", regParam=spec.prior_strength / measured["examples"], tol=1e-4
-        )
-        return cls(spec, learner.fit(_hashed(cells.coalesce(1 + measured["rows"] // _CELLS_PER_TASK), spec)))
+            return cls(spec, [])
+        cells = cells.coalesce(1 + measured["rows"] // _CELLS_PER_TASK)
+        terms = cells.select(F.explode("terms").alias("term"), "weight").groupBy("term").agg(F.sum("weight").alias("uses"))
+        model = cls(spec, [row.term for row in terms.orderBy(F.desc("uses"), "term").take(_VOCABULARY_SIZE)])
+        learner = spec.learner(weightCol="weight", regParam=spec.prior_strength / measured["examples"])
+        return replace(model, fitted=learner.fit(model._vectorized(cells)))
 
     @classmethod
     def load(cls, spec: ModelSpec, folder: str) -> CopyModel:
         card = filesystem.read_json(f"{folder}/card.json")
         if card is None or card["features"] != spec.features:
             raise ValueError(f"{folder} holds no model of {spec.output} with the current features")
-        return cls(spec, GeneralizedLinearRegressionModel.load(f"{folder}/regression") if card["fitted"] else None)
+        return cls(spec, card["vocabulary"], spec.model_type.load(f"{folder}/regression") if card["vocabulary"] else None)
 
     def save(self, folder: str) -> None:
         """Save to a folder that holds no model yet."""
-        if self.regression:
-            self.regression.save(f"{folder}/regression")
-        filesystem.write_json(f"{folder}/card.json", {"features": self.spec.features, "fitted": bool(self.regression)})
+        if self.fitted:
+            self.fitted.save(f"{folder}/regression")
+        filesystem.write_json(f"{folder}/card.json", {"features": self.spec.features, "vocabulary": self.vocabulary})
 
     def predict(self, copies: DataFrame) -> DataFrame:
         """Add the output to rows with ``source_bucket``, ``started_at``, ``source_size`` and the copy settings."""
-        if self.regression is None:
+        if self.fitted is None:
             return copies.withColumn(self.spec.output, F.lit(self.spec.fallback))
-        scored = self.regression.transform(_hashed(_with_features(copies, self.spec), self.spec))
+        scored = self.fitted.transform(self._vectorized(_with_features(copies, self.spec)))
         return scored.selectExpr(*copies.columns, f"{self.spec.finish} AS {self.spec.output}")
 
+    def _vectorized(self, rows: DataFrame) -> DataFrame:
+        one_hot = CountVectorizerModel.from_vocabulary(self.vocabulary, inputCol="terms", outputCol="one_hot")
+        assembler = VectorAssembler(inputCols=["one_hot", *self.spec.numbers], outputCol="features")
+        return assembler.transform(one_hot.transform(rows))
+
 
 def logged_examples(log: DataFrame) -> DataFrame:
     """Each copy of an existing source, whether it ``failed``, and its ``actual_seconds`` if they can be trusted."""
@@ -208,7 +228,3 @@ def _power_of_two(name: str, data_type: str, max_exponent: int) -> Column:
 
 def _with_features(copies: DataFrame, spec: ModelSpec) -> DataFrame:
     return copies.withColumns({name: F.expr(sql) for name, sql in spec.features.items()})
-
-
-def _hashed(copies: DataFrame, spec: ModelSpec) -> DataFrame:
-    return FeatureHasher(inputCols=list(spec.features), outputCol="features", numFeatures=_FEATURE_SLOTS).transform(copies)

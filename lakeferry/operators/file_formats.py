@@ -94,10 +94,10 @@ def _read_as_table(delimiter: str) -> Column:
 
 
 def _has_header(rows: str) -> str:
-    """The first row holds distinct words, and in some column every value is unlike the word above it."""
+    """The first row holds distinct words, and in some column all values are typed or, unlike those words, no names."""
     first, others = f"get({rows}, 0)", f"slice({rows}, 2, size({rows}))"
     name_like = f"RLIKE {literal(_COLUMN_NAME)}"
-    unlike = f"({fitting_types('value')}) > 0 OR (word {name_like} AND NOT value {name_like})"
+    unlike = f"({fitting_types('value')}) > 0 OR (NOT value {name_like} AND forall({first}, name -> name {name_like}))"
     values = f"filter(transform({others}, row -> get(row, position)), value -> value <> '')"
     stands_out = let("column", values, f"(size(column) > 0 OR size({rows}) = 1) AND forall(column, value -> {unlike})")
     return f"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.digests import checksum_text, content_crc32c, part_digests
+from lakeferry.functions.lake_paths import parent_folder
 from lakeferry.session import ship_package
 
 
@@ -85,7 +86,7 @@ def prefix_usage(listing: DataFrame) -> DataFrame:
         F.max("last_updated_at").alias("last_updated_at"),
     ]
     objects = listing.where(F.contains("path", F.lit("/"))).selectExpr(
-        "left(path, length(path) - length(substring_index(path, '/', -1))) AS folder",
+        f"{parent_folder('path')} AS folder",
         "1L AS object_count",
         "size AS total_bytes",
         "size AS max_size",
@@ -94,7 +95,7 @@ def prefix_usage(listing: DataFrame) -> DataFrame:
     return (
         objects.groupBy("folder")
         .agg(*totals)
-        .withColumn("depth", F.expr("explode(sequence(1, regexp_count(folder, '/')))"))
+        .withColumn("depth", F.expr("explode(sequence(1, regexp_count(folder, '/') + 1))"))
         .groupBy(F.expr("concat(substring_index(folder, '/', depth), '/')").alias("prefix"), "depth")
         .agg(*totals)
     )

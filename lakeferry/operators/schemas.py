@@ -29,11 +29,13 @@ def profile_files(files: DataFrame) -> DataFrame:
     """The findings about data files: per block of lines, its ``record_count`` and its ``columns``.
 
     A column has a ``name``, the types that all its values fit (``fits``) and a ``value_count``.
+    ``has_line_breaks`` tells whether any record spans several lines of the file.
     """
     summary = f"struct(column.name, {common_types('column.values')} AS fits, size(column.values) AS value_count)"
     return (
         line_blocks(files)
         .withColumns({"record_count": F.size("lines").cast("bigint"), "columns": column_values()})
+        .withColumn("has_line_breaks", F.expr(r"exists(concat(header, lines), line -> contains(line, '\n'))"))
         .withColumn("columns", F.expr(f"transform(columns, column -> {summary})"))
         .drop("lines")
     )

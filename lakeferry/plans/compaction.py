@@ -42,6 +42,8 @@ def compact_table(
         spark.catalog.recoverPartitions(copy)
 
     signed = spark.table(view).select(*keys, F.lit(1).alias("_sign")).union(spark.table(copy).select(*keys, F.lit(-1)))
-    if wrong := signed.groupBy(*keys).agg(F.sum("_sign").alias("missing")).where("missing <> 0").first():
+    # A partitioned write stores empty text as null.
+    partition = F.array(*[F.coalesce(key.cast("string"), F.lit("")) for key in keys]).alias("partition")
+    if wrong := signed.groupBy(partition).agg(F.sum("_sign").alias("missing")).where("missing <> 0").first():
         raise RuntimeError(f"{view} was not switched, since a partition's record count differs: {wrong}")
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(map(identifier, original.columns))} FROM {copy}")

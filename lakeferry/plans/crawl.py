@@ -6,7 +6,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.lake_paths import LakeLayout, partition_names
@@ -15,14 +15,14 @@ from lakeferry.operators.scaling import collect_metadata
 from lakeferry.operators.schemas import profile_files, table_schemas
 from lakeferry.operators.sql import record_count
 from lakeferry.session import run_concurrently
-from lakeferry.sources.catalog import LakeTable, create_database, register_lake_table
+from lakeferry.sources.catalog import create_database, database_folder
+from lakeferry.sources.lake_tables import WHOLE_FILE_BYTES, LakeTable, Registrar, with_partitions
 from lakeferry.sources.lake_texts import read_texts
 from lakeferry.sources.object_store import ObjectStore
 from lakeferry.sources.versioned_table import VersionedTable
 
 # A file counts as unchanged while these stay the same.
 _FILE_IDENTITY = ["path", "size", "modified_at"]
-_FOLDER = "left(path, length(path) - length(substring_index(path, '/', -1)) - 1)"
 
 
 @dataclass(frozen=True)
@@ -42,63 +42,78 @@ class Crawl:
         return reduce(DataFrame.union, counts, self.findings.select("table_name", "record_count").limit(0))
 
 
-def crawl_files(spark: SparkSession, lake: ObjectStore, layout: LakeLayout, database: str) -> Crawl:
+def crawl_files(
+    spark: SparkSession, lake: ObjectStore, layout: LakeLayout, database: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> Crawl:
     """Find the tables under the layout's root, infer one schema for each and register them in a database.
 
     The findings are kept in the database's folder, so crawling again reads only new and changed files
     and ends with the same catalog as a first crawl would. A database takes the crawls of one root.
     """
     create_database(spark, database)
-    stored = VersionedTable(spark, f"{_database_folder(spark, database)}/crawl.findings")
+    stored = VersionedTable(spark, f"{database_folder(spark, database)}/crawl.findings")
     listing = lake.listing(spark, layout.root)
-    files = data_files(listing, layout)
-
-    if stored.exists():
-        earlier = stored.read()
-        fresh = files.join(earlier, _FILE_IDENTITY, "left_anti")
-        if not earlier.join(files, _FILE_IDENTITY, "left_anti").isEmpty():
-            still_valid = earlier.join(files, _FILE_IDENTITY, "left_semi")
-            stored.overwrite(still_valid.unionByName(profile_files(read_texts(lake, fresh))))
-        elif not fresh.isEmpty():
-            stored.append(profile_files(read_texts(lake, fresh)))
-    else:
-        stored.overwrite(profile_files(read_texts(lake, files)))
-        earlier = stored.read().limit(0)
-
+    earlier = _update_findings(stored, lake, data_files(listing, layout))
     findings = stored.read()
-    described = _describe_tables(findings, layout)
-    names = run_concurrently(spark, lambda each: register_lake_table(spark, database, each[0], lake, each[1]), described)
-    return Crawl(listing, earlier, findings, {table.name: name for (table, _), name in zip(described, names)})
 
-
-def declare_table(spark: SparkSession, lake: ObjectStore, table: LakeTable, database: str) -> str:
-    """Register a folder with a known schema, and return its qualified name. Files are listed but not read."""
+    columns, partitions = defaultdict(dict), defaultdict(list)
+    for row in sorted(collect_metadata(table_schemas(findings), "columns"), key=lambda row: (row.position, row)):
+        columns[row.table_name][row.column_name] = row.data_type
+    for row in _partitions(findings, layout):
+        partitions[row.table_name].append(row)
+
+    def register(name: str) -> str | None:
+        keys = tuple(dict.fromkeys(key for row in partitions[name] for key in row.partition_keys))
+        if not columns[name] and not keys:
+            return None
+        large = None
+        if any(row.largest > whole_file_bytes for row in partitions[name]):
+            large = findings.where((F.col("table_name") == name) & (F.col("size") > whole_file_bytes))
+        table = LakeTable(name, partitions[name][0].table_folder, columns[name], keys)
+        return Registrar(spark, lake, database, whole_file_bytes).register(table, _directories(partitions[name]), large)
+
+    views = zip(partitions, run_concurrently(spark, register, partitions))
+    return Crawl(listing, earlier, findings, {name: view for name, view in views if view})
+
+
+def declare_table(
+    spark: SparkSession, lake: ObjectStore, table: LakeTable, database: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> str:
+    """Register a folder with a known schema, and return its qualified name. Only large files are read."""
     create_database(spark, database)
-    files = data_files(lake.listing(spark, table.folder), LakeLayout(table.folder, table.folder.count("/") + 1))
-    folders = collect_metadata(files.selectExpr(f"{_FOLDER} AS folder").distinct(), "partitions")
-    return register_lake_table(spark, database, table, lake, sorted(row.folder for row in folders))
+    layout = LakeLayout.of_table(table.folder)
+    files = data_files(lake.listing(spark, table.folder), layout)
+    partitions, large = _partitions(files, layout), None
+    if any(row.largest > whole_file_bytes for row in partitions):
+        large = profile_files(read_texts(lake, files.where(F.col("size") > whole_file_bytes)))
+    return Registrar(spark, lake, database, whole_file_bytes).register(table, _directories(partitions), large)
 
 
-def _describe_tables(findings: DataFrame, layout: LakeLayout) -> list[tuple[LakeTable, list[str]]]:
-    columns, folders = defaultdict(dict), defaultdict(list)
-    for row in sorted(collect_metadata(table_schemas(findings), "columns"), key=lambda row: (row.position, row.column_name)):
-        columns[row.table_name][row.column_name] = row.data_type
-    places = findings.select(
+def _update_findings(stored: VersionedTable, lake: ObjectStore, files: DataFrame) -> DataFrame:
+    """Profile the files that the stored findings lack, and forget those that are gone. Returns the old findings."""
+    if not stored.exists():
+        stored.overwrite(profile_files(read_texts(lake, files)))
+        return stored.read().limit(0)
+    earlier = stored.read()
+    fresh = files.join(earlier, _FILE_IDENTITY, "left_anti")
+    if not earlier.join(files, _FILE_IDENTITY, "left_anti").isEmpty():
+        still_valid = earlier.join(files, _FILE_IDENTITY, "left_semi")
+        stored.overwrite(still_valid.unionByName(profile_files(read_texts(lake, fresh))))
+    elif not fresh.isEmpty():
+        stored.append(profile_files(read_texts(lake, fresh)))
+    return earlier
+
+
+def _partitions(files: DataFrame, layout: LakeLayout) -> list[Row]:
+    by_directory = with_partitions(files).groupBy(
         "table_name",
         layout.table_folder().alias("table_folder"),
-        F.expr(_FOLDER).alias("folder"),
-        partition_names("partition_spec").alias("keys"),
+        "folder",
+        "directory",
+        partition_names("partition_spec").alias("partition_keys"),
     )
-    for row in sorted(collect_metadata(places.distinct(), "partitions")):
-        folders[row.table_name].append(row)
-
-    described = []
-    for name, rows in folders.items():
-        keys = tuple(dict.fromkeys(key for row in rows for key in row["keys"]))
-        if columns[name] or keys:
-            described.append((LakeTable(name, rows[0].table_folder, columns[name], keys), [row.folder for row in rows]))
-    return described
+    return sorted(collect_metadata(by_directory.agg(F.max("size").alias("largest")), "partitions"))
 
 
-def _database_folder(spark: SparkSession, database: str) -> str:
-    return spark.catalog.getDatabase(database).locationUri
+def _directories(partitions: list[Row]) -> dict[str, str]:
+    return {row.folder: row.directory for row in partitions}

@@ -39,7 +39,7 @@ def imitate_master(
 
 def read_customer_folder(spark: SparkSession, lake: ObjectStore, folder: str, quarantine: str) -> DataFrame:
     """Read a folder as the typed customer table, and add records with a problem to a quarantine folder."""
-    files = data_files(lake.listing(spark, folder), LakeLayout(folder, folder.count("/") + 1))
+    files = data_files(lake.listing(spark, folder), LakeLayout.of_table(folder))
     return _set_aside_unsound(read_texts(lake, files), quarantine)
 
 

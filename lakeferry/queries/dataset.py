@@ -16,8 +16,9 @@ from lakeferry.operators.records import data_files
 from lakeferry.plans.crawl import declare_table
 from lakeferry.plans.listing import StoredListing
 from lakeferry.session import scratch_folder
-from lakeferry.sources.catalog import LakeTable, create_database
+from lakeferry.sources.catalog import create_database
 from lakeferry.sources.connectors import load_table
+from lakeferry.sources.lake_tables import LakeTable
 from lakeferry.sources.object_store import ObjectStore, PackedObjects
 
 # The folder that holds the master-data tables, and the step of a path that names a table.

@@ -4,6 +4,7 @@ Keys may hold any character, have empty or very long steps, and name both ``a``
 are percent-encoded, which frees ``~`` and ``+`` to mark the rest:
 
 - A folder name has no dot, and a file name has an inner dot or ends in ``~``, so they never collide.
+- A file name also ends in ``~`` if Spark would decompress or skip the file because of its extension.
 - An empty folder name is ``~~``.
 - A step that is too long continues in a subfolder, with ``+`` at the break.
 
@@ -17,6 +18,7 @@ from urllib.parse import quote, unquote
 
 _MAX_STEP = 240
 _MAX_NAME = 3600
+_LOADED_EXTENSIONS = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd", ".crc", "._copying_")
 
 
 def encode_folder(folder: str) -> str:
@@ -26,7 +28,8 @@ def encode_folder(folder: str) -> str:
 def encode_path(path: str) -> str:
     """The file name of a key. A key far longer than object stores allow gets a digest, which can't be decoded."""
     folder, slash, step = path.rpartition("/")
-    file_name = _fold(_quote(step) + ("" if "." in step[1:-1] else "~"))
+    ordinary = "." in step[1:-1] and not step.lower().endswith(_LOADED_EXTENSIONS)
+    file_name = _fold(_quote(step) + ("" if ordinary else "~"))
     name = f"{encode_folder(folder)}/{file_name}" if slash else file_name
     return name if len(name) <= _MAX_NAME else f"~long/{hashlib.sha256(path.encode()).hexdigest()}"
 

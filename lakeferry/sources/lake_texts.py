@@ -38,7 +38,7 @@ def read_texts(lake: ObjectStore, files: DataFrame, piece_bytes: int = BLOCK_BYT
         for batch in batches:
             found, length = [], 0
             for row, path in enumerate(batch["path"].to_pylist()):
-                for text, records_before in cut_into_pieces(lake.blocks(path, piece_bytes)):
+                for text, records_before in cut_into_pieces(lake.blocks(path, piece_bytes, decompress=True)):
                     found.append((row, text, records_before))
                     length += len(text)
                     if length >= piece_bytes:

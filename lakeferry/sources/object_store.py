@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakeferry.functions.arithmetic import MIB
 from lakeferry.operators.scaling import lookup_side, materialize, spread, task_count, with_task_results
@@ -31,7 +32,7 @@ BLOCK_BYTES = 8 * MIB
 FOLDERS_PER_WALK = 1_000
 FILES_PER_WALK = 50_000
 
-_LISTING = pa.schema([("path", pa.string()), ("size", pa.int64()), ("modified_at", pa.timestamp("us"))])
+_LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us"), "file": pa.string()})
 _STAGING_NAME = re.compile(r"_uploads-[0-9a-f]{32}")
 
 
@@ -80,9 +81,11 @@ class ObjectStore:
         system, file = self.locate(path)
         return system.open_input_file(file)
 
-    def blocks(self, path: str, block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
-        with self.open(path) as stream:
-            while block := stream.read(min(block_bytes, stream.size() - stream.tell())):
+    def blocks(self, path: str, block_bytes: int = BLOCK_BYTES, decompress: bool = False) -> Iterator[bytes]:
+        """An object's bytes, if asked decompressed as its file's extension says."""
+        system, file = self.locate(path)
+        with system.open_input_stream(file, "detect" if decompress else None) as stream:
+            while block := stream.read(block_bytes):
                 yield block
 
     @contextmanager
@@ -101,15 +104,16 @@ class ObjectStore:
     def listing(self, spark: SparkSession, folder: str = "") -> DataFrame:
         """``path``, ``size`` and ``modified_at`` of all objects under a folder, empty and hidden ones too.
 
-        Tasks walk the tree and hand back folders that they don't get to, so a large tree fans out
-        over the cluster and its listing is never held in one place.
+        ``file`` is the name under the root by which an object is stored. Tasks walk the tree and hand
+        back folders that they don't get to, so a large tree fans out over the cluster and its listing
+        is never held in one place.
         """
         ship_package(spark)
         start = self.resolve(self.folder_uri(folder.rstrip("/")))[1].rstrip("/")
         folders = spark.range(0, 1, 1, 1).select(F.lit(start).alias("path"))
         files = []
         while True:
-            entries = folders.mapInArrow(self._walk, "path string, size bigint, modified_at timestamp_ntz")
+            entries = folders.mapInArrow(self._walk, from_arrow_schema(_LISTING, prefer_timestamp_ntz=True))
             entries, found = materialize(entries, folders=F.expr("count_if(size IS NULL)"))
             files.append(entries.where("size IS NOT NULL"))
             if not found["folders"]:
@@ -152,7 +156,7 @@ class ObjectStore:
                     if entry.is_file:
                         name = entry.path.removeprefix(base).lstrip("/")
                         path = file_names.decode_path(name) if self.escape_keys else name
-                        rows.append({"path": path, "size": entry.size, "modified_at": (entry.mtime_ns or 0) // 1000})
+                        rows.append(dict(zip(_LISTING.names, (path, entry.size, (entry.mtime_ns or 0) // 1000, name))))
                     elif entry.type == fs.FileType.Directory and not _STAGING_NAME.fullmatch(entry.base_name):
                         waiting.append(entry.path)
             yield pa.RecordBatch.from_pylist(rows + [{"path": folder} for folder in waiting], _LISTING)
