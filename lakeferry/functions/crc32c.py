@@ -6,7 +6,7 @@ looked up at once, and their CRCs, taken as bytes, are reduced again until one v
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 
@@ -60,6 +60,7 @@ def _block_crcs(blocks: np.ndarray, level: int) -> np.ndarray:
     return crcs
 
 
+@lru_cache(maxsize=16)
 def _preamble(register: int) -> np.ndarray:
     """The four bytes that take an empty register to this value, found by running it backwards."""
     for _ in range(32):

@@ -7,28 +7,32 @@ text so that catalog views and DataFrames read files in exactly the same way.
 
 from __future__ import annotations
 
+import re
+
 from lakeferry.functions.sql_text import literal
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# A quote opens a quoted stretch only at the start of a field; a lone CR is plain text.
-QUOTED = r'"(?:[^"]++|"")*+"'
+# Groups repeat possessively, so that matching needs no stack however long the text.
+QUOTED = r'"(?:[^"]+|"")*+"'
 
 
 def split_lines(content: str, delimiter: str = ",") -> str:
-    """The non-empty lines of a text. Line breaks in quoted fields don't end a line."""
-    field = rf"(?:{QUOTED})?+(?:[^{delimiter}\r\n]++|\r(?!\n))*+"
-    line = rf"(?!\r?\n|\z){field}(?:[{delimiter}]{field})*+"
+    """The non-empty lines of a text. Line breaks in quoted fields don't end a line.
+
+    A quote opens a quoted field only at the start of a field, and a lone CR is plain text.
+    """
+    line = rf'(?:[^"\r\n]+|(?<![^{delimiter}\n]){QUOTED}|"|\r(?!\n))++'
     text = f"if(startswith({content}, '{BYTE_ORDER_MARK}'), substr({content}, 2), {content})"
     return f"regexp_extract_all({text}, {literal(line)}, 0)"
 
 
 def split_fields(line: str, delimiter: str = ",") -> str:
     """The fields of one line, with their quoting undone."""
-    field = rf"((?:{QUOTED})?+[^{delimiter}]*+)[{delimiter}]"
+    field = rf"((?:{QUOTED})?+[^{delimiter}]*){re.escape(delimiter)}"
     unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     fields = f"regexp_extract_all(concat({line}, {literal(delimiter)}), {literal(field)}, 1)"
-    plain = f"split({line}, {literal(f'[{delimiter}]')}, -1)"
+    plain = f"split({line}, {literal(re.escape(delimiter))}, -1)"
     return f"""if(contains({line}, '"'), transform({fields}, field -> {unquoted}), {plain})"""
 
 

@@ -15,9 +15,9 @@ NO_VALUES = sum(TYPE_BITS.values())
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SPELLINGS = {
-    "int": r"-?[0-9]++",
-    "bigint": r"-?[0-9]++",
-    "double": r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?",
+    "int": r"-?[0-9]+",
+    "bigint": r"-?[0-9]+",
+    "double": r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?",
     "boolean": r"(?i:true|false)",
     "date": _DAY,
     "timestamp": _DAY + r"(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?",
@@ -51,8 +51,18 @@ def fitting_types(value: str) -> str:
 
 
 def common_types(values: str) -> str:
-    """The bit set of an array of non-null values. Once only ``string`` is left, no more are looked at."""
-    return f"aggregate({values}, {NO_VALUES}, (fits, value) -> if(fits = 0, 0, fits & {fitting_types('value')}))"
+    """The bit set of an array of non-null values.
+
+    Short integers, the usual keys and counts, are recognized in one match over the whole array. Other
+    values are looked at one by one, each distinct one once, and only until nothing but ``string`` is left.
+    """
+    short_integers = literal(r"\A-?[0-9]{1,9}(?:,-?[0-9]{1,9})*+\z")
+    narrow_down = f"(fits, value) -> if(fits = 0, 0, fits & {fitting_types('value')})"
+    return f"""
+        CASE WHEN aggregate(slice({values}, 1, 1), {NO_VALUES}, {narrow_down}) = 0 THEN 0
+             WHEN array_join({values}, ',') RLIKE {short_integers} AND NOT contains(array_join({values}, ''), ',')
+             THEN {_bits("int", "bigint", "double")}
+             ELSE aggregate(array_distinct({values}), {NO_VALUES}, {narrow_down}) END"""
 
 
 def narrowest_type(fits: str) -> str:

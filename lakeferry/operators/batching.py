@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.arithmetic import ceil_div
 from lakeferry.operators.ordering import scan_in_order
-from lakeferry.operators.scaling import collect_metadata
+from lakeferry.scaling import collect_metadata
 
 # How long one copy run may take.
 TIME_LIMIT_SECONDS = 900

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.scaling import lookup_side, materialize
+from lakeferry.scaling import lookup_side, materialize
 from lakeferry.session import ship_package
 
 LINKS_PER_TASK = 2_000_000

@@ -11,8 +11,8 @@ from lakeferry.functions.uris import as_template, uri_bucket, uri_path
 from lakeferry.operators.batching import TIME_LIMIT_SECONDS
 from lakeferry.operators.copy_plan import FAILED, MIN_PART_SIZE, SIZE_MISMATCHED, SUCCESSFUL
 from lakeferry.operators.manifest import OPTIONS
-from lakeferry.operators.ordering import keep_last, scan_in_order, with_ranks
-from lakeferry.operators.scaling import join_null_safe, lookup_side
+from lakeferry.operators.ordering import keep_last, scan_in_order, with_rank
+from lakeferry.scaling import lookup_side
 
 LOG_SCHEMA = """
     copy_id bigint, run_id bigint, object_no int, started_at timestamp_ntz, source_uri string, target_uri string,
@@ -54,23 +54,14 @@ def daily_report(log: DataFrame) -> DataFrame:
         F.when(copied_bytes.isNotNull(), positive(F.col("execution_time"))).alias("seconds"),
     )
     timed_bytes = F.sum(F.when(F.col("seconds").isNotNull(), F.col("bytes")))
-    totals = lookup_side(
-        copies.groupBy(*keys).agg(
-            F.count("*").alias("copies"),
-            F.count_if(failed()).alias("failed"),
-            F.count_if(F.col("status") == SIZE_MISMATCHED).alias("mismatched"),
-            sum_or_zero("bytes").alias("bytes_copied"),
-            (timed_bytes / MIB / F.sum("seconds")).alias("mib_per_second"),
-            F.expr("(95 * count(seconds) + 99) div 100").alias("rank"),
-        )
-    )
-    percentiles = (
-        with_ranks(copies, keys, "seconds")
-        .join(totals.select(*keys, "rank"), keys)
-        .where("rank BETWEEN first_rank AND last_rank")
-        .selectExpr(*keys, "seconds AS p95_seconds")
+    return with_rank(copies, keys, "seconds", "copy_id").groupBy(*keys).agg(
+        F.count("*").alias("copies"),
+        F.count_if(failed()).alias("failed"),
+        F.count_if(F.col("status") == SIZE_MISMATCHED).alias("mismatched"),
+        sum_or_zero("bytes").alias("bytes_copied"),
+        (timed_bytes / MIB / F.sum("seconds")).alias("mib_per_second"),
+        F.expr("max(seconds) FILTER (WHERE rank = (95 * ranked + 99) div 100)").alias("p95_seconds"),
     )
-    return _with_statistic(totals.drop("rank"), percentiles, keys)
 
 
 def compare_options(log: DataFrame) -> DataFrame:
@@ -79,26 +70,12 @@ def compare_options(log: DataFrame) -> DataFrame:
     speed = F.when(successful(), F.col("source_size") / MIB / positive(F.col("execution_time")))
     large = log.where(F.col("source_size") >= MIN_PART_SIZE)
     copies = distinct_copies(large, *keys, failed().alias("failed"), speed.alias("speed"))
-    totals = lookup_side(
-        copies.groupBy(*keys).agg(
-            F.count("*").alias("copies"),
-            (F.count_if("failed") / F.count("*")).alias("failure_rate"),
-            F.count("speed").alias("timed"),
-        )
-    )
-    medians = (
-        join_null_safe(with_ranks(copies, keys, "speed"), totals.select(*keys, "timed"), keys)
-        .where("first_rank <= timed div 2 + 1 AND last_rank >= (timed + 1) div 2")
-        .groupBy(*keys)
-        .agg(F.avg("speed").alias("median_mib_per_second"))
+    in_the_middle = F.expr("rank IN ((ranked + 1) div 2, ranked div 2 + 1)")
+    return with_rank(copies, keys, "speed", "copy_id").groupBy(*keys).agg(
+        F.count("*").alias("copies"),
+        (F.count_if("failed") / F.count("*")).alias("failure_rate"),
+        F.avg(F.when(in_the_middle, F.col("speed"))).alias("median_mib_per_second"),
     )
-    return _with_statistic(totals.drop("timed"), medians, keys)
-
-
-def _with_statistic(totals: DataFrame, statistic: DataFrame, keys: list[str]) -> DataFrame:
-    """Put side by side two frames that each have at most one row per key."""
-    both = totals.unionByName(statistic, allowMissingColumns=True)
-    return both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in both.columns if name not in keys])
 
 
 def failure_causes(log: DataFrame) -> DataFrame:
@@ -127,8 +104,9 @@ def time_budget(log: DataFrame, limit_seconds: int = TIME_LIMIT_SECONDS) -> Data
     limit = limit_seconds * MICROS_PER_SECOND
     micros = F.coalesce(F.round(positive(F.col("execution_time")) * MICROS_PER_SECOND), F.lit(0.0))
     copies = distinct_copies(log, "run_id", "object_no", micros.alias("micros"))
-    # Whole numbers add exactly as doubles far beyond the limit, and absurd times can't overflow them.
-    timeline = scan_in_order(copies, ["run_id"], ["object_no", "copy_id"], totals={"elapsed": F.col("micros")})
+    # How far one copy is beyond the limit doesn't matter, and bounding it keeps the running total exact.
+    counted = F.least("micros", F.lit(limit + 1.0)).cast("bigint")
+    timeline = scan_in_order(copies, ["run_id"], ["object_no", "copy_id"], totals={"elapsed": counted})
     over = F.col("elapsed") > limit
     return timeline.groupBy("run_id").agg(
         F.count("*").alias("copies"),

@@ -22,7 +22,7 @@ from lakeferry.operators.batching import BYTES_PER_MS, OVERHEAD_MS
 from lakeferry.operators.copy_log import distinct_copies, failed, source_bucket, successful
 from lakeferry.operators.copy_plan import MAX_PARTS, MIN_PART_SIZE
 from lakeferry.operators.ordering import keep_last
-from lakeferry.operators.scaling import materialize
+from lakeferry.scaling import materialize
 from lakeferry.sources import filesystem
 
 # Size classes by their lowest size. Objects below the second are always copied in one piece.
@@ -38,9 +38,10 @@ _SETTINGS = ("chunk_size", "max_workers", "checksum")
 _VOCABULARY_SIZE = 1000
 _CELLS_PER_TASK = 100_000
 
-_PARTS = f"if(source_size >= {MIN_PART_SIZE}, ceil(source_size / greatest(coalesce(chunk_size, {DEFAULT_CHUNK_SIZE}), 1)), 1)"
+_CHUNK_SIZE = f"greatest(coalesce(chunk_size, {DEFAULT_CHUNK_SIZE}), 1)"
+_PARTS = f"if(source_size >= {MIN_PART_SIZE}, ceil(source_size / {_CHUNK_SIZE}), 1)"
 _WORKERS = f"least(greatest(coalesce(max_workers, {DEFAULT_MAX_WORKERS}), 1), {_PARTS})"
-_REFUSED = f"({_PARTS} > 1 AND coalesce(chunk_size < {MIN_PART_SIZE}, false))"
+_REFUSED = f"({_PARTS} > 1 AND {_CHUNK_SIZE} < {MIN_PART_SIZE})"
 # The time model learns the factor by which copies differ from this rule of thumb.
 _NOMINAL_SECONDS = f"(({OVERHEAD_MS} + greatest(source_size, 0) / {BYTES_PER_MS}) / 1000)"
 _MOVING_SHARE = f"round(1 - {OVERHEAD_MS / 1000} / {_NOMINAL_SECONDS}, 1)"
@@ -123,8 +124,9 @@ class CopyModel:
         if not measured["rows"]:
             return cls(spec, [])
         cells = cells.coalesce(1 + measured["rows"] // _CELLS_PER_TASK)
-        terms = cells.select(F.explode("terms").alias("term"), "weight").groupBy("term").agg(F.sum("weight").alias("uses"))
-        model = cls(spec, [row.term for row in terms.orderBy(F.desc("uses"), "term").take(_VOCABULARY_SIZE)])
+        terms = cells.select(F.explode("terms").alias("term"), "weight")
+        uses = terms.groupBy("term").agg(F.sum("weight").alias("uses"))
+        model = cls(spec, [row.term for row in uses.orderBy(F.desc("uses"), "term").take(_VOCABULARY_SIZE)])
         learner = spec.learner(weightCol="weight", regParam=spec.prior_strength / measured["examples"])
         return replace(model, fitted=learner.fit(model._vectorized(cells)))
 
@@ -133,7 +135,8 @@ class CopyModel:
         card = filesystem.read_json(f"{folder}/card.json")
         if card is None or card["features"] != spec.features:
             raise ValueError(f"{folder} holds no model of {spec.output} with the current features")
-        return cls(spec, card["vocabulary"], spec.model_type.load(f"{folder}/regression") if card["vocabulary"] else None)
+        fitted = spec.model_type.load(f"{folder}/regression") if card["vocabulary"] else None
+        return cls(spec, card["vocabulary"], fitted)
 
     def save(self, folder: str) -> None:
         """Save to a folder that holds no model yet."""

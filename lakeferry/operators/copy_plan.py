@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.arithmetic import ceil_div
 from lakeferry.operators.manifest import ENTRY_KEY, SIDES
-from lakeferry.operators.scaling import explode_count
+from lakeferry.scaling import explode_count
 
 # The target store's limits: the size of every part but the last, and the number of parts.
 MIN_PART_SIZE = 5242880

@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeferry.functions.digests import checksum_text
 from lakeferry.operators.copy_plan import FAILED, SIZE_MATCHED, SIZE_MISMATCHED, SUCCESSFUL
 from lakeferry.operators.copy_tasks import CopyTasks
 from lakeferry.operators.ordering import keep_last
-from lakeferry.operators.scaling import materialize, task_count, with_task_results
+from lakeferry.scaling import materialize, task_count, with_task_results
 from lakeferry.sources.object_store import ObjectStore, SourceStore
 
 # The code of a failed copy, and the seconds before a failed read is tried again.
@@ -27,13 +28,15 @@ RETRY_DELAY = 2
 
 WAVE_BYTES = 4 << 40
 MAX_WORKERS_PER_OBJECT = 1024
+MAX_SERIAL_DELETES = 10_000
 
+_COPIED = ("WHOLE", "MULTIPART")
 _UPLOAD_OPTIONS = ["checksum", "encryption", "kms_key_arn"]
 _OUTCOME = "execution_time double, err_message string"
 _RECEIPT = f"upload string, object_size bigint, content_md5 string, etag string, crc32c bigint, {_OUTCOME}"
 _REFUSALS = {
     "BAD_URI": "a URI can't be rendered, or lacks a bucket or key",
-    "SOURCE_MISSING": "source not found",
+    "SOURCE_MISSING": "source not found or not accessible",
     "BAD_CHUNK": "chunk_size must be positive",
 }
 
@@ -61,25 +64,20 @@ class Copier:
         Results have the plan's columns and ``status``, ``err_code``, ``err_message``, ``object_size``,
         ``content_md5``, ``etag``, ``checksum_crc32c`` and ``execution_time``.
         """
-        plan, workload = materialize(plan, **{name: _workload(name) for name in ("WHOLE", "MULTIPART")})
+        plan, measured = materialize(plan, **{strategy: _workload(strategy) for strategy in _COPIED})
         source = self.source.for_reading(plan.where("parts IS NOT NULL").selectExpr("source_path AS path"))
-        volume = {
-            name: min(workload[name].bytes, workload[name].copies * source.max_object_bytes)
-            for name in ("WHOLE", "MULTIPART")
-            if workload[name].copies
-        }
-        wave_count = max(1, math.ceil(sum(volume.values()) / self.wave_bytes))
-        tasks_for = {
-            name: task_count(plan.sparkSession, math.ceil(workload[name].workers / wave_count), size / wave_count)
-            for name, size in volume.items()
+        loads = {strategy: measured[strategy] for strategy in _COPIED if measured[strategy].copies}
+        volumes = {strategy: min(load.bytes, load.copies * source.max_object_bytes) for strategy, load in loads.items()}
+        wave_count = max(1, math.ceil(sum(volumes.values()) / self.wave_bytes))
+        partitions = {
+            strategy: task_count(plan.sparkSession, loads[strategy].workers // wave_count, volume / wave_count)
+            for strategy, volume in volumes.items()
         }
         held = [] if earlier is None else [earlier]
         for wave in range(wave_count):
             entries = plan.where(F.pmod(F.xxhash64(together), F.lit(wave_count)) == wave)
             with self.target.staging() as staging:
-                tasks = CopyTasks(source, staging, self.retry_delay)
-                receipts, _ = materialize(_upload(entries, tasks, tasks_for))
-                results = _with_status(_commit(receipts, tasks, order, held, max(tasks_for.values(), default=1)))
+                results = _copy_wave(entries, CopyTasks(source, staging, self.retry_delay), partitions, order, held)
             if together != "target_path":
                 held.append(results)
             yield results
@@ -128,37 +126,50 @@ def _workload(strategy: str) -> Column:
     )
 
 
-def _upload(entries: DataFrame, tasks: CopyTasks, tasks_for: dict[str, int]) -> DataFrame:
+def _copy_wave(
+    entries: DataFrame, tasks: CopyTasks, partitions: dict[str, int], order: Sequence[str], held: list[DataFrame]
+) -> DataFrame:
+    staged_files = F.expr("count(upload) + zeroifnull(sum(if(strategy = 'MULTIPART', workers, 0)))")
+    receipts, uploaded = materialize(_upload(entries, tasks, partitions), files=staged_files)
+    outcomes = _commit(receipts, tasks, order, held, max(partitions.values(), default=1))
+    outcomes, committed = materialize(outcomes, refused=F.count("refusal"))
+    if uploaded["files"] - committed["rows"] > MAX_SERIAL_DELETES:
+        tasks.staging.clear_in_tasks(entries.sparkSession)
+    if committed["refused"]:
+        # If a target can't be written, all entries for it have failed.
+        blamed = receipts.join(outcomes.where("refusal IS NOT NULL"), "target_path", "left")
+        receipts = blamed.withColumn("err_message", F.coalesce("err_message", "refusal")).select(*receipts.columns)
+    return _with_status(receipts)
+
+
+def _upload(entries: DataFrame, tasks: CopyTasks, partitions: dict[str, int]) -> DataFrame:
     refusal = F.create_map(*[F.lit(text) for pair in _REFUSALS.items() for text in pair])[F.col("strategy")]
-    blanks = ["cast(NULL AS {1}) AS {0}".format(*column.split()) for column in _RECEIPT.split(", ")]
-    receipts = entries.where("parts IS NULL").selectExpr("*", *blanks).withColumn("err_message", refusal)
-    for strategy, copy in (("WHOLE", copy_whole), ("MULTIPART", copy_multipart)):
-        if strategy in tasks_for:
+    blanks = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(_RECEIPT)}
+    receipts = entries.where("parts IS NULL").withColumns({**blanks, "err_message": refusal})
+    for strategy, copy in zip(_COPIED, (copy_whole, copy_multipart)):
+        if strategy in partitions:
             chosen = entries.where(F.col("strategy") == strategy)
-            receipts = receipts.unionByName(copy(chosen, tasks, tasks_for[strategy]))
+            receipts = receipts.unionByName(copy(chosen, tasks, partitions[strategy]))
     return receipts
 
 
 def _commit(
     receipts: DataFrame, tasks: CopyTasks, order: Sequence[str], held: list[DataFrame], partitions: int
 ) -> DataFrame:
-    """Rename each target's winning upload. If that fails, all entries for the target have failed."""
+    """Rename each target's winning upload, unless the target holds a later entry's bytes already."""
     claims = receipts.where("upload IS NOT NULL").select("target_path", *order, "upload")
     for results in held:
         finished = results.where(F.col("status").isin(*SUCCESSFUL)).select("target_path", *order)
         claims = claims.unionByName(finished, allowMissingColumns=True)
     winners = keep_last(claims, ["target_path"], order).where("upload IS NOT NULL").repartition(partitions)
     outcomes = with_task_results(winners, ["upload", "target_path"], _OUTCOME, tasks.commit)
-    refused, found = materialize(outcomes.where("err_message IS NOT NULL").select("target_path", "err_message"))
-    if not found["rows"]:
-        return receipts
-    blamed = receipts.join(refused.withColumnRenamed("err_message", "refusal"), "target_path", "left")
-    return blamed.withColumn("err_message", F.coalesce("err_message", "refusal")).select(*receipts.columns)
+    return outcomes.selectExpr("target_path", "err_message AS refusal")
 
 
 def _with_status(receipts: DataFrame) -> DataFrame:
     copied = F.isnull("err_message")
-    status = F.when(~copied, FAILED).when(F.col("object_size") == F.col("size"), SIZE_MATCHED).otherwise(SIZE_MISMATCHED)
+    same_size = F.col("object_size") == F.col("size")
+    status = F.when(~copied, FAILED).when(same_size, SIZE_MATCHED).otherwise(SIZE_MISMATCHED)
     columns = {
         **{name: F.when(copied, F.col(name)) for name in ("object_size", "parts", "content_md5", "etag")},
         "checksum_crc32c": F.when(copied, checksum_text(F.col("crc32c"))),

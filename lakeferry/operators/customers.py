@@ -12,7 +12,7 @@ from lakeferry.functions.providers import birth_date_range
 from lakeferry.functions.value_types import typed
 from lakeferry.operators.ordering import keep_last, scan_in_order
 from lakeferry.operators.records import read_records
-from lakeferry.operators.scaling import evaluate_once
+from lakeferry.scaling import evaluate_once
 
 # The customer table's columns with their types, the marital states, and the ages that customers have.
 CUSTOMER_COLUMNS = {

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.operators.components import connected_components
-from lakeferry.operators.scaling import lookup_side, materialize
+from lakeferry.scaling import lookup_side, materialize, splittable
 
 _SPELLING = ["dob", "first_name", "last_name"]
 _SHARED = ["dob", "side", "same_name"]
+_DIGEST_LENGTH = 64
 
 
 def cluster_customers(master: DataFrame) -> DataFrame:
@@ -25,11 +26,10 @@ def cluster_customers(master: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("node"), F.count("*").alias("ids"))
     )
     components = connected_components(_one_edit_links(spellings))
-    labelled, _ = materialize(
-        spellings.join(components, "node", "left").selectExpr(*_SPELLING, "ids", "coalesce(component, node) AS master_id")
-    )
+    master_id = F.coalesce("component", "node").alias("master_id")
+    labelled, _ = materialize(spellings.join(components, "node", "left").select(*_SPELLING, "ids", master_id))
     sizes = labelled.groupBy("master_id").agg(F.sum("ids").alias("cluster_size")).where("cluster_size > 1")
-    clustered = lookup_side(labelled.drop("ids").join(sizes, "master_id"))
+    clustered = lookup_side(labelled.drop("ids").join(splittable(sizes), "master_id"))
     return people.join(clustered, _SPELLING, "left").selectExpr(
         "id", "coalesce(master_id, id) AS master_id", "coalesce(cluster_size, 1L) AS cluster_size"
     )
@@ -49,15 +49,19 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
         """inline(array(struct(1 AS side, first_name AS same_name, last_name AS name),
                         struct(2 AS side, last_name AS same_name, first_name AS name)))""",
     )
-    partnered = halves.join(halves.groupBy(*_SHARED).count().where("count > 1"), _SHARED, "left_semi")
+    shared_names = halves.groupBy(*_SHARED).count().where("count > 1")
+    partnered = halves.join(splittable(shared_names), _SHARED, "left_semi")
     # An even gap lies between two letters and an odd one on a letter.
+    letters = "concat(left(name, gap div 2), substr(name, (gap + 3) div 2))"
     patterns = partnered.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS gap").selectExpr(
         "node",
         *_SHARED,
         "gap div 2 AS letters_before",
-        "unhex(sha2(concat(left(name, gap div 2), substr(name, (gap + 3) div 2)), 256)) AS letters",
+        f"if(length({letters}) < {_DIGEST_LENGTH}, {letters}, sha2({letters}, 256)) AS letters",
     )
-    holders = Window.partitionBy(*_SHARED, "letters_before", "letters")
+    # Leading with the hash lets the window's sort compare one number instead of five columns.
+    pattern = [*_SHARED, "letters_before", "letters"]
+    holders = Window.partitionBy(F.xxhash64(*pattern), *pattern)
     return patterns.select(
         F.col("dob").alias("block"), F.col("node").alias("left"), F.min("node").over(holders).alias("right")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions import csv_text
 from lakeferry.functions.sql_text import let, literal
 from lakeferry.functions.value_types import fitting_types
-from lakeferry.operators.scaling import evaluate_once, spread
+from lakeferry.scaling import evaluate_once, spread
 
 # The bytes with which binary formats begin.
 SIGNATURES = {

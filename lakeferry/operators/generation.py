@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.arithmetic import ceil_div, whole_div
 from lakeferry.functions.providers import PROVIDERS
 from lakeferry.functions.sql_text import identifier
-from lakeferry.operators.scaling import measured_lookup_side
+from lakeferry.scaling import measured_lookup_side
 from lakeferry.sources.csv_files import ROWS_PER_FILE
 
 _BAND_BITS = 12
@@ -81,10 +81,10 @@ class _Lottery:
     def __init__(self, pools: Mapping[str, DataFrame]) -> None:
         self._numbers = {name: number for number, name in enumerate(pools)}
         tagged = [
-            pool.where("weight > 0").selectExpr(f"{number} AS pool", f"value AS value_{number}", "bigint(weight) AS weight")
+            pool.selectExpr(f"{number} AS pool", f"value AS value_{number}", "bigint(weight) AS weight")
             for number, pool in enumerate(pools.values())
         ]
-        values = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+        values = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).where("weight > 0")
         owners = self._assign_tickets(values).withColumn(
             "cell", F.expr("explode(sequence((beyond - weight) div cell_width, (beyond - 1) div cell_width))")
         )
@@ -118,9 +118,8 @@ class _Lottery:
             failure = F.raise_error(F.lit(f"the pool {pool} has no value with a positive weight"))
             return table.withColumn(name, failure.cast(self._owners.schema[f"value_{number}"].dataType))
         scale = self._scales[number]
-        owners = self._owners.where(F.col("pool") == number).selectExpr(
-            "cell AS __cell", "beyond - weight AS __first", "beyond - 1 AS __last", f"value_{number} AS {identifier(name)}"
-        )
-        ticket = F.pmod(draw, F.lit(scale.tickets))
-        owns = (whole_div(ticket, scale.cell_width) == F.col("__cell")) & ticket.between(F.col("__first"), F.col("__last"))
-        return table.join(owners, owns).drop("__cell", "__first", "__last")
+        owners = self._owners.where(F.col("pool") == number).select(F.struct("*").alias("__owner"))
+        ticket, owner = F.pmod(draw, F.lit(scale.tickets)), F.col("__owner")
+        same_cell = whole_div(ticket, scale.cell_width) == owner.cell
+        drawn = table.join(owners, same_cell & ticket.between(owner.beyond - owner.weight, owner.beyond - 1))
+        return drawn.withColumn(name, owner[f"value_{number}"]).drop("__owner")

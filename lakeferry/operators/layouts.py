@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lakeferry.functions.arithmetic import ceil_div
 from lakeferry.operators.components import connected_components
 from lakeferry.operators.records import line_blocks
-from lakeferry.operators.scaling import materialize
 from lakeferry.operators.schemas import layout_of, starts_file
+from lakeferry.scaling import materialize, splittable
 
 _COMPARISONS_PER_TILE = 1_000_000
 
@@ -36,7 +36,8 @@ def group_layouts(files: DataFrame, min_percent: int = 70) -> DataFrame:
     components = connected_components(_links(name_sets.select("node", "names"), min_percent))
     members = name_sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = members.groupBy("component").agg(F.min("first").alias("first"), F.sum("layouts").alias("group_size"))
-    return layouts.join(members.select("names", "component").join(groups, "component"), "names").selectExpr(
+    grouped = members.select("names", "component").join(splittable(groups), "component")
+    return layouts.join(grouped, "names").selectExpr(
         "table_name",
         "layout",
         "file_count",
@@ -59,7 +60,7 @@ def _links(name_sets: DataFrame, min_percent: int) -> DataFrame:
         return shared * 100 >= (F.size("names") + F.size(other) - shared) * min_percent
 
     occurrences = name_sets.select("node", F.explode("names").alias("name"))
-    counted = occurrences.join(occurrences.groupBy("name").count(), "name")
+    counted = occurrences.join(splittable(occurrences.groupBy("name").count()), "name")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "name")))["name"]
     prefix = F.slice("names", 1, (F.size("names") - ceil_div(F.size("names") * min_percent, 100) + 1).cast("int"))
     candidates = counted.groupBy("node").agg(rarest_first.alias("names")).withColumn("name", F.explode(prefix))
@@ -69,7 +70,7 @@ def _links(name_sets: DataFrame, min_percent: int) -> DataFrame:
         ceil_div(F.count("*") * F.count("*"), _COMPARISONS_PER_TILE).alias("tiles"),
     )
     candidates, _ = materialize(
-        candidates.join(pivots, "name").select(
+        candidates.join(splittable(pivots), "name").select(
             "name",
             "node",
             "names",
@@ -81,7 +82,8 @@ def _links(name_sets: DataFrame, min_percent: int) -> DataFrame:
     # What is left of a common name's comparisons is laid out as a square of tiles, one join key each.
     own_tile, every_tile = F.pmod(F.xxhash64("node"), F.col("side")), F.expr("explode(sequence(0, side - 1))")
     unlinked = candidates.where("pivot IS NULL").select("*", own_tile.alias("x"), every_tile.alias("y"))
-    others = candidates.select("name", F.struct("node", "names").alias("other"), every_tile.alias("x"), own_tile.alias("y"))
+    other = F.struct("node", "names").alias("other")
+    others = candidates.select("name", other, every_tile.alias("x"), own_tile.alias("y"))
     found = unlinked.join(others, ["name", "x", "y"]).where(similar("other.names")).select("node", "other.node")
     links = candidates.where("pivot IS NOT NULL").select("node", "pivot").union(found)
     return links.toDF("left", "right").withColumn("block", F.lit(0))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions import payloads, uris
 from lakeferry.functions.arithmetic import utc_now
-from lakeferry.operators.scaling import evaluate_once
+from lakeferry.scaling import evaluate_once
 from lakeferry.session import prepare
 
 REQUEST_SCHEMA = "request_id bigint, caller string, received_at timestamp_ntz, payload string"

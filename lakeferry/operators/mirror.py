@@ -9,7 +9,7 @@ from lakeferry.functions.arithmetic import ceil_div
 from lakeferry.functions.digests import multipart_etag
 from lakeferry.functions.uris import as_template
 from lakeferry.operators.ordering import scan_in_order
-from lakeferry.operators.scaling import lookup_side
+from lakeferry.scaling import lookup_side
 from lakeferry.session import ship_package
 
 MIRROR_PREFIX = "mirror/"

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.operators.scaling import join_null_safe, materialize
+from lakeferry.scaling import join_null_safe, materialize
 
 
 def keep_last(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -31,59 +31,68 @@ def scan_in_order(
     order: Sequence[str],
     *,
     totals: Mapping[str, Column] | None = None,
+    group_totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add running totals and neighbours' values within each group, in ascending ``order``.
 
-    ``totals`` are sums of non-null values up to and including the row; ``previous`` and ``following``
-    are values of the adjacent rows. ``order`` must be unique within a group, and ``keys`` may be empty.
+    ``totals`` are sums of non-null values up to and including the row, and ``group_totals`` over its
+    whole group; ``previous`` and ``following`` are values of the adjacent rows. ``order`` must be unique
+    within a group, and ``keys`` may be empty.
 
     Rows are range-partitioned into slices, so a hot group spans many. Each slice is scanned on its own
     and then corrected by what the group's other slices hold.
     """
-    totals, previous, following = totals or {}, previous or {}, following or {}
+    totals, group_totals, previous, following = totals or {}, group_totals or {}, previous or {}, following or {}
     # Range bounds come from a sample, so the slices must be fixed before they are read twice.
-    sliced, _ = materialize(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, measured = materialize(sliced, last_slice=F.max("_slice"))
+
+    piece = Window.partitionBy("_slice", *keys)
+    within = piece.orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    results = {
+        **{name: F.sum(value).over(so_far) for name, value in totals.items()},
+        **{name: F.sum(value).over(piece) for name, value in group_totals.items()},
+        **{name: F.lag(value).over(within) for name, value in previous.items()},
+        **{name: F.lead(value).over(within) for name, value in following.items()},
+    }
+    if not measured["last_slice"]:
+        return sliced.withColumns(results).drop("_slice")
 
     position = F.struct(*order)
     summaries = sliced.groupBy("_slice", *keys).agg(
-        *[F.sum(value).alias(name) for name, value in totals.items()],
+        *[F.sum(value).alias(name) for name, value in {**totals, **group_totals}.items()],
         *[F.max_by(value, position).alias(name) for name, value in previous.items()],
         *[F.min_by(value, position).alias(name) for name, value in following.items()],
     )
     group = Window.partitionBy(*keys)
     across = group.orderBy("_slice")
-    carried = {
-        **{name: F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1)) for name in totals},
-        **{name: F.lag(name).over(across) for name in previous},
-        **{name: F.lead(name).over(across) for name in following},
-    }
+    carried = F.struct(
+        *[(F.sum(name).over(across) - F.col(name)).alias(name) for name in totals],
+        *[(F.sum(name).over(group) - F.col(name)).alias(name) for name in group_totals],
+        *[F.lag(name).over(across).alias(name) for name in previous],
+        *[F.lead(name).over(across).alias(name) for name in following],
+    )
     # Only a slice's first and last group can reach into other slices: at most two rows per slice.
-    corrections = summaries.select(
-        "_slice",
-        *keys,
-        F.struct(*[value.alias(name) for name, value in carried.items()]).alias("_carried"),
-        F.count("*").over(group).alias("_slices"),
-    ).where("_slices > 1")
-
-    within = Window.partitionBy("_slice", *keys).orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    results = {name: F.sum(value).over(so_far) + F.zeroifnull(f"_carried.{name}") for name, value in totals.items()}
-    for step, values in ((F.lag, previous), (F.lead, following)):
-        for name, value in values.items():
-            at_edge = step(F.lit(True)).over(within).isNull()
-            results[name] = F.when(at_edge, F.col(f"_carried.{name}")).otherwise(step(value).over(within))
+    slices = F.count("*").over(group).alias("_slices")
+    corrections = summaries.select("_slice", *keys, carried.alias("_carried"), slices).where("_slices > 1")
     corrected = join_null_safe(sliced, F.broadcast(corrections), ["_slice", *keys], "left")
+
+    for name in (*totals, *group_totals):
+        results[name] += F.zeroifnull(f"_carried.{name}")
+    for step, names in ((F.lag, previous), (F.lead, following)):
+        for name in names:
+            at_edge = step(F.lit(True)).over(within).isNull()
+            results[name] = F.when(at_edge, F.col(f"_carried.{name}")).otherwise(results[name])
     return corrected.withColumns(results).drop("_slice", "_slices", "_carried")
 
 
-def with_ranks(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct non-null values with the ranks, from 1, that their repeats occupy.
+def with_rank(frame: DataFrame, keys: Sequence[str], value: str, row_id: str) -> DataFrame:
+    """Add each row's ``rank`` from 1 among its group's non-null values, and their number as ``ranked``.
 
-    The columns are the keys, the value, ``first_rank`` and ``last_rank``. Exact quantiles are a
-    filter on them.
+    Rows with a null value get rank 0. An exact quantile is the value at a rank.
     """
-    counted = frame.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_repeats"))
-    ranked = scan_in_order(counted, keys, [value], totals={"last_rank": F.col("_repeats")})
-    return ranked.select(*keys, value, F.expr("last_rank - _repeats + 1").alias("first_rank"), "last_rank")
+    counts = F.col(value).isNotNull().cast("int")
+    return scan_in_order(frame, keys, [value, row_id], totals={"rank": counts}, group_totals={"ranked": counts})

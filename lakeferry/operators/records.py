@@ -15,7 +15,7 @@ from lakeferry.functions import csv_text
 from lakeferry.functions.lake_paths import LakeLayout, partition_value
 from lakeferry.functions.sql_text import identifier, let, literal
 from lakeferry.functions.value_types import typed
-from lakeferry.operators.scaling import evaluate_once, spread
+from lakeferry.scaling import evaluate_once, spread
 
 LINES_PER_BLOCK = 2_000
 
@@ -40,8 +40,8 @@ def line_blocks(files: DataFrame) -> DataFrame:
     split = evaluate_once(files, lines=F.expr(csv_text.split_lines("content"))).drop("content")
     headed = split.withColumn("header", F.expr(f"coalesce({csv_text.header_names('get(lines, 0)')}, array())"))
     blocks = f"""
-        transform(sequence(0, greatest(size(lines) - 2, 0), {LINES_PER_BLOCK}), skipped ->
-            struct(records_before + skipped AS records_before, slice(lines, skipped + 2, {LINES_PER_BLOCK}) AS lines))"""
+        transform(sequence(0, greatest(size(lines) - 2, 0), {LINES_PER_BLOCK}), skipped -> struct(
+            records_before + skipped AS records_before, slice(lines, skipped + 2, {LINES_PER_BLOCK}) AS lines))"""
     carried = [identifier(name) for name in headed.columns if name not in ("lines", "records_before")]
     return spread(headed.selectExpr(*carried, f"inline({blocks})"), "path", "records_before")
 
@@ -49,7 +49,7 @@ def line_blocks(files: DataFrame) -> DataFrame:
 def column_values() -> Column:
     """For a block: each header ``name`` with its non-null ``values``. Of repeated names the first counts."""
     rows = f"transform(lines, line -> {csv_text.split_fields('line')})"
-    values = "filter(transform(rows, fields -> get(fields, position)), value -> value <> '')"
+    values = "array_remove(transform(rows, fields -> coalesce(get(fields, position), '')), '')"
     column = f"struct(name AS name, {let('position', csv_text.position_of('header', 'name'), values)} AS values)"
     return F.expr(let("rows", rows, f"transform(array_distinct(header), name -> {column})"))
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeferry.functions.arithmetic import month_of
 from lakeferry.operators.ordering import keep_last
 
 REPORT_SCHEMA = """
@@ -22,6 +23,19 @@ def current_reports(reports: DataFrame, tie_breakers: Sequence[str]) -> DataFram
     return keep_last(reports.where(HAS_KEY), REPORT_KEY, ["loaded_at", *tie_breakers])
 
 
+def with_report_month(reports: DataFrame) -> DataFrame:
+    """Add ``report_month``, by which reports are partitioned in the lake."""
+    return reports.withColumn("report_month", F.coalesce(month_of(F.col("report_date")), F.lit("unknown")))
+
+
+def month_totals(reports: DataFrame) -> DataFrame:
+    return reports.groupBy("report_month").agg(
+        F.count("*").alias("row_count"),
+        F.sum("new_confirmed").alias("confirmed"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+
+
 def rolling_confirmed(reports: DataFrame) -> DataFrame:
     """Each location's current daily count with its mean over seven calendar days and its running total.
 

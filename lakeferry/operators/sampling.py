@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.arithmetic import ceil_div
 from lakeferry.functions.sql_text import identifier
-from lakeferry.operators.scaling import explode_count, join_null_safe
+from lakeferry.scaling import explode_count, join_null_safe
 
-_BAND_BITS = 14
+_MIN_BAND_BITS = 8
+_ROWS_PER_BAND = 2_000_000
 
 
 def stratified_sample(table: DataFrame, stratum: str, one_in: int, seed: int) -> DataFrame:
@@ -28,7 +29,8 @@ def stratified_sample(table: DataFrame, stratum: str, one_in: int, seed: int) ->
     rows = singles.unionByName(explode_count(distinct.where("_copies > 1"), "_copies", "_copy"))
     # The hash skips nulls, so where they stand is hashed as well.
     ticket = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns), "_copy")
-    tickets = rows.withColumn("_ticket", ticket).withColumn("_band", F.shiftright("_ticket", 64 - _BAND_BITS))
+    band_bits = max(_MIN_BAND_BITS, (table.count() // _ROWS_PER_BAND).bit_length())
+    tickets = rows.withColumn("_ticket", ticket).withColumn("_band", F.shiftright("_ticket", 64 - band_bits))
 
     whole = Window.partitionBy(stratum)
     taken_before = F.sum("count").over(whole.orderBy("_band")) - F.col("count")

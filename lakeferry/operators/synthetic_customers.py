@@ -46,9 +46,10 @@ def learn_distribution(master: DataFrame, as_of: date) -> DataFrame:
         & F.col("citizenship").isNotNull()
         & F.col("marital_status").isin(*MARITAL_STATES)
     )
+    cohort = ["birth_year", "marital_status"]
     return (
         plausible.withColumn("birth_year", F.year("dob"))
-        .groupingSets([["citizenship"], ["birth_year", "marital_status"]], "citizenship", "birth_year", "marital_status")
+        .groupingSets([["citizenship"], cohort], "citizenship", *cohort)
         .agg(F.count("*").alias("weight"))
     )
 

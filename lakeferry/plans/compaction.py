@@ -24,7 +24,8 @@ def compact_table(
     """Write a crawled table to a new folder, check its record counts, then point its name at the copy.
 
     ``file_bytes`` is the size, before Parquet's encoding, up to which a partition stays in one file.
-    The original files stay untouched, and queries keep reading them until the switch.
+    The original files stay untouched, and queries keep reading them until the switch. A later crawl
+    switches back only if the files have changed.
     """
     view = identifier(database, name)
     copy = identifier(database, f"{name}__compact_{uuid.uuid4().hex[:8]}")
@@ -46,4 +47,4 @@ def compact_table(
     partition = F.array(*[F.coalesce(key.cast("string"), F.lit("")) for key in keys]).alias("partition")
     if wrong := signed.groupBy(partition).agg(F.sum("_sign").alias("missing")).where("missing <> 0").first():
         raise RuntimeError(f"{view} was not switched, since a partition's record count differs: {wrong}")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(map(identifier, original.columns))} FROM {copy}")
+    spark.sql(f"ALTER VIEW {view} AS SELECT {', '.join(map(identifier, original.columns))} FROM {copy}")

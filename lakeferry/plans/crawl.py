@@ -6,24 +6,21 @@ from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.lake_paths import LakeLayout, partition_names
+from lakeferry.functions.lake_paths import LakeLayout
 from lakeferry.operators.records import data_files
-from lakeferry.operators.scaling import collect_metadata
-from lakeferry.operators.schemas import profile_files, table_schemas
+from lakeferry.operators.schemas import profile_files, starts_file, table_schemas
 from lakeferry.operators.sql import record_count
+from lakeferry.scaling import collect_metadata
 from lakeferry.session import run_concurrently
 from lakeferry.sources.catalog import create_database, database_folder
-from lakeferry.sources.lake_tables import WHOLE_FILE_BYTES, LakeTable, Registrar, with_partitions
+from lakeferry.sources.lake_tables import FILE_IDENTITY, WHOLE_FILE_BYTES, LakeTable, Registrar
 from lakeferry.sources.lake_texts import read_texts
 from lakeferry.sources.object_store import ObjectStore
 from lakeferry.sources.versioned_table import VersionedTable
 
-# A file counts as unchanged while these stay the same.
-_FILE_IDENTITY = ["path", "size", "modified_at"]
-
 
 @dataclass(frozen=True)
 class Crawl:
@@ -56,21 +53,21 @@ def crawl_files(
     earlier = _update_findings(stored, lake, data_files(listing, layout))
     findings = stored.read()
 
-    columns, partitions = defaultdict(dict), defaultdict(list)
+    columns = defaultdict(dict)
     for row in sorted(collect_metadata(table_schemas(findings), "columns"), key=lambda row: (row.position, row)):
         columns[row.table_name][row.column_name] = row.data_type
-    for row in _partitions(findings, layout):
-        partitions[row.table_name].append(row)
+    registrar = Registrar(spark, lake, database, whole_file_bytes)
+    partitions = registrar.partitions(findings.where(starts_file()), layout)
 
     def register(name: str) -> str | None:
         keys = tuple(dict.fromkeys(key for row in partitions[name] for key in row.partition_keys))
         if not columns[name] and not keys:
             return None
-        large = None
-        if any(row.largest > whole_file_bytes for row in partitions[name]):
-            large = findings.where((F.col("table_name") == name) & (F.col("size") > whole_file_bytes))
-        table = LakeTable(name, partitions[name][0].table_folder, columns[name], keys)
-        return Registrar(spark, lake, database, whole_file_bytes).register(table, _directories(partitions[name]), large)
+        return registrar.register(
+            LakeTable(name, partitions[name][0].table_folder, columns[name], keys),
+            partitions[name],
+            lambda: findings.where(registrar.streamed() & (F.col("table_name") == name)),
+        )
 
     views = zip(partitions, run_concurrently(spark, register, partitions))
     return Crawl(listing, earlier, findings, {name: view for name, view in views if view})
@@ -79,41 +76,29 @@ def crawl_files(
 def declare_table(
     spark: SparkSession, lake: ObjectStore, table: LakeTable, database: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> str:
-    """Register a folder with a known schema, and return its qualified name. Only large files are read."""
+    """Register a folder with a known schema, and return its qualified name. Only streamed files are read."""
     create_database(spark, database)
     layout = LakeLayout.of_table(table.folder)
     files = data_files(lake.listing(spark, table.folder), layout)
-    partitions, large = _partitions(files, layout), None
-    if any(row.largest > whole_file_bytes for row in partitions):
-        large = profile_files(read_texts(lake, files.where(F.col("size") > whole_file_bytes)))
-    return Registrar(spark, lake, database, whole_file_bytes).register(table, _directories(partitions), large)
+    registrar = Registrar(spark, lake, database, whole_file_bytes)
+    partitions = next(iter(registrar.partitions(files, layout).values()), [])
+    return registrar.register(table, partitions, lambda: _profile(lake, files.where(registrar.streamed())))
 
 
 def _update_findings(stored: VersionedTable, lake: ObjectStore, files: DataFrame) -> DataFrame:
     """Profile the files that the stored findings lack, and forget those that are gone. Returns the old findings."""
     if not stored.exists():
-        stored.overwrite(profile_files(read_texts(lake, files)))
+        stored.overwrite(_profile(lake, files))
         return stored.read().limit(0)
     earlier = stored.read()
-    fresh = files.join(earlier, _FILE_IDENTITY, "left_anti")
-    if not earlier.join(files, _FILE_IDENTITY, "left_anti").isEmpty():
-        still_valid = earlier.join(files, _FILE_IDENTITY, "left_semi")
-        stored.overwrite(still_valid.unionByName(profile_files(read_texts(lake, fresh))))
+    fresh = files.join(earlier, FILE_IDENTITY, "left_anti")
+    if not earlier.join(files, FILE_IDENTITY, "left_anti").isEmpty():
+        still_valid = earlier.join(files, FILE_IDENTITY, "left_semi")
+        stored.overwrite(still_valid.unionByName(_profile(lake, fresh)))
     elif not fresh.isEmpty():
-        stored.append(profile_files(read_texts(lake, fresh)))
+        stored.append(_profile(lake, fresh))
     return earlier
 
 
-def _partitions(files: DataFrame, layout: LakeLayout) -> list[Row]:
-    by_directory = with_partitions(files).groupBy(
-        "table_name",
-        layout.table_folder().alias("table_folder"),
-        "folder",
-        "directory",
-        partition_names("partition_spec").alias("partition_keys"),
-    )
-    return sorted(collect_metadata(by_directory.agg(F.max("size").alias("largest")), "partitions"))
-
-
-def _directories(partitions: list[Row]) -> dict[str, str]:
-    return {row.folder: row.directory for row in partitions}
+def _profile(lake: ObjectStore, files: DataFrame) -> DataFrame:
+    return profile_files(read_texts(lake, files))

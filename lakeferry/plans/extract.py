@@ -5,15 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.arithmetic import month_of
-from lakeferry.operators.reports import HAS_KEY, current_reports
-from lakeferry.operators.scaling import spread
+from lakeferry.operators.reports import HAS_KEY, current_reports, with_report_month
 from lakeferry.operators.sql import sql_transform
+from lakeferry.scaling import spread
 from lakeferry.sources import filesystem
 from lakeferry.sources.connectors import Source, read_source
 from lakeferry.sources.csv_files import read_csv, write_csv
@@ -83,9 +83,21 @@ def extract_jdbc_table(
     return land(rows.toDF(*map(str.lower, rows.columns)), folder)
 
 
-def backfill(table: VersionedTable, source: DataFrame, partition: str) -> None:
-    """Extract one partition again. The files of all other partitions stay as they are."""
-    table.replace_partitions(source.where(F.col(table.partition_by) == partition), {partition})
+def extract_by_month(reports: DataFrame, folder: str) -> DataFrame:
+    """Land reports as a versioned CSV table with one partition per month, and return the table."""
+    table = VersionedTable(reports.sparkSession, folder, "report_month", "csv")
+    table.overwrite(with_report_month(reports))
+    return table.read()
+
+
+def backfill_month(reports: DataFrame, folder: str, month: str) -> DataFrame:
+    """Extract one ``yyyy-MM`` month of such a table again. The files of all other months stay as they are."""
+    first_day = F.lit(date.fromisoformat(f"{month}-01"))
+    # A range of dates reaches the source as a filter, which a formatted month wouldn't.
+    in_month = reports.where(F.col("report_date").between(first_day, F.last_day(first_day)))
+    table = VersionedTable(reports.sparkSession, folder, "report_month", "csv")
+    table.replace_partitions(with_report_month(in_month), {month})
+    return table.read()
 
 
 def merge_reports(batch: DataFrame, folder: str, quarantine: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
@@ -95,6 +107,5 @@ def merge_reports(batch: DataFrame, folder: str, quarantine: str, tie_breakers:
     """
     batch.where(f"NOT ({HAS_KEY})").write.mode("append").parquet(quarantine)
     table = VersionedTable(batch.sparkSession, folder, partition_by="report_month")
-    changes = batch.where(HAS_KEY).withColumn("report_month", month_of(F.col("report_date")))
-    table.merge(changes, lambda reports: current_reports(reports, tie_breakers))
+    table.merge(with_report_month(batch.where(HAS_KEY)), lambda reports: current_reports(reports, tie_breakers))
     return table.read().drop("report_month")

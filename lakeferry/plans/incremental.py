@@ -67,7 +67,8 @@ class IncrementalExtract:
         if last["bookmark"] is not None:
             source = source.where(column > F.lit(last["bookmark"]).cast(source.schema[self.bookmark_column].dataType))
         staged, seen = f"_staging/{uuid.uuid4().hex}", Observation()
-        rows = write_csv(source.observe(seen, F.max(column).cast("string").alias("greatest")), f"{self.folder}/{staged}")
+        observed = source.observe(seen, F.max(column).cast("string").alias("greatest"))
+        rows = write_csv(observed, f"{self.folder}/{staged}")
         run = {
             "run_no": last["run_no"] + 1,
             "bookmark": seen.get["greatest"] or last["bookmark"],

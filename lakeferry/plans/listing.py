@@ -18,8 +18,8 @@ from lakeferry.operators.copy_plan import SUCCESSFUL
 from lakeferry.operators.copying import Copier
 from lakeferry.operators.merging import with_merge_action
 from lakeferry.operators.mirror import MIRROR_PREFIX, outdated_objects
-from lakeferry.operators.scaling import empty_frame
 from lakeferry.plans.transfer import copy_listed
+from lakeferry.scaling import empty_frame
 from lakeferry.sources.versioned_table import VersionedTable
 
 LISTING_SCHEMA = """
@@ -45,7 +45,8 @@ class StoredListing:
         listed = self.read()
         details = F.struct(*listed.drop("path").columns)
         updates = listed.limit(0).unionByName(updates, allowMissingColumns=True)
-        both = listed.select("path", details.alias("old")).join(updates.select("path", details.alias("new")), "path", "full")
+        old, new = listed.select("path", details.alias("old")), updates.select("path", details.alias("new"))
+        both = old.join(new, "path", "full")
         stays = F.isnull("new") | (F.lit(only_newer) & (F.col("new.modified_at") <= F.col("old.modified_at")))
         merged = both.select("path", F.when(stays, F.col("old")).otherwise(F.col("new")).alias("row"))
         VersionedTable(self.spark, self.folder).overwrite(merged.select("path", "row.*"))

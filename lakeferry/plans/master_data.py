@@ -11,9 +11,9 @@ from lakeferry.functions.lake_paths import LakeLayout
 from lakeferry.operators.customers import apply_versions, customer_records, lake_versions, unsound_records
 from lakeferry.operators.merging import with_merge_action
 from lakeferry.operators.records import data_files
-from lakeferry.operators.scaling import materialize
 from lakeferry.operators.synthetic_customers import customers_like, learn_distribution, synthetic_customers
 from lakeferry.plans.extract import Landed, land
+from lakeferry.scaling import materialize
 from lakeferry.sources.lake_texts import read_texts
 from lakeferry.sources.object_store import ObjectStore
 from lakeferry.sources.versioned_table import VersionedTable

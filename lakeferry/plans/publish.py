@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lakeferry.functions.arithmetic import utc_now
 from lakeferry.functions.payloads import DEFAULT_ENCRYPTION
 from lakeferry.operators.copying import Copier
-from lakeferry.operators.scaling import lookup_side, materialize
 from lakeferry.plans.listing import StoredListing
 from lakeferry.plans.transfer import copy_listed, require_complete
+from lakeferry.scaling import lookup_side, materialize
 from lakeferry.sources.object_store import ObjectStore
 
 _TO_WRITE = "action <> 'UNCHANGED'"
@@ -18,7 +18,7 @@ _TO_WRITE = "action <> 'UNCHANGED'"
 
 def publish_files(files: DataFrame, lake: ObjectStore, listing: StoredListing) -> DataFrame:
     """Publish rows of ``path`` and ``content``; returns each one's ``size``, ``content_md5`` and ``action``."""
-    hashes = files.select("path", F.octet_length("content").cast("bigint").alias("size"), F.md5("content").alias("content_md5"))
+    hashes = files.selectExpr("path", "bigint(octet_length(content)) AS size", "md5(content) AS content_md5")
     actions, to_write = _decide(hashes, listing)
     if to_write:
         changed = actions.where(_TO_WRITE)
@@ -47,8 +47,9 @@ def publish_folder(folder: str, lake: ObjectStore, lake_folder: str, listing: St
 
 def _decide(hashes: DataFrame, listing: StoredListing) -> tuple[DataFrame, int]:
     """Add each file's ``action``, NEW, CHANGED or UNCHANGED, and count the files to write."""
-    published = listing.read().selectExpr("path", "true AS listed", "translate(source_hash, 'ABCDEF', 'abcdef') AS hash")
-    action = F.when(F.isnull("listed"), "NEW").when(F.col("hash") == F.col("content_md5"), "UNCHANGED").otherwise("CHANGED")
+    published = listing.read().selectExpr("path", "source_hash", "true AS listed")
+    same_hash = F.translate("source_hash", "ABCDEF", "abcdef") == F.col("content_md5")
+    action = F.when(F.isnull("listed"), "NEW").when(same_hash, "UNCHANGED").otherwise("CHANGED")
     decided = hashes.join(published, "path", "left").select(*hashes.columns, action.alias("action"))
     actions, measured = materialize(decided, to_write=F.count_if(F.expr(_TO_WRITE)))
     return actions, measured["to_write"]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.functions.sql_text import identifier
-from lakeferry.operators.scaling import collect_metadata, empty_frame
 from lakeferry.plans.extract import Landed, land
+from lakeferry.scaling import collect_metadata, empty_frame
 from lakeferry.session import isolated_session, run_concurrently
 from lakeferry.sources import filesystem
 from lakeferry.sources.catalog import unique_names
@@ -88,7 +88,8 @@ def results_as_text(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
         rows, text = spark.range(0, 1, 1, 1), F.lit(None)
         if row_count:
             rows = outcome.result.read()
-            text = F.array_join(F.array(*[F.col(identifier(name)).cast("string") for name in rows.columns]), "|", "NULL")
+            values = [F.col(identifier(name)).cast("string") for name in rows.columns]
+            text = F.array_join(F.array(*values), "|", "NULL")
         status = "SUCCEEDED" if outcome.result else "FAILED"
         frames.append(rows.select(F.lit(outcome.query.name), F.lit(status), F.lit(row_count), text))
     schema = StructType.fromDDL("query_name string, status string, row_count bigint, result string")

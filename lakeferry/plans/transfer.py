@@ -19,7 +19,7 @@ from lakeferry.operators.manifest import (
     validate_requests,
 )
 from lakeferry.operators.ordering import keep_last
-from lakeferry.operators.scaling import materialize
+from lakeferry.scaling import materialize
 from lakeferry.sources.object_store import ObjectStore
 from lakeferry.sources.versioned_table import VersionedTable
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeferry.operators import copy_log, copy_models
 from lakeferry.operators.copy_models import FAILURE, SECONDS, CopyModel, ModelSpec
 from lakeferry.operators.manifest import as_requests
-from lakeferry.operators.scaling import materialize
 from lakeferry.plans.listing import merge_copy_log
 from lakeferry.queries import dataset
+from lakeferry.scaling import materialize
 from lakeferry.session import scratch_folder
 from lakeferry.sources.connectors import load_table
 

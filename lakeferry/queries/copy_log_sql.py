@@ -20,10 +20,11 @@ FROM (SELECT *, successful AND object_size IS NOT NULL AND seconds IS NOT NULL A
 GROUP BY copy_date, source_bucket"""
 
 FAILURE_CAUSES = f"""{COPIES}
-SELECT coalesce(string_split(coalesce(replace(err_message, {path_of("source_uri")}, '<object>'), err_message), chr(10))[1],
-                'unknown') AS cause,
+SELECT coalesce(string_split(coalesce(replace(err_message, {path_of("source_uri")}, '<object>'), err_message),
+                             chr(10))[1], 'unknown') AS cause,
        count(*) AS failures, count(DISTINCT source_uri) AS source_count, count(DISTINCT run_id) AS run_count,
-       min(started_at) AS first_seen_at, max(started_at) AS last_seen_at, rank() OVER (ORDER BY count(*) DESC) AS cause_rank
+       min(started_at) AS first_seen_at, max(started_at) AS last_seen_at,
+       rank() OVER (ORDER BY count(*) DESC) AS cause_rank
 FROM copies WHERE has_failed GROUP BY cause"""
 
 TIME_BUDGET = f"""{COPIES}

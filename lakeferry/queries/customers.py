@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.lake_paths import LakeLayout
 from lakeferry.operators import customers, duplicates, generation
 from lakeferry.operators.generation import Field
-from lakeferry.operators.sql import null_counts
+from lakeferry.operators.sql import describe_tables
 from lakeferry.operators.synthetic_customers import country_pool
 from lakeferry.plans import master_data
 from lakeferry.plans.crawl import crawl_files
@@ -60,8 +60,8 @@ def generate_publish_crawl_count(spark: SparkSession, data_dir: str) -> DataFram
     republished = publish_and_crawl()
     query = SavedQuery(dataset.CUSTOMER_COUNT_NAME, database, dataset.CUSTOMER_COUNT_SQL)
     stored_count = run_named_query(spark, query, scratch_folder(spark, "results")).read()
-    return null_counts(spark.table(f"{database}.{CUSTOMER.name}")).select(
-        F.lit(CUSTOMER.name).alias("table_name"),
+    return describe_tables(spark, database, [CUSTOMER.name]).select(
+        "table_name",
         "column_name",
         "ordinal",
         "data_type",

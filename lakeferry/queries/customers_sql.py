@@ -30,9 +30,10 @@ FROM (
     SELECT id, 'first_name' AS column_name, first_name AS bad_value, true AS allowed FROM mdm_customers
     UNION ALL SELECT id, 'last_name', last_name, true FROM mdm_customers
     UNION ALL SELECT id, 'dob', dob::VARCHAR, dob BETWEEN '1924-01-02' AND '2006-01-01' FROM mdm_customers
-    UNION ALL SELECT id, 'citizenship', citizenship, citizenship IN (SELECT country_code FROM countries) FROM mdm_customers
-    UNION ALL SELECT id, 'marital_status', marital_status, marital_status IN ('single', 'married', 'divorced', 'widowed')
-        FROM mdm_customers)
+    UNION ALL SELECT id, 'citizenship', citizenship, citizenship IN (SELECT country_code FROM countries)
+        FROM mdm_customers
+    UNION ALL SELECT id, 'marital_status', marital_status,
+        marital_status IN ('single', 'married', 'divorced', 'widowed') FROM mdm_customers)
 WHERE problem = 'MISSING' OR NOT allowed"""
 
 _DIFFERING = ", ".join(
@@ -72,7 +73,8 @@ keys AS (
 SELECT table_name, count(record_no) AS record_count, count(record_no) - count(text) AS null_count,
        count(text) - count(number) AS malformed_count, count(number) FILTER (NOT orphan) AS matched_count,
        count(number) FILTER (orphan) AS orphan_count, count(DISTINCT number) FILTER (orphan) AS orphan_ids
-FROM (SELECT DISTINCT table_name FROM files WHERE list_contains(header, 'customer_id')) LEFT JOIN keys USING (table_name)
+FROM (SELECT DISTINCT table_name FROM files WHERE list_contains(header, 'customer_id'))
+LEFT JOIN keys USING (table_name)
 GROUP BY table_name"""
 
 PERSON_CLUSTERS = """
@@ -81,11 +83,13 @@ WITH RECURSIVE people AS (
     FROM mdm_customers WHERE first <> '' AND last <> ''),
 pairs AS (
     SELECT one.id, other.id AS neighbour,
-           if(one.first = other.first, one.last, one.first) AS a, if(one.first = other.first, other.last, other.first) AS b
+           if(one.first = other.first, one.last, one.first) AS a,
+           if(one.first = other.first, other.last, other.first) AS b
     FROM people one JOIN people other ON one.dob = other.dob WHERE one.first = other.first OR one.last = other.last),
 links AS (
     FROM pairs WHERE len([1 FOR cut IN range(0, length(a) + 1) IF left(a, cut) = left(b, cut) AND (
-        substr(a, cut + 2) IN (substr(b, cut + 1), substr(b, cut + 2)) OR substr(a, cut + 1) = substr(b, cut + 2))]) > 0),
+        substr(a, cut + 2) IN (substr(b, cut + 1), substr(b, cut + 2))
+        OR substr(a, cut + 1) = substr(b, cut + 2))]) > 0),
 reach(id, reached) AS (
     SELECT id, id FROM mdm_customers
     UNION SELECT reach.id, neighbour FROM reach JOIN links ON links.id = reached)

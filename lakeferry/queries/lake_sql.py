@@ -12,8 +12,8 @@ _SPELLINGS = {
 
 
 def typed(value: str, data_type: str) -> str:
-    real_year = f"AND NOT starts_with({value}, '0000-')"
-    return f"if(regexp_full_match({value}, '{_SPELLINGS[data_type]}') {real_year}, try_cast({value} AS {data_type}), NULL)"
+    fits = f"regexp_full_match({value}, '{_SPELLINGS[data_type]}') AND NOT starts_with({value}, '0000-')"
+    return f"if({fits}, try_cast({value} AS {data_type}), NULL)"
 
 
 def folder_value(key: str) -> str:
@@ -54,11 +54,13 @@ cells AS (
                  generate_subscripts(names, 1) AS ordinal FROM files) named
     LEFT JOIN records USING (path))"""
 
-_TABLE_TOTALS = "SELECT table_name, count(*) AS file_count, sum(record_count)::BIGINT AS record_count FROM files GROUP BY ALL"
+_TABLE_TOTALS = """
+SELECT table_name, count(*) AS file_count, sum(record_count)::BIGINT AS record_count FROM files GROUP BY ALL"""
 
 PUBLICATION_ACTIONS = """
 SELECT path, strlen(content) AS size, md5(content) AS content_md5,
-       CASE WHEN etag IS NULL THEN 'NEW' WHEN lower(source_hash) = content_md5 THEN 'UNCHANGED' ELSE 'CHANGED' END AS action
+       CASE WHEN etag IS NULL THEN 'NEW'
+            WHEN lower(source_hash) = content_md5 THEN 'UNCHANGED' ELSE 'CHANGED' END AS action
 FROM lake_files LEFT JOIN target_objects USING (path)"""
 
 TABLES = f"""{LAKE_RECORDS}
@@ -99,7 +101,8 @@ SELECT table_name, copied_files, copied_bytes, file_count AS data_files,
        (SELECT count(DISTINCT column_name) FROM cells WHERE cells.table_name = totals.table_name) AS column_count,
        record_count
 FROM ({_TABLE_TOTALS}) totals
-JOIN (SELECT split_part(path, '/', 5) AS table_name, count(*) AS copied_files, sum(strlen(content))::BIGINT AS copied_bytes
+JOIN (SELECT split_part(path, '/', 5) AS table_name, count(*) AS copied_files,
+             sum(strlen(content))::BIGINT AS copied_bytes
       FROM lake_files WHERE path LIKE 'hub/data/synth/mdm/%/%' GROUP BY ALL) USING (table_name)"""
 
 CUSTOMER_COUNT = f"""{LAKE_RECORDS}
@@ -147,6 +150,8 @@ links AS (
 reach(node, reached) AS (
     SELECT node, node FROM layouts
     UNION SELECT reach.node, neighbour FROM reach JOIN links ON links.node = reached)
-SELECT own.table_name, own.layout, own.file_count, head.table_name AS group_table, head.layout AS group_layout, group_size
-FROM layouts own JOIN (SELECT node, min(reached) AS smallest, count(*) AS group_size FROM reach GROUP BY ALL) USING (node)
+SELECT own.table_name, own.layout, own.file_count,
+       head.table_name AS group_table, head.layout AS group_layout, group_size
+FROM layouts own
+JOIN (SELECT node, min(reached) AS smallest, count(*) AS group_size FROM reach GROUP BY ALL) USING (node)
 JOIN layouts head ON head.node = smallest"""

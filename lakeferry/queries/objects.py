@@ -18,7 +18,8 @@ _COPY_RESULT = ("path", "status", "parts", "object_size", "content_md5", "etag",
 
 def run_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve all copy requests into an empty store: one result per entry, and one per rejected request."""
-    deliveries, copier = load_table(spark, data_dir, "transfer_requests"), dataset.copier_to_empty_store(spark, data_dir)
+    deliveries = load_table(spark, data_dir, "transfer_requests")
+    copier = dataset.copier_to_empty_store(spark, data_dir)
     return transfer.run_transfer(deliveries, copier, scratch_folder(spark, "report")).select(
         "request_id",
         "object_no",

@@ -20,8 +20,8 @@ MIRROR_BATCHES = f"""
 SELECT bucket, batch_no, count(*) AS object_count, sum(size)::BIGINT AS total_bytes,
        min(path) AS first_path, max(path) AS last_path,
        json_object('defaults', json_object('checksum', 'true'), 'objects', list(
-           json_object('source_uri', 'gs://' || escaped, 'target_uri', 's3://mirror/' || escaped) ORDER BY path))::VARCHAR
-           AS payload
+           json_object('source_uri', 'gs://' || escaped, 'target_uri', 's3://mirror/' || escaped)
+           ORDER BY path))::VARCHAR AS payload
 FROM (SELECT bucket, path, size, replace(replace(path, '{{', '{{{{'), '}}', '}}}}') AS escaped,
              (row_number() OVER (PARTITION BY bucket ORDER BY path) + 99) // 100 AS batch_no
       FROM ({MIRROR_STATES}) JOIN source_objects USING (path)

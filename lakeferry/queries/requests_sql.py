@@ -26,7 +26,8 @@ members AS (
     FROM requests, json_each(document) member WHERE json_type(document) = 'OBJECT'
     QUALIFY row_number() OVER (PARTITION BY request_id, member.key ORDER BY member.id DESC) = 1),
 owners AS (
-    SELECT request_id, item.key::BIGINT + 1 AS object_no, '$.objects[' || item.key || ']' AS place, item.value, item.type
+    SELECT request_id, item.key::BIGINT + 1 AS object_no, '$.objects[' || item.key || ']' AS place,
+           item.value, item.type
     FROM (FROM members WHERE key = 'objects' AND type = 'ARRAY') list, json_each(list.value) item
     UNION ALL SELECT request_id, 0, '$.defaults', value, type FROM members WHERE key = 'defaults'),
 fields AS (
@@ -37,7 +38,8 @@ violations AS (
     SELECT request_id, if(document IS NULL, '$:json', '$:type') AS error
     FROM requests WHERE json_type(document) IS DISTINCT FROM 'OBJECT'
     UNION ALL SELECT request_id, '$.objects:required' FROM requests
-        WHERE json_type(document) = 'OBJECT' AND request_id NOT IN (SELECT request_id FROM members WHERE key = 'objects')
+        WHERE json_type(document) = 'OBJECT'
+        AND request_id NOT IN (SELECT request_id FROM members WHERE key = 'objects')
     UNION ALL SELECT request_id, if(type = 'ARRAY', '$.objects:min_items', '$.objects:type') FROM members
         WHERE key = 'objects' AND (type <> 'ARRAY' OR json_array_length(value) = 0)
     UNION ALL SELECT request_id, place || ':type' FROM owners WHERE type <> 'OBJECT'
@@ -180,7 +182,8 @@ SELECT *, CASE WHEN chunk_size <= 0 THEN 'BAD_CHUNK' WHEN parts > 10000 THEN 'TO
 FROM large WHERE problem IS NOT NULL"""
 
 MONTHLY_EGRESS = f"""{COPY_PLAN}
-SELECT caller, strftime(received_at, '%Y-%m') AS request_month, count(*) AS entry_count, sum(size)::BIGINT AS total_bytes,
+SELECT caller, strftime(received_at, '%Y-%m') AS request_month, count(*) AS entry_count,
+       sum(size)::BIGINT AS total_bytes,
        count(*) FILTER (turn > 1) AS repeat_count, coalesce(sum(size) FILTER (turn > 1), 0)::BIGINT AS repeat_bytes
 FROM (SELECT *, row_number() OVER (PARTITION BY source_path ORDER BY received_at, request_id, object_no) AS turn
       FROM plan WHERE strategy NOT IN ('BAD_URI', 'SOURCE_MISSING'))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.lake_paths import LakeLayout
 from lakeferry.operators import profiling, reports, sampling, sql
-from lakeferry.operators.scaling import spread
 from lakeferry.plans import extract, saved_queries
 from lakeferry.plans.crawl import crawl_files
 from lakeferry.queries import dataset
+from lakeferry.scaling import spread
 from lakeferry.session import scratch_folder
 from lakeferry.sources import connectors
 from lakeferry.sources.catalog import create_database, register_source
@@ -151,7 +151,8 @@ def run_saved_queries(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, table in tables.items():
             register_source(spark, database, name, dataset_source(data_dir, table))
     saved = load_table(spark, data_dir, "saved_queries")
-    return saved_queries.results_as_text(spark, saved_queries.run_saved_queries(saved, scratch_folder(spark, "results")))
+    outcomes = saved_queries.run_saved_queries(saved, scratch_folder(spark, "results"))
+    return saved_queries.results_as_text(spark, outcomes)
 
 
 def query_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:

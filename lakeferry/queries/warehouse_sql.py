@@ -9,7 +9,8 @@ REPORT_COUNT = "SELECT count(*) AS record_count FROM outbreak_daily"
 CUSTOMERS_BY_STATUS = "SELECT * REPLACE (nullif(marital_status, '') AS marital_status) FROM mdm_customers"
 
 REPORTS_BY_COUNTRY = """
-SELECT nullif(country_code, '') AS country_code, location_key, report_date, place_name, new_confirmed, new_deceased, note
+SELECT nullif(country_code, '') AS country_code,
+       location_key, report_date, place_name, new_confirmed, new_deceased, note
 FROM outbreak_daily"""
 
 TOP_REPORTS = """

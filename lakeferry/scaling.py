@@ -6,8 +6,10 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from operator import add, and_
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,6 +18,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, S
 from lakeferry.functions.arithmetic import MIB, whole_div
 from lakeferry.functions.sql_text import identifier
 from lakeferry.session import prepare, ship_package
+from lakeferry.sources import filesystem
 
 BROADCAST_BYTES = 64 * MIB
 METADATA_ROWS = 1_000_000
@@ -23,8 +26,8 @@ METADATA_ROWS = 1_000_000
 # File work is sized by bytes; opening an object costs about as much as moving this many.
 BYTES_PER_TASK = 1024 * MIB
 BYTES_PER_OPEN = MIB // 4
-MAX_TASKS = 100_000
 
+_MAX_FILES_INSPECTED = 64
 _NUMBERS_PER_ROW = 65_536
 
 
@@ -43,8 +46,8 @@ def materialize(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
 def lookup_side(frame: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join: broadcast if its measured size allows, else shuffled.
 
-    Either way it is materialized, which lets adaptive execution split the other side's hot keys;
-    it can't do that in a join that reads straight from an aggregation.
+    Use it where the other side is costly to shuffle, such as object content. Deciding before the join
+    starts means that the other side isn't shuffled on speculation. It is also `splittable`.
     """
     return measured_lookup_side(frame)[0]
 
@@ -56,6 +59,15 @@ def measured_lookup_side(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     return frozen.hint("broadcast" if (measured["bytes"] or 0) <= BROADCAST_BYTES else "merge"), measured
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare per-key aggregates for a join back to rows among which a key may be hot.
+
+    Adaptive execution splits a hot key only if both sides of a join come from shuffles of their own,
+    so the aggregates must not reuse the partitioning in which they were computed.
+    """
+    return aggregate.hint("rebalance")
+
+
 def _field_bytes(field: StructField) -> Column:
     value = F.col(identifier(field.name))
     if isinstance(field.dataType, (StringType, BinaryType)):
@@ -101,13 +113,21 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Repartition before heavy row work, but only if the rows come from fewer files than there are cores."""
-    spark = frame.sparkSession
-    if 0 < len(frame.inputFiles()) < spark.sparkContext.defaultParallelism:
+    """Repartition before heavy row work, but only if the frame's files can't keep half the cores busy."""
+    spark, files = frame.sparkSession, frame.inputFiles()
+    enough = min(spark.sparkContext.defaultParallelism / 2, _MAX_FILES_INSPECTED)
+    if 0 < len(files) <= enough and sum(map(_independent_parts, files)) <= enough:
         return frame.repartition(shuffle_width(spark), *keys)
     return frame
 
 
+def _independent_parts(file_uri: str) -> int:
+    if not file_uri.endswith(".parquet"):
+        return 1
+    system, path = filesystem.resolve(unquote(file_uri))
+    return pq.read_metadata(path, filesystem=system).num_row_groups
+
+
 def explode_count(frame: DataFrame, count: str, number: str) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 1. A row with a huge count is shared among tasks."""
     last_block = whole_div(F.col(count) - 1, _NUMBERS_PER_ROW)
@@ -123,7 +143,7 @@ def task_count(spark: SparkSession, objects: int, total_bytes: float | None = 0)
     Adaptive execution would size them by the rows that name the files, not by the bytes behind them.
     """
     by_cost = math.ceil((objects * BYTES_PER_OPEN + (total_bytes or 0)) / BYTES_PER_TASK)
-    return max(1, min(objects, MAX_TASKS, max(by_cost, spark.sparkContext.defaultParallelism)))
+    return max(1, min(objects, 4 * shuffle_width(spark), max(by_cost, spark.sparkContext.defaultParallelism)))
 
 
 def with_task_results(frame: DataFrame, inputs: Sequence[str], outputs: str, work: Callable[..., dict]) -> DataFrame:

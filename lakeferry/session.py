@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import posixpath
 import tempfile
 import uuid
 import weakref
@@ -10,6 +11,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from urllib.parse import urlsplit
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -51,25 +53,26 @@ def prepare(spark: SparkSession) -> SparkSession:
     if spark not in _prepared_sessions:
         for key, value in RUNTIME_SETTINGS.items():
             spark.conf.set(key, value)
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        _use_shared_folder(spark)
         _prepared_sessions.add(spark)
     return spark
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder is None:
-        if spark.sparkContext.master.split("[")[0] != "local":
+def _use_shared_folder(spark: SparkSession) -> None:
+    """Checkpoint to the folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and not posixpath.dirname(current or "").endswith(urlsplit(named).path.rstrip("/") or named):
+        context.setCheckpointDir(named)
+    elif current is None:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="lakeferry-")
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeferry-"))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder under the shared one."""
-    return f"{shared_folder(prepare(spark))}/lakeferry/{label}-{uuid.uuid4().hex[:12]}"
+    """The URI of a new folder in this application's part of the shared folder."""
+    return f"{prepare(spark).sparkContext.getCheckpointDir()}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -15,6 +15,7 @@ from pyarrow import fs
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # File systems in which a folder is only a prefix of keys.
 _FLAT_FILE_SYSTEMS = {"s3", "gcs"}
+_LOCAL = fs.LocalFileSystem()
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 
 
@@ -29,10 +30,10 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a location and the path within it. As in Spark, nothing is percent-decoded."""
     uri = _URI.fullmatch(location)
     if uri is None:
-        return fs.LocalFileSystem(), os.path.abspath(location)
+        return _LOCAL, os.path.abspath(location)
     scheme, authority, path = uri.groups(default="")
     if scheme == "file":
-        return fs.LocalFileSystem(), path
+        return _LOCAL, path
     system, base = _connect(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}")
     return system, base.rstrip("/") + path
 

@@ -5,34 +5,40 @@ partition has the table's schema and a column that a file lacks is null. Beneath
 with one catalog partition per folder, so a filter on a partition key prunes folders:
 
 - ``NAME__files`` reads files whole, which tells their header and is exact for any quoting.
-- ``NAME__large_files`` streams files above `WHOLE_FILE_BYTES` through Spark's CSV reader, split among
-  tasks unless their records span lines. ``NAME__headers`` holds their headers. Both exist only for a
-  table that has such files.
+- ``NAME__streamed_files`` takes compressed files and those above `WHOLE_FILE_BYTES` through Spark's CSV
+  reader, which splits a file among tasks unless it is compressed or records span lines.
+  ``NAME__headers`` holds their headers. Both exist only for a table that has such files.
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions import csv_text
 from lakeferry.functions.arithmetic import MIB
-from lakeferry.functions.lake_paths import parent_folder, partition_value
+from lakeferry.functions.lake_paths import LakeLayout, parent_folder, partition_names, partition_value
 from lakeferry.functions.sql_text import identifier, let, literal
 from lakeferry.functions.value_types import typed
+from lakeferry.scaling import collect_metadata
 from lakeferry.sources import catalog
 from lakeferry.sources.connectors import Source
 from lakeferry.sources.object_store import ObjectStore
 
 WHOLE_FILE_BYTES = 64 * MIB
 
+# A file counts as unchanged while these stay the same.
+FILE_IDENTITY = ["path", "size", "modified_at"]
+
 _PARTITIONS_PER_STATEMENT = 1_000
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -45,11 +51,16 @@ class LakeTable:
     partition_keys: Sequence[str] = ()
 
 
-def with_partitions(files: DataFrame) -> DataFrame:
+def _is_streamed(file: str, size: str, whole_file_bytes: int) -> str:
+    """SQL for whether a file with this name and size isn't read whole."""
+    return rf"({size} > {whole_file_bytes} OR {file} RLIKE r'\.(gz|bz2|zst)\z')"
+
+
+def _with_partitions(files: DataFrame) -> DataFrame:
     """Add to listed files the ``directory`` that holds each, and the ``folder`` that names its catalog partition."""
     folder, directory = F.expr(parent_folder("path")), F.expr(parent_folder("file"))
     # An escaped name that is very long continues in a directory of its own, which needs its own partition.
-    continued = directory.endswith("+") & ~folder.endswith("+")
+    continued = directory.endswith("+") & (directory != folder)
     named = F.when(continued, F.concat(folder, F.lit("/"), F.md5(directory))).otherwise(folder)
     return files.withColumns({"folder": named, "directory": directory})
 
@@ -63,38 +74,66 @@ class Registrar:
     database: str
     whole_file_bytes: int = WHOLE_FILE_BYTES
 
-    def register(self, table: LakeTable, directories: Mapping[str, str], large_findings: DataFrame | None) -> str:
+    def partitions(self, files: DataFrame, layout: LakeLayout) -> dict[str, list[Row]]:
+        """The catalog partitions of listed data files, per table."""
+        by_directory = _with_partitions(files).groupBy(
+            "table_name",
+            layout.table_folder().alias("table_folder"),
+            "folder",
+            "directory",
+            partition_names("partition_spec").alias("partition_keys"),
+        )
+        summaries = by_directory.agg(
+            F.bool_or(self.streamed()).alias("any_streamed"),
+            F.bit_xor(F.xxhash64(*FILE_IDENTITY)).alias("files_digest"),
+        )
+        rows = sorted(collect_metadata(summaries, "partitions"))
+        return {name: list(partitions) for name, partitions in groupby(rows, lambda row: row.table_name)}
+
+    def streamed(self) -> Column:
+        """Whether a listed file isn't read whole."""
+        return F.expr(_is_streamed("file", "size", self.whole_file_bytes))
+
+    def register(self, table: LakeTable, partitions: list[Row], streamed_findings: Callable[[], DataFrame]) -> str:
         """Register a table, or bring it up to date, and return its qualified name.
 
-        ``directories`` maps folders to directories as `with_partitions` gives them; partitions that exist
-        already stay. ``large_findings`` are the findings about the table's large files, if it has any.
+        Partitions that exist already stay. The view's comment holds a digest of the schema and the files
+        that it was made for; while that is the same, the catalog isn't touched.
         """
         name = catalog.catalog_name(table.name)
+        view = identifier(self.database, name)
+        state = repr((self.lake.root, self.whole_file_bytes, table, partitions))
+        comment = f"CSV files, state {hashlib.sha256(state.encode()).hexdigest()[:32]}"
+        if self.spark.catalog.tableExists(view) and self.spark.catalog.getTable(view).description == comment:
+            return view
+
+        directories = {row.folder: row.directory for row in partitions}
         stored = {column: kind for column, kind in table.columns.items() if column not in table.partition_keys}
         positions = f"array({', '.join(csv_text.position_of('header', literal(column)) for column in stored)})"
 
-        files = self._external(f"{name}__files", "value string", "text OPTIONS (wholetext true)", table, directories)
-        if large_findings is None:
-            records = _whole_file_records(files, positions, "true")
-        else:
-            small = _whole_file_records(files, positions, f"_metadata.file_size <= {self.whole_file_bytes}")
-            records = f"{small} UNION ALL {self._large_file_records(name, table, positions, directories, large_findings)}"
+        files = self._external(f"{name}__files", _BINARY_FILE_SCHEMA, "binaryFile", table, directories)
+        records = _whole_file_records(files, positions, f"NOT {self._scanned_file_is_streamed}")
+        if any(row.any_streamed for row in partitions):
+            records += f" UNION ALL {self._streamed_records(name, table, positions, directories, streamed_findings())}"
 
-        values = [
-            typed(csv_text.value_at("fields", f"positions[{index}]"), kind) for index, kind in enumerate(stored.values())
-        ]
+        texts = [csv_text.value_at("fields", f"positions[{index}]") for index in range(len(stored))]
+        values = list(map(typed, texts, stored.values()))
         values += [partition_value(f"substr(folder, {len(table.folder) + 1})", key) for key in table.partition_keys]
         columns = map(identifier, catalog.unique_names([*stored, *table.partition_keys]))
         selected = ", ".join(f"{value} AS {column}" for value, column in zip(values, columns))
-        view = identifier(self.database, name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {selected} FROM ({records})")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{comment}' AS SELECT {selected} FROM ({records})")
         return view
 
-    def _large_file_records(
+    @property
+    def _scanned_file_is_streamed(self) -> str:
+        return _is_streamed("_metadata.file_name", "_metadata.file_size", self.whole_file_bytes)
+
+    def _streamed_records(
         self, name: str, table: LakeTable, positions: str, directories: Mapping[str, str], findings: DataFrame
     ) -> str:
         location = f"{catalog.database_folder(self.spark, self.database)}/{name}.headers/{uuid.uuid4().hex}"
-        by_file = with_partitions(findings).groupBy("folder", F.substring_index("file", "/", -1).alias("file"), "header")
+        file_name = F.substring_index("file", "/", -1).alias("file")
+        by_file = _with_partitions(findings).groupBy("folder", file_name, "header")
         by_file.agg(F.bool_or("has_line_breaks").alias("has_line_breaks")).write.parquet(location)
         catalog.register_source(self.spark, self.database, f"{name}__headers", Source("parquet", {"path": location}))
         headers = identifier(self.database, f"{name}__headers")
@@ -102,13 +141,13 @@ class Registrar:
 
         fields = [f"_c{index}" for index in range(max(width, 1))]
         reader = f"""csv OPTIONS (header true, escape '"', multiLine {multi_line})"""
-        catalog.unregister(self.spark, identifier(self.database, f"{name}__large_files"))
+        catalog.unregister(self.spark, identifier(self.database, f"{name}__streamed_files"))
         schema = ", ".join(f"{field} string" for field in fields)
-        files = self._external(f"{name}__large_files", schema, reader, table, directories)
+        files = self._external(f"{name}__streamed_files", schema, reader, table, directories)
         return f"""
             SELECT folder, positions, array({", ".join(fields)}) AS fields
             FROM (SELECT *, url_decode(replace(_metadata.file_name, '+', '%2B')) AS file
-                  FROM {files} WHERE _metadata.file_size > {self.whole_file_bytes})
+                  FROM {files} WHERE {self._scanned_file_is_streamed})
             JOIN (SELECT folder, file, {positions} AS positions FROM {headers}) USING (folder, file)"""
 
     def _external(self, name: str, schema: str, reader: str, table: LakeTable, directories: Mapping[str, str]) -> str:
@@ -131,6 +170,6 @@ def _whole_file_records(files: str, positions: str, condition: str) -> str:
     return f"""
         SELECT folder, positions, {csv_text.split_fields("line")} AS fields
         FROM (SELECT *, {let("header", csv_text.header_names("get(lines, 0)"), positions)} AS positions
-              FROM (SELECT folder, {csv_text.split_lines("value")} AS lines
+              FROM (SELECT folder, {csv_text.split_lines("string(content)")} AS lines
                     FROM {files} WHERE NOT startswith(_metadata.file_name, '_') AND {condition}))
         LATERAL VIEW explode(slice(lines, 2, size(lines))) AS line"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.functions.csv_text import BYTE_ORDER_MARK, QUOTED
-from lakeferry.operators.scaling import materialize, shuffle_width, task_count
+from lakeferry.scaling import materialize, shuffle_width, task_count
 from lakeferry.session import ship_package
 from lakeferry.sources.object_store import BLOCK_BYTES, ObjectStore
 

@@ -8,8 +8,8 @@ import posixpath
 import re
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakeferry.functions.arithmetic import MIB
-from lakeferry.operators.scaling import lookup_side, materialize, spread, task_count, with_task_results
+from lakeferry.scaling import lookup_side, materialize, spread, task_count, with_task_results
 from lakeferry.session import scratch_folder, ship_package
 from lakeferry.sources import file_names, filesystem
 
@@ -91,9 +91,7 @@ class ObjectStore:
     @contextmanager
     def staging(self) -> Iterator[Staging]:
         """A new hidden folder for uploads. It is removed at the end, with whatever wasn't committed."""
-        system, base = self.resolve(self.staging_root or self.root)
-        if not base:
-            raise ValueError(f"the store {self.root} needs a staging_root inside one of its buckets")
+        system, base = self._staging_base()
         own_folder = posixpath.join(base, f"_uploads-{uuid.uuid4().hex}")
         system.create_dir(own_folder)
         try:
@@ -101,6 +99,12 @@ class ObjectStore:
         finally:
             system.delete_dir(own_folder)
 
+    def staging_folders(self) -> list[str]:
+        """The staging folders of running jobs, and of jobs that were killed before they could remove theirs."""
+        system, base = self._staging_base()
+        entries = system.get_file_info(fs.FileSelector(base, allow_not_found=True))
+        return sorted(entry.path for entry in entries if _STAGING_NAME.fullmatch(entry.base_name))
+
     def listing(self, spark: SparkSession, folder: str = "") -> DataFrame:
         """``path``, ``size`` and ``modified_at`` of all objects under a folder, empty and hidden ones too.
 
@@ -146,6 +150,12 @@ class ObjectStore:
             stored = rows.mapInArrow(staging.put_batches, "size bigint")
             return stored.selectExpr("count(*) AS objects", "zeroifnull(max(size)) AS largest").first()
 
+    def _staging_base(self) -> tuple[fs.FileSystem, str]:
+        system, base = self.resolve(self.staging_root or self.root)
+        if not base:
+            raise ValueError(f"the store {self.root} needs a staging_root inside one of its buckets")
+        return system, base
+
     def _walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = self.resolve(self.root)
         for start in (folder for batch in batches for folder in batch["path"].to_pylist()):
@@ -189,18 +199,36 @@ class Staging:
 
     def create(self, metadata: dict[str, str] | None = None) -> tuple[str, pa.NativeFile]:
         """The name of a new upload, and a stream that writes it."""
-        upload = f"{self.folder}/{TaskContext.get().partitionId()}/{uuid.uuid4().hex}"
-        stream = self._with_parent(upload, lambda: self.system.open_output_stream(upload, None, metadata=metadata))
-        return upload, stream
+        system, folder = self.system, self._task_folder(TaskContext.get().partitionId())
+        upload = f"{folder}/{uuid.uuid4().hex}"
+        try:
+            return upload, system.open_output_stream(upload, compression=None, metadata=metadata)
+        except FileNotFoundError:
+            # Not recursive, so that a task which outlives its job can't bring the staging folder back.
+            system.create_dir(folder, recursive=False)
+            return upload, system.open_output_stream(upload, compression=None, metadata=metadata)
 
     def commit(self, upload: str, path: str) -> None:
         """Make an upload the object at ``path``. A task that is run again finds its work done."""
         system, file = self.store.locate(path)
         try:
-            self._with_parent(file, lambda: system.move(upload, file))
+            system.move(upload, file)
         except OSError:
             if system.get_file_info(upload).is_file or not system.get_file_info(file).is_file:
-                raise
+                filesystem.make_parent(system, file)
+                system.move(upload, file)
+
+    def clear_in_tasks(self, spark: SparkSession) -> None:
+        """Remove the uncommitted uploads in parallel, where they are too many to leave to one process."""
+
+        def clear(task: int) -> dict:
+            with suppress(FileNotFoundError):
+                self.system.delete_dir(self._task_folder(task))
+            return {}
+
+        tasks = [int(folder.base_name) for folder in self.system.get_file_info(fs.FileSelector(self.folder))]
+        numbers = spark.range(0, max(tasks, default=0) + 1, 1, task_count(spark, len(tasks))).toDF("task")
+        with_task_results(numbers, ["task"], "cleared boolean", clear).count()
 
     def put_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,12 +239,8 @@ class Staging:
                 self.commit(upload, path)
             yield pa.record_batch({"size": pc.binary_length(batch["content"]).cast(pa.int64())})
 
-    def _with_parent(self, file: str, action: Callable):
-        try:
-            return action()
-        except OSError:
-            filesystem.make_parent(self.system, file)
-            return action()
+    def _task_folder(self, task: int) -> str:
+        return f"{self.folder}/{task:d}"
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.functions.sql_text import identifier
-from lakeferry.operators.scaling import empty_frame, materialize
+from lakeferry.scaling import collect_metadata, empty_frame
 from lakeferry.sources import filesystem
 from lakeferry.sources.csv_files import csv_schema, read_csv, write_csv
 
@@ -94,14 +94,14 @@ class VersionedTable:
     ) -> set[str]:
         """Rewrite the partitions that ``changes`` fall in as ``combine`` of their rows and the changes.
 
-        Other partitions are neither read nor written. Returns the partitions that were touched.
+        Other partitions are neither read nor written. Returns the partitions that were touched, which are
+        found by a first pass over ``changes``.
         """
         touched = {""}
         if self.partition_by:
             text = F.col(self.partition_by).cast("string")
-            values = F.collect_set(F.when(text != "", text).otherwise(_NULL_PARTITION))
-            changes, measured = materialize(changes, partitions=values)
-            touched = set(measured["partitions"])
+            values = changes.select(F.when(text != "", text).otherwise(_NULL_PARTITION)).distinct()
+            touched = {value for (value,) in collect_metadata(values, "partitions")}
         rows = self.read(touched).unionByName(changes) if self.exists() else changes
         self.replace_partitions(combine(rows), touched, batch_id)
         return touched
@@ -126,7 +126,8 @@ class VersionedTable:
             folders[value] = [*folders.get(value, []), folder]
 
         schema = csv_schema(rows.schema) if self.file_format == "csv" else rows.schema.toNullable()
-        after = Version(before.number + 1, schema.jsonValue(), before.batch_id if batch_id is None else batch_id, folders)
+        newest_batch = before.batch_id if batch_id is None else batch_id
+        after = Version(before.number + 1, schema.jsonValue(), newest_batch, folders)
         version_file = f"{self.root}/_versions/{after.number:012d}.json"
         if filesystem.exists(version_file):
             raise RuntimeError(f"another job changed {self.root} in the meantime")

@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeferry.operators.scaling import empty_frame, materialize
+from lakeferry.scaling import empty_frame, materialize
 from lakeferry.session import prepare
 from lakeferry.sources.versioned_table import VersionedTable
 

@@ -16,7 +16,7 @@ from lakeferry.functions.arithmetic import (
 )
 from lakeferry.operators.copy_log import LOG_SCHEMA, failed, source_bucket
 from lakeferry.operators.ordering import keep_last
-from lakeferry.operators.scaling import materialize
+from lakeferry.scaling import materialize
 from lakeferry.streaming.base import StreamJob
 
 

@@ -10,8 +10,8 @@ from lakeferry.functions.value_types import narrowest_type
 from lakeferry.operators import customers
 from lakeferry.operators.ordering import keep_last
 from lakeferry.operators.records import data_files
-from lakeferry.operators.scaling import materialize
 from lakeferry.operators.schemas import profile_files, starts_file
+from lakeferry.scaling import materialize
 from lakeferry.streaming.base import StreamJob
 
 FILE_SCHEMA = "path string, modified_at timestamp_ntz, content string"

@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("lakeferry-tests", "local[*]", settings)
+    # A task gets a second attempt, as on a cluster.
+    session = build_session("lakeferry-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

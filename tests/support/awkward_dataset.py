@@ -19,7 +19,9 @@ KEYS = [
     *("why?", "表" * 200, "long/" + "y" * 700 + "/z", "Case", "case", "line\nbreak"),
 ]
 # Around the start of daylight saving in the United States, as UTC and as wall-clock time.
-MOMENTS = [datetime(2024, 3, 10, hour, 30, 5) for hour in (2, 6, 7, 10)] + [datetime(2024, 1, 1, 3), datetime(2024, 2, 1)]
+MOMENTS = [
+    datetime(2024, 3, 10, hour, 30, 5) for hour in (2, 6, 7, 10)
+] + [datetime(2024, 1, 1, 3), datetime(2024, 2, 1)]
 LARGE = bytes(range(251)) * (models.FIVE_MIB // 251 + 1)
 
 
@@ -74,7 +76,9 @@ def _source_objects() -> list[tuple]:
         "odd/cut": (models.FIVE_MIB + 1, b"far too short"),
         "odd/huge": (60_000 << 20, None),
     }
-    return [(path, path.split("/")[0], size, "e", None, MOMENTS[0], content) for path, (size, content) in objects.items()]
+    return [
+        (path, path.split("/")[0], size, "e", None, MOMENTS[0], content) for path, (size, content) in objects.items()
+    ]
 
 
 def _target_objects() -> list[tuple]:
@@ -95,7 +99,9 @@ def _target_objects() -> list[tuple]:
 
 
 def uri_template(rng: random.Random) -> str:
-    start = rng.choice(["gs://odd/", "s3://mirror/odd/", "s3://mirror/odd/", "//b/", "s3://", "s3:", "", "1x://b/", "s3://b"])
+    start = rng.choice(
+        ["gs://odd/", "s3://mirror/odd/", "s3://mirror/odd/", "//b/", "s3://", "s3:", "", "1x://b/", "s3://b"]
+    )
     pieces = ["{0:%Y/%m-%d}", "{:%H%M%S}", "{0:%y%j%%Y é}", "{{", "}}", "%d", "a", "/", "?q", "#f", "case"] * 3
     pieces += ["{", "}", "{}", "{0}", "{0:}", "{1:%Y}", "{0:%b}", "{0:%}", "{x}", "{00:%Y}", "{0!s:%Y}"]
     return start + "".join(rng.choices(pieces, k=rng.randint(0, 3)))
@@ -127,13 +133,29 @@ def requests(rng: random.Random, count: int) -> list[tuple]:
         return json_object([("source_uri", some([json.dumps(source)])), ("target_uri", some([json.dumps(target)]))])
 
     def payload() -> str:
-        lists = [f"[{', '.join(entry() for _ in range(rng.choice([0, 1, 1, 2, 3, 12])))}]" for _ in range(rng.randint(1, 2))]
-        return json_object([("objects", some([each])) for each in lists] + [("defaults", json_object([]))] * rng.randint(0, 1))
+        lists = [
+            f"[{', '.join(entry() for _ in range(rng.choice([0, 1, 1, 2, 3, 12])))}]" for _ in range(rng.randint(1, 2))
+        ]
+        return json_object(
+            [("objects", some([each])) for each in lists] + [("defaults", json_object([]))] * rng.randint(0, 1)
+        )
 
     huge = '{"objects": [{"source_uri": "gs://odd/huge", "target_uri": "s3://b/huge", "chunk_size": 6000000}]}'
-    broken = [None, "", " ", f"{huge} x", f"{huge}]", f"{huge},1", f"{huge}{huge}", huge[:-1] + ",}", '{"objects": NaN}']
+    broken = [
+        None,
+        "",
+        " ",
+        f"{huge} x",
+        f"{huge}]",
+        f"{huge},1",
+        f"{huge}{huge}",
+        huge[:-1] + ",}",
+        '{"objects": NaN}',
+    ]
     payloads = [f" {huge}\n", *broken, *[payload() for _ in range(count)]]
-    rows = [(-index, rng.choice([None, "", "a", "A"]), rng.choice(MOMENTS), text) for index, text in enumerate(payloads, 1)]
+    rows = [
+        (-index, rng.choice([None, "", "a", "A"]), rng.choice(MOMENTS), text) for index, text in enumerate(payloads, 1)
+    ]
     return rows + rows[::5]
 
 
@@ -144,10 +166,16 @@ def _copies(rng: random.Random) -> list[tuple]:
     rows = [
         (
             *(-index, rng.randint(-40, -1), rng.randint(1, 3)),
-            datetime(2024, 3, 9, 20) + timedelta(minutes=5 * rng.randint(0, 100), microseconds=rng.choice([0, 0, 0, 1])),
+            datetime(2024, 3, 9, 20) + timedelta(
+                minutes=5 * rng.randint(0, 100), microseconds=rng.choice([0, 0, 0, 1])
+            ),
             *rng.choices(uris, k=2),
             *(rng.choice([None, 0, 1 << 20, 1 << 26]), rng.choice([None, -1, 2]), rng.choice([None, True, False])),
-            *(rng.choice([None, "", "arn:aws:test"]), rng.choice([None, -1, 0, 5 << 20, 1 << 38]), rng.choice(statuses)),
+            *(
+                rng.choice([None, "", "arn:aws:test"]),
+                rng.choice([None, -1, 0, 5 << 20, 1 << 38]),
+                rng.choice(statuses),
+            ),
             *(rng.choice([None, 0, 12]), rng.choice([None, "e"]), rng.choice(seconds)),
             rng.choice([None, "", "\nlater", "odd/a and odd/a\r\nmore", "no odd/{x}.* here", "unknown"]),
         )
@@ -168,7 +196,9 @@ def _lake_files(rng: random.Random) -> list[tuple]:
     ids, days = ["1", "01", "2", "-7", "-8", "5000000000", "12.0", ""], ["", "1990-01-01", "1990-01-01", "1991-7-4"]
     files = {
         "customer/load_date=2024-02-29/quoted": BOM + csv('"ID"," First_Name ",dob,id', ids, texts, days, values),
-        "customer/x/load_date=2024-02-03/y/load_date=2023/z.gz": csv("citizenship,marital_status,id", texts, texts, ids),
+        "customer/x/load_date=2024-02-03/y/load_date=2023/z.gz": csv(
+            "citizenship,marital_status,id", texts, texts, ids
+        ),
         "customer/load_date=2024-02-1/a b:c*[d]%41.csv": "\n\r\n" + csv("marital_status,id", values, ids),
         "customer/load_date=2024-02-10/_a=b.csv": "id\n1\n",
         "customer/load_date=2024-02-10/x": "id\n \n\"\"\n3",
@@ -181,14 +211,23 @@ def _lake_files(rng: random.Random) -> list[tuple]:
         "address/country=/a.csv": csv("street,postal_code,latitude,customer_id", texts, values, values, ids),
         "address/country=usa/country=USA/b.csv": csv("country,town,longitude", texts, texts, values),
         "address/country=a b%2F/c.csv": csv("town", texts),
-        "account/month=/x=1/year=07/a.csv": csv("opened,active,balance,account_no,tier", *[values] * 4, texts, records=4500),
+        "account/month=/x=1/year=07/a.csv": csv(
+            "opened,active,balance,account_no,tier", *[values] * 4, texts, records=4500
+        ),
         "account/undated.csv": "tier\ngold",
         "": "no name",
     }
-    files |= {f"customer/history/{index}": csv("id,last_name", ids[:3], ["", "a", "b"], records=2) for index in range(30)}
-    files |= {f"types/{index}": f"only_{index},pair_{index // 2},c\n{value},{value},\n" for index, value in enumerate(values)}
+    files |= {
+        f"customer/history/{index}": csv("id,last_name", ids[:3], ["", "a", "b"], records=2) for index in range(30)
+    }
+    files |= {
+        f"types/{index}": f"only_{index},pair_{index // 2},c\n{value},{value},\n" for index, value in enumerate(values)
+    }
     # Neighbours share exactly 70% of their names or more, and the ends of the chain share none.
-    files |= {f"chain{index % 3}/{index}": ",".join(f"c{name}" for name in range(index, index + 7 + index % 2 * 3)) for index in range(12)}
+    files |= {
+        f"chain{index % 3}/{index}": ",".join(f"c{name}" for name in range(index, index + 7 + index % 2 * 3))
+        for index in range(12)
+    }
     moments = [*MOMENTS, datetime(2024, 2, 15), *[datetime(2024, 1, day) for day in range(2, 12)]]
     return [(f"hub/data/synth/mdm/{path}", rng.choice(moments), content) for path, content in files.items()]
 

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 # Python workers can't import the tests, so this module travels with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -18,11 +18,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass
 class FaultyFiles:
-    """``failing_reads`` maps file names to how many reads of them fail; writes holding ``corrupt`` are damaged."""
+    """``failing_reads`` maps file names to how many reads of them fail, and writes holding ``corrupt`` are damaged.
+
+    The first attempt of a task dies just after an event of the kind ``fatal``.
+    """
 
     log: Path
     failing_reads: dict[str, int]
     corrupt: bytes | None = None
+    fatal: str | None = None
 
     def system(self) -> fs.FileSystem:
         return _as_file_system(self)
@@ -34,6 +38,12 @@ class FaultyFiles:
     def note(self, kind: str, **details) -> None:
         with self.log.open("a") as log:
             log.write(json.dumps({"kind": kind, **details}) + "\n")
+        if kind == self.fatal and TaskContext.get().attemptNumber() == 0:
+            raise SystemError("the executor is lost")
+
+    def move(self, source: str, target: str) -> None:
+        fs.LocalFileSystem().move(source, target)
+        self.note("commit")
 
     def get_type_name(self) -> str:
         return "faulty"

@@ -114,7 +114,13 @@ def transfer(deliveries: list[dict], objects: list[dict]) -> tuple[list[tuple],
             continue
         document = parse(request["payload"])
         for number, entry in enumerate(document["objects"], 1):
-            options = {"chunk_size": 64 << 20, "checksum": "", "kms_key_arn": "", **document.get("defaults", {}), **entry}
+            options = {
+                "chunk_size": 64 << 20,
+                "checksum": "",
+                "kms_key_arn": "",
+                **document.get("defaults", {}),
+                **entry,
+            }
             source = sources.get(path_of(entry["source_uri"], request["received_at"]), {})
             target = path_of(entry["target_uri"], request["received_at"])
             content, size, chunk = source.get("content"), source.get("size", 0), int(options["chunk_size"])

@@ -14,7 +14,11 @@ def test_components_in_one_task_and_across_the_cluster(spark, links_per_task):
     rng = random.Random(4)
     chain = [(0, *link) for link in pairwise(rng.sample(range(-100, 100), 120))]
     star = [(0, 500, spoke) for spoke in range(400, 600, 3)]
-    scattered = [(block, block * 1000 + rng.randrange(9), block * 1000 + rng.randrange(9)) for block in range(1, 20) for _ in range(6)]
+    scattered = [
+        (block, block * 1000 + rng.randrange(9), block * 1000 + rng.randrange(9))
+        for block in range(1, 20)
+        for _ in range(6)
+    ]
     links = chain + star + scattered + scattered[:9]
     found = connected_components(spark.createDataFrame(links, "block int, left bigint, right bigint"), links_per_task)
     expected = models.smallest_connected([link[1:] for link in links])

@@ -16,7 +16,9 @@ MIB = 1 << 20
 def test_held_out_times_are_far_closer_than_the_median(spark, data_root):
     folder = str(data_root / "sf0.01")
     rows = copy_log.predict_copy_seconds(spark, folder).collect()
-    ((median,),) = duckdb_over(folder).sql("SELECT median(execution_time) FROM copy_history WHERE started_at < '2024-03-01'").fetchall()
+    ((median,),) = duckdb_over(folder).sql(
+        "SELECT median(execution_time) FROM copy_history WHERE started_at < '2024-03-01'"
+    ).fetchall()
     error = statistics.mean(abs(math.log(row.predicted_seconds / row.actual_seconds)) for row in rows)
     assert error <= statistics.mean(abs(math.log(median / row.actual_seconds)) for row in rows) / 3
 
@@ -37,7 +39,9 @@ def test_a_saved_model_predicts_like_one_learned_from_reordered_rows(spark, data
     CopyModel.fit(spec, learning).save(str(tmp_path))
     predicted = CopyModel.load(spec, str(tmp_path)).predict(examples).select("copy_id", spec.output).collect()
     assert all(0 < value < (math.inf if spec is SECONDS else 1) for _, value in predicted)
-    assert_same_rows(CopyModel.fit(spec, learning.repartition(5)).predict(examples).select("copy_id", spec.output), predicted)
+    assert_same_rows(
+        CopyModel.fit(spec, learning.repartition(5)).predict(examples).select("copy_id", spec.output), predicted
+    )
 
 
 def test_without_examples_predictions_are_neutral(spark, data_dir, tmp_path):

@@ -90,9 +90,15 @@ def test_records_agree_with_the_csv_module_however_files_are_cut(spark, lake, tm
         return ["".join(rng.choices(' a,"\n\r\\é', k=rng.randint(0, 3))) for _ in range(rng.randint(0, 4))]
 
     sizes = [0, 1, 2, 50, records.LINES_PER_BLOCK * 3]
-    texts = {f"{size}{len(end)}": BOM * (size % 2) + as_csv([row() for _ in range(size)], end) for size in sizes for end in ("\n", "\r\n")}
+    texts = {
+        f"{size}{len(end)}": BOM * (size % 2) + as_csv([row() for _ in range(size)], end)
+        for size in sizes
+        for end in ("\n", "\r\n")
+    }
     add_files(tmp_path, texts)
-    expected = [(path, number, fields) for path, text in texts.items() for number, fields in enumerate(parsed(text)[1:], 1)]
+    expected = [
+        (path, number, fields) for path, text in texts.items() for number, fields in enumerate(parsed(text)[1:], 1)
+    ]
     for piece_bytes in (300, 1 << 20):
         found = records.read_records(read_texts(lake, lake.listing(spark), piece_bytes), ["a"])
         assert_same_rows(found.select("path", "record_no", "fields"), expected)
@@ -123,7 +129,9 @@ def test_compressed_files_are_crawled_too(spark, lake, database, tmp_path):
 
 
 def test_a_filter_on_a_partition_key_reads_no_other_folder(spark, lake, database, tmp_path):
-    add_files(tmp_path, {"raw/orders/day=1/a.csv": "id\n1\n", "raw/orders/day=2/unreadable.csv.gz": "not compressed"})
+    add_files(tmp_path, {"raw/orders/day=1/a.csv": "id\n1\n", "raw/orders/day=2/unreadable.csv": "id\n2\n"})
+    # A wrong Hadoop checksum file, made up for the test, fails any read of the second file.
+    add_files(tmp_path, {"raw/orders/day=2/.unreadable.csv.crc": b"crc\0" + (512).to_bytes(4) + bytes(4)})
     table = spark.table(declare_table(spark, lake, LakeTable("orders", "raw/orders", {"id": "int"}, ["day"]), database))
     assert_same_rows(table.where("day < '2'"), [(1, "1")])
     with pytest.raises(Exception, match="unreadable"):
@@ -152,7 +160,11 @@ def test_crawling_again_reads_only_new_files_and_ends_like_a_first_crawl(spark,
     )
     assert_same_rows(
         schemas.partition_changes(crawl.earlier_findings, crawl.findings),
-        [("orders", "day=1", "UNCHANGED", 1, 2, 3), ("orders", "day=2", "UPDATED", 2, 2, 3), ("items", "k=1", "ADDED", 1, 0, 1)],
+        [
+            ("orders", "day=1", "UNCHANGED", 1, 2, 3),
+            ("orders", "day=2", "UPDATED", 2, 2, 3),
+            ("items", "k=1", "ADDED", 1, 0, 1),
+        ],
     )
     table = spark.table(crawl.tables["orders"])
     at_once = spark.table(crawl_files(spark, lake, LAYOUT, scratch_database(spark)).tables["orders"])
@@ -171,7 +183,9 @@ def test_a_rewritten_file_no_longer_widens_its_column(spark, lake, database, tmp
 
 def test_an_empty_lake_has_no_tables_and_a_declared_table_no_records(spark, lake, database):
     assert crawl_files(spark, lake, LAYOUT, database).tables == {}
-    assert spark.table(declare_table(spark, lake, LakeTable("orders", "raw/orders", {"id": "int"}), database)).count() == 0
+    assert spark.table(
+        declare_table(spark, lake, LakeTable("orders", "raw/orders", {"id": "int"}), database)
+    ).count() == 0
 
 
 def test_compaction_switches_to_one_file_per_partition_and_leaves_the_originals(spark, lake, database, tmp_path):

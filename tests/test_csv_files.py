@@ -40,11 +40,22 @@ def test_types_that_csv_lacks_become_text(spark, tmp_path):
         "`a.list` array<int>, pairs map<string,string>, raw binary, amount decimal(5,2), at timestamp",
     ).selectExpr("*", "NULL AS nothing")
     (row,) = round_trip(frame, tmp_path).collect()
-    assert (*row[:4], row.at.astimezone(UTC), row.nothing) == ("[1,null]", '{"k":"v"}', "00FF", Decimal("1.50"), instant, None)
+    assert (*row[:4], row.at.astimezone(UTC), row.nothing) == (
+        "[1,null]",
+        '{"k":"v"}',
+        "00FF",
+        Decimal("1.50"),
+        instant,
+        None,
+    )
 
 
 def test_files_are_plain_csv_in_partition_folders(spark, tmp_path):
-    write_csv(spark.createDataFrame([("x", None, "", 'a "b"')], "key string, a string, b string, c string"), str(tmp_path), ["key"])
+    write_csv(
+        spark.createDataFrame([("x", None, "", 'a "b"')], "key string, a string, b string, c string"),
+        str(tmp_path),
+        ["key"],
+    )
     (file,) = tmp_path.glob("key=x/*.csv")
     assert file.read_text() == 'a,b,c\n,"","a ""b"""\n'
 

@@ -22,7 +22,9 @@ def test_bad_records_are_quarantined_with_their_origin_and_raw_values(spark, tmp
 
 def test_merging_the_same_files_again_changes_nothing(spark, data_dir, tmp_path):
     files = dataset.lake_data_files(spark, data_dir, dataset.CUSTOMER.folder)
-    arguments = files, load_table(spark, data_dir, "mdm_customers"), str(tmp_path / "master"), str(tmp_path / "quarantine")
+    arguments = files, load_table(
+        spark, data_dir, "mdm_customers"
+    ), str(tmp_path / "master"), str(tmp_path / "quarantine")
     first, second = merge_into_master(*arguments), merge_into_master(*arguments)
     assert {row.action for row in first.collect()} == {"INSERTED", "UPDATED", "KEPT"}
     assert_same_rows(second, [(*row, "KEPT") for row in first.drop("action").collect()])

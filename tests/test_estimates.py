@@ -93,7 +93,9 @@ def batch_count_and_lower_bound(rows):
 
 def test_packing_the_source_objects(spark, data_dir):
     rows = objects.pack_transfer_batches(spark, data_dir).collect()
-    costs = [(row["path"], 500 + math.ceil(max(row["size"], 0) / 50_000)) for row in table_rows(data_dir, "source_objects")]
+    costs = [
+        (row["path"], 500 + math.ceil(max(row["size"], 0) / 50_000)) for row in table_rows(data_dir, "source_objects")
+    ]
     assert_same_rows([row[:2] for row in rows], costs)
     used, needed = batch_count_and_lower_bound(rows)
     assert used <= 2 * needed

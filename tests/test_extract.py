@@ -9,7 +9,6 @@ from lakeferry.plans.incremental import IncrementalExtract
 from lakeferry.queries import warehouse, warehouse_sql
 from lakeferry.sources import filesystem
 from lakeferry.sources.connectors import dataset_source
-from lakeferry.sources.versioned_table import VersionedTable
 from tests.support.compare import assert_same_rows, duckdb_over, files_under
 
 
@@ -45,7 +44,11 @@ def test_an_extract_refuses_to_start_without_its_arguments(spark, data_dir, tmp_
 
 def test_sql_transform_leaves_temporary_views_as_they_were(spark):
     spark.range(1).createOrReplaceTempView("taken")
-    result = sql_transform(spark, "SELECT '{x}', count(*) FROM taken JOIN free USING (id);", {"taken": spark.range(5), "free": spark.range(3)})
+    result = sql_transform(
+        spark,
+        "SELECT '{x}', count(*) FROM taken JOIN free USING (id);",
+        {"taken": spark.range(5), "free": spark.range(3)},
+    )
     assert_same_rows(result, [("{x}", 3)])
     assert spark.table("taken").count() == 1 and not spark.catalog.tableExists("free")
 
@@ -86,13 +89,14 @@ def test_the_bookmark_does_not_advance_before_a_write(spark, tmp_path):
 
 
 def test_a_backfill_replaces_one_partition_even_with_nothing(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "month", "csv")
-    source = spark.createDataFrame([("01", 1), ("01", 2), ("02", 3), ("02", 4), ("03", 5)], "month string, id int")
-    table.overwrite(source.where("id % 2 = 1"))
+    days = [date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 2), date(2024, 3, 1), None, None]
+    source = spark.createDataFrame(enumerate(days), "id int, report_date date")
+    first_files = extract.extract_by_month(source.where("id % 2 = 0"), str(tmp_path)).inputFiles()
     for _ in range(2):
-        extract.backfill(table, source, "01")
-    extract.backfill(table, source.where("id < 5"), "03")
-    assert_same_rows(table.read(), [("01", 1), ("01", 2), ("02", 3)])
+        extract.backfill_month(source, str(tmp_path), "2024-01")
+    table = extract.backfill_month(source.where("id <> 4"), str(tmp_path), "2024-03")
+    assert_same_rows(table.drop("report_date"), [(0, "2024-01"), (1, "2024-01"), (2, "2024-02"), (6, "unknown")])
+    assert len(set(first_files) & set(table.inputFiles())) == 2
 
 
 def test_merged_reports_do_not_depend_on_the_order_of_batches(spark, tmp_path):

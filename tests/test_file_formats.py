@@ -37,7 +37,9 @@ def test_formats_delimiters_and_headers(spark):
         b"[INFO] one, two\n[WARN] three\n": ("text", None, None, None, 2),
         b"a,b\n" * 1000 + b"prose\n" * 1000: ("text", None, None, None, 2000),
     }
-    files = spark.createDataFrame([(str(index), content) for index, content in enumerate(expected)], "path string, content binary")
+    files = spark.createDataFrame(
+        [(str(index), content) for index, content in enumerate(expected)], "path string, content binary"
+    )
     assert_same_rows(classify_files(files), [(str(index), *row) for index, row in enumerate(expected.values())])
 
 

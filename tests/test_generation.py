@@ -39,7 +39,9 @@ def test_customers_follow_the_rules(spark, large_dir):
     rows = customers.generate_customers(spark, large_dir).collect()
     assert_complete(rows, len(table_rows(large_dir, "mdm_customers")))
     for kind in ("first_name", "last_name"):
-        weights = {name["name_text"]: name["weight"] for name in table_rows(large_dir, "name_pool") if name["kind"] == kind}
+        weights = {
+            name["name_text"]: name["weight"] for name in table_rows(large_dir, "name_pool") if name["kind"] == kind
+        }
         assert_near_expectation(Counter(row[kind] for row in rows), expectation(weights, rows))
 
     codes = [country["country_code"] for country in table_rows(large_dir, "countries")]

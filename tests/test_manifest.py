@@ -23,7 +23,9 @@ def test_errors_agree_with_a_json_parser(spark):
     rows = awkward_dataset.requests(random.Random(7), 1500)
     validated = manifest.validate_requests(spark.createDataFrame(rows, manifest.REQUEST_SCHEMA))
     expected = [(row[3], models.payload_errors(row[3])) for row in rows]
-    assert {error.rpartition(":")[2] for _, errors in expected for error in errors} == {"json", "type", "required", "min_items"}
+    assert {
+        error.rpartition(":")[2] for _, errors in expected for error in errors
+    } == {"json", "type", "required", "min_items"}
     assert_same_rows(validated.select("payload", "errors"), expected)
 
 
@@ -54,7 +56,9 @@ def test_templates_use_the_eastern_clock_and_uris_split_without_decoding(spark):
 def test_own_options_hide_defaults_even_when_empty_or_zero(spark):
     defaults = {"chunk_size": 4096, "checksum": "yes", "kms_key_arn": "arn:aws:kms:test"}
     own = entry(chunk_size=0, max_workers=10**30, checksum="YES", kms_key_arn="")
-    entries = manifest.build_manifest(requests_of(spark, {"objects": [entry()]}, {"defaults": defaults, "objects": [entry(), own]}))
+    entries = manifest.build_manifest(
+        requests_of(spark, {"objects": [entry()]}, {"defaults": defaults, "objects": [entry(), own]})
+    )
     assert_same_rows(
         entries.select(*manifest.ENTRY_KEY, *manifest.OPTIONS, "encryption"),
         [

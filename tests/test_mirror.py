@@ -2,7 +2,8 @@ from datetime import datetime
 
 import pytest
 
-from lakeferry.operators import copy_log, manifest, mirror, scaling
+from lakeferry import scaling
+from lakeferry.operators import copy_log, manifest, mirror
 from lakeferry.operators.copying import Copier
 from lakeferry.plans import listing, publish
 from lakeferry.plans.listing import StoredListing
@@ -22,9 +23,13 @@ def test_verify_mirror_content(spark, data_dir, monkeypatch, broadcast_bytes):
         if content is None or target is None:
             continue
         part_size = max(target["chunk_size"] or 0, 0) if content else 0
-        verdict = "VERIFIED" if target["etag"].lower().strip('"') == models.etag(content, part_size) else "CONTENT_DIFFERS"
+        verdict = "VERIFIED" if target["etag"].lower().strip('"') == models.etag(
+            content, part_size
+        ) else "CONTENT_DIFFERS"
         parts = len(models.cut(content, part_size)) if part_size else None
-        expected.append((source["path"], len(content), parts, verdict if target["size"] == len(content) else "SIZE_DIFFERS"))
+        expected.append(
+            (source["path"], len(content), parts, verdict if target["size"] == len(content) else "SIZE_DIFFERS")
+        )
     assert {row[3] for row in expected} == {"VERIFIED", "CONTENT_DIFFERS", "SIZE_DIFFERS"}
     assert_same_rows(objects.verify_mirror_content(spark, data_dir), expected)
 
@@ -32,13 +37,20 @@ def test_verify_mirror_content(spark, data_dir, monkeypatch, broadcast_bytes):
 def test_sync_copies_only_what_is_outdated_and_a_failure_keeps_the_old_mirror(spark, tmp_path):
     old, new = datetime(2024, 1, 1), datetime(2024, 2, 1)
     sources = spark.createDataFrame(
-        [("b/current", 3, old, b"new"), ("b/stale", 3, new, b"new"), ("b/broken", 3, new, None), ("b/missing", 0, old, b"")],
+        [
+            ("b/current", 3, old, b"new"),
+            ("b/stale", 3, new, b"new"),
+            ("b/broken", 3, new, None),
+            ("b/missing", 0, old, b""),
+        ],
         "path string, size bigint, updated_at timestamp_ntz, content binary",
     )
     mirrored = [f"mirror/b/{name}" for name in ("current", "stale", "broken", "orphan")]
     store = ObjectStore(str(tmp_path / "store"))
     store.put(spark.createDataFrame([(path, "old") for path in mirrored], ["path", "content"]))
-    listed = spark.createDataFrame([(path, 3, old) for path in mirrored], "path string, size bigint, modified_at timestamp_ntz")
+    listed = spark.createDataFrame(
+        [(path, 3, old) for path in mirrored], "path string, size bigint, modified_at timestamp_ntz"
+    )
     targets, copier = StoredListing(spark, str(tmp_path / "listing"), listed), Copier(PackedObjects(sources), store)
 
     def sync():
@@ -51,7 +63,9 @@ def test_sync_copies_only_what_is_outdated_and_a_failure_keeps_the_old_mirror(sp
 
 
 def test_mirror_requests_are_valid_and_name_each_outdated_object_once(spark, data_dir, many_partitions):
-    outdated = mirror.outdated_objects(dataset.source_listing(spark, data_dir), load_table(spark, data_dir, "target_objects"))
+    outdated = mirror.outdated_objects(
+        dataset.source_listing(spark, data_dir), load_table(spark, data_dir, "target_objects")
+    )
     entries = manifest.build_manifest(manifest.as_requests(mirror.mirror_batches(outdated, batch_size=3), "test"))
     paths = [row.path for row in outdated.collect() if "/" in row.path and not {"?", "#"} & set(row.path)]
     named = entries.where("source_path IS NOT NULL").select("source_path", "target_path", "checksum")

@@ -34,7 +34,9 @@ def test_locations_are_not_percent_decoded():
 
 def test_any_key_can_be_stored_listed_and_read(spark, tmp_path):
     store = ObjectStore(str(tmp_path / "store"), escape_keys=True)
-    assert store.put(spark.createDataFrame([(f"b/{key}", key) for key in KEYS], ["path", "content"])).objects == len(KEYS)
+    assert store.put(
+        spark.createDataFrame([(f"b/{key}", key) for key in KEYS], ["path", "content"])
+    ).objects == len(KEYS)
     assert_same_rows(
         store.with_md5(store.listing(spark)).select("path", "size", "content_md5"),
         [(f"b/{key}", len(key.encode()), models.etag(key.encode())) for key in KEYS],

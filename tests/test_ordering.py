@@ -12,13 +12,23 @@ from tests.support.compare import assert_matches_sql, assert_same_rows
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_a_scan_over_slices_equals_a_window_over_whole_groups(spark, many_partitions, keys):
     rng = random.Random(2)
-    rows = [(rng.choice([None, None, None, "hot", "hot", str(at)]), at, rng.randint(-5, 5), rng.choice([None, "x", "y"])) for at in range(600)]
+    rows = [
+        (rng.choice([None, None, None, "hot", "hot", str(at)]), at, rng.randint(-5, 5), rng.choice([None, "x", "y"]))
+        for at in range(600)
+    ]
     frame = spark.createDataFrame(rng.sample(rows, len(rows)), "key string, at int, amount int, note string")
+    amount, note = F.col("amount"), F.col("note")
     scanned = scan_in_order(
-        frame, keys, ["at"], totals={"total": F.col("amount")}, previous={"before": F.col("note")}, following={"after": F.col("note")}
+        frame, keys, ["at"], totals={
+            "a": amount
+        }, group_totals={"b": amount}, previous={"c": note}, following={"d": note}
     )
-    window = Window.partitionBy(*keys).orderBy("at")
-    assert_same_rows(scanned, frame.select("*", *[each.over(window) for each in (F.sum("amount"), F.lag("note"), F.lead("note"))]))
+    group = Window.partitionBy(*keys)
+    ordered = group.orderBy("at")
+    windows = F.sum(amount).over(
+        ordered
+    ), F.sum(amount).over(group), F.lag(note).over(ordered), F.lead(note).over(ordered)
+    assert_same_rows(scanned, frame.select("*", *windows))
 
 
 def test_a_scan_of_nothing(spark):
@@ -26,7 +36,9 @@ def test_a_scan_of_nothing(spark):
 
 
 def test_the_last_row_is_taken_whole_with_nulls_lowest(spark):
-    frame = spark.createDataFrame([("a", 1, 9, "x"), ("a", 2, None, "y"), ("a", 2, -1, None)], "key string, at int, tie int, note string")
+    frame = spark.createDataFrame(
+        [("a", 1, 9, "x"), ("a", 2, None, "y"), ("a", 2, -1, None)], "key string, at int, tie int, note string"
+    )
     assert_same_rows(keep_last(frame, ["key"], ["at", "tie"], rows=F.count("*")), [("a", 2, -1, None, 3)])
 
 

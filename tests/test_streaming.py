@@ -53,7 +53,11 @@ def feed(spark, tmp_path, monkeypatch):
 
 def request(number, *sources, **defaults):
     entries = [{"source_uri": f"gs://b/{source}", "target_uri": "s3://t/shared"} for source in sources]
-    return {"request_id": number, "received_at": at(number), "payload": json.dumps({"objects": entries, "defaults": defaults})}
+    return {
+        "request_id": number,
+        "received_at": at(number),
+        "payload": json.dumps({"objects": entries, "defaults": defaults}),
+    }
 
 
 def test_request_intake(spark, folder, feed):
@@ -114,22 +118,35 @@ def test_country_totals(spark, folder, feed):
 
 
 def copy(copy_id, started_at, run_id=1, status="COPY_FAILED", **more):
-    return {"copy_id": copy_id, "run_id": run_id, "started_at": started_at, "source_uri": "gs://b/k", "status": status, **more}
+    return {
+        "copy_id": copy_id,
+        "run_id": run_id,
+        "started_at": started_at,
+        "source_uri": "gs://b/k",
+        "status": status,
+        **more,
+    }
 
 
 def test_hourly_metrics(spark, folder, feed):
     first = copy(1, at(59), object_size=4, execution_time=2.0)
-    job = feed(HourlyMetrics(spark, folder), [first, copy(2, at(60))], [first, copy(3, at(0), execution_time=float("inf"))])
+    job = feed(
+        HourlyMetrics(spark, folder), [first, copy(2, at(60))], [first, copy(3, at(0), execution_time=float("inf"))]
+    )
     assert_same_rows(job.metrics.read(), [(at(0), "COPY_FAILED", 2, 4, 2.0), (at(60), "COPY_FAILED", 1, 0, None)])
 
 
 def test_a_late_failure_joins_two_bursts(spark, folder, feed):
-    month_end = [copy(10 + step, datetime(2024, 1, 31, 23, 55) + timedelta(minutes=4 * step), step) for step in range(3)]
+    month_end = [
+        copy(10 + step, datetime(2024, 1, 31, 23, 55) + timedelta(minutes=4 * step), step) for step in range(3)
+    ]
     job = feed(
         FailureBursts(spark, folder),
         [copy(1, at(0)), copy(2, at(20), run_id=2), copy(3, at(30, microseconds=1)), *month_end],
         [copy(4, at(25), status="COPY_SUCCESS_SIZE_MATCHED")],
         [copy(5, at(10)), copy(1, at(0))],
     )
-    assert_same_rows(job.bursts(), [("b", at(0), at(20), 3, 2), ("b", month_end[0]["started_at"], month_end[2]["started_at"], 3, 3)])
+    assert_same_rows(
+        job.bursts(), [("b", at(0), at(20), 3, 2), ("b", month_end[0]["started_at"], month_end[2]["started_at"], 3, 3)]
+    )
     assert job.bursts(min_failures=1).count() == 3

@@ -48,7 +48,9 @@ def serve(spark, tmp_path, copier):
         rows = []
         for number, pairs in requests.items():
             entries = [{"source_uri": f"gs://b/{source}", "target_uri": f"s3://t/{target}"} for source, target in pairs]
-            rows.append((number, None, datetime(2024, 1, number), json.dumps({"objects": entries, "defaults": defaults})))
+            rows.append(
+                (number, None, datetime(2024, 1, number), json.dumps({"objects": entries, "defaults": defaults}))
+            )
         report = transfer.run_transfer(spark.createDataFrame(rows, REQUEST_SCHEMA), copier, str(tmp_path / "report"))
         return sorted(report.collect(), key=lambda row: (row.request_id, row.object_no))
 
@@ -67,7 +69,9 @@ def test_results_equal_those_of_a_serial_copier(spark, data_dir):
 
 def test_store_ends_as_after_a_serial_copier_in_whatever_order_requests_come(spark, data_dir, tmp_path):
     _, store = models.transfer(table_rows(data_dir, "transfer_requests"), table_rows(data_dir, "source_objects"))
-    deliveries, copier = load_table(spark, data_dir, "transfer_requests"), dataset.copier_to_empty_store(spark, data_dir)
+    deliveries, copier = load_table(
+        spark, data_dir, "transfer_requests"
+    ), dataset.copier_to_empty_store(spark, data_dir)
     transfer.run_transfer(deliveries.where("request_id % 2 = 0"), copier, str(tmp_path))
     report = transfer.run_transfer(deliveries, copier, str(tmp_path))
     assert_same_rows(
@@ -96,9 +100,11 @@ def test_listed_objects_are_copied_with_their_digests(spark, data_dir, query, pa
 
 def test_a_failed_read_is_retried_once_and_a_failed_copy_leaves_nothing(serve, files, tmp_path):
     files.failing_reads.update(one=1, two=2, large=1, larger=2)
-    report = serve({1: [(name, name) for name in ("one", "two", "large", "larger", "absent")]}, chunk_size=MIB, max_workers=1)
+    report = serve(
+        {1: [(name, name) for name in ("one", "two", "large", "larger", "absent")]}, chunk_size=MIB, max_workers=1
+    )
     assert [row.status for row in report] == [MATCHED, "COPY_FAILED", MATCHED, "COPY_FAILED", "COPY_FAILED"]
-    assert "reset" in report[1].err_message and report[4].err_message == "source not found"
+    assert "reset" in report[1].err_message and report[4].err_message == "source not found or not accessible"
     assert stored(tmp_path) == {"t/one": b"1", "t/large": LARGE}
 
 
@@ -107,7 +113,11 @@ def test_parts_are_ranged_reads_shared_among_at_most_max_workers(serve, files):
     ranges = sorted((read["start"], read["size"]) for read in files.events("read") if read["name"] == "large")
     assert ranges == [*[(part * MIB, MIB) for part in range(5)], (5 * MIB, 4)]
     assert len(files.events("upload")) == 4 + 1
-    assert (result.parts, result.etag, result.checksum_crc32c) == (6, models.etag(LARGE, MIB), models.checksum(LARGE, MIB))
+    assert (result.parts, result.etag, result.checksum_crc32c) == (
+        6,
+        models.etag(LARGE, MIB),
+        models.checksum(LARGE, MIB),
+    )
     assert result.execution_time > 0
 
 
@@ -120,7 +130,10 @@ def test_checksums_catch_damaged_writes(serve, files, tmp_path):
 
 @pytest.mark.parametrize(
     ("key", "headers"),
-    [("arn:aws:test", {ENCRYPTION_HEADER: "aws:kms", KEY_HEADER: "arn:aws:test"}), ("other", {ENCRYPTION_HEADER: "AES256"})],
+    [
+        ("arn:aws:test", {ENCRYPTION_HEADER: "aws:kms", KEY_HEADER: "arn:aws:test"}),
+        ("other", {ENCRYPTION_HEADER: "AES256"}),
+    ],
 )
 def test_uploads_request_encryption(serve, files, key, headers):
     # The key ids are made up for the test.
@@ -135,8 +148,22 @@ def test_targets_that_a_plain_folder_cannot_hold_fail_alone(serve, tmp_path):
     assert stored(tmp_path) == {"t/fine": b"1"} and not (tmp_path / "escaped").exists()
 
 
-def test_a_stopped_transfer_resumes_without_repeating_finished_waves(spark, serve, copier, files, tmp_path, monkeypatch):
-    requests = {number: [("one", f"own-{number}"), ("two" if number == 8 else "one", "shared")] for number in range(1, 9)}
+@pytest.mark.parametrize("step", ["upload", "commit"])
+def test_tasks_that_die_halfway_and_run_again_change_nothing(serve, files, tmp_path, monkeypatch, step):
+    monkeypatch.setattr(copying, "MAX_SERIAL_DELETES", 0)
+    files.fatal = step
+    report = serve({1: [("one", "shared"), ("two", "shared"), ("large", "large")]}, chunk_size=MIB, checksum="y")
+    assert [row.status for row in report] == [MATCHED] * 3
+    assert stored(tmp_path) == {"t/shared": b"22", "t/large": LARGE}
+    assert len(files.events("commit")) == 2
+
+
+def test_a_stopped_transfer_resumes_without_repeating_finished_waves(
+    spark, serve, copier, files, tmp_path, monkeypatch
+):
+    requests = {
+        number: [("one", f"own-{number}"), ("two" if number == 8 else "one", "shared")] for number in range(1, 9)
+    }
     report, commit = VersionedTable(spark, str(tmp_path / "report")), copying._commit
 
     def commit_until_progress_is_recorded(*arguments):
@@ -149,7 +176,7 @@ def test_a_stopped_transfer_resumes_without_repeating_finished_waves(spark, serv
         serve(requests, copier=replace(copier, wave_bytes=6))
     finished, uploads = report.read().count(), len(files.events("upload"))
     assert 0 < finished < uploads
-    assert [each.name for each in (tmp_path / "target").iterdir()] == ["t"]
+    assert copier.target.staging_folders() == []
 
     assert [row.status for row in serve(requests)] == [MATCHED] * 16
     assert len(files.events("upload")) - uploads == 16 - finished
