@@ -76,7 +76,7 @@ class Copier:
         held = [] if earlier is None else [earlier]
         for wave in range(wave_count):
             entries = plan.where(F.pmod(F.xxhash64(together), F.lit(wave_count)) == wave)
-            with self.target.staging() as staging:
+            with self.target.staging(plan.sparkSession) as staging:
                 results = _copy_wave(entries, CopyTasks(source, staging, self.retry_delay), partitions, order, held)
             if together != "target_path":
                 held.append(results)

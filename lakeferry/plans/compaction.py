@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from lakeferry.functions.arithmetic import MIB
 from lakeferry.functions.sql_text import identifier, literal
 from lakeferry.session import isolated_session
+from lakeferry.sources import filesystem
+from lakeferry.sources.catalog import qualified
 
 
 def compact_table(
@@ -27,8 +29,8 @@ def compact_table(
     The original files stay untouched, and queries keep reading them until the switch. A later crawl
     switches back only if the files have changed.
     """
-    view = identifier(database, name)
-    copy = identifier(database, f"{name}__compact_{uuid.uuid4().hex[:8]}")
+    folder, view = filesystem.absolute(folder), qualified(database, name)
+    copy = qualified(database, f"{name}__compact_{uuid.uuid4().hex[:8]}")
     keys = [F.col(identifier(key)) for key in partition_keys]
     file_size = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),

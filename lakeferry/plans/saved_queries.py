@@ -17,7 +17,7 @@ from lakeferry.plans.extract import Landed, land
 from lakeferry.scaling import collect_metadata, empty_frame
 from lakeferry.session import isolated_session, run_concurrently
 from lakeferry.sources import filesystem
-from lakeferry.sources.catalog import unique_names
+from lakeferry.sources.catalog import qualified, unique_names
 from lakeferry.sources.file_names import encode_folder
 
 # In standard SQL, double quotes enclose names and ${...} means nothing.
@@ -51,7 +51,7 @@ def run_named_query(spark: SparkSession, query: SavedQuery, output_folder: str)
     caller's temporary views don't hide tables.
     """
     session = isolated_session(spark, _STANDARD_SQL)
-    session.catalog.setCurrentDatabase(identifier(query.database))
+    session.catalog.setCurrentDatabase(qualified(query.database))
     # Standard SQL has no backslash escapes.
     text = query.sql.replace("\\", "\\\\")
     # Only a single query parses after these words, so anything else is refused before it can run.

@@ -101,7 +101,7 @@ class Registrar:
         that it was made for; while that is the same, the catalog isn't touched.
         """
         name = catalog.catalog_name(table.name)
-        view = identifier(self.database, name)
+        view = catalog.qualified(self.database, name)
         state = repr((self.lake.root, self.whole_file_bytes, table, partitions))
         comment = f"CSV files, state {hashlib.sha256(state.encode()).hexdigest()[:32]}"
         if self.spark.catalog.tableExists(view) and self.spark.catalog.getTable(view).description == comment:
@@ -136,12 +136,12 @@ class Registrar:
         by_file = _with_partitions(findings).groupBy("folder", file_name, "header")
         by_file.agg(F.bool_or("has_line_breaks").alias("has_line_breaks")).write.parquet(location)
         catalog.register_source(self.spark, self.database, f"{name}__headers", Source("parquet", {"path": location}))
-        headers = identifier(self.database, f"{name}__headers")
+        headers = catalog.qualified(self.database, f"{name}__headers")
         width, multi_line = self.spark.sql(f"SELECT max(size(header)), bool_or(has_line_breaks) FROM {headers}").first()
 
         fields = [f"_c{index}" for index in range(max(width, 1))]
         reader = f"""csv OPTIONS (header true, escape '"', multiLine {multi_line})"""
-        catalog.unregister(self.spark, identifier(self.database, f"{name}__streamed_files"))
+        catalog.unregister(self.spark, catalog.qualified(self.database, f"{name}__streamed_files"))
         schema = ", ".join(f"{field} string" for field in fields)
         files = self._external(f"{name}__streamed_files", schema, reader, table, directories)
         return f"""
@@ -151,7 +151,7 @@ class Registrar:
             JOIN (SELECT folder, file, {positions} AS positions FROM {headers}) USING (folder, file)"""
 
     def _external(self, name: str, schema: str, reader: str, table: LakeTable, directories: Mapping[str, str]) -> str:
-        external = identifier(self.database, name)
+        external = catalog.qualified(self.database, name)
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {external} ({schema}, folder string) USING {reader}
             PARTITIONED BY (folder) LOCATION {literal(self.lake.folder_uri(table.folder))}""")

@@ -6,6 +6,7 @@ import hashlib
 import math
 import posixpath
 import re
+import time
 import uuid
 from collections import deque
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JError
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -33,6 +35,7 @@ FOLDERS_PER_WALK = 1_000
 FILES_PER_WALK = 50_000
 
 _LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us"), "file": pa.string()})
+_SECONDS_FOR_TASKS_TO_STOP = 30
 _STAGING_NAME = re.compile(r"_uploads-[0-9a-f]{32}")
 
 
@@ -89,15 +92,29 @@ class ObjectStore:
                 yield block
 
     @contextmanager
-    def staging(self) -> Iterator[Staging]:
-        """A new hidden folder for uploads. It is removed at the end, with whatever wasn't committed."""
+    def staging(self, spark: SparkSession) -> Iterator[Staging]:
+        """A new hidden folder for uploads. However the block ends, it is removed with whatever wasn't committed."""
         system, base = self._staging_base()
-        own_folder = posixpath.join(base, f"_uploads-{uuid.uuid4().hex}")
+        name = f"_uploads-{uuid.uuid4().hex}"
+        own_folder = posixpath.join(base, name)
         system.create_dir(own_folder)
+        spark.sparkContext.addJobTag(name)
         try:
             yield Staging(self, own_folder)
-        finally:
+        except BaseException:
+            # Cancelled tasks go on writing for a moment, so the folder may take several attempts.
+            with suppress(Py4JError):
+                spark.sparkContext.cancelJobsWithTag(name)
+            for _ in range(_SECONDS_FOR_TASKS_TO_STOP):
+                with suppress(OSError):
+                    system.delete_dir(own_folder)
+                    break
+                time.sleep(1)
+            raise
+        else:
             system.delete_dir(own_folder)
+        finally:
+            spark.sparkContext.removeJobTag(name)
 
     def staging_folders(self) -> list[str]:
         """The staging folders of running jobs, and of jobs that were killed before they could remove theirs."""
@@ -146,7 +163,7 @@ class ObjectStore:
         """
         ship_package(objects.sparkSession)
         rows = spread(objects.select("path", F.col("content").cast("binary")), "path")
-        with self.staging() as staging:
+        with self.staging(objects.sparkSession) as staging:
             stored = rows.mapInArrow(staging.put_batches, "size bigint")
             return stored.selectExpr("count(*) AS objects", "zeroifnull(max(size)) AS largest").first()
 

@@ -62,8 +62,8 @@ def test_stat_finds_only_files_under_the_root(spark, tmp_path):
     assert_same_rows(found, [("b/key", 3, None)])
 
 
-def test_a_repeated_commit_is_harmless_but_a_lost_upload_is_not(tmp_path):
-    with ObjectStore(str(tmp_path)).staging() as staging:
+def test_a_repeated_commit_is_harmless_but_a_lost_upload_is_not(spark, tmp_path):
+    with ObjectStore(str(tmp_path)).staging(spark) as staging:
         upload = f"{staging.folder}/upload"
         filesystem.write_bytes(upload, b"abc")
         staging.commit(upload, "b/key")
