@@ -6,16 +6,15 @@ An object that is uploaded in parts has the digest of its parts' digests, not th
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from lakeferry.functions.crc32c import crc32c, part_crcs
-
-_PART = StructType([StructField("crc32c", LongType()), StructField("md5", StringType())])
+from lakeferry.session import ship_package
 
 
 def checksum_text(crc: Column) -> Column:
@@ -23,28 +22,42 @@ def checksum_text(crc: Column) -> Column:
     return F.base64(F.unhex(F.lpad(F.hex(crc), 8, "0")))
 
 
-@F.arrow_udf(LongType())
-def content_crc32c(contents: pa.Array) -> pa.Array:
+def content_crc32c(content: Column | str) -> Column:
     """The unsigned CRC32C of a binary column."""
-    return pa.array([crc32c(value.as_buffer()) if value.is_valid else None for value in contents], pa.int64())
+    return _in_python(_content_crcs, "bigint", content)
 
 
-@F.arrow_udf(ArrayType(_PART))
-def part_digests(contents: pa.Array, part_sizes: pa.Array) -> pa.Array:
+def part_digests(content: Column | str, part_size: Column) -> Column:
     """The CRC32C and hex MD5 of each part of a binary column; null content has no parts."""
+    return _in_python(_part_digests, "array<struct<crc32c: bigint, md5: string>>", content, part_size)
+
+
+def multipart_etag(content: Column | str, part_size: Column) -> Column:
+    """The etag that a binary column's content gets when it is uploaded in parts."""
+    return _in_python(_multipart_etags, "string", content, part_size)
+
+
+def _in_python(function: Callable[..., pa.Array], result_type: str, *arguments: Column | str) -> Column:
+    ship_package(SparkSession.active())
+    return F.arrow_udf(function, result_type)(*arguments)
+
+
+def _content_crcs(contents: pa.Array) -> pa.Array:
+    return pa.array([crc32c(value.as_buffer()) if value.is_valid else None for value in contents], pa.int64())
+
+
+def _part_digests(contents: pa.Array, part_sizes: pa.Array) -> pa.Array:
     offsets, crcs, md5s = [0], [], []
     for value, part_size in zip(contents, part_sizes.to_pylist()):
         data = memoryview(value.as_buffer() or b"")
         crcs += part_crcs(data, part_size).tolist()
         md5s += map(bytes.hex, _part_md5s(data, part_size))
         offsets.append(len(crcs))
-    parts = pa.StructArray.from_arrays([pa.array(crcs, pa.int64()), pa.array(md5s, pa.string())], _PART.names)
+    parts = pa.StructArray.from_arrays([pa.array(crcs, pa.int64()), pa.array(md5s, pa.string())], ["crc32c", "md5"])
     return pa.ListArray.from_arrays(offsets, parts)
 
 
-@F.arrow_udf(StringType())
-def multipart_etag(contents: pa.Array, part_sizes: pa.Array) -> pa.Array:
-    """The etag that a binary column's content gets when it is uploaded in parts."""
+def _multipart_etags(contents: pa.Array, part_sizes: pa.Array) -> pa.Array:
     etags = [None] * len(contents)
     for row, (value, part_size) in enumerate(zip(contents, part_sizes.to_pylist())):
         if value.is_valid:
@@ -58,7 +71,7 @@ def _part_md5s(data: memoryview, part_size: int) -> Iterator[bytes]:
     return (hashlib.md5(data[start : start + part_size]).digest() for start in range(0, len(data), part_size))
 
 
-class _PartwiseDigest:
+class _PartwiseDigest(ABC):
     """Cuts a stream into parts, whatever the sizes of the pieces in which it arrives."""
 
     def __init__(self, part_size: int) -> None:
@@ -84,14 +97,17 @@ class _PartwiseDigest:
             self._close_part()
             self._open_bytes = 0
 
+    @abstractmethod
     def _add_parts(self, data: memoryview) -> None:
-        raise NotImplementedError
+        """Take in a whole number of parts."""
 
+    @abstractmethod
     def _extend_part(self, data: memoryview) -> None:
-        raise NotImplementedError
+        """Take in some bytes of the open part."""
 
+    @abstractmethod
     def _close_part(self) -> None:
-        raise NotImplementedError
+        """Add the open part to the total."""
 
 
 class MultipartEtag(_PartwiseDigest):

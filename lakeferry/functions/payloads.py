@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeferry.functions.sql_text import literal
+
 # The keys of a payload with their JSON types. URIs are required; options may also stand in `defaults`.
 URI_FIELDS = {"source_uri": "string", "target_uri": "string"}
 OPTION_FIELDS = {"checksum": "string", "chunk_size": "integer", "max_workers": "integer", "kms_key_arn": "string"}
@@ -61,15 +63,25 @@ def violations(payload: str, document: str, body: str) -> Column:
         END""")
 
 
-def integer_option(value: Column) -> Column:
-    """A variant integer as bigint; one beyond 64 bits becomes the nearest that fits."""
-    beyond_range = F.when(value.try_cast("double") > 0, 2**63 - 1).when(value.isNotNull(), -(2**63))
-    return F.coalesce(value.try_cast("bigint"), beyond_range)
+def resolved_options(entry: str, defaults: str) -> dict[str, Column]:
+    """An entry's options as plain values. An integer beyond 64 bits becomes the nearest that fits."""
+    given = {name: f"coalesce({entry}.{name}, {defaults}.{name})" for name in OPTION_FIELDS}
+
+    def integer(value: str, built_in: int) -> str:
+        nearest = f"if(try_cast({value} AS double) > 0, {2**63 - 1}L, {-(2**63)}L)"
+        return f"coalesce(try_cast({value} AS bigint), if({value} IS NULL, {built_in}L, {nearest}))"
+
+    return {
+        "chunk_size": F.expr(integer(given["chunk_size"], DEFAULT_CHUNK_SIZE)),
+        "max_workers": F.expr(integer(given["max_workers"], DEFAULT_MAX_WORKERS)),
+        "checksum": F.expr(f"coalesce(string({given['checksum']}), '') IN ({', '.join(map(literal, CHECKSUM_ON))})"),
+        "kms_key_arn": F.expr(f"string({given['kms_key_arn']})"),
+    }
 
 
 def encryption_mode(key: str) -> Column:
     """Key-based encryption for a usable key, else the store's default."""
-    return F.when(F.col(key).startswith(KEY_PREFIX), KEY_ENCRYPTION).otherwise(DEFAULT_ENCRYPTION)
+    return F.expr(f"if(startswith({key}, '{KEY_PREFIX}'), '{KEY_ENCRYPTION}', '{DEFAULT_ENCRYPTION}')")
 
 
 def _variant_struct(fields: dict[str, str]) -> str:

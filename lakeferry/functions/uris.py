@@ -66,10 +66,10 @@ def uri_key(uri: str) -> Column:
     return F.regexp_extract(uri, _BUCKET_AND_KEY, 2)
 
 
-def object_path(bucket: Column, key: Column) -> Column:
+def object_path(bucket: str, key: str) -> Column:
     """``bucket/key``, or null if either is empty."""
-    return F.when((bucket != "") & (key != ""), F.concat(bucket, F.lit("/"), key))
+    return F.expr(f"concat(nullif({bucket}, ''), '/', nullif({key}, ''))")
 
 
 def uri_path(uri: str) -> Column:
-    return object_path(uri_bucket(uri), uri_key(uri))
+    return object_path(*[f"regexp_extract({uri}, {literal(_BUCKET_AND_KEY)}, {group})" for group in (1, 2)])

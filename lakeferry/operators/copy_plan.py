@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.arithmetic import ceil_div
 from lakeferry.operators.manifest import ENTRY_KEY, SIDES
 from lakeferry.scaling import explode_count
 
@@ -29,19 +28,15 @@ def with_listed_size(manifest: DataFrame, listing: DataFrame, side: str = "sourc
 
 def choose_strategy(sized: DataFrame) -> DataFrame:
     """Add ``strategy``, and for entries that can be copied their ``parts`` and ``workers``."""
-    size, chunk_size, strategy, parts = map(F.col, ("size", "chunk_size", "strategy", "parts"))
-    chosen = (
-        F.when(~F.expr(HAS_BOTH_PATHS), "BAD_URI")
-        .when(size.isNull(), "SOURCE_MISSING")
-        .when((size < MIN_PART_SIZE) | (size <= chunk_size), "WHOLE")
-        .when(chunk_size <= 0, "BAD_CHUNK")
-        .otherwise("MULTIPART")
-    )
-    return (
-        sized.withColumn("strategy", chosen)
-        .withColumn("parts", F.when(strategy == "WHOLE", 1).when(strategy == "MULTIPART", ceil_div(size, chunk_size)))
-        .withColumn("workers", F.when(parts.isNotNull(), F.least(F.greatest("max_workers", F.lit(1)), parts)))
-    )
+    strategy = f"""
+        CASE WHEN NOT ({HAS_BOTH_PATHS}) THEN 'BAD_URI'
+             WHEN size IS NULL THEN 'SOURCE_MISSING'
+             WHEN size < {MIN_PART_SIZE} OR size <= chunk_size THEN 'WHOLE'
+             WHEN chunk_size <= 0 THEN 'BAD_CHUNK'
+             ELSE 'MULTIPART' END"""
+    parts = "CASE strategy WHEN 'WHOLE' THEN 1 WHEN 'MULTIPART' THEN (size - 1) div chunk_size + 1 END"
+    workers = "if(parts IS NULL, NULL, least(greatest(max_workers, 1), parts))"
+    return sized.selectExpr("*", f"{strategy} AS strategy", f"{parts} AS parts", f"{workers} AS workers")
 
 
 def plan_copies(manifest: DataFrame, source_listing: DataFrame) -> DataFrame:

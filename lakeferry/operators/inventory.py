@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.digests import checksum_text, content_crc32c, part_digests
 from lakeferry.functions.lake_paths import parent_folder
-from lakeferry.session import ship_package
 
 
 def checksum_objects(objects: DataFrame) -> DataFrame:
     """Length, CRC32C and MD5 of each object's ``content``."""
-    ship_package(objects.sparkSession)
     crc = content_crc32c("content")
     return objects.select(
         "path",
@@ -29,7 +27,6 @@ def checksum_parts(objects: DataFrame, part_size: int) -> DataFrame:
     """Byte range, checksum and etag of each part of each object's ``content``."""
     if part_size < 1:
         raise ValueError("part_size must be positive")
-    ship_package(objects.sparkSession)
     digests = part_digests("content", F.lit(part_size))
     digested = objects.select("path", F.octet_length("content").alias("length"), digests.alias("parts"))
     # With a plain explode, Catalyst would run the function a second time to filter out empty arrays.

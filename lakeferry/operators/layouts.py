@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.arithmetic import ceil_div
 from lakeferry.operators.components import connected_components
 from lakeferry.operators.records import line_blocks
 from lakeferry.operators.schemas import layout_of, starts_file
+from lakeferry.operators.similar_sets import similarity_links
 from lakeferry.scaling import materialize, splittable
 
-_COMPARISONS_PER_TILE = 1_000_000
-
 
 def group_layouts(files: DataFrame, min_percent: int = 70) -> DataFrame:
     """One row per table and layout of the data files, with the first member and the size of its group.
@@ -28,12 +26,14 @@ def group_layouts(files: DataFrame, min_percent: int = 70) -> DataFrame:
             F.count("*").alias("file_count"), F.min(F.sort_array(F.array_distinct("header"))).alias("names")
         )
     )
-    name_sets, _ = materialize(
+    name_sets, measured = materialize(
         layouts.groupBy("names")
         .agg(F.min(F.struct("table_name", "layout")).alias("first"), F.count("*").alias("layouts"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("node", F.monotonically_increasing_id()),
+        largest=F.max(F.size("names")),
     )
-    components = connected_components(_links(name_sets.select("node", "names"), min_percent))
+    links = similarity_links(name_sets.select("node", "names"), min_percent, measured["largest"] or 0)
+    components = connected_components(links.withColumn("block", F.lit(0)))
     members = name_sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = members.groupBy("component").agg(F.min("first").alias("first"), F.sum("layouts").alias("group_size"))
     grouped = members.select("names", "component").join(splittable(groups), "component")
@@ -45,45 +45,3 @@ def group_layouts(files: DataFrame, min_percent: int = 70) -> DataFrame:
         "first.layout AS group_layout",
         "group_size",
     )
-
-
-def _links(name_sets: DataFrame, min_percent: int) -> DataFrame:
-    """Enough links between similar sets to connect all that belong together.
-
-    Similar sets share one of their rarest names (prefix filtering), so only such sets meet. Among those
-    that share a name, each is first compared with one pivot. Two sets that are both linked to the pivot
-    are connected already and never compared, so a crowd of near-equal layouts costs linear time.
-    """
-
-    def similar(other: str) -> Column:
-        shared = F.size(F.array_intersect("names", other))
-        return shared * 100 >= (F.size("names") + F.size(other) - shared) * min_percent
-
-    occurrences = name_sets.select("node", F.explode("names").alias("name"))
-    counted = occurrences.join(splittable(occurrences.groupBy("name").count()), "name")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "name")))["name"]
-    prefix = F.slice("names", 1, (F.size("names") - ceil_div(F.size("names") * min_percent, 100) + 1).cast("int"))
-    candidates = counted.groupBy("node").agg(rarest_first.alias("names")).withColumn("name", F.explode(prefix))
-
-    pivots = candidates.groupBy("name").agg(
-        F.min(F.struct(F.size("names"), "node", "names")).alias("pivot"),
-        ceil_div(F.count("*") * F.count("*"), _COMPARISONS_PER_TILE).alias("tiles"),
-    )
-    candidates, _ = materialize(
-        candidates.join(splittable(pivots), "name").select(
-            "name",
-            "node",
-            "names",
-            F.ceil(F.sqrt("tiles")).alias("side"),
-            F.when(similar("pivot.names"), F.col("pivot.node")).alias("pivot"),
-        )
-    )
-
-    # What is left of a common name's comparisons is laid out as a square of tiles, one join key each.
-    own_tile, every_tile = F.pmod(F.xxhash64("node"), F.col("side")), F.expr("explode(sequence(0, side - 1))")
-    unlinked = candidates.where("pivot IS NULL").select("*", own_tile.alias("x"), every_tile.alias("y"))
-    other = F.struct("node", "names").alias("other")
-    others = candidates.select("name", other, every_tile.alias("x"), own_tile.alias("y"))
-    found = unlinked.join(others, ["name", "x", "y"]).where(similar("other.names")).select("node", "other.node")
-    links = candidates.where("pivot IS NOT NULL").select("node", "pivot").union(found)
-    return links.toDF("left", "right").withColumn("block", F.lit(0))

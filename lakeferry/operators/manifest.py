@@ -66,14 +66,7 @@ def expand_manifest(validated: DataFrame, keep_rejected: bool = False) -> DataFr
 
 def resolve_options(manifest: DataFrame) -> DataFrame:
     """Each option is the entry's own, else the request's default, else the built-in one."""
-    given = {name: F.coalesce(f"entry.{name}", f"defaults.{name}") for name in OPTIONS}
-    resolved = {
-        "chunk_size": F.coalesce(payloads.integer_option(given["chunk_size"]), F.lit(payloads.DEFAULT_CHUNK_SIZE)),
-        "max_workers": F.coalesce(payloads.integer_option(given["max_workers"]), F.lit(payloads.DEFAULT_MAX_WORKERS)),
-        "checksum": F.coalesce(given["checksum"].cast("string"), F.lit("")).isin(*payloads.CHECKSUM_ON),
-        "kms_key_arn": given["kms_key_arn"].cast("string"),
-    }
-    return manifest.withColumns(resolved).drop("entry", "defaults")
+    return manifest.withColumns(payloads.resolved_options("entry", "defaults")).drop("entry", "defaults")
 
 
 def assign_encryption(manifest: DataFrame) -> DataFrame:
@@ -93,11 +86,10 @@ def render_uris(manifest: DataFrame, zone: str = TEMPLATE_ZONE) -> DataFrame:
 
 def split_uris(manifest: DataFrame) -> DataFrame:
     """Add ``_bucket``, ``_key`` and ``_path`` columns for both sides; the path is null if a part is empty."""
-    for side in SIDES:
-        bucket, key = f"{side}_bucket", f"{side}_key"
-        manifest = manifest.withColumns({bucket: uris.uri_bucket(f"{side}_uri"), key: uris.uri_key(f"{side}_uri")})
-        manifest = manifest.withColumn(f"{side}_path", uris.object_path(F.col(bucket), F.col(key)))
-    return manifest
+    buckets = {f"{side}_bucket": uris.uri_bucket(f"{side}_uri") for side in SIDES}
+    keys = {f"{side}_key": uris.uri_key(f"{side}_uri") for side in SIDES}
+    paths = {f"{side}_path": uris.object_path(f"{side}_bucket", f"{side}_key") for side in SIDES}
+    return evaluate_once(manifest, **buckets, **keys).withColumns(paths)
 
 
 def build_manifest(requests: DataFrame, zone: str = TEMPLATE_ZONE, keep_rejected: bool = False) -> DataFrame:

@@ -10,7 +10,6 @@ from lakeferry.functions.digests import multipart_etag
 from lakeferry.functions.uris import as_template
 from lakeferry.operators.ordering import scan_in_order
 from lakeferry.scaling import lookup_side
-from lakeferry.session import ship_package
 
 MIRROR_PREFIX = "mirror/"
 OUTDATED = ("MISSING", "SIZE_DIFFERS", "STALE")
@@ -67,7 +66,6 @@ def verify_mirror_content(objects: DataFrame, target_listing: DataFrame, prefix:
 
     The listing is brought to the content while it is small enough; only chunked uploads need Python.
     """
-    ship_package(objects.sparkSession)
     mirrors = lookup_side(_mirrors(target_listing, prefix).select("path", "size", "etag", "chunk_size"))
     pairs = objects.select("path", "content").where("content IS NOT NULL").join(mirrors, "path")
 

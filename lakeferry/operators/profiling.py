@@ -16,8 +16,8 @@ _SKETCH_BITS = 14
 def profile_columns(files: DataFrame) -> DataFrame:
     """Exact statistics of every column of every table among the data files, with values taken as text."""
     # The null column that every block gets counts the table's records in the same pass.
-    columns = line_blocks(files).select(
-        "table_name", F.size("lines").alias("records"), F.inline(F.array_append(column_values(), F.lit(None)))
+    columns = line_blocks(files).selectExpr(
+        "table_name", "size(lines) AS records", f"inline(array_append({column_values()}, NULL))"
     )
     cells = columns.selectExpr("table_name", "name AS column_name", "records", "explode_outer(values) AS value")
     distinct = cells.groupBy("table_name", "column_name", "value").agg(

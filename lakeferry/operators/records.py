@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions import csv_text
@@ -46,12 +46,12 @@ def line_blocks(files: DataFrame) -> DataFrame:
     return spread(headed.selectExpr(*carried, f"inline({blocks})"), "path", "records_before")
 
 
-def column_values() -> Column:
-    """For a block: each header ``name`` with its non-null ``values``. Of repeated names the first counts."""
+def column_values() -> str:
+    """SQL for a block's columns: each header ``name`` with its non-null ``values``. Of equal names the first counts."""
     rows = f"transform(lines, line -> {csv_text.split_fields('line')})"
     values = "array_remove(transform(rows, fields -> coalesce(get(fields, position), '')), '')"
     column = f"struct(name AS name, {let('position', csv_text.position_of('header', 'name'), values)} AS values)"
-    return F.expr(let("rows", rows, f"transform(array_distinct(header), name -> {column})"))
+    return let("rows", rows, f"transform(array_distinct(header), name -> {column})")
 
 
 def read_records(files: DataFrame, names: Sequence[str], keep_empty_files: bool = False) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.lake_paths import LakeLayout, partition_names
 from lakeferry.functions.value_types import NO_VALUES, common_types, narrowest_type
 from lakeferry.operators.records import column_values, line_blocks
+from lakeferry.scaling import evaluate_once
 
 
 def discover_tables(files: DataFrame, layout: LakeLayout) -> DataFrame:
@@ -32,13 +33,12 @@ def profile_files(files: DataFrame) -> DataFrame:
     ``has_line_breaks`` tells whether any record spans several lines of the file.
     """
     summary = f"struct(column.name, {common_types('column.values')} AS fits, size(column.values) AS value_count)"
-    return (
-        line_blocks(files)
-        .withColumns({"record_count": F.size("lines").cast("bigint"), "columns": column_values()})
-        .withColumn("has_line_breaks", F.expr(r"exists(concat(header, lines), line -> contains(line, '\n'))"))
-        .withColumn("columns", F.expr(f"transform(columns, column -> {summary})"))
-        .drop("lines")
+    blocks = line_blocks(files).selectExpr(
+        "*",
+        "bigint(size(lines)) AS record_count",
+        r"contains(array_join(concat(header, lines), ''), '\n') AS has_line_breaks",
     )
+    return evaluate_once(blocks, columns=F.expr(f"transform({column_values()}, column -> {summary})")).drop("lines")
 
 
 def starts_file() -> Column:

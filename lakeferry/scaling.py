@@ -28,6 +28,7 @@ BYTES_PER_TASK = 1024 * MIB
 BYTES_PER_OPEN = MIB // 4
 
 _MAX_FILES_INSPECTED = 64
+_SMALLEST_SPLIT_BYTES = 4 * MIB
 _NUMBERS_PER_ROW = 65_536
 
 
@@ -114,10 +115,9 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Repartition before heavy row work, but only if the frame's files can't keep half the cores busy."""
-    spark, files = frame.sparkSession, frame.inputFiles()
-    enough = min(spark.sparkContext.defaultParallelism / 2, _MAX_FILES_INSPECTED)
-    if 0 < len(files) <= enough and sum(map(_independent_parts, files)) <= enough:
-        return frame.repartition(shuffle_width(spark), *keys)
+    cores, files = frame.sparkSession.sparkContext.defaultParallelism, frame.inputFiles()
+    if 0 < len(files) <= min(cores / 2, _MAX_FILES_INSPECTED) and sum(map(_independent_parts, files)) <= cores / 2:
+        return frame.repartition(cores, *keys)
     return frame
 
 
@@ -125,7 +125,8 @@ def _independent_parts(file_uri: str) -> int:
     if not file_uri.endswith(".parquet"):
         return 1
     system, path = filesystem.resolve(unquote(file_uri))
-    return pq.read_metadata(path, filesystem=system).num_row_groups
+    splits = math.ceil(system.get_file_info(path).size / _SMALLEST_SPLIT_BYTES)
+    return min(splits, pq.read_metadata(path, filesystem=system).num_row_groups)
 
 
 def explode_count(frame: DataFrame, count: str, number: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,9 +30,11 @@ from lakeferry.sources import file_names, filesystem
 
 BLOCK_BYTES = 8 * MIB
 
-# A listing task hands back the folders it hasn't reached after this many folders or files.
-FOLDERS_PER_WALK = 1_000
-FILES_PER_WALK = 50_000
+# A listing task hands back the folders it hasn't reached after this many entries; a folder counts as several.
+# The first task works alone, so it stops early.
+ENTRIES_OF_FIRST_WALK = 6_000
+ENTRIES_PER_WALK = 100_000
+ENTRIES_PER_FOLDER = 10
 
 _LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us"), "file": pa.string()})
 _SECONDS_FOR_TASKS_TO_STOP = 30
@@ -134,7 +136,8 @@ class ObjectStore:
         folders = spark.range(0, 1, 1, 1).select(F.lit(start).alias("path"))
         files = []
         while True:
-            entries = folders.mapInArrow(self._walk, from_arrow_schema(_LISTING, prefer_timestamp_ntz=True))
+            walk = partial(self._walk, ENTRIES_PER_WALK if files else ENTRIES_OF_FIRST_WALK)
+            entries = folders.mapInArrow(walk, from_arrow_schema(_LISTING, prefer_timestamp_ntz=True))
             entries, found = materialize(entries, folders=F.expr("count_if(size IS NULL)"))
             files.append(entries.where("size IS NOT NULL"))
             if not found["folders"]:
@@ -173,11 +176,11 @@ class ObjectStore:
             raise ValueError(f"the store {self.root} needs a staging_root inside one of its buckets")
         return system, base
 
-    def _walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _walk(self, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = self.resolve(self.root)
         for start in (folder for batch in batches for folder in batch["path"].to_pylist()):
             waiting, rows, visited = deque([start]), [], 0
-            while waiting and visited < FOLDERS_PER_WALK and len(rows) < FILES_PER_WALK:
+            while waiting and visited * ENTRIES_PER_FOLDER + len(rows) < budget:
                 visited += 1
                 for entry in system.get_file_info(fs.FileSelector(waiting.popleft(), allow_not_found=True)):
                     if entry.is_file:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.scaling import empty_frame, materialize
-from lakeferry.session import prepare
+from lakeferry.session import isolated_session, prepare
 from lakeferry.sources.versioned_table import VersionedTable
 
 
@@ -50,10 +50,16 @@ class StreamJob(ABC):
         writer = (stream if stateful is None else stateful).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(on_batch).start()
 
-    def watch(self, inbox: str, files_per_batch: int = 1000, interval: str | None = None) -> StreamingQuery:
-        """`start` on the Parquet files that arrive in a folder."""
-        reader = self.spark.readStream.schema(self.input_schema).option("maxFilesPerTrigger", files_per_batch)
-        return self.start(reader.parquet(inbox), interval)
+    def watch(
+        self, inbox: str, files_per_batch: int = 1000, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """`start` on the Parquet files that arrive in a folder.
+
+        The first start fixes the number of ``state_partitions``; by default it is that of any shuffle.
+        """
+        settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        reader = isolated_session(self.spark, settings).readStream.schema(self.input_schema)
+        return self.start(reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox), interval)
 
     def table(self, name: str, partition_by: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", partition_by)

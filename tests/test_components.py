@@ -3,7 +3,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from lakeferry.operators import layouts
+from lakeferry.operators import layouts, similar_sets
 from lakeferry.operators.components import connected_components
 from tests.support import models
 from tests.support.compare import assert_same_rows
@@ -29,8 +29,10 @@ def test_no_links(spark):
     assert connected_components(spark.createDataFrame([], "block int, left bigint, right bigint")).isEmpty()
 
 
-def test_layout_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(layouts, "_COMPARISONS_PER_TILE", 400)
+@pytest.mark.parametrize("max_subsets", [similar_sets.MAX_SUBSETS, 10, 1], ids=["narrow", "mixed", "wide"])
+def test_layout_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch, max_subsets):
+    monkeypatch.setattr(similar_sets, "MAX_SUBSETS", max_subsets)
+    monkeypatch.setattr(similar_sets, "SETS_PER_TILE_SIDE", 20)
     rng = random.Random(6)
     names = [f"c{number}" for number in range(18)]
     headers = {",".join(rng.sample(names, rng.randint(1, 10))) for _ in range(400)}

@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 
 from lakeferry.sources import filesystem
 from lakeferry.sources.file_names import decode_path, encode_path
-from lakeferry.sources.object_store import FOLDERS_PER_WALK, ObjectStore
+from lakeferry.sources.object_store import ENTRIES_OF_FIRST_WALK, ENTRIES_PER_FOLDER, ObjectStore
 from tests.support import models
 from tests.support.awkward_dataset import KEYS
 from tests.support.compare import assert_same_rows
@@ -45,7 +45,9 @@ def test_any_key_can_be_stored_listed_and_read(spark, tmp_path):
 
 
 def test_listing_of_a_tree_too_large_for_one_task(spark, tmp_path):
-    paths = [f"b/{number % 40}/{number}/file" for number in range(FOLDERS_PER_WALK + 300)]
+    paths = [
+        f"b/{number % 40}/{number}/file" for number in range(2 * ENTRIES_OF_FIRST_WALK // ENTRIES_PER_FOLDER + 100)
+    ]
     for path in [*paths, "other/file"]:
         (tmp_path / path).parent.mkdir(parents=True)
         (tmp_path / path).touch()
