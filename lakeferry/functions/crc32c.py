@@ -17,10 +17,18 @@ ALL_ONES = 0xFFFFFFFF
 _BLOCK = 256
 _BLOCKS_PER_LOOKUP = 256
 _ROW_OFFSETS = np.arange(_BLOCK, dtype=np.uint16) * 256
+# A short message is looked up as one long block, since each NumPy call costs more than its bytes do.
+_SHORT = 2048
+_SHORT_OFFSETS = np.arange(_SHORT) * 256
+# Every value of each of a register's four bytes.
+_REGISTER_BYTES = np.arange(256, dtype=np.uint32) << np.array([[0], [8], [16], [24]], np.uint32)
 
 
 def crc32c(data: bytes | memoryview, previous: int = 0) -> int:
     """The CRC of some bytes, or of earlier bytes with the CRC ``previous`` followed by these."""
+    if len(data) + 4 <= _SHORT:
+        message = np.frombuffer(_preamble(previous ^ ALL_ONES).tobytes() + bytes(data), np.uint8)
+        return int(np.bitwise_xor.reduce(_short_table().take(message + _SHORT_OFFSETS[-len(message) :]))) ^ ALL_ONES
     return int(_row_crcs(np.frombuffer(data, np.uint8).reshape(1, -1), previous)[0])
 
 
@@ -83,7 +91,12 @@ def _table(level: int) -> np.ndarray:
     return np.concatenate(rows[::-1])
 
 
-_REGISTER_BYTES = np.arange(256, dtype=np.uint32) << np.array([[0], [8], [16], [24]], np.uint32)
+@cache
+def _short_table() -> np.ndarray:
+    table = _table(0)
+    while len(table) < _SHORT:
+        table = np.concatenate([_advance(table, 8 * len(table)), table])
+    return table.ravel()
 
 
 def _advance(registers: np.ndarray, bits: int) -> np.ndarray:

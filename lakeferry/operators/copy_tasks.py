@@ -15,7 +15,8 @@ import pyarrow as pa
 from lakeferry.functions.crc32c import crc32c
 from lakeferry.functions.digests import MultipartChecksum, MultipartEtag
 from lakeferry.functions.payloads import KEY_ENCRYPTION
-from lakeferry.sources.object_store import BLOCK_BYTES, ObjectStore, Staging
+from lakeferry.sources.object_store import BLOCK_BYTES, ObjectStore
+from lakeferry.sources.staging import Staging
 
 # The headers with which an upload asks for server-side encryption.
 ENCRYPTION_HEADER = "x-amz-server-side-encryption"
@@ -42,6 +43,7 @@ def _reported(step: Callable[..., dict]) -> Callable[..., dict]:
 @dataclass(frozen=True)
 class CopyTasks:
     source: ObjectStore
+    target: ObjectStore
     staging: Staging
     retry_delay: float
 
@@ -122,7 +124,7 @@ class CopyTasks:
 
     @_reported
     def commit(self, upload: str, target_path: str) -> dict:
-        self.staging.commit(upload, target_path)
+        self.staging.commit(upload, self.target.locate(target_path)[1])
         return {}
 
     def _stored_size(self, upload: str) -> int:

@@ -18,9 +18,10 @@ from pyspark.sql.types import StructType
 from lakeferry.functions.digests import checksum_text
 from lakeferry.operators.copy_plan import FAILED, SIZE_MATCHED, SIZE_MISMATCHED, SUCCESSFUL
 from lakeferry.operators.copy_tasks import CopyTasks
-from lakeferry.operators.ordering import keep_last
+from lakeferry.operators.ordering import keep_last, since_first_of
 from lakeferry.scaling import materialize, task_count, with_task_results
-from lakeferry.sources.object_store import ObjectStore, SourceStore
+from lakeferry.sources.object_store import ObjectStore
+from lakeferry.sources.packed_objects import PackedObjects
 
 # The code of a failed copy, and the seconds before a failed read is tried again.
 FAILURE_CODE = 500
@@ -43,7 +44,9 @@ _REFUSALS = {
 
 @dataclass(frozen=True)
 class Copier:
-    source: SourceStore
+    """Copies from one store to another."""
+
+    source: ObjectStore | PackedObjects
     target: ObjectStore
     retry_delay: float = RETRY_DELAY
     wave_bytes: int = WAVE_BYTES
@@ -77,7 +80,8 @@ class Copier:
         for wave in range(wave_count):
             entries = plan.where(F.pmod(F.xxhash64(together), F.lit(wave_count)) == wave)
             with self.target.staging(plan.sparkSession) as staging:
-                results = _copy_wave(entries, CopyTasks(source, staging, self.retry_delay), partitions, order, held)
+                tasks = CopyTasks(source, self.target, staging, self.retry_delay)
+                results = _copy_wave(entries, tasks, partitions, order, held)
             if together != "target_path":
                 held.append(results)
             yield results
@@ -160,7 +164,7 @@ def _commit(
     claims = receipts.where("upload IS NOT NULL").select("target_path", *order, "upload")
     for results in held:
         finished = results.where(F.col("status").isin(*SUCCESSFUL)).select("target_path", *order)
-        claims = claims.unionByName(finished, allowMissingColumns=True)
+        claims = claims.unionByName(since_first_of(finished, receipts, order[0]), allowMissingColumns=True)
     winners = keep_last(claims, ["target_path"], order).where("upload IS NOT NULL").repartition(partitions)
     outcomes = with_task_results(winners, ["upload", "target_path"], _OUTCOME, tasks.commit)
     return outcomes.selectExpr("target_path", "err_message AS refusal")

@@ -25,6 +25,11 @@ def keep_last(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **agg
     return grouped.select(*keys, "_last.*", *aggregates).select(*frame.columns, *aggregates)
 
 
+def since_first_of(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The part of a long history that isn't older than all of a batch. The scan skips the rest."""
+    return history.where(F.col(column) >= batch.agg(F.min(column)).scalar())
+
+
 def scan_in_order(
     frame: DataFrame,
     keys: Sequence[str],

@@ -18,7 +18,7 @@ from lakeferry.operators.manifest import (
     rejected_requests,
     validate_requests,
 )
-from lakeferry.operators.ordering import keep_last
+from lakeferry.operators.ordering import keep_last, since_first_of
 from lakeferry.scaling import materialize
 from lakeferry.sources.object_store import ObjectStore
 from lakeferry.sources.versioned_table import VersionedTable
@@ -48,7 +48,8 @@ def run_transfer(deliveries: DataFrame, copier: Copier, report_folder: str, zone
     served = report.read() if report.exists() else None
     requests = distinct_requests(deliveries)
     if served is not None:
-        requests = requests.join(served.where("object_no <= 1"), "request_id", "left_anti")
+        candidates = since_first_of(served.where("object_no <= 1"), deliveries, "received_at")
+        requests = requests.join(candidates, "request_id", "left_anti")
 
     manifest = build_manifest(requests, zone, keep_rejected=True)
     plan = plan_copies(manifest, copier.source.stat(manifest.selectExpr("source_path AS path")))

@@ -19,7 +19,8 @@ from lakeferry.session import scratch_folder
 from lakeferry.sources.catalog import create_database
 from lakeferry.sources.connectors import load_table
 from lakeferry.sources.lake_tables import LakeTable
-from lakeferry.sources.object_store import ObjectStore, PackedObjects
+from lakeferry.sources.object_store import ObjectStore
+from lakeferry.sources.packed_objects import PackedObjects
 
 # The folder that holds the master-data tables, and the step of a path that names a table.
 LAKE = LakeLayout("hub/data/synth/mdm", table_level=5)

@@ -14,6 +14,7 @@ Ordinary keys such as ``lake/orders/day=2024-01-01/part-0.csv`` stay as they are
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 from urllib.parse import quote, unquote
 
 _MAX_STEP = 240
@@ -21,6 +22,7 @@ _MAX_NAME = 3600
 _LOADED_EXTENSIONS = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd", ".crc", "._copying_")
 
 
+@lru_cache(maxsize=16_384)
 def encode_folder(folder: str) -> str:
     return "/".join(_fold(_quote(step).replace(".", "%2E") or "~~") for step in folder.split("/"))
 

@@ -12,7 +12,6 @@ with one catalog partition per folder, so a filter on a partition key prunes fol
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -102,9 +101,8 @@ class Registrar:
         """
         name = catalog.catalog_name(table.name)
         view = catalog.qualified(self.database, name)
-        state = repr((self.lake.root, self.whole_file_bytes, table, partitions))
-        comment = f"CSV files, state {hashlib.sha256(state.encode()).hexdigest()[:32]}"
-        if self.spark.catalog.tableExists(view) and self.spark.catalog.getTable(view).description == comment:
+        comment = catalog.state_comment(self.lake.root, self.whole_file_bytes, table, partitions)
+        if catalog.has_comment(self.spark, view, comment):
             return view
 
         directories = {row.folder: row.directory for row in partitions}
@@ -141,7 +139,6 @@ class Registrar:
 
         fields = [f"_c{index}" for index in range(max(width, 1))]
         reader = f"""csv OPTIONS (header true, escape '"', multiLine {multi_line})"""
-        catalog.unregister(self.spark, catalog.qualified(self.database, f"{name}__streamed_files"))
         schema = ", ".join(f"{field} string" for field in fields)
         files = self._external(f"{name}__streamed_files", schema, reader, table, directories)
         return f"""
@@ -151,10 +148,13 @@ class Registrar:
             JOIN (SELECT folder, file, {positions} AS positions FROM {headers}) USING (folder, file)"""
 
     def _external(self, name: str, schema: str, reader: str, table: LakeTable, directories: Mapping[str, str]) -> str:
-        external = catalog.qualified(self.database, name)
-        self.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {external} ({schema}, folder string) USING {reader}
-            PARTITIONED BY (folder) LOCATION {literal(self.lake.folder_uri(table.folder))}""")
+        external, location = catalog.qualified(self.database, name), self.lake.folder_uri(table.folder)
+        comment = catalog.state_comment(location, schema, reader)
+        if not catalog.has_comment(self.spark, external, comment):
+            catalog.unregister(self.spark, external)
+            self.spark.sql(f"""
+                CREATE TABLE {external} ({schema}, folder string) USING {reader}
+                PARTITIONED BY (folder) LOCATION {literal(location)} COMMENT '{comment}'""")
         partitions = [
             f"PARTITION (folder = {literal(folder)}) LOCATION {literal(posixpath.join(self.lake.root, directory))}"
             for folder, directory in sorted(directories.items())

@@ -5,28 +5,24 @@ from __future__ import annotations
 import hashlib
 import math
 import posixpath
-import re
-import time
-import uuid
 from collections import deque
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
-from dataclasses import dataclass, replace
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from py4j.protocol import Py4JError
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakeferry.functions.arithmetic import MIB
-from lakeferry.scaling import lookup_side, materialize, spread, task_count, with_task_results
+from lakeferry.scaling import materialize, spread, task_count, with_task_results
 from lakeferry.session import scratch_folder, ship_package
 from lakeferry.sources import file_names, filesystem
+from lakeferry.sources.staging import STAGING_NAME, Staging, new_staging
 
 BLOCK_BYTES = 8 * MIB
 
@@ -37,8 +33,6 @@ ENTRIES_PER_WALK = 100_000
 ENTRIES_PER_FOLDER = 10
 
 _LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us"), "file": pa.string()})
-_SECONDS_FOR_TASKS_TO_STOP = 30
-_STAGING_NAME = re.compile(r"_uploads-[0-9a-f]{32}")
 
 
 @dataclass
@@ -93,36 +87,14 @@ class ObjectStore:
             while block := stream.read(block_bytes):
                 yield block
 
-    @contextmanager
-    def staging(self, spark: SparkSession) -> Iterator[Staging]:
-        """A new hidden folder for uploads. However the block ends, it is removed with whatever wasn't committed."""
-        system, base = self._staging_base()
-        name = f"_uploads-{uuid.uuid4().hex}"
-        own_folder = posixpath.join(base, name)
-        system.create_dir(own_folder)
-        spark.sparkContext.addJobTag(name)
-        try:
-            yield Staging(self, own_folder)
-        except BaseException:
-            # Cancelled tasks go on writing for a moment, so the folder may take several attempts.
-            with suppress(Py4JError):
-                spark.sparkContext.cancelJobsWithTag(name)
-            for _ in range(_SECONDS_FOR_TASKS_TO_STOP):
-                with suppress(OSError):
-                    system.delete_dir(own_folder)
-                    break
-                time.sleep(1)
-            raise
-        else:
-            system.delete_dir(own_folder)
-        finally:
-            spark.sparkContext.removeJobTag(name)
+    def staging(self, spark: SparkSession) -> AbstractContextManager[Staging]:
+        return new_staging(spark, *self._staging_base())
 
     def staging_folders(self) -> list[str]:
         """The staging folders of running jobs, and of jobs that were killed before they could remove theirs."""
         system, base = self._staging_base()
         entries = system.get_file_info(fs.FileSelector(base, allow_not_found=True))
-        return sorted(entry.path for entry in entries if _STAGING_NAME.fullmatch(entry.base_name))
+        return sorted(entry.path for entry in entries if STAGING_NAME.fullmatch(entry.base_name))
 
     def listing(self, spark: SparkSession, folder: str = "") -> DataFrame:
         """``path``, ``size`` and ``modified_at`` of all objects under a folder, empty and hidden ones too.
@@ -157,7 +129,9 @@ class ObjectStore:
 
     def with_md5(self, objects: DataFrame) -> DataFrame:
         """Add ``content_md5`` to listed objects by reading them."""
-        return with_task_results(by_size(objects), ["path"], "content_md5 string", self._md5)
+        objects, measured = materialize(objects, bytes=F.sum("size"))
+        tasks = task_count(objects.sparkSession, measured["rows"], measured["bytes"])
+        return with_task_results(objects.repartition(tasks), ["path"], "content_md5 string", self._md5)
 
     def put(self, objects: DataFrame) -> Row:
         """Store each row's ``content``, text as UTF-8, under its ``path``.
@@ -167,7 +141,7 @@ class ObjectStore:
         ship_package(objects.sparkSession)
         rows = spread(objects.select("path", F.col("content").cast("binary")), "path")
         with self.staging(objects.sparkSession) as staging:
-            stored = rows.mapInArrow(staging.put_batches, "size bigint")
+            stored = rows.mapInArrow(partial(self._put, staging), "size bigint")
             return stored.selectExpr("count(*) AS objects", "zeroifnull(max(size)) AS largest").first()
 
     def _staging_base(self) -> tuple[fs.FileSystem, str]:
@@ -187,10 +161,19 @@ class ObjectStore:
                         name = entry.path.removeprefix(base).lstrip("/")
                         path = file_names.decode_path(name) if self.escape_keys else name
                         rows.append(dict(zip(_LISTING.names, (path, entry.size, (entry.mtime_ns or 0) // 1000, name))))
-                    elif entry.type == fs.FileType.Directory and not _STAGING_NAME.fullmatch(entry.base_name):
+                    elif entry.type == fs.FileType.Directory and not STAGING_NAME.fullmatch(entry.base_name):
                         waiting.append(entry.path)
             yield pa.RecordBatch.from_pylist(rows + [{"path": folder} for folder in waiting], _LISTING)
 
+    def _put(self, staging: Staging, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                upload, stream = staging.create()
+                with stream:
+                    stream.write(content.as_buffer())
+                staging.commit(upload, self.locate(path)[1])
+            yield pa.record_batch({"size": pc.binary_length(batch["content"]).cast(pa.int64())})
+
     def _stat(self, path: str) -> dict:
         try:
             system, file = self.locate(path)
@@ -204,90 +187,3 @@ class ObjectStore:
         for block in self.blocks(path):
             digest.update(block)
         return {"content_md5": digest.hexdigest()}
-
-
-@dataclass(frozen=True)
-class Staging:
-    """Where tasks write uploads. Every attempt gets its own file, and a rename makes an object of it."""
-
-    store: ObjectStore
-    folder: str
-
-    @property
-    def system(self) -> fs.FileSystem:
-        return self.store.resolve(self.store.root)[0]
-
-    def create(self, metadata: dict[str, str] | None = None) -> tuple[str, pa.NativeFile]:
-        """The name of a new upload, and a stream that writes it."""
-        system, folder = self.system, self._task_folder(TaskContext.get().partitionId())
-        upload = f"{folder}/{uuid.uuid4().hex}"
-        try:
-            return upload, system.open_output_stream(upload, compression=None, metadata=metadata)
-        except FileNotFoundError:
-            # Not recursive, so that a task which outlives its job can't bring the staging folder back.
-            system.create_dir(folder, recursive=False)
-            return upload, system.open_output_stream(upload, compression=None, metadata=metadata)
-
-    def commit(self, upload: str, path: str) -> None:
-        """Make an upload the object at ``path``. A task that is run again finds its work done."""
-        system, file = self.store.locate(path)
-        try:
-            system.move(upload, file)
-        except OSError:
-            if system.get_file_info(upload).is_file or not system.get_file_info(file).is_file:
-                filesystem.make_parent(system, file)
-                system.move(upload, file)
-
-    def clear_in_tasks(self, spark: SparkSession) -> None:
-        """Remove the uncommitted uploads in parallel, where they are too many to leave to one process."""
-
-        def clear(task: int) -> dict:
-            with suppress(FileNotFoundError):
-                self.system.delete_dir(self._task_folder(task))
-            return {}
-
-        tasks = [int(folder.base_name) for folder in self.system.get_file_info(fs.FileSelector(self.folder))]
-        numbers = spark.range(0, max(tasks, default=0) + 1, 1, task_count(spark, len(tasks))).toDF("task")
-        with_task_results(numbers, ["task"], "cleared boolean", clear).count()
-
-    def put_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                upload, stream = self.create()
-                with stream:
-                    stream.write(content.as_buffer())
-                self.commit(upload, path)
-            yield pa.record_batch({"size": pc.binary_length(batch["content"]).cast(pa.int64())})
-
-    def _task_folder(self, task: int) -> str:
-        return f"{self.folder}/{task:d}"
-
-
-@dataclass(frozen=True)
-class PackedObjects:
-    """A read-only store kept as a table with ``path``, ``size``, ``etag`` and ``content``.
-
-    ``size`` is what the store lists, whatever the content's length; null content can't be read.
-    """
-
-    objects: DataFrame
-
-    def stat(self, paths: DataFrame) -> DataFrame:
-        """The whole listing, which the caller joins on. The scan skips the content column."""
-        return self.objects.select("path", "size", "etag")
-
-    def for_reading(self, paths: DataFrame) -> ObjectStore:
-        """Unpack just these objects, each once however many copies name it."""
-        wanted = lookup_side(paths.select("path").distinct())
-        store = ObjectStore.scratch(paths.sparkSession, "unpacked")
-        stored = store.put(self.objects.where("content IS NOT NULL").join(wanted, "path", "left_semi"))
-        return replace(store, max_object_bytes=stored.largest)
-
-
-SourceStore = ObjectStore | PackedObjects
-
-
-def by_size(objects: DataFrame) -> DataFrame:
-    """Deal listed objects out to as many tasks as their ``size`` calls for."""
-    objects, measured = materialize(objects, bytes=F.sum("size"))
-    return objects.repartition(task_count(objects.sparkSession, measured["rows"], measured["bytes"]), "path")

@@ -181,6 +181,13 @@ def test_a_rewritten_file_no_longer_widens_its_column(spark, lake, database, tmp
         assert spark.table(crawl_files(spark, lake, LAYOUT, database).tables["orders"]).dtypes == [("id", data_type)]
 
 
+def test_a_table_follows_its_lake_to_another_root(spark, database, tmp_path):
+    add_files(tmp_path, {"old/raw/orders/a.csv": "id\n1\n", "new/raw/orders/a.csv": "id\n22\n"})
+    for root, value in (("old", 1), ("new", 22)):
+        crawl = crawl_files(spark, ObjectStore(str(tmp_path / "lake" / root)), LAYOUT, database)
+        assert_same_rows(spark.table(crawl.tables["orders"]), [(value,)])
+
+
 def test_an_empty_lake_has_no_tables_and_a_declared_table_no_records(spark, lake, database):
     assert crawl_files(spark, lake, LAYOUT, database).tables == {}
     assert spark.table(
@@ -199,6 +206,12 @@ def test_compaction_switches_to_one_file_per_partition_and_leaves_the_originals(
         assert_same_rows(spark.table(table).select("id", "placed", "note", "day"), ORDER_ROWS)
     assert files_under(tmp_path / "lake") == originals
 
+    crawl_files(spark, lake, LAYOUT, database)
+    assert all("/twice/" in file for file in spark.table(table).inputFiles())
+    add_files(tmp_path, {"raw/orders/day=1/late.csv": "id\n5\n"})
+    crawl_files(spark, lake, LAYOUT, database)
+    assert spark.table(table).count() == len(ORDER_ROWS) + 1
+
 
 def test_a_table_level_above_the_root_is_refused():
     with pytest.raises(ValueError):

@@ -9,7 +9,8 @@ from lakeferry.plans import listing, publish
 from lakeferry.plans.listing import StoredListing
 from lakeferry.queries import dataset, objects
 from lakeferry.sources.connectors import load_table
-from lakeferry.sources.object_store import ObjectStore, PackedObjects
+from lakeferry.sources.object_store import ObjectStore
+from lakeferry.sources.packed_objects import PackedObjects
 from tests.support import models
 from tests.support.compare import assert_same_rows, files_under, table_rows
 

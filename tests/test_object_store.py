@@ -68,8 +68,8 @@ def test_a_repeated_commit_is_harmless_but_a_lost_upload_is_not(spark, tmp_path)
     with ObjectStore(str(tmp_path)).staging(spark) as staging:
         upload = f"{staging.folder}/upload"
         filesystem.write_bytes(upload, b"abc")
-        staging.commit(upload, "b/key")
-        staging.commit(upload, "b/key")
+        staging.commit(upload, f"{tmp_path}/b/key")
+        staging.commit(upload, f"{tmp_path}/b/key")
         with pytest.raises(OSError):
-            staging.commit(upload, "b/other")
+            staging.commit(upload, f"{tmp_path}/b/other")
     assert (tmp_path / "b/key").read_bytes() == b"abc"

@@ -65,7 +65,7 @@ def test_a_table_that_owns_its_data_is_never_replaced(spark, database, data_dir)
 
 
 def test_names_stay_apart_in_the_catalog():
-    names = ["orders", "Orders", "or ders", "or-ders", "or_ders", "orders__files", "表"]
+    names = ["orders", "Orders", "or ders", "or-ders", "or_ders", "orders__files", "表", ""]
     assert len(set(map(catalog_name, names))) == len(names)
     assert [name for name in names if catalog_name(name) == name] == ["orders", "or_ders"]
     assert unique_names(["a", "A", "", "a_2"]) == ["a", "A_2", "_3", "a_2_4"]
