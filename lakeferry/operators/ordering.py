@@ -83,7 +83,9 @@ def scan_in_order(
     # Only a slice's first and last group can reach into other slices: at most two rows per slice.
     slices = F.count("*").over(group).alias("_slices")
     corrections = summaries.select("_slice", *keys, carried.alias("_carried"), slices).where("_slices > 1")
-    corrected = join_null_safe(sliced, F.broadcast(corrections), ["_slice", *keys], "left")
+    # A checkpoint forgets its partitioning, and hashing would put several slices of a hot group together.
+    one_slice_per_task = sliced.repartitionById(measured["last_slice"] + 1, "_slice")
+    corrected = join_null_safe(one_slice_per_task, F.broadcast(corrections), ["_slice", *keys], "left")
 
     for name in (*totals, *group_totals):
         results[name] += F.zeroifnull(f"_carried.{name}")

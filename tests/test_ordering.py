@@ -31,6 +31,12 @@ def test_a_scan_over_slices_equals_a_window_over_whole_groups(spark, many_partit
     assert_same_rows(scanned, frame.select("*", *windows))
 
 
+def test_a_hot_group_is_shared_evenly_among_tasks(spark, many_partitions):
+    scanned = scan_in_order(spark.range(8000).withColumn("key", F.lit("hot")), ["key"], ["id"], totals={"n": F.lit(1)})
+    shares = scanned.groupBy(F.spark_partition_id()).agg(F.max("n") - F.min("n")).collect()
+    assert len(shares) == 8 and all(rows < 2000 for _, rows in shares)
+
+
 def test_a_scan_of_nothing(spark):
     assert scan_in_order(spark.range(9).where("id < 0"), [], ["id"], totals={"place": F.lit(1)}).isEmpty()
 
