@@ -1,19 +1,20 @@
 """Carries out a copy plan. Only rows about objects are shuffled; bytes go from store to store in tasks.
 
-A copy has two phases. First every entry is uploaded to a hidden staging folder and verified there.
-Then, per target, the last successful upload is renamed into place. So no reader sees half an object,
-a failed copy leaves the old target, and a task that runs twice does no harm.
+A copy has two phases. First it is uploaded to a hidden staging folder and verified there; entries that
+ask for the very same copy share one upload. Then, per target, the last successful upload is renamed
+into place. So no reader sees half an object, a failed copy leaves the old target, and a task that runs
+twice does no harm.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakeferry.functions.digests import checksum_text
 from lakeferry.operators.copy_plan import FAILED, SIZE_MATCHED, SIZE_MISMATCHED, SUCCESSFUL
@@ -31,76 +32,31 @@ WAVE_BYTES = 4 << 40
 MAX_WORKERS_PER_OBJECT = 1024
 MAX_SERIAL_DELETES = 10_000
 
-_COPIED = ("WHOLE", "MULTIPART")
 _UPLOAD_OPTIONS = ["checksum", "encryption", "kms_key_arn"]
+# All that decides what is uploaded; null for an entry that can't be copied.
+_WORK = f"""if(parts IS NULL, NULL, struct(
+    source_path, target_path, size, strategy, parts, if(parts > 1, chunk_size, NULL) AS chunk_size,
+    {", ".join(_UPLOAD_OPTIONS)}))"""
+_REFUSAL = """
+    CASE strategy WHEN 'BAD_URI' THEN 'a URI is no valid template, or lacks a bucket or key'
+                  WHEN 'SOURCE_MISSING' THEN 'source not found or not accessible'
+                  WHEN 'BAD_CHUNK' THEN 'chunk_size must be positive' END"""
 _OUTCOME = "execution_time double, err_message string"
 _RECEIPT = f"upload string, object_size bigint, content_md5 string, etag string, crc32c bigint, {_OUTCOME}"
-_REFUSALS = {
-    "BAD_URI": "a URI can't be rendered, or lacks a bucket or key",
-    "SOURCE_MISSING": "source not found or not accessible",
-    "BAD_CHUNK": "chunk_size must be positive",
-}
 
 
-@dataclass(frozen=True)
-class Copier:
-    """Copies from one store to another."""
-
-    source: ObjectStore | PackedObjects
-    target: ObjectStore
-    retry_delay: float = RETRY_DELAY
-    wave_bytes: int = WAVE_BYTES
-
-    def waves(
-        self,
-        plan: DataFrame,
-        order: Sequence[str] = (),
-        earlier: DataFrame | None = None,
-        together: str = "target_path",
-    ) -> Iterator[DataFrame]:
-        """Copy the planned entries in waves of about ``wave_bytes``, and yield each wave's results.
-
-        A wave is committed when it is yielded, so the caller can record progress, and staging space
-        stays bounded. Entries that agree in the column ``together`` share a wave. Of copies to one
-        target the greatest by ``order`` stays, counting the results of ``earlier`` runs.
-
-        Results have the plan's columns and ``status``, ``err_code``, ``err_message``, ``object_size``,
-        ``content_md5``, ``etag``, ``checksum_crc32c`` and ``execution_time``.
-        """
-        plan, measured = materialize(plan, **{strategy: _workload(strategy) for strategy in _COPIED})
-        source = self.source.for_reading(plan.where("parts IS NOT NULL").selectExpr("source_path AS path"))
-        loads = {strategy: measured[strategy] for strategy in _COPIED if measured[strategy].copies}
-        volumes = {strategy: min(load.bytes, load.copies * source.max_object_bytes) for strategy, load in loads.items()}
-        wave_count = max(1, math.ceil(sum(volumes.values()) / self.wave_bytes))
-        partitions = {
-            strategy: task_count(plan.sparkSession, loads[strategy].workers // wave_count, volume / wave_count)
-            for strategy, volume in volumes.items()
-        }
-        held = [] if earlier is None else [earlier]
-        for wave in range(wave_count):
-            entries = plan.where(F.pmod(F.xxhash64(together), F.lit(wave_count)) == wave)
-            with self.target.staging(plan.sparkSession) as staging:
-                tasks = CopyTasks(source, self.target, staging, self.retry_delay)
-                results = _copy_wave(entries, tasks, partitions, order, held)
-            if together != "target_path":
-                held.append(results)
-            yield results
-
-
-def copy_whole(entries: DataFrame, tasks: CopyTasks, partitions: int) -> DataFrame:
+def copy_whole(copies: DataFrame, tasks: CopyTasks, partitions: int) -> DataFrame:
     """Stage each object in one piece."""
     inputs = ["source_path", *_UPLOAD_OPTIONS]
-    return with_task_results(entries.repartition(partitions), inputs, _RECEIPT, tasks.upload_whole)
+    return with_task_results(copies.repartition(partitions), inputs, _RECEIPT, tasks.upload_whole)
 
 
-def copy_multipart(entries: DataFrame, tasks: CopyTasks, partitions: int) -> DataFrame:
+def copy_multipart(copies: DataFrame, tasks: CopyTasks, partitions: int) -> DataFrame:
     """Stage each object through ``workers`` tasks that each copy one run of its parts, then join the runs."""
-    workers = f"least(workers, {MAX_WORKERS_PER_OBJECT})"
-    runs = entries.withColumn("worker", F.expr(f"explode(sequence(1, {workers}))")).withColumns(
-        {
-            "start": F.expr(f"(parts * (worker - 1) div {workers}) * chunk_size"),
-            "end": F.expr(f"if(worker = {workers}, size, (parts * worker div {workers}) * chunk_size)"),
-        }
+    runs = copies.selectExpr("*", "explode(sequence(1, workers)) AS worker").selectExpr(
+        "*",
+        "(parts * (worker - 1) div workers) * chunk_size AS start",
+        "if(worker = workers, size, (parts * worker div workers) * chunk_size) AS end",
     )
     segments = with_task_results(
         runs.repartition(partitions),
@@ -109,8 +65,8 @@ def copy_multipart(entries: DataFrame, tasks: CopyTasks, partitions: int) -> Dat
         tasks.upload_segment,
     )
     objects = (
-        segments.repartition(partitions, *entries.columns)
-        .groupBy(*entries.columns)
+        segments.repartition(partitions, *copies.columns)
+        .groupBy(*copies.columns)
         .agg(
             F.sort_array(F.collect_list(F.struct("start", "end", "upload", "crc32c", "err_message"))).alias("segments"),
             F.max("execution_time").alias("slowest_worker"),
@@ -121,63 +77,116 @@ def copy_multipart(entries: DataFrame, tasks: CopyTasks, partitions: int) -> Dat
     return joined.withColumn("execution_time", total_time).drop("segments", "slowest_worker")
 
 
-def _workload(strategy: str) -> Column:
-    chosen = F.col("strategy") == strategy
-    return F.struct(
-        F.count_if(chosen).alias("copies"),
-        F.sum(F.when(chosen, F.least("workers", F.lit(MAX_WORKERS_PER_OBJECT)))).alias("workers"),
-        F.sum(F.when(chosen, F.greatest("size", F.lit(0)).cast("double"))).alias("bytes"),
+_STRATEGIES = {"WHOLE": copy_whole, "MULTIPART": copy_multipart}
+
+
+@dataclass(frozen=True)
+class Copier:
+    """Copies from one store to another."""
+
+    source: ObjectStore | PackedObjects
+    target: ObjectStore
+    retry_delay: float = RETRY_DELAY
+    wave_bytes: int = WAVE_BYTES
+
+    def run(
+        self,
+        plan: DataFrame,
+        record: Callable[[DataFrame, int], None],
+        order: Sequence[str] = (),
+        earlier: DataFrame | None = None,
+        together: str = "target_path",
+    ) -> None:
+        """Copy the planned entries in waves of about ``wave_bytes``, which bounds staging space and lost work.
+
+        ``record`` gets each wave's results and number once the wave is committed. Entries that agree in
+        the column ``together`` share a wave. Of copies to one target the greatest by ``order`` stays,
+        counting the results of ``earlier`` runs.
+
+        Results have the plan's columns and ``status``, ``err_code``, ``err_message``, ``object_size``,
+        ``content_md5``, ``etag``, ``checksum_crc32c`` and ``execution_time``.
+        """
+        plan, loads = materialize(plan, **{strategy: _load_of(strategy) for strategy in _STRATEGIES})
+        held = [] if earlier is None else [earlier]
+        with self.source.for_reading(plan.where("parts IS NOT NULL").selectExpr("source_path AS path")) as source:
+            wave_count, partitions = self._divide(plan.sparkSession, loads, source.max_object_bytes)
+            for wave in range(wave_count):
+                entries = plan.where(f"pmod(xxhash64({together}), {wave_count}) = {wave}")
+                entries = entries.withColumn("work", F.expr(_WORK))
+                with self.target.staging(plan.sparkSession) as staging:
+                    tasks = CopyTasks(source, self.target, staging, self.retry_delay)
+                    receipts = _upload_and_commit(_distinct_copies(entries, order), tasks, partitions, order, held)
+                results = _results(entries, receipts)
+                record(results, wave)
+                if order:
+                    held.append(results)
+
+    def _divide(self, spark: SparkSession, loads: dict[str, Row], largest: float) -> tuple[int, dict[str, int]]:
+        """The number of waves, and of tasks per wave for each strategy in use."""
+        used = {strategy: loads[strategy] for strategy in _STRATEGIES if loads[strategy].copies}
+        volumes = {strategy: min(load.bytes, load.copies * largest) for strategy, load in used.items()}
+        waves = max(1, math.ceil(sum(volumes.values()) / self.wave_bytes))
+        tasks = {name: task_count(spark, load.workers // waves, volumes[name] / waves) for name, load in used.items()}
+        return waves, tasks or {"WHOLE": 1}
+
+
+def _load_of(strategy: str) -> Column:
+    chosen = f"strategy = '{strategy}'"
+    return F.expr(f"""struct(
+        count_if({chosen}) AS copies,
+        sum(if({chosen}, least(workers, {MAX_WORKERS_PER_OBJECT}), 0)) AS workers,
+        sum(if({chosen}, double(greatest(size, 0)), 0)) AS bytes)""")
+
+
+def _distinct_copies(entries: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each distinct piece of work, with the fewest workers and the last place in ``order`` of its entries."""
+    copies = entries.where("work IS NOT NULL").groupBy("work").agg(
+        F.least(F.min("workers"), F.lit(MAX_WORKERS_PER_OBJECT)).alias("workers"), F.max(F.struct(*order)).alias("last")
     )
+    return copies.select("work", "work.*", "workers", *[f"last.{name}" for name in order])
 
 
-def _copy_wave(
-    entries: DataFrame, tasks: CopyTasks, partitions: dict[str, int], order: Sequence[str], held: list[DataFrame]
-) -> DataFrame:
-    staged_files = F.expr("count(upload) + zeroifnull(sum(if(strategy = 'MULTIPART', workers, 0)))")
-    receipts, uploaded = materialize(_upload(entries, tasks, partitions), files=staged_files)
-    outcomes = _commit(receipts, tasks, order, held, max(partitions.values(), default=1))
-    outcomes, committed = materialize(outcomes, refused=F.count("refusal"))
-    if uploaded["files"] - committed["rows"] > MAX_SERIAL_DELETES:
-        tasks.staging.clear_in_tasks(entries.sparkSession)
-    if committed["refused"]:
-        # If a target can't be written, all entries for it have failed.
-        blamed = receipts.join(outcomes.where("refusal IS NOT NULL"), "target_path", "left")
-        receipts = blamed.withColumn("err_message", F.coalesce("err_message", "refusal")).select(*receipts.columns)
-    return _with_status(receipts)
-
-
-def _upload(entries: DataFrame, tasks: CopyTasks, partitions: dict[str, int]) -> DataFrame:
-    refusal = F.create_map(*[F.lit(text) for pair in _REFUSALS.items() for text in pair])[F.col("strategy")]
-    blanks = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(_RECEIPT)}
-    receipts = entries.where("parts IS NULL").withColumns({**blanks, "err_message": refusal})
-    for strategy, copy in zip(_COPIED, (copy_whole, copy_multipart)):
-        if strategy in partitions:
-            chosen = entries.where(F.col("strategy") == strategy)
-            receipts = receipts.unionByName(copy(chosen, tasks, partitions[strategy]))
-    return receipts
-
-
-def _commit(
-    receipts: DataFrame, tasks: CopyTasks, order: Sequence[str], held: list[DataFrame], partitions: int
+def _upload_and_commit(
+    copies: DataFrame, tasks: CopyTasks, partitions: dict[str, int], order: Sequence[str], held: list[DataFrame]
 ) -> DataFrame:
-    """Rename each target's winning upload, unless the target holds a later entry's bytes already."""
+    uploads = [
+        _STRATEGIES[strategy](copies.where(F.col("strategy") == strategy), tasks, count)
+        for strategy, count in partitions.items()
+    ]
+    staged_files = F.expr("count(upload) + zeroifnull(sum(if(parts > 1, workers, 0)))")
+    receipts, uploaded = materialize(reduce(DataFrame.unionByName, uploads), files=staged_files)
+
     claims = receipts.where("upload IS NOT NULL").select("target_path", *order, "upload")
     for results in held:
         finished = results.where(F.col("status").isin(*SUCCESSFUL)).select("target_path", *order)
         claims = claims.unionByName(since_first_of(finished, receipts, order[0]), allowMissingColumns=True)
-    winners = keep_last(claims, ["target_path"], order).where("upload IS NOT NULL").repartition(partitions)
-    outcomes = with_task_results(winners, ["upload", "target_path"], _OUTCOME, tasks.commit)
-    return outcomes.selectExpr("target_path", "err_message AS refusal")
-
+    winners = keep_last(claims, ["target_path"], order).where("upload IS NOT NULL")
+    outcomes = with_task_results(
+        winners.repartition(max(partitions.values())), ["upload", "target_path"], _OUTCOME, tasks.commit
+    )
+    outcomes = outcomes.selectExpr("target_path", "err_message AS refusal")
+    outcomes, committed = materialize(outcomes, refused=F.count("refusal"))
 
-def _with_status(receipts: DataFrame) -> DataFrame:
-    copied = F.isnull("err_message")
-    same_size = F.col("object_size") == F.col("size")
-    status = F.when(~copied, FAILED).when(same_size, SIZE_MATCHED).otherwise(SIZE_MISMATCHED)
+    if uploaded["files"] - committed["rows"] > MAX_SERIAL_DELETES:
+        tasks.staging.clear_in_tasks(copies.sparkSession)
+    if not committed["refused"]:
+        return receipts
+    # If a target can't be written, all copies to it have failed.
+    blamed = receipts.join(outcomes.where("refusal IS NOT NULL"), "target_path", "left")
+    return blamed.withColumn("err_message", F.coalesce("err_message", "refusal"))
+
+
+def _results(entries: DataFrame, receipts: DataFrame) -> DataFrame:
+    of_target = ["object_size", "content_md5", "etag"]
+    joined = entries.join(
+        receipts.select("work", *of_target, "crc32c", "execution_time", "err_message"), "work", "left"
+    )
+    copied, same_size = F.expr("work IS NOT NULL AND err_message IS NULL"), F.expr("object_size = size")
     columns = {
-        **{name: F.when(copied, F.col(name)) for name in ("object_size", "parts", "content_md5", "etag")},
+        **{name: F.when(copied, F.col(name)) for name in (*of_target, "parts")},
         "checksum_crc32c": F.when(copied, checksum_text(F.col("crc32c"))),
-        "status": status,
+        "status": F.when(~copied, FAILED).when(same_size, SIZE_MATCHED).otherwise(SIZE_MISMATCHED),
         "err_code": F.when(~copied, FAILURE_CODE),
+        "err_message": F.coalesce("err_message", F.expr(_REFUSAL)),
     }
-    return receipts.withColumns(columns).drop("upload", "crc32c")
+    return joined.withColumns(columns).drop("work", "crc32c")

@@ -55,8 +55,7 @@ def run_transfer(deliveries: DataFrame, copier: Copier, report_folder: str, zone
     plan = plan_copies(manifest, copier.source.stat(manifest.selectExpr("source_path AS path")))
     shown = {f"{side}_uri": F.coalesce(f"{side}_uri", f"{side}_template") for side in SIDES}
     plan = plan.withColumns(shown).drop("source_template", "target_template", "source_bucket", "source_key")
-    for results in copier.waves(plan, ENTRY_ORDER, served, together="request_id"):
-        report.append(_report_rows(results))
+    copier.run(plan, lambda results, _: report.append(_report_rows(results)), ENTRY_ORDER, served, "request_id")
     return report.read()
 
 
@@ -103,10 +102,8 @@ def copy_listed(objects: DataFrame, target_path: Column, copier: Copier, report_
     The options are those of `manifest_of`. The report keeps the objects' other columns.
     """
     report = VersionedTable(objects.sparkSession, report_folder)
-    waves = copier.waves(choose_strategy(manifest_of(objects, target_path, **options)))
-    report.overwrite(next(waves))
-    for results in waves:
-        report.append(results)
+    plan = choose_strategy(manifest_of(objects, target_path, **options))
+    copier.run(plan, lambda results, wave: report.append(results) if wave else report.overwrite(results))
     return report.read()
 
 

@@ -7,7 +7,7 @@ import math
 import posixpath
 from collections import deque
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -123,9 +123,9 @@ class ObjectStore:
         wanted = wanted.repartition(spark.sparkContext.defaultParallelism)
         return with_task_results(wanted, ["path"], "size bigint, etag string", self._stat).where("size IS NOT NULL")
 
-    def for_reading(self, paths: DataFrame) -> ObjectStore:
+    def for_reading(self, paths: DataFrame) -> AbstractContextManager[ObjectStore]:
         """A store from which tasks can read byte ranges of these objects."""
-        return self
+        return nullcontext(self)
 
     def with_md5(self, objects: DataFrame) -> DataFrame:
         """Add ``content_md5`` to listed objects by reading them."""

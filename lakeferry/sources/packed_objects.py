@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -23,12 +26,15 @@ class PackedObjects:
         """The whole listing, which the caller joins on. The scan skips the content column."""
         return self.objects.select("path", "size", "etag")
 
-    def for_reading(self, paths: DataFrame) -> ObjectStore:
-        """Unpack just these objects, so that tasks can read byte ranges of them.
+    @contextmanager
+    def for_reading(self, paths: DataFrame) -> Iterator[ObjectStore]:
+        """Unpack just these objects for as long as the block lasts, so that tasks can read byte ranges of them.
 
         Each is unpacked once. Joining the content to the copies would shuffle a hot source once per copy.
         """
-        wanted = lookup_side(paths.select("path").distinct())
-        store = ObjectStore.scratch(paths.sparkSession, "unpacked")
-        stored = store.put(self.objects.where("content IS NOT NULL").join(wanted, "path", "left_semi"))
-        return replace(store, max_object_bytes=stored.largest)
+        spark, wanted = paths.sparkSession, lookup_side(paths.select("path").distinct())
+        scratch = ObjectStore.scratch(spark, "unpacked")
+        with scratch.staging(spark) as space:
+            store = replace(scratch, root=f"{scratch.root}/{posixpath.basename(space.folder)}")
+            stored = store.put(self.objects.where("content IS NOT NULL").join(wanted, "path", "left_semi"))
+            yield replace(store, max_object_bytes=stored.largest)

@@ -121,6 +121,12 @@ def test_parts_are_ranged_reads_shared_among_at_most_max_workers(serve, files):
     assert result.execution_time > 0
 
 
+def test_entries_that_ask_for_the_same_copy_share_one_upload(serve, files, tmp_path):
+    report = serve({1: [("one", "hot")] * 300, 2: [("two", "hot")], 3: [("one", "hot")] * 300})
+    assert [row.object_size for row in report] == [1] * 300 + [2] + [1] * 300
+    assert len(files.events("upload")) == 2 and stored(tmp_path) == {"t/hot": b"1"}
+
+
 def test_checksums_catch_damaged_writes(serve, files, tmp_path):
     files.corrupt = b"tail"
     report = serve({1: [("three", "three"), ("large", "large"), ("one", "one")]}, chunk_size=MIB, checksum="true")
@@ -164,22 +170,23 @@ def test_a_stopped_transfer_resumes_without_repeating_finished_waves(
     requests = {
         number: [("one", f"own-{number}"), ("two" if number == 8 else "one", "shared")] for number in range(1, 9)
     }
-    report, commit = VersionedTable(spark, str(tmp_path / "report")), copying._commit
+    report, choose_winners = VersionedTable(spark, str(tmp_path / "report")), copying.keep_last
 
-    def commit_until_progress_is_recorded(*arguments):
+    def stop_before_a_later_commit(*arguments):
         if report.exists() and not report.read().isEmpty():
             raise Stopped
-        return commit(*arguments)
+        return choose_winners(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(copying, "_commit", commit_until_progress_is_recorded)
+        patch.setattr(copying, "keep_last", stop_before_a_later_commit)
         serve(requests, copier=replace(copier, wave_bytes=6))
-    finished, uploads = report.read().count(), len(files.events("upload"))
-    assert 0 < finished < uploads
+    finished, uploads = {row.request_id for row in report.read().collect()}, len(files.events("upload"))
+    assert 0 < len({pair for number in finished for pair in requests[number]}) < uploads
     assert copier.target.staging_folders() == []
 
     assert [row.status for row in serve(requests)] == [MATCHED] * 16
-    assert len(files.events("upload")) - uploads == 16 - finished
+    unfinished = {pair for number in requests.keys() - finished for pair in requests[number]}
+    assert len(files.events("upload")) - uploads == len(unfinished)
     assert stored(tmp_path) == {"t/shared": b"22", **{f"t/own-{number}": b"1" for number in requests}}
 
     before = files_under(tmp_path / "target")
