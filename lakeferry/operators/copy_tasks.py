@@ -101,18 +101,19 @@ class CopyTasks:
         for segment in segments:
             if segment["err_message"]:
                 return {"err_message": segment["err_message"]}
-        md5, etag, parts = hashlib.md5(), MultipartEtag(chunk_size), MultipartChecksum(chunk_size)
-        upload, stream = self.staging.create(_upload_headers(encryption, kms_key_arn))
-        with stream:
-            for segment in segments:
-                for block in self._stored_blocks(segment["upload"], 0, segment["end"] - segment["start"]):
-                    stream.write(block)
-                    md5.update(block)
-                    etag.update(block)
+        upload = segments[0]["upload"]
+        if len(segments) > 1:
+            upload, stream = self.staging.create(_upload_headers(encryption, kms_key_arn))
+            with stream:
+                for segment in segments:
+                    stream.writelines(self._stored_blocks(segment["upload"], 0, segment["end"] - segment["start"]))
+
         # Checking the finished upload against what was read from the source covers both writes.
-        for segment in segments if checksum else ():
+        md5, etag, parts = hashlib.md5(), MultipartEtag(chunk_size), MultipartChecksum(chunk_size)
+        for segment in segments:
             for block in self._stored_blocks(upload, segment["start"], segment["end"]):
-                parts.update(block)
+                for digest in (md5, etag, parts) if checksum else (md5, etag):
+                    digest.update(block)
             _require(parts.end_segment() == segment["crc32c"], "a written part doesn't match its checksum")
         return {
             "upload": upload,

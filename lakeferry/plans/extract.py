@@ -100,12 +100,16 @@ def backfill_month(reports: DataFrame, folder: str, month: str) -> DataFrame:
     return table.read()
 
 
-def merge_reports(batch: DataFrame, folder: str, quarantine: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
+def merge_reports(
+    batch: DataFrame, folder: str, quarantine: str, tie_breakers: Sequence[str] = (), period: str = "yyyy-MM"
+) -> DataFrame:
     """Merge an extract into a table of each location's newest report per day, and return the table.
 
-    Only months that the batch has reports for are rewritten. Rows without a key go to the quarantine.
+    The table is partitioned by ``period``, a date format; ``yyyy-MM-dd`` suits a large one. Only periods
+    that the batch has reports for are rewritten. Rows without a key go to the quarantine.
     """
     batch.where(f"NOT ({HAS_KEY})").write.mode("append").parquet(quarantine)
-    table = VersionedTable(batch.sparkSession, folder, partition_by="report_month")
-    table.merge(with_report_month(batch.where(HAS_KEY)), lambda reports: current_reports(reports, tie_breakers))
-    return table.read().drop("report_month")
+    table = VersionedTable(batch.sparkSession, folder, partition_by="period")
+    changes = batch.where(HAS_KEY).withColumn("period", F.date_format("report_date", period))
+    table.merge(changes, lambda reports: current_reports(reports, tie_breakers))
+    return table.read().drop("period")

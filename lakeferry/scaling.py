@@ -99,14 +99,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+    """Add new, costly columns so that each is computed once per row.
 
     Catalyst copies a column's expression into every filter that it pushes past it. It pushes no
     filter past the generator that yields the column.
     """
-    kept = [identifier(name) for name in frame.columns if name not in columns]
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return frame.select(*kept, F.inline(F.array(values)))
+    return frame.select("*", F.inline(F.array(values)))
 
 
 def shuffle_width(spark: SparkSession) -> int:

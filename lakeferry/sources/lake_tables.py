@@ -36,8 +36,9 @@ WHOLE_FILE_BYTES = 64 * MIB
 # A file counts as unchanged while these stay the same.
 FILE_IDENTITY = ["path", "size", "modified_at"]
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 _PARTITIONS_PER_STATEMENT = 1_000
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,7 @@ class Registrar:
         stored = {column: kind for column, kind in table.columns.items() if column not in table.partition_keys}
         positions = f"array({', '.join(csv_text.position_of('header', literal(column)) for column in stored)})"
 
-        files = self._external(f"{name}__files", _BINARY_FILE_SCHEMA, "binaryFile", table, directories)
+        files = self._external(f"{name}__files", BINARY_FILE_SCHEMA, "binaryFile", table, directories)
         records = _whole_file_records(files, positions, f"NOT {self._scanned_file_is_streamed}")
         if any(row.any_streamed for row in partitions):
             records += f" UNION ALL {self._streamed_records(name, table, positions, directories, streamed_findings())}"
