@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.sql_text import literal
 
+# Spark's folder name for the partition of null and empty values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class LakeLayout:
@@ -67,3 +70,8 @@ def partition_value(folders: str, name: str) -> str:
 def parent_folder(path: str) -> str:
     """SQL for what stands before a path's last slash."""
     return f"left({path}, length({path}) - length(substring_index({path}, '/', -1)) - 1)"
+
+
+def stored_partition(value: Column) -> Column:
+    """A partition key's value as it comes back from its folder: null if it is empty or names the null folder."""
+    return F.when(~value.cast("string").isin("", NULL_PARTITION), value)

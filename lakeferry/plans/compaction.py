@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.arithmetic import MIB
+from lakeferry.functions.lake_paths import stored_partition
 from lakeferry.functions.sql_text import identifier, literal
 from lakeferry.session import isolated_session
 from lakeferry.sources import filesystem
@@ -36,7 +37,8 @@ def compact_table(
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     }
-    original = isolated_session(spark, file_size).table(view)
+    session = isolated_session(spark, file_size)
+    original = session.table(view).withColumns(dict(zip(partition_keys, map(stored_partition, keys))))
     original.hint("rebalance", *keys).write.partitionBy(*partition_keys).parquet(folder)
 
     partitioned = f"PARTITIONED BY ({', '.join(map(identifier, partition_keys))})" if partition_keys else ""
@@ -44,9 +46,7 @@ def compact_table(
     if partition_keys:
         spark.catalog.recoverPartitions(copy)
 
-    signed = spark.table(view).select(*keys, F.lit(1).alias("_sign")).union(spark.table(copy).select(*keys, F.lit(-1)))
-    # A partitioned write stores empty text as null.
-    partition = F.array(*[F.coalesce(key.cast("string"), F.lit("")) for key in keys]).alias("partition")
-    if wrong := signed.groupBy(partition).agg(F.sum("_sign").alias("missing")).where("missing <> 0").first():
+    signed = original.select(*keys, F.lit(1).alias("_sign")).union(session.table(copy).select(*keys, F.lit(-1)))
+    if wrong := signed.groupBy(*keys).agg(F.sum("_sign").alias("missing")).where("missing <> 0").first():
         raise RuntimeError(f"{view} was not switched, since a partition's record count differs: {wrong}")
     spark.sql(f"ALTER VIEW {view} AS SELECT {', '.join(map(identifier, original.columns))} FROM {copy}")

@@ -88,12 +88,11 @@ def _report_rows(results: DataFrame) -> DataFrame:
 
 
 def stored_objects(report: DataFrame, target: ObjectStore) -> DataFrame:
-    """What the target store holds, as read from it, with the report's entry that wrote each object."""
-    copies = report.where(F.col("status").isin(*SUCCESSFUL)).select("target_path", *ENTRY_ORDER, "source_path")
-    stored = target.with_md5(target.listing(report.sparkSession))
-    return stored.selectExpr("path AS target_path", "size AS object_size", "content_md5").join(
-        keep_last(copies, ["target_path"], ENTRY_ORDER), "target_path", "left"
-    )
+    """Each target of a report with the entry that wrote it last, and its size and MD5 as read from the store."""
+    copies = report.where(F.col("status").isin(*SUCCESSFUL))
+    written = copies.selectExpr("target_path AS path", *ENTRY_ORDER, "source_path", "object_size AS size")
+    stored = target.with_md5(keep_last(written, ["path"], ENTRY_ORDER))
+    return stored.drop("size").withColumnsRenamed({"path": "target_path", "bytes_read": "object_size"})
 
 
 def copy_listed(objects: DataFrame, target_path: Column, copier: Copier, report_folder: str, **options) -> DataFrame:

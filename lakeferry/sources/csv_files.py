@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeferry.functions.lake_paths import stored_partition
 from lakeferry.functions.sql_text import identifier
 
 # Files with quoted line breaks can't be split among tasks, so they are kept to a moderate size.
@@ -55,8 +56,10 @@ def write_csv(frame: DataFrame, folder: str, partition_keys: Sequence[str] = ())
         escaped = F.regexp_replace(F.col(identifier(lone.name)).cast("string"), r"\A\\+N\z", r"\\$0")
         rows = rows.withColumn(lone.name, F.coalesce(escaped, F.lit(_LONE_NULL)))
     if partition_keys:
+        keys = {key: F.col(identifier(key)) for key in partition_keys}
+        rows = rows.withColumns({key: stored_partition(value) for key, value in keys.items()})
         # Unlike `repartition`, this gathers small partitions and splits hot ones.
-        rows = rows.hint("rebalance", *[F.col(identifier(key)) for key in partition_keys])
+        rows = rows.hint("rebalance", *keys.values())
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.mode("append").options(**_WRITE_OPTIONS)
     writer.partitionBy(*partition_keys).csv(folder)

@@ -128,10 +128,12 @@ class ObjectStore:
         return nullcontext(self)
 
     def with_md5(self, objects: DataFrame) -> DataFrame:
-        """Add ``content_md5`` to listed objects by reading them."""
+        """Add ``content_md5`` and ``bytes_read`` to objects with a ``path`` and ``size`` by reading them."""
         objects, measured = materialize(objects, bytes=F.sum("size"))
         tasks = task_count(objects.sparkSession, measured["rows"], measured["bytes"])
-        return with_task_results(objects.repartition(tasks), ["path"], "content_md5 string", self._md5)
+        return with_task_results(
+            objects.repartition(tasks), ["path"], "content_md5 string, bytes_read bigint", self._md5
+        )
 
     def put(self, objects: DataFrame) -> Row:
         """Store each row's ``content``, text as UTF-8, under its ``path``.
@@ -183,7 +185,8 @@ class ObjectStore:
         return {"size": entry.size if entry.is_file else None}
 
     def _md5(self, path: str) -> dict:
-        digest = hashlib.md5()
+        digest, length = hashlib.md5(), 0
         for block in self.blocks(path):
             digest.update(block)
-        return {"content_md5": digest.hexdigest()}
+            length += len(block)
+        return {"content_md5": digest.hexdigest(), "bytes_read": length}

@@ -17,14 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeferry.functions.lake_paths import NULL_PARTITION, stored_partition
 from lakeferry.functions.sql_text import identifier
 from lakeferry.scaling import collect_metadata, empty_frame
 from lakeferry.sources import filesystem
 from lakeferry.sources.csv_files import csv_schema, read_csv, write_csv
 
-# Spark's folder name for the partition of null and empty values.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class Version:
@@ -99,9 +97,8 @@ class VersionedTable:
         """
         touched = {""}
         if self.partition_by:
-            text = F.col(self.partition_by).cast("string")
-            values = changes.select(F.when(text != "", text).otherwise(_NULL_PARTITION)).distinct()
-            touched = {value for (value,) in collect_metadata(values, "partitions")}
+            value = F.coalesce(stored_partition(F.col(self.partition_by)).cast("string"), F.lit(NULL_PARTITION))
+            touched = {row[0] for row in collect_metadata(changes.select(value).distinct(), "partitions")}
         rows = self.read(touched).unionByName(changes) if self.exists() else changes
         self.replace_partitions(combine(rows), touched, batch_id)
         return touched

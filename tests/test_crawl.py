@@ -13,6 +13,7 @@ from lakeferry.operators import records, schemas
 from lakeferry.plans.compaction import compact_table
 from lakeferry.plans.crawl import crawl_files, declare_table
 from lakeferry.queries.dataset import scratch_database
+from lakeferry.sources.csv_files import write_csv
 from lakeferry.sources.lake_tables import LakeTable
 from lakeferry.sources.lake_texts import cut_into_pieces, read_texts
 from lakeferry.sources.object_store import ObjectStore
@@ -213,6 +214,15 @@ def test_compaction_switches_to_one_file_per_partition_and_leaves_the_originals(
     assert spark.table(table).count() == len(ORDER_ROWS) + 1
 
 
+def test_the_null_partition_of_an_extract_survives_crawl_and_compaction(spark, lake, database, tmp_path):
+    rows = [(1, None), (2, "a")]
+    write_csv(spark.createDataFrame(rows, "id int, day string"), lake.folder_uri("raw/orders"), ["day"])
+    add_files(tmp_path, {"raw/orders/undated.csv": "id\n3\n"})
+    table = crawl_files(spark, lake, LAYOUT, database).tables["orders"]
+    compact_table(spark, database, "orders", ["day"], str(tmp_path / "compact"))
+    assert_same_rows(spark.table(table), [*rows, (3, None)])
+
+
 def test_a_table_level_above_the_root_is_refused():
     with pytest.raises(ValueError):
         LakeLayout("a/b/c", table_level=2)

@@ -78,6 +78,7 @@ def test_store_ends_as_after_a_serial_copier_in_whatever_order_requests_come(spa
         transfer.stored_objects(report, copier.target).select("target_path", "object_size", "content_md5"),
         [(path, len(content), models.etag(content)) for path, content in store.items()],
     )
+    assert_same_rows(copier.target.listing(spark).select("path"), zip(store))
     assert report.count() == report.select("request_id", "object_no").distinct().count()
 
 
