@@ -39,6 +39,7 @@ class LakeLayout:
         return f"{self.root.strip('/')}/" if self.root else ""
 
     def in_table(self) -> Column:
+        """At any depth in a table's folder."""
         return F.col("path").startswith(self.prefix) & (F.size(F.split("path", "/")) > self.table_level)
 
     def holds_data(self) -> Column:
@@ -58,6 +59,7 @@ class LakeLayout:
 
 
 def partition_names(spec: str) -> Column:
+    """The distinct keys of a partition spec."""
     return F.array_distinct(F.regexp_extract_all(spec, F.lit(r"(?:\A|/)([^/=]+)="), 1))
 
 

@@ -18,6 +18,7 @@ def integer(draw: Column, low: int, high: int) -> Column:
 
 
 def uniform(draw: Column, low: float = 0.0, high: float = 1.0) -> Column:
+    """A double from ``low`` up to but not including ``high``."""
     return F.shiftrightunsigned(draw, 11) / float(2**53) * (high - low) + low
 
 
@@ -26,15 +27,18 @@ def boolean(draw: Column, probability: float = 0.5) -> Column:
 
 
 def choice(draw: Column, values: Sequence) -> Column:
+    """One of the values, each equally likely."""
     return F.lit(list(values))[integer(draw, 0, len(values) - 1)]
 
 
 def date_between(draw: Column, first: date | str, last: date | str) -> Column:
+    """Uniform from ``first`` to ``last`` inclusive."""
     first, last = date.fromisoformat(str(first)), date.fromisoformat(str(last))
     return F.date_add(F.lit(first), integer(draw, 0, (last - first).days))
 
 
 def birth_date(draw: Column, as_of: date | str, minimum_age: int, maximum_age: int) -> Column:
+    """Uniform over the birth dates of people within these ages on a day."""
     return date_between(draw, *birth_date_range(date.fromisoformat(str(as_of)), minimum_age, maximum_age))
 
 

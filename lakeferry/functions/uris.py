@@ -72,4 +72,5 @@ def object_path(bucket: str, key: str) -> Column:
 
 
 def uri_path(uri: str) -> Column:
+    """A URI's `object_path`."""
     return object_path(*[f"regexp_extract({uri}, {literal(_BUCKET_AND_KEY)}, {group})" for group in (1, 2)])

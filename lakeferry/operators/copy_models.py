@@ -109,12 +109,15 @@ FAILURE = ModelSpec(
 
 @dataclass(frozen=True)
 class CopyModel:
+    """A learned model with the category values that it knows; not ``fitted`` if there were no examples."""
+
     spec: ModelSpec
     vocabulary: list[str]
     fitted: Model | None = None
 
     @classmethod
     def fit(cls, spec: ModelSpec, examples: DataFrame) -> CopyModel:
+        """Learn from rows of `logged_examples`."""
         cells = (
             _with_features(examples, spec)
             .groupBy(*spec.features)

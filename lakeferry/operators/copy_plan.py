@@ -40,6 +40,7 @@ def choose_strategy(sized: DataFrame) -> DataFrame:
 
 
 def plan_copies(manifest: DataFrame, source_listing: DataFrame) -> DataFrame:
+    """Add each entry's listed ``size`` and how to copy it. Adaptive execution splits a hot source."""
     return choose_strategy(with_listed_size(manifest, source_listing))
 
 

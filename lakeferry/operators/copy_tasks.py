@@ -42,6 +42,8 @@ def _reported(step: Callable[..., dict]) -> Callable[..., dict]:
 
 @dataclass(frozen=True)
 class CopyTasks:
+    """The steps of a copy. Each takes the columns of one row and returns those of its receipt."""
+
     source: ObjectStore
     target: ObjectStore
     staging: Staging
@@ -49,6 +51,7 @@ class CopyTasks:
 
     @_reported
     def upload_whole(self, source_path: str, checksum: bool, encryption: str, kms_key_arn: str | None) -> dict:
+        """Stage all that the source holds, whatever size it is listed with."""
         md5, crc = hashlib.md5(), 0 if checksum else None
         with closing(_SourceReader(self.source, source_path, self.retry_delay)) as reader:
             ranges = _ranges(0, reader.size(), BLOCK_BYTES)

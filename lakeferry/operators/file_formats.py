@@ -38,24 +38,19 @@ def classify_files(objects: DataFrame) -> DataFrame:
     a line break may have been cut off, so it is never held against a format.
     """
     files = evaluate_once(spread(objects.select("path", "content"), "path"), text=_as_text())
-    binary_format = F.when(F.isnull("content"), "unreadable").when(F.octet_length("content") == 0, "empty")
-    binary_format = binary_format.when(F.col("text").isNotNull(), None)
-    for name, signature in SIGNATURES.items():
-        binary_format = binary_format.when(F.startswith("content", F.lit(signature)), name)
-    known = F.coalesce(binary_format.otherwise("binary"), _structured_format())
-
-    files = evaluate_once(files, known=known).drop("content")
-    tables = F.array(*map(_read_as_table, DELIMITERS))
-    files = evaluate_once(files, table=F.when(F.isnull("known"), F.array_max(tables)))
-    return files.selectExpr(
+    files = evaluate_once(files, known=F.when(F.isnull("text"), _binary_format()).otherwise(_structured_format()))
+    widest_reading = F.array_max(F.array(*map(_read_as_table, DELIMITERS)))
+    files = evaluate_once(files, table=F.when(F.isnull("known"), widest_reading))
+    record_count = r"""
+        CASE WHEN table IS NOT NULL THEN size(table.rows) - int(has_header)
+             WHEN known IS NULL OR known = 'json_lines' THEN regexp_count(text, r'[^\r\n]+') END"""
+    return evaluate_once(files, has_header=_has_header("table.rows")).selectExpr(
         "path",
         "coalesce(known, if(table IS NULL, 'text', 'csv')) AS format",
         "table.delimiter",
-        "table.has_header",
+        "has_header",
         "table.column_count",
-        """bigint(CASE WHEN table IS NOT NULL THEN table.lines - int(table.has_header)
-                       WHEN known IS NULL OR known = 'json_lines' THEN regexp_count(text, r'[^\\r\\n]+') END
-           ) AS record_count""",
+        f"bigint({record_count}) AS record_count",
     )
 
 
@@ -67,12 +62,21 @@ def _as_text() -> Column:
     return F.expr(f"if(string(content) RLIKE {literal(_CONTROL_CHARACTER)}, NULL, {checked})")
 
 
+def _binary_format() -> Column:
+    found = F.when(F.isnull("content"), "unreadable")
+    for name, signature in SIGNATURES.items():
+        found = found.when(F.startswith("content", F.lit(signature)), name)
+    return found.otherwise("binary")
+
+
 def _structured_format() -> Column:
+    """The format of a text that has a syntax of its own; else null."""
     complete_lines = r"regexp_extract_all(text, r'(?md)^[^\r\n]++(?=\r?\n)', 0)"
     parsed_lines = "size(filter(lines, line -> try_parse_json(line) IS NOT NULL))"
     mostly_json = let("lines", complete_lines, f"size(lines) > 0 AND {parsed_lines} >= {AGREEMENT} * size(lines)")
     return F.expr(rf"""
-        CASE WHEN text RLIKE r'\A\s*+<[?!A-Za-z]' AND text RLIKE r'(?:</[^<>]++|/)>\s*+\z' THEN 'xml'
+        CASE WHEN text = '' THEN 'empty'
+             WHEN text RLIKE r'\A\s*+<[?!A-Za-z]' AND text RLIKE r'(?:</[^<>]++|/)>\s*+\z' THEN 'xml'
              WHEN NOT text RLIKE r'\A\s*+[\[{{]' THEN NULL
              WHEN json_array_length(concat('[', text, ']')) = 1 THEN 'json'
              WHEN {mostly_json} THEN 'json_lines' END""")
@@ -86,21 +90,23 @@ def _read_as_table(delimiter: str) -> Column:
     agrees = f"size(filter(rows, row -> size(row) = {width})) >= {AGREEMENT} * (size(rows) - {cut_off})"
     # A single line with a space after the delimiter is more likely a sentence.
     sentence = f"size(rows) = 1 AND contains(text, {literal(delimiter + ' ')})"
-    table = f"""
-        if({width} > 1 AND {agrees} AND NOT ({sentence}), named_struct(
-            'column_count', {width}, 'delimiter', {literal(delimiter)},
-            'has_header', {_has_header("rows")}, 'lines', size(rows)), NULL)"""
+    reading = f"struct({width} AS column_count, {literal(delimiter)} AS delimiter, rows AS rows)"
+    table = f"if({width} > 1 AND {agrees} AND NOT ({sentence}), {reading}, NULL)"
     return F.expr(f"if(contains(text, {literal(delimiter)}), {let('rows', rows, table)}, NULL)")
 
 
-def _has_header(rows: str) -> str:
-    """The first row holds distinct words, and in some column all values are typed or, unlike those words, no names."""
+def _has_header(rows: str) -> Column:
+    """Whether the first row holds distinct words and stands out from the values of some column.
+
+    It does if those are all numbers, dates or booleans, or if only the first row looks like column names.
+    """
     first, others = f"get({rows}, 0)", f"slice({rows}, 2, size({rows}))"
     name_like = f"RLIKE {literal(_COLUMN_NAME)}"
     unlike = f"({fitting_types('value')}) > 0 OR (NOT value {name_like} AND forall({first}, name -> name {name_like}))"
     values = f"filter(transform({others}, row -> get(row, position)), value -> value <> '')"
     stands_out = let("column", values, f"(size(column) > 0 OR size({rows}) = 1) AND forall(column, value -> {unlike})")
-    return f"""
-        size(array_distinct({first})) = size({first})
-        AND forall({first}, word -> word <> '' AND ({fitting_types("word")}) = 0)
-        AND array_contains(transform({first}, (word, position) -> {stands_out}), true)"""
+    return F.expr(f"""
+        CASE WHEN {rows} IS NOT NULL THEN
+            size(array_distinct({first})) = size({first})
+            AND forall({first}, word -> word <> '' AND ({fitting_types("word")}) = 0)
+            AND array_contains(transform({first}, (word, position) -> {stands_out}), true) END""")

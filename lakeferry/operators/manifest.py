@@ -29,6 +29,7 @@ REJECTED = 400
 
 
 def distinct_requests(deliveries: DataFrame) -> DataFrame:
+    """Each request once, however often it was delivered."""
     return deliveries.dropDuplicates(["request_id"])
 
 
@@ -45,6 +46,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 
 def rejected_requests(validated: DataFrame) -> DataFrame:
+    """What a quarantine keeps of each invalid request."""
     return validated.where(F.col("status_code") == REJECTED).select(
         "request_id", "caller", "received_at", "payload", "errors"
     )

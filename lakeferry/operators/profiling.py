@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.arithmetic import sum_or_zero
 from lakeferry.functions.sql_text import identifier
-from lakeferry.operators.records import column_values, line_blocks
+from lakeferry.operators.records import for_each_column, line_blocks
 
 # A sketch keeps 2^14 hashes: exact up to that many values, with a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -15,9 +15,10 @@ _SKETCH_BITS = 14
 
 def profile_columns(files: DataFrame) -> DataFrame:
     """Exact statistics of every column of every table among the data files, with values taken as text."""
+    named_values = for_each_column("struct(name AS name, values AS values)")
     # The null column that every block gets counts the table's records in the same pass.
     columns = line_blocks(files).selectExpr(
-        "table_name", "size(lines) AS records", f"inline(array_append({column_values()}, NULL))"
+        "table_name", "size(lines) AS records", f"inline(array_append({named_values}, NULL))"
     )
     cells = columns.selectExpr("table_name", "name AS column_name", "records", "explode_outer(values) AS value")
     distinct = cells.groupBy("table_name", "column_name", "value").agg(

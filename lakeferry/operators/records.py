@@ -46,12 +46,15 @@ def line_blocks(files: DataFrame) -> DataFrame:
     return spread(headed.selectExpr(*carried, f"inline({blocks})"), "path", "records_before")
 
 
-def column_values() -> str:
-    """SQL for a block's columns: each header ``name`` with its non-null ``values``. Of equal names the first counts."""
+def for_each_column(result: str) -> str:
+    """SQL for an array with one ``result`` per column of a block, given its ``name`` and non-null ``values``.
+
+    Of equal names the first counts.
+    """
     rows = f"transform(lines, line -> {csv_text.split_fields('line')})"
     values = "array_remove(transform(rows, fields -> coalesce(get(fields, position), '')), '')"
-    column = f"struct(name AS name, {let('position', csv_text.position_of('header', 'name'), values)} AS values)"
-    return let("rows", rows, f"transform(array_distinct(header), name -> {column})")
+    if_first = f"if(position = {csv_text.position_of('header', 'name')}, {let('values', values, result)}, NULL)"
+    return f"array_compact({let('rows', rows, f'transform(header, (name, position) -> {if_first})')})"
 
 
 def read_records(files: DataFrame, names: Sequence[str], keep_empty_files: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.lake_paths import LakeLayout, partition_names
 from lakeferry.functions.value_types import NO_VALUES, common_types, narrowest_type
-from lakeferry.operators.records import column_values, line_blocks
+from lakeferry.operators.records import for_each_column, line_blocks
 from lakeferry.scaling import evaluate_once
 
 
@@ -32,13 +32,13 @@ def profile_files(files: DataFrame) -> DataFrame:
     A column has a ``name``, the types that all its values fit (``fits``) and a ``value_count``.
     ``has_line_breaks`` tells whether any record spans several lines of the file.
     """
-    summary = f"struct(column.name, {common_types('column.values')} AS fits, size(column.values) AS value_count)"
+    summary = f"struct(name AS name, {common_types('values')} AS fits, size(values) AS value_count)"
     blocks = line_blocks(files).selectExpr(
         "*",
         "bigint(size(lines)) AS record_count",
         r"contains(array_join(concat(header, lines), ''), '\n') AS has_line_breaks",
     )
-    return evaluate_once(blocks, columns=F.expr(f"transform({column_values()}, column -> {summary})")).drop("lines")
+    return evaluate_once(blocks, columns=F.expr(for_each_column(summary))).drop("lines")
 
 
 def starts_file() -> Column:
@@ -128,6 +128,7 @@ def partition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def column_counts(findings: DataFrame) -> DataFrame:
+    """The number of distinct header names of each table."""
     names = findings.select("table_name", F.explode_outer("header").alias("name"))
     return names.groupBy("table_name").agg(F.count_distinct("name").alias("column_count"))
 

@@ -42,6 +42,7 @@ class Landed:
 
 
 def land(table: DataFrame, folder: str, partition_keys: Sequence[str] = ()) -> Landed:
+    """Add a table to a lake folder as CSV."""
     rows_written = write_csv(table, folder, partition_keys)
     return Landed(table.sparkSession, folder, table.schema, partition_keys, rows_written)
 

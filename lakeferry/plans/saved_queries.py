@@ -31,6 +31,8 @@ _STANDARD_SQL = {
 
 @dataclass(frozen=True)
 class SavedQuery:
+    """SQL with the database in which its names resolve, and the workgroup whose folder gets its results."""
+
     name: str
     database: str
     sql: str
@@ -39,6 +41,8 @@ class SavedQuery:
 
 @dataclass(frozen=True)
 class Outcome:
+    """A query's stored result, or the message with which it failed."""
+
     query: SavedQuery
     result: Landed | None = None
     error: str | None = None

@@ -109,6 +109,7 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
 
 
 def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks a shuffle has before adaptive execution merges any."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 

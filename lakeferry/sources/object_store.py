@@ -88,6 +88,7 @@ class ObjectStore:
                 yield block
 
     def staging(self, spark: SparkSession) -> AbstractContextManager[Staging]:
+        """A staging folder on this store's file system, for the length of a ``with`` block."""
         return new_staging(spark, *self._staging_base())
 
     def staging_folders(self) -> list[str]:

@@ -26,6 +26,8 @@ from lakeferry.sources.csv_files import csv_schema, read_csv, write_csv
 
 @dataclass(frozen=True)
 class Version:
+    """The content of a version file."""
+
     number: int
     schema: dict
     # The newest streaming batch that the table holds.
@@ -81,6 +83,7 @@ class VersionedTable:
         self._change(rows, lambda value: True, batch_id)
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Let ``rows`` take the place of the whole table."""
         self._change(rows, lambda value: False, batch_id)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None) -> None:

@@ -62,4 +62,5 @@ class StreamJob(ABC):
         return self.start(reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox), interval)
 
     def table(self, name: str, partition_by: str | None = None) -> VersionedTable:
+        """A table under the job's folder."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", partition_by)

@@ -61,6 +61,7 @@ class CustomerIngest(StreamJob):
             self.layers.merge(customers.sound_records(records), _newest, batch_id)
 
     def customers(self) -> DataFrame:
+        """One row per customer, with the file that its values come from."""
         return _newest(self.layers.read()).select(*customers.CUSTOMER_COLUMNS, "path", "modified_at")
 
 
@@ -101,6 +102,7 @@ class CatalogUpdate(StreamJob):
         self.catalog.merge(changes, _add_up, batch_id)
 
     def columns(self) -> DataFrame:
+        """Every table's columns with their types."""
         stored = self.catalog.read().where("column_name IS NOT NULL")
         return stored.selectExpr("table_name", "column_name", f"{narrowest_type('fits')} AS data_type")
 
