@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lakeferry.operators.components import connected_components
 from lakeferry.scaling import lookup_side, materialize, splittable
 
+STRETCH_LETTERS = 128
+
 _SPELLING = ["dob", "first_name", "last_name"]
-_SHARED = ["dob", "side", "same_name"]
-_DIGEST_LENGTH = 64
+_CONTEXT = ["dob", "side", "same_name", "width", "start", "surroundings"]
 
 
 def cluster_customers(master: DataFrame) -> DataFrame:
@@ -42,26 +43,46 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
     Names are one edit apart exactly if they share a pattern, so all holders of a pattern are linked,
     and tying each to the smallest is enough. They differ only in the letter at the gap, so a pattern
     never has more holders than there are letters.
+
+    Patterns are made per stretch of a name, and only where another name has the same surroundings,
+    so most names yield none and even a very long one yields few.
+    """
+    stretches = _stretches(spellings)
+    # Names that both need a gap put in share a pattern only if they are equal.
+    contexts = stretches.groupBy(*_CONTEXT).agg(F.expr("count(*) > 1 AND min(inserted) = 0").alias("shared"))
+    patterns = (
+        stretches.join(splittable(contexts.where("shared")), _CONTEXT, "left_semi")
+        .selectExpr("*", "explode(sequence(0, length(stretch) + inserted - 1)) AS gap")
+        .selectExpr("*", "concat(left(stretch, gap), substr(stretch, gap + 2 - inserted)) AS letters")
+    )
+    # Leading with the hash lets the window's sort compare one number instead of many columns.
+    pattern = [*_CONTEXT, "gap", "letters"]
+    holders = Window.partitionBy(F.xxhash64(*pattern), *pattern)
+    return patterns.select(
+        F.col("dob").alias("block"), F.col("node").alias("left"), F.min("node").over(holders).alias("right")
+    )
+
+
+def _stretches(spellings: DataFrame) -> DataFrame:
+    """Each stretch of either name in which a gap may lie, with a digest of the letters around it.
+
+    ``inserted`` is 1 for a gap between letters, which makes the pattern's ``width`` one more than the name's.
     """
     halves = spellings.selectExpr(
         "node",
         "dob",
         """inline(array(struct(1 AS side, first_name AS same_name, last_name AS name),
                         struct(2 AS side, last_name AS same_name, first_name AS name)))""",
+        "explode(array(0, 1)) AS inserted",
     )
-    shared_names = halves.groupBy(*_SHARED).count().where("count > 1")
-    partnered = halves.join(splittable(shared_names), _SHARED, "left_semi")
-    # An even gap lies between two letters and an odd one on a letter.
-    letters = "concat(left(name, gap div 2), substr(name, (gap + 3) div 2))"
-    patterns = partnered.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS gap").selectExpr(
-        "node",
-        *_SHARED,
-        "gap div 2 AS letters_before",
-        f"if(length({letters}) < {_DIGEST_LENGTH}, {letters}, sha2({letters}, 256)) AS letters",
-    )
-    # Leading with the hash lets the window's sort compare one number instead of five columns.
-    pattern = [*_SHARED, "letters_before", "letters"]
-    holders = Window.partitionBy(F.xxhash64(*pattern), *pattern)
-    return patterns.select(
-        F.col("dob").alias("block"), F.col("node").alias("left"), F.min("node").over(holders).alias("right")
+    around = f"concat(left(name, start), substr(name, start + {STRETCH_LETTERS} - inserted + 1))"
+    return (
+        halves.selectExpr("*", "length(name) + inserted AS width")
+        .selectExpr("*", f"explode(sequence(0, width - 1, {STRETCH_LETTERS})) AS start")
+        .selectExpr(
+            "*",
+            f"substr(name, start + 1, {STRETCH_LETTERS} - inserted) AS stretch",
+            f"if(width <= {STRETCH_LETTERS}, '', sha2({around}, 256)) AS surroundings",
+        )
+        .drop("name")
     )

@@ -1,7 +1,14 @@
+import random
+from datetime import date
+
+import pytest
+
+from lakeferry.operators import duplicates
 from lakeferry.plans.master_data import merge_into_master, read_customer_folder
 from lakeferry.queries import dataset
 from lakeferry.sources.connectors import load_table
 from lakeferry.sources.object_store import ObjectStore
+from tests.support import models
 from tests.support.compare import assert_same_rows
 
 
@@ -28,3 +35,27 @@ def test_merging_the_same_files_again_changes_nothing(spark, data_dir, tmp_path)
     first, second = merge_into_master(*arguments), merge_into_master(*arguments)
     assert {row.action for row in first.collect()} == {"INSERTED", "UPDATED", "KEPT"}
     assert_same_rows(second, [(*row, "KEPT") for row in first.drop("action").collect()])
+
+
+@pytest.mark.parametrize("letters", [1, 2, 3])
+def test_clusters_do_not_depend_on_how_names_are_cut(spark, monkeypatch, letters):
+    def edits(name):
+        cuts = [(name[:start], name[end:]) for start in range(len(name) + 1) for end in (start, start + 1)]
+        return {before + letter + after for before, after in cuts for letter in ("", *"abé")}
+
+    rng = random.Random(letters)
+    names = ["".join(rng.choices("abé", k=rng.randint(1, 8))) for _ in range(250)]
+    links = [(one, other) for one, near in enumerate(map(edits, names)) for other in range(250) if names[other] in near]
+    rows = [(number, "Same", name, date(1970, 1, 1)) for number, name in enumerate(names)]
+
+    monkeypatch.setattr(duplicates, "STRETCH_LETTERS", letters)
+    clusters = duplicates.cluster_customers(spark.createDataFrame(rows, ["id", "first_name", "last_name", "dob"]))
+    assert_same_rows(clusters.select("id", "master_id"), models.smallest_connected(links).items())
+
+
+def test_very_long_names_are_compared_whole(spark):
+    name = "ab" * 20_000
+    names = [name, name[:-1] + "x", name[:30_000] + name[30_001:], "x" + name[1:-1] + "y"]
+    rows = [(number, first, "Same", date(1970, 1, 1)) for number, first in enumerate(names)]
+    master = spark.createDataFrame(rows, ["id", "first_name", "last_name", "dob"])
+    assert_same_rows(duplicates.cluster_customers(master), [(0, 0, 3), (1, 0, 3), (2, 0, 3), (3, 3, 1)])
