@@ -121,12 +121,16 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame
 
 
-def _independent_parts(file_uri: str) -> int:
+def _independent_parts(file_uri: str) -> float:
     if not file_uri.endswith(".parquet"):
         return 1
-    system, path = filesystem.resolve(unquote(file_uri))
-    splits = math.ceil(system.get_file_info(path).size / _SMALLEST_SPLIT_BYTES)
-    return min(splits, pq.read_metadata(path, filesystem=system).num_row_groups)
+    try:
+        system, path = filesystem.resolve(unquote(file_uri))
+        row_groups = pq.read_metadata(path, filesystem=system).num_row_groups
+    except (OSError, pa.ArrowException):
+        # Only Spark can reach this store, so its own splits have to do.
+        return math.inf
+    return min(row_groups, math.ceil(system.get_file_info(path).size / _SMALLEST_SPLIT_BYTES))
 
 
 def explode_count(frame: DataFrame, count: str, number: str) -> DataFrame:

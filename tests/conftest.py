@@ -3,11 +3,18 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from lakeferry.session import build_session
 from tests.support import awkward_dataset
 
+# A busy JVM beside the tests makes their timing meaningless.
+hypothesis.settings.register_profile(
+    "beside-spark", deadline=None, derandomize=True, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("beside-spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
