@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,5 +52,5 @@ def hour_of(moment: Column) -> Column:
 
 
 def utc_now() -> Column:
-    """The start of the query as a zoneless timestamp in UTC."""
-    return F.expr("convert_timezone('UTC', localtimestamp())")
+    """The moment of this call as a zoneless timestamp in UTC."""
+    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

@@ -51,8 +51,11 @@ class StoredListing:
         merged = both.select("path", F.when(stays, F.col("old")).otherwise(F.col("new")).alias("row"))
         VersionedTable(self.spark, self.folder).overwrite(merged.select("path", "row.*"))
 
-    def record_copies(self, report: DataFrame) -> None:
-        """Record the successful copies of a report from `copy_listed`."""
+    def record_copies(self, report: DataFrame, started_at: Column) -> None:
+        """Record the successful copies of a report from `copy_listed`.
+
+        They are dated to the start of their run, so a source that changed during it is copied again.
+        """
         self.record(
             report.where(F.col("status").isin(*SUCCESSFUL)).select(
                 F.col("target_path").alias("path"),
@@ -62,7 +65,7 @@ class StoredListing:
                 F.col("content_md5").alias("source_hash"),
                 "encryption",
                 "kms_key_arn",
-                utc_now().alias("modified_at"),
+                started_at.alias("modified_at"),
             )
         )
 
@@ -86,7 +89,8 @@ def sync_mirror(
 
     Current objects aren't copied, orphans aren't deleted, and a failed copy leaves the old mirror.
     """
+    started_at = utc_now()
     outdated = outdated_objects(source_listing, listing.read(), prefix).selectExpr("path", "size", "state AS reason")
     report = copy_listed(outdated, F.concat(F.lit(prefix), "path"), copier, report_folder, **options)
-    listing.record_copies(report)
+    listing.record_copies(report, started_at)
     return report

@@ -33,14 +33,14 @@ def publish_files(files: DataFrame, lake: ObjectStore, listing: StoredListing) -
 
 def publish_folder(folder: str, lake: ObjectStore, lake_folder: str, listing: StoredListing) -> int:
     """Publish the visible files under a folder into a folder of the lake; returns how many were written."""
-    source = ObjectStore(folder)
+    source, started_at = ObjectStore(folder), utc_now()
     files = source.with_md5(source.listing(listing.spark).where(~F.col("path").rlike(r"(?:\A|/)[_.]")))
     lake_path = F.concat(F.lit(f"{lake_folder.strip('/')}/"), "path")
     actions, to_write = _decide(files.withColumns({"file": F.col("path"), "path": lake_path}), listing)
     if to_write:
         changed = actions.where(_TO_WRITE).selectExpr("file AS path", "size")
         report = copy_listed(changed, lake_path, Copier(source, lake), f"{listing.folder}/_last_publication")
-        listing.record_copies(report)
+        listing.record_copies(report, started_at)
         require_complete(report)
     return to_write
 

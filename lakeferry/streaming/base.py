@@ -8,7 +8,10 @@ provider for long-lived streams. Outputs are versioned tables, which ignore a re
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +20,20 @@ from lakeferry.session import isolated_session, prepare
 from lakeferry.sources.versioned_table import VersionedTable
 
 
+def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each integer key's first row.
+
+    Spark shuffles every repeat to its key's state, so a hot key would load one task. Repeats that
+    arrive close together are therefore dropped before the shuffle.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates([key])
+
+
 class StreamJob(ABC):
     """A job with its tables and its checkpoint under one folder. Starting it again resumes it."""
 

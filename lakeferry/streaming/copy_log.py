@@ -17,7 +17,7 @@ from lakeferry.functions.arithmetic import (
 from lakeferry.operators.copy_log import LOG_SCHEMA, failed, source_bucket
 from lakeferry.operators.ordering import keep_last
 from lakeferry.scaling import materialize
-from lakeferry.streaming.base import StreamJob
+from lakeferry.streaming.base import StreamJob, drop_redeliveries
 
 
 class HourlyMetrics(StreamJob):
@@ -31,8 +31,9 @@ class HourlyMetrics(StreamJob):
         self.metrics = self.table("metrics")
 
     def with_state(self, stream: DataFrame) -> DataFrame:
-        copies = stream.select("copy_id", "started_at", "status", "object_size", "execution_time")
-        by_hour = copies.dropDuplicates(["copy_id"]).groupBy(hour_of(F.col("started_at")).alias("hour_start"), "status")
+        hour_start = hour_of(F.col("started_at")).alias("hour_start")
+        logged = stream.select("copy_id", hour_start, "status", "object_size", "execution_time")
+        by_hour = drop_redeliveries(logged, "copy_id").groupBy("hour_start", "status")
         return by_hour.agg(
             F.count("*").alias("copies"),
             sum_or_zero("object_size").alias("bytes_copied"),
@@ -62,7 +63,7 @@ class FailureBursts(StreamJob):
 
     def with_state(self, stream: DataFrame) -> DataFrame:
         failures = stream.where(failed()).select("copy_id", "run_id", "started_at", source_bucket())
-        return failures.dropDuplicates(["copy_id"])
+        return drop_redeliveries(failures, "copy_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.series.holds_batch(batch_id):
@@ -70,13 +71,13 @@ class FailureBursts(StreamJob):
         failures = batch.withColumns({"slot": self._slot("started_at"), "month": month_of(F.col("started_at"))})
         self.slot_runs.append(failures.select("source_bucket", "slot", "run_id", "month").distinct(), batch_id)
 
-        spans = failures.groupBy("source_bucket", "slot").agg(
+        by_slot = failures.groupBy("source_bucket", "slot").agg(
             F.min("started_at").alias("first_failed_at"),
             F.max("started_at").alias("last_failed_at"),
             F.count("*").alias("failures"),
             F.lit(None).cast("bigint").alias("run_count"),
-        ).drop("slot")
-        changed = F.isnull("run_count")
+        )
+        spans, changed = by_slot.drop("slot"), F.isnull("run_count")
         merged, reach = materialize(
             self._join_spans(self.series.read_or(spans.limit(0)).unionByName(spans)),
             first=F.min(F.when(changed, month_of(F.col("first_failed_at")))),

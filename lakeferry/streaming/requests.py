@@ -10,7 +10,7 @@ from lakeferry.operators import manifest
 from lakeferry.operators.copy_plan import FAILED, SIZE_MATCHED, SIZE_MISMATCHED
 from lakeferry.operators.copying import Copier
 from lakeferry.plans.transfer import run_transfer
-from lakeferry.streaming.base import StreamJob
+from lakeferry.streaming.base import StreamJob, drop_redeliveries
 
 
 class RequestIntake(StreamJob):
@@ -24,7 +24,7 @@ class RequestIntake(StreamJob):
         self.quarantine = self.table("quarantine")
 
     def with_state(self, stream: DataFrame) -> DataFrame:
-        return manifest.validate_requests(manifest.distinct_requests(stream))
+        return manifest.validate_requests(drop_redeliveries(stream, "request_id"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         entries = manifest.assign_encryption(manifest.resolve_options(manifest.expand_manifest(batch)))
