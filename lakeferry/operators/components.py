@@ -2,70 +2,90 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.scaling import lookup_side, materialize
+from lakeferry.scaling import lookup_side, materialize, measured_lookup_side
 from lakeferry.session import ship_package
 
-LINKS_PER_TASK = 2_000_000
+LINKS_PER_TASK = 1_000_000
+
+_STARS = "node bigint, component bigint"
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Give each ``node`` the smallest node of its ``component``; that node itself gets no row.
 
-    ``links`` has the bigint ends ``left`` and ``right``, and a ``block`` that all links of a component
-    share. Blocks are hashed into bins. A bin that fits a task is solved there in one pass; the links
-    of all other bins are contracted across the cluster.
+    ``links`` has the bigint ends ``left`` and ``right``. In each step every node takes its smallest
+    neighbour as parent and all links move to the parents of their ends, until only stars are left; see
+    Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019). Tasks also
+    contract the links they hold, up to ``links_per_task`` at a time, which saves most steps. A node with
+    very many links meets only partial aggregates and joins that can be split.
+    """
+    ship_package(links.sparkSession)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= links_per_task:
+                yield from _stars(pa.Table.from_batches(held)).to_batches()
+                held, rows = [], 0
+        if held:
+            yield from _stars(pa.Table.from_batches(held)).to_batches()
+
+    while True:
+        ends = links.selectExpr("greatest(left, right) AS left", "least(left, right) AS right").where("left <> right")
+        stars, _ = materialize(ends.distinct().mapInArrow(contract, _STARS))
+        degrees = stars.selectExpr("explode(array(node, component)) AS child", "component").groupBy("child")
+        parents = degrees.agg(F.min("component").alias("parent"), F.count("*").alias("degree")).where("parent < child")
+        parents, measured = measured_lookup_side(parents, unsettled=F.expr("count_if(degree > 1)"))
+        if not measured["unsettled"]:
+            return parents.selectExpr("child AS node", "parent AS component")
+        links = (
+            stars.join(parents.selectExpr("child AS node", "parent"), "node")
+            .join(parents.selectExpr("child AS component", "parent AS beyond"), "component", "left")
+            .selectExpr("if(component = parent, node, parent) AS left", "coalesce(beyond, component) AS right")
+        )
+
+
+def components_within_blocks(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """`connected_components` for links with a ``block`` that all links of a component share.
+
+    Blocks are hashed into bins. A bin that fits a task is solved there in one pass; the links of all
+    other bins are contracted across the cluster.
     """
     spark = links.sparkSession
     ship_package(spark)
-    ends = links.select("block", F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low"))
-    ends, measured = materialize(ends.where("high <> low"))
+    links, measured = materialize(links.where("left <> right"))
     bin_count = max(spark.sparkContext.defaultParallelism, 4 * measured["rows"] // links_per_task)
-    binned = ends.select(F.pmod(F.xxhash64("block"), F.lit(bin_count)).alias("bin"), "high", "low")
+    binned = links.select(F.pmod(F.xxhash64("block"), F.lit(bin_count)).alias("bin"), "left", "right")
     if measured["rows"] <= links_per_task:
-        return _solve_bins(binned)
+        return binned.groupBy("bin").applyInArrow(_stars, _STARS)
     large = lookup_side(binned.groupBy("bin").count().where(F.col("count") > links_per_task).select("bin"))
-    solved = _solve_bins(binned.join(large, "bin", "left_anti"))
-    return solved.unionByName(_contract_to_stars(binned.join(large, "bin", "left_semi").drop("bin")))
-
-
-def _solve_bins(binned: DataFrame) -> DataFrame:
-    return binned.groupBy("bin").applyInArrow(_label_nodes, "node bigint, component bigint")
+    solved = binned.join(large, "bin", "left_anti").groupBy("bin").applyInArrow(_stars, _STARS)
+    return solved.unionByName(connected_components(binned.join(large, "bin", "left_semi"), links_per_task))
 
 
-def _label_nodes(links: pa.Table) -> pa.Table:
-    nodes, ends = np.unique(np.stack([links["high"].to_numpy(), links["low"].to_numpy()]), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+def smallest_reachable(node_count: int, ends: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and links given as two rows of ends, the smallest node that each reaches."""
+    root = np.arange(node_count)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
-    follows = nodes[root] < nodes
-    return pa.table({"node": nodes[follows], "component": nodes[root][follows]})
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps until every component is a star.
-
-    See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of links
-    never grows, and the number of steps is polylogarithmic in the size of a component.
-    """
-    while True:
-        links, _ = materialize(links.distinct())
-        ends = links.selectExpr("inline(array(struct(high AS node, low), struct(low AS node, low)))")
-        nodes = ends.groupBy("node").agg(F.min("low").alias("smallest"), F.count("*").alias("degree"))
-        nodes, measured = materialize(nodes, unsettled=F.expr("count_if(smallest < node AND degree > 1)"))
-        if not measured["unsettled"]:
-            return links.selectExpr("high AS node", "low AS component")
-
-        # Large star: every node hands its greater neighbours to the smallest node it knows.
-        links = links.join(nodes.selectExpr("node AS low", "smallest"), "low").selectExpr("high", "smallest AS low")
-        links, _ = materialize(links.distinct())
-        # Small star: every node ties itself and its lesser neighbours to the least of them.
-        least = lookup_side(links.groupBy("high").agg(F.min("low").alias("smallest")))
-        links = links.join(least, "high").selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
+def _stars(links: pa.Table) -> pa.Table:
+    nodes, ends = np.unique(np.stack([links["left"].to_numpy(), links["right"].to_numpy()]), return_inverse=True)
+    smallest = nodes[smallest_reachable(len(nodes), ends.reshape(2, -1))]
+    follows = smallest < nodes
+    return pa.table({"node": nodes[follows], "component": smallest[follows]})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.operators.components import connected_components
+from lakeferry.operators.components import components_within_blocks
 from lakeferry.scaling import lookup_side, materialize, splittable
 
 STRETCH_LETTERS = 128
@@ -26,7 +26,7 @@ def cluster_customers(master: DataFrame) -> DataFrame:
         .groupBy(*_SPELLING)
         .agg(F.min("id").alias("node"), F.count("*").alias("ids"))
     )
-    components = connected_components(_one_edit_links(spellings))
+    components = components_within_blocks(_one_edit_links(spellings))
     master_id = F.coalesce("component", "node").alias("master_id")
     labelled, _ = materialize(spellings.join(components, "node", "left").select(*_SPELLING, "ids", master_id))
     sizes = labelled.groupBy("master_id").agg(F.sum("ids").alias("cluster_size")).where("cluster_size > 1")

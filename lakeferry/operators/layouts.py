@@ -33,7 +33,7 @@ def group_layouts(files: DataFrame, min_percent: int = 70) -> DataFrame:
         largest=F.max(F.size("names")),
     )
     links = similarity_links(name_sets.select("node", "names"), min_percent, measured["largest"] or 0)
-    components = connected_components(links.withColumn("block", F.lit(0)))
+    components = connected_components(links)
     members = name_sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = members.groupBy("component").agg(F.min("first").alias("first"), F.sum("layouts").alias("group_size"))
     grouped = members.select("names", "component").join(splittable(groups), "component")

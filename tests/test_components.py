@@ -4,13 +4,16 @@ from itertools import combinations, pairwise
 import pytest
 
 from lakeferry.operators import layouts, similar_sets
-from lakeferry.operators.components import connected_components
+from lakeferry.operators.components import components_within_blocks, connected_components
 from tests.support import models
 from tests.support.compare import assert_same_rows
 
 
-@pytest.mark.parametrize("links_per_task", [10_000, 60])
-def test_components_in_one_task_and_across_the_cluster(spark, links_per_task):
+@pytest.mark.parametrize(
+    ("solve", "links_per_task"),
+    [(components_within_blocks, 10_000), (components_within_blocks, 60), (connected_components, 60)],
+)
+def test_components_by_block_and_across_the_cluster(spark, many_partitions, solve, links_per_task):
     rng = random.Random(4)
     chain = [(0, *link) for link in pairwise(rng.sample(range(-100, 100), 120))]
     star = [(0, 500, spoke) for spoke in range(400, 600, 3)]
@@ -20,7 +23,7 @@ def test_components_in_one_task_and_across_the_cluster(spark, links_per_task):
         for _ in range(6)
     ]
     links = chain + star + scattered + scattered[:9]
-    found = connected_components(spark.createDataFrame(links, "block int, left bigint, right bigint"), links_per_task)
+    found = solve(spark.createDataFrame(links, "block int, left bigint, right bigint"), links_per_task)
     expected = models.smallest_connected([link[1:] for link in links])
     assert_same_rows(found, [(node, smallest) for node, smallest in expected.items() if node != smallest])
 
