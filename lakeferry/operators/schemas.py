@@ -30,14 +30,9 @@ def profile_files(files: DataFrame) -> DataFrame:
     """The findings about data files: per block of lines, its ``record_count`` and its ``columns``.
 
     A column has a ``name``, the types that all its values fit (``fits``) and a ``value_count``.
-    ``has_line_breaks`` tells whether any record spans several lines of the file.
     """
     summary = f"struct(name AS name, {common_types('values')} AS fits, size(values) AS value_count)"
-    blocks = line_blocks(files).selectExpr(
-        "*",
-        "bigint(size(lines)) AS record_count",
-        r"contains(array_join(concat(header, lines), ''), '\n') AS has_line_breaks",
-    )
+    blocks = line_blocks(files).selectExpr("*", "bigint(size(lines)) AS record_count")
     return evaluate_once(blocks, columns=F.expr(for_each_column(summary))).drop("lines")
 
 

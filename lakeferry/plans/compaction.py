@@ -5,15 +5,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.arithmetic import MIB
-from lakeferry.functions.lake_paths import stored_partition
+from lakeferry.functions.lake_paths import partition_value, stored_partition
 from lakeferry.functions.sql_text import identifier, literal
+from lakeferry.plans.crawl import stored_findings
+from lakeferry.scaling import collect_metadata
 from lakeferry.session import isolated_session
 from lakeferry.sources import filesystem
-from lakeferry.sources.catalog import qualified
+from lakeferry.sources.catalog import catalog_name, qualified
 
 
 def compact_table(
@@ -23,13 +25,18 @@ def compact_table(
     partition_keys: Sequence[str],
     folder: str,
     file_bytes: int = 256 * MIB,
+    findings: DataFrame | None = None,
 ) -> None:
     """Write a crawled table to a new folder, check its record counts, then point its name at the copy.
 
     ``file_bytes`` is the size, before Parquet's encoding, up to which a partition stays in one file.
     The original files stay untouched, and queries keep reading them until the switch. A later crawl
     switches back only if the files have changed.
+
+    The counts to meet don't come from the table but from ``findings`` about its files, by default those
+    of the last crawl. So a table whose files have changed since then has to be crawled first.
     """
+    findings = _crawled_findings(spark, database, name) if findings is None else findings
     folder, view = filesystem.absolute(folder), qualified(database, name)
     copy = qualified(database, f"{name}__compact_{uuid.uuid4().hex[:8]}")
     keys = [F.col(identifier(key)) for key in partition_keys]
@@ -46,7 +53,15 @@ def compact_table(
     if partition_keys:
         spark.catalog.recoverPartitions(copy)
 
-    signed = original.select(*keys, F.lit(1).alias("_sign")).union(session.table(copy).select(*keys, F.lit(-1)))
+    folders = [stored_partition(F.expr(partition_value("partition_spec", key))).alias(key) for key in partition_keys]
+    expected = findings.select(*folders, F.col("record_count").alias("_sign"))
+    signed = expected.union(spark.table(copy).select(*keys, F.lit(-1)))
     if wrong := signed.groupBy(*keys).agg(F.sum("_sign").alias("missing")).where("missing <> 0").first():
         raise RuntimeError(f"{view} was not switched, since a partition's record count differs: {wrong}")
     spark.sql(f"ALTER VIEW {view} AS SELECT {', '.join(map(identifier, original.columns))} FROM {copy}")
+
+
+def _crawled_findings(spark: SparkSession, database: str, name: str) -> DataFrame:
+    findings = stored_findings(spark, database).read()
+    tables = [row.table_name for row in collect_metadata(findings.select("table_name").distinct(), "tables")]
+    return findings.where(F.col("table_name").isin([table for table in tables if catalog_name(table) == name.lower()]))

@@ -13,7 +13,7 @@ from lakeferry.functions.lake_paths import LakeLayout
 from lakeferry.operators.records import data_files
 from lakeferry.operators.schemas import profile_files, starts_file, table_schemas
 from lakeferry.operators.sql import record_count
-from lakeferry.scaling import collect_metadata
+from lakeferry.scaling import collect_metadata, materialize
 from lakeferry.session import run_concurrently
 from lakeferry.sources.catalog import create_database, database_folder
 from lakeferry.sources.lake_tables import FILE_IDENTITY, WHOLE_FILE_BYTES, LakeTable, Registrar
@@ -48,7 +48,7 @@ def crawl_files(
     and ends with the same catalog as a first crawl would. A database takes the crawls of one root.
     """
     create_database(spark, database)
-    stored = VersionedTable(spark, f"{database_folder(spark, database)}/crawl.findings")
+    stored = stored_findings(spark, database)
     listing = lake.listing(spark, layout.root)
     earlier = _update_findings(stored, lake, data_files(listing, layout))
     findings = stored.read()
@@ -66,23 +66,28 @@ def crawl_files(
         return registrar.register(
             LakeTable(name, partitions[name][0].table_folder, columns[name], keys),
             partitions[name],
-            lambda: findings.where(registrar.streamed() & (F.col("table_name") == name)),
+            findings.where(starts_file() & (F.col("table_name") == name)),
         )
 
     views = zip(partitions, run_concurrently(spark, register, partitions))
     return Crawl(listing, earlier, findings, {name: view for name, view in views if view})
 
 
+def stored_findings(spark: SparkSession, database: str) -> VersionedTable:
+    """What the crawls of a database have found out about its files."""
+    return VersionedTable(spark, f"{database_folder(spark, database)}/crawl.findings")
+
+
 def declare_table(
     spark: SparkSession, lake: ObjectStore, table: LakeTable, database: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> str:
-    """Register a folder with a known schema, and return its qualified name. Only streamed files are read."""
+    """Register a folder with a known schema, and return its qualified name. Small plain files aren't read."""
     create_database(spark, database)
     layout = LakeLayout.of_table(table.folder)
     files = data_files(lake.listing(spark, table.folder), layout)
     registrar = Registrar(spark, lake, database, whole_file_bytes)
     partitions = next(iter(registrar.partitions(files, layout).values()), [])
-    return registrar.register(table, partitions, lambda: _profile(lake, files.where(registrar.streamed())))
+    return registrar.register(table, partitions, files)
 
 
 def _update_findings(stored: VersionedTable, lake: ObjectStore, files: DataFrame) -> DataFrame:
@@ -91,11 +96,14 @@ def _update_findings(stored: VersionedTable, lake: ObjectStore, files: DataFrame
         stored.overwrite(_profile(lake, files))
         return stored.read().limit(0)
     earlier = stored.read()
-    fresh = files.join(earlier, FILE_IDENTITY, "left_anti")
-    if not earlier.join(files, FILE_IDENTITY, "left_anti").isEmpty():
+    known = earlier.where(starts_file()).select(*FILE_IDENTITY, F.lit(True).alias("known"))
+    differing = files.join(known, FILE_IDENTITY, "full").where("known IS NULL OR file IS NULL")
+    differing, measured = materialize(differing, gone=F.count("known"))
+    fresh = differing.where("known IS NULL").select(files.columns)
+    if measured["gone"]:
         still_valid = earlier.join(files, FILE_IDENTITY, "left_semi")
         stored.overwrite(still_valid.unionByName(_profile(lake, fresh)))
-    elif not fresh.isEmpty():
+    elif measured["rows"]:
         stored.append(_profile(lake, fresh))
     return earlier
 

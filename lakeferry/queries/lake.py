@@ -103,7 +103,9 @@ def read_drifted_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_lake_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the address files as Parquet per country, and return the table after the switch."""
     database = dataset.database_with(spark, data_dir, ADDRESS)
-    compact_table(spark, database, ADDRESS.name, ADDRESS.partition_keys, scratch_folder(spark, "compacted"))
+    blocks = records.line_blocks(dataset.lake_data_files(spark, data_dir, ADDRESS.folder))
+    counted, folder = blocks.withColumn("record_count", F.size("lines")), scratch_folder(spark, "compacted")
+    compact_table(spark, database, ADDRESS.name, ADDRESS.partition_keys, folder, findings=counted)
     return spark.table(f"{database}.{ADDRESS.name}").select(*ADDRESS.partition_keys, *ADDRESS.columns)
 
 

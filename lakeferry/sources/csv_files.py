@@ -25,7 +25,6 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "maxRecordsPerFile": str(ROWS_PER_FILE),
 }
 _NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
@@ -92,7 +91,8 @@ def _as_csv_value(field: T.StructField) -> Column:
         return F.to_json(value).alias(field.name)
     if isinstance(field.dataType, T.BinaryType):
         return F.hex(value).alias(field.name)
-    if isinstance(field.dataType, T.NullType):
+    # A cast leaves out a zero fraction, with which a crawl wouldn't take the text for a timestamp.
+    if isinstance(field.dataType, (T.NullType, T.TimestampNTZType)):
         return value.cast("string")
     return value
 

@@ -1,34 +1,37 @@
-"""Makes a folder of CSV files with drifting layouts a catalog table, without copying any data.
+"""Makes a folder of CSV files with drifting layouts a catalog table.
 
 The table is a view that matches each file's values to the columns by that file's own header, so every
-partition has the table's schema and a column that a file lacks is null. Beneath it lie external tables
-with one catalog partition per folder, so a filter on a partition key prunes folders:
+partition has the table's schema and a column that a file lacks is null. The same expressions parse all
+text, whatever a file's size or compression. They get it from two external tables:
 
-- ``NAME__files`` reads files whole, which tells their header and is exact for any quoting.
-- ``NAME__streamed_files`` takes compressed files and those above `WHOLE_FILE_BYTES` through Spark's CSV
-  reader, which splits a file among tasks unless it is compressed or records span lines.
-  ``NAME__headers`` holds their headers. Both exist only for a table that has such files.
+- ``NAME__files`` reads files whole. It has one catalog partition per folder, so a filter on a partition
+  key prunes folders.
+- ``NAME__pieces`` holds compressed files and those above `WHOLE_FILE_BYTES` as the crawl cut them: in
+  pieces of whole records under the header, which many tasks can parse. It exists only where there are any.
+
+After a refresh the view shows every file in the registered folders, or it fails and asks for a crawl: if
+a file that was cut has changed or gone, or a compressed one is new. It never leaves a file out.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions import csv_text
-from lakeferry.functions.arithmetic import MIB
+from lakeferry.functions.arithmetic import MIB, epoch_micros
 from lakeferry.functions.lake_paths import LakeLayout, parent_folder, partition_names, partition_value
 from lakeferry.functions.sql_text import identifier, let, literal
 from lakeferry.functions.value_types import typed
 from lakeferry.scaling import collect_metadata
 from lakeferry.sources import catalog
-from lakeferry.sources.connectors import Source
+from lakeferry.sources.lake_texts import read_texts
 from lakeferry.sources.object_store import ObjectStore
 
 WHOLE_FILE_BYTES = 64 * MIB
@@ -39,6 +42,8 @@ FILE_IDENTITY = ["path", "size", "modified_at"]
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _PARTITIONS_PER_STATEMENT = 1_000
+_PIECES_PER_WHOLE_FILE = 8
+_COMPRESSED = r"RLIKE r'\.(gz|bz2|zst)\z'"
 
 
 @dataclass(frozen=True)
@@ -51,11 +56,6 @@ class LakeTable:
     partition_keys: Sequence[str] = ()
 
 
-def _is_streamed(file: str, size: str, whole_file_bytes: int) -> str:
-    """SQL for whether a file with this name and size isn't read whole."""
-    return rf"({size} > {whole_file_bytes} OR {file} RLIKE r'\.(gz|bz2|zst)\z')"
-
-
 def _with_partitions(files: DataFrame) -> DataFrame:
     """Add to listed files the ``directory`` that holds each, and the ``folder`` that names its catalog partition."""
     folder, directory = F.expr(parent_folder("path")), F.expr(parent_folder("file"))
@@ -83,19 +83,17 @@ class Registrar:
             "directory",
             partition_names("partition_spec").alias("partition_keys"),
         )
+        cut, identity = F.expr(self._needs_cutting("file", "size")), F.xxhash64(*FILE_IDENTITY)
         summaries = by_directory.agg(
-            F.bool_or(self.streamed()).alias("any_streamed"),
-            F.bit_xor(F.xxhash64(*FILE_IDENTITY)).alias("files_digest"),
+            F.bit_xor(identity).alias("files_digest"),
+            F.bit_xor(F.when(cut, identity)).alias("cut_digest"),
+            F.max(F.when(cut, epoch_micros(F.col("modified_at")))).alias("newest_cut"),
         )
         rows = sorted(collect_metadata(summaries, "partitions"))
         return {name: list(partitions) for name, partitions in groupby(rows, lambda row: row.table_name)}
 
-    def streamed(self) -> Column:
-        """Whether a listed file isn't read whole."""
-        return F.expr(_is_streamed("file", "size", self.whole_file_bytes))
-
-    def register(self, table: LakeTable, partitions: list[Row], streamed_findings: Callable[[], DataFrame]) -> str:
-        """Register a table, or bring it up to date, and return its qualified name.
+    def register(self, table: LakeTable, partitions: list[Row], listed: DataFrame) -> str:
+        """Register a table with its listed files, or bring it up to date, and return its qualified name.
 
         Partitions that exist already stay. The view's comment holds a digest of the schema and the files
         that it was made for; while that is the same, the catalog isn't touched.
@@ -111,9 +109,7 @@ class Registrar:
         positions = f"array({', '.join(csv_text.position_of('header', literal(column)) for column in stored)})"
 
         files = self._external(f"{name}__files", BINARY_FILE_SCHEMA, "binaryFile", table, directories)
-        records = _whole_file_records(files, positions, f"NOT {self._scanned_file_is_streamed}")
-        if any(row.any_streamed for row in partitions):
-            records += f" UNION ALL {self._streamed_records(name, table, positions, directories, streamed_findings())}"
+        records = _records(self._texts(name, files, partitions, listed), positions)
 
         texts = [csv_text.value_at("fields", f"positions[{index}]") for index in range(len(stored))]
         values = list(map(typed, texts, stored.values()))
@@ -123,30 +119,44 @@ class Registrar:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{comment}' AS SELECT {selected} FROM ({records})")
         return view
 
-    @property
-    def _scanned_file_is_streamed(self) -> str:
-        return _is_streamed("_metadata.file_name", "_metadata.file_size", self.whole_file_bytes)
-
-    def _streamed_records(
-        self, name: str, table: LakeTable, positions: str, directories: Mapping[str, str], findings: DataFrame
-    ) -> str:
-        location = f"{catalog.database_folder(self.spark, self.database)}/{name}.headers/{uuid.uuid4().hex}"
-        file_name = F.substring_index("file", "/", -1).alias("file")
-        by_file = _with_partitions(findings).groupBy("folder", file_name, "header")
-        by_file.agg(F.bool_or("has_line_breaks").alias("has_line_breaks")).write.parquet(location)
-        catalog.register_source(self.spark, self.database, f"{name}__headers", Source("parquet", {"path": location}))
-        headers = catalog.qualified(self.database, f"{name}__headers")
-        width, multi_line = self.spark.sql(f"SELECT max(size(header)), bool_or(has_line_breaks) FROM {headers}").first()
-
-        fields = [f"_c{index}" for index in range(max(width, 1))]
-        reader = f"""csv OPTIONS (header true, escape '"', multiLine {multi_line})"""
-        schema = ", ".join(f"{field} string" for field in fields)
-        files = self._external(f"{name}__streamed_files", schema, reader, table, directories)
+    def _needs_cutting(self, file: str, size: str) -> str:
+        return f"({size} > {self.whole_file_bytes} OR {file} {_COMPRESSED})"
+
+    def _texts(self, name: str, files: str, partitions: list[Row], listed: DataFrame) -> str:
+        """SQL for all of a table's text, as rows of ``folder`` and a ``content`` that starts with a header."""
+        outdated = "string(raise_error(concat('crawl again: a large or compressed file has changed in ', folder)))"
+        # Spark's own listing takes a name such as _a=b for a partition and doesn't hide it.
+        visible = f"{files} WHERE NOT startswith(_metadata.file_name, '_')"
+        text = f"if(_metadata.file_name {_COMPRESSED}, {outdated}, string(content))"
+        whole = f"SELECT folder, {text} AS content FROM {visible}"
+        with_cuts = [row for row in partitions if row.cut_digest is not None]
+        if not with_cuts:
+            return whole
+
+        pieces = self._pieces(f"{name}__pieces", [row.cut_digest for row in with_cuts], listed)
+        was_cut = f"""{self._needs_cutting("_metadata.file_name", "_metadata.file_size")}
+            AND unix_micros(_metadata.file_modification_time) <= {max(row.newest_cut for row in with_cuts)}"""
         return f"""
-            SELECT folder, positions, array({", ".join(fields)}) AS fields
-            FROM (SELECT *, url_decode(replace(_metadata.file_name, '+', '%2B')) AS file
-                  FROM {files} WHERE {self._scanned_file_is_streamed})
-            JOIN (SELECT folder, file, {positions} AS positions FROM {headers}) USING (folder, file)"""
+            {whole} AND NOT ({was_cut})
+            UNION ALL SELECT folder, content FROM {pieces}
+            UNION ALL SELECT folder, {outdated}
+                FROM (SELECT folder, length, 1 AS sign FROM {visible} AND {was_cut}
+                      UNION ALL SELECT folder, size, -1 FROM {pieces} WHERE records_before = 0)
+                GROUP BY folder, length HAVING sum(sign) <> 0"""
+
+    def _pieces(self, name: str, digests: list[int], listed: DataFrame) -> str:
+        """Cut the files that need it into a new folder, unless the table holds just these files already."""
+        external = catalog.qualified(self.database, name)
+        comment = catalog.state_comment(self.lake.root, digests)
+        if not catalog.has_comment(self.spark, external, comment):
+            location = f"{catalog.database_folder(self.spark, self.database)}/{name}.cut/{uuid.uuid4().hex}"
+            files = _with_partitions(listed.where(self._needs_cutting("file", "size"))).select("folder", "path", "size")
+            pieces = read_texts(self.lake, files, self.whole_file_bytes // _PIECES_PER_WHOLE_FILE + 1)
+            # By default Parquet looks at a row group's size only after a hundred rows, which here is too late.
+            pieces.write.option("parquet.page.size.row.check.min", 1).parquet(location)
+            catalog.unregister(self.spark, external)
+            self.spark.sql(f"CREATE TABLE {external} USING parquet LOCATION {literal(location)} COMMENT '{comment}'")
+        return external
 
     def _external(self, name: str, schema: str, reader: str, table: LakeTable, directories: Mapping[str, str]) -> str:
         external, location = catalog.qualified(self.database, name), self.lake.folder_uri(table.folder)
@@ -166,11 +176,9 @@ class Registrar:
         return external
 
 
-def _whole_file_records(files: str, positions: str, condition: str) -> str:
-    # Spark's own listing takes a name such as _a=b for a partition and doesn't hide it.
+def _records(texts: str, positions: str) -> str:
     return f"""
         SELECT folder, positions, {csv_text.split_fields("line")} AS fields
         FROM (SELECT *, {let("header", csv_text.header_names("get(lines, 0)"), positions)} AS positions
-              FROM (SELECT folder, {csv_text.split_lines("string(content)")} AS lines
-                    FROM {files} WHERE NOT startswith(_metadata.file_name, '_') AND {condition}))
+              FROM (SELECT folder, {csv_text.split_lines("content")} AS lines FROM ({texts})))
         LATERAL VIEW explode(slice(lines, 2, size(lines))) AS line"""
