@@ -7,6 +7,8 @@ are percent-encoded, which frees ``~`` and ``+`` to mark the rest:
 - A file name also ends in ``~`` if Spark would decompress or skip the file because of its extension.
 - An empty folder name is ``~~``.
 - A step that is too long continues in a subfolder, with ``+`` at the break.
+- Where the whole name would be too long, ``@`` and a digest stand for the deepest folders or for the file.
+  Such a file stays below its other folders, and a hidden note beside it holds its key.
 
 Ordinary keys such as ``lake/orders/day=2024-01-01/part-0.csv`` stay as they are.
 """
@@ -14,32 +16,54 @@ Ordinary keys such as ``lake/orders/day=2024-01-01/part-0.csv`` stay as they are
 from __future__ import annotations
 
 import hashlib
+import posixpath
 from functools import lru_cache
 from urllib.parse import quote, unquote
 
 _MAX_STEP = 240
+_MAX_FOLDER = 3300
 _MAX_NAME = 3600
+_DIGEST_MARK = "@"
 _LOADED_EXTENSIONS = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd", ".crc", "._copying_")
 
 
 @lru_cache(maxsize=16_384)
 def encode_folder(folder: str) -> str:
-    return "/".join(_fold(_quote(step).replace(".", "%2E") or "~~") for step in folder.split("/"))
+    name = "/".join(_fold(_quote(step).replace(".", "%2E") or "~~") for step in folder.split("/"))
+    return name if len(name) <= _MAX_FOLDER else posixpath.join(posixpath.dirname(name[:_MAX_FOLDER]), _digest(folder))
 
 
 def encode_path(path: str) -> str:
-    """The file name of a key. A key far longer than object stores allow gets a digest, which can't be decoded."""
+    """The file name of a key."""
     folder, slash, step = path.rpartition("/")
+    directory = encode_folder(folder) if slash else ""
     ordinary = "." in step[1:-1] and not step.lower().endswith(_LOADED_EXTENSIONS)
-    file_name = _fold(_quote(step) + ("" if ordinary else "~"))
-    name = f"{encode_folder(folder)}/{file_name}" if slash else file_name
-    return name if len(name) <= _MAX_NAME else f"~long/{hashlib.sha256(path.encode()).hexdigest()}"
+    name = posixpath.join(directory, _fold(_quote(step) + ("" if ordinary else "~")))
+    return posixpath.join(directory, f"{_digest(path)}~") if len(name) > _MAX_NAME or is_digest(directory) else name
+
+
+def is_digest(name: str) -> bool:
+    """Whether a name ends in a digest, so that it can't be decoded."""
+    return posixpath.basename(name).startswith(_DIGEST_MARK)
+
+
+def key_note(name: str) -> str:
+    """The hidden file that holds the key of a file which is named by a digest."""
+    return posixpath.join(posixpath.dirname(name), f".{posixpath.basename(name)}")
+
+
+def is_key_note(name: str) -> bool:
+    return posixpath.basename(name).startswith(f".{_DIGEST_MARK}")
 
 
 def decode_path(name: str) -> str:
     return unquote(name.replace("+/", "").replace("~", ""))
 
 
+def _digest(text: str) -> str:
+    return _DIGEST_MARK + hashlib.sha256(text.encode()).hexdigest()
+
+
 def _quote(step: str) -> str:
     return quote(step, safe="=").replace("~", "%7E")
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import math
 import posixpath
+import time
 from collections import deque
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, nullcontext
@@ -32,6 +34,8 @@ ENTRIES_OF_FIRST_WALK = 6_000
 ENTRIES_PER_WALK = 100_000
 ENTRIES_PER_FOLDER = 10
 
+_LOOKUP_RETRY_SECONDS = 0.5
+
 _LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us"), "file": pa.string()})
 
 
@@ -106,6 +110,10 @@ class ObjectStore:
         """
         ship_package(spark)
         start = self.resolve(self.folder_uri(folder.rstrip("/")))[1].rstrip("/")
+        if self.escape_keys and folder and file_names.is_digest(start):
+            # Folders below one that is named by a digest lie beside it.
+            parent = self.listing(spark, posixpath.dirname(folder.rstrip("/")))
+            return parent.where(F.col("path").startswith(f"{folder.rstrip('/')}/"))
         folders = spark.range(0, 1, 1, 1).select(F.lit(start).alias("path"))
         files = []
         while True:
@@ -118,11 +126,16 @@ class ObjectStore:
             folders = entries.where("size IS NULL").select("path").repartition(task_count(spark, found["folders"]))
 
     def stat(self, paths: DataFrame) -> DataFrame:
-        """``path``, ``size`` and ``etag`` of those of the paths that exist. File systems keep no etags."""
+        """``path``, ``size`` and ``etag`` of those of the paths that are known to exist. File systems keep no etags."""
+        return self.look_up(paths).where("size IS NOT NULL").drop("lookup_error")
+
+    def look_up(self, paths: DataFrame) -> DataFrame:
+        """`stat`, and the ``lookup_error`` of each path about which the store gave no answer."""
         spark = paths.sparkSession
         wanted = paths.select("path").where("path IS NOT NULL").distinct()
         wanted = wanted.repartition(spark.sparkContext.defaultParallelism)
-        return with_task_results(wanted, ["path"], "size bigint, etag string", self._stat).where("size IS NOT NULL")
+        answers = with_task_results(wanted, ["path"], "size bigint, etag string, lookup_error string", self._stat)
+        return answers.where("size IS NOT NULL OR lookup_error IS NOT NULL")
 
     def for_reading(self, paths: DataFrame) -> AbstractContextManager[ObjectStore]:
         """A store from which tasks can read byte ranges of these objects."""
@@ -147,6 +160,25 @@ class ObjectStore:
             stored = rows.mapInArrow(partial(self._put, staging), "size bigint")
             return stored.selectExpr("count(*) AS objects", "zeroifnull(max(size)) AS largest").first()
 
+    def commit(self, staging: Staging, upload: str, path: str) -> None:
+        """Make a staged upload the object at a path."""
+        file = self.locate(path)[1]
+        if self.escape_keys and file_names.is_digest(file):
+            note, stream = staging.create()
+            with stream:
+                stream.write(path.encode())
+            staging.commit(note, file_names.key_note(file))
+        staging.commit(upload, file)
+
+    def info(self, path: str) -> fs.FileInfo:
+        """What the store says about an object. A lookup that fails is tried once more."""
+        system, file = self.locate(path)
+        try:
+            return system.get_file_info(file)
+        except OSError as error:
+            time.sleep(0 if error.errno == errno.ENAMETOOLONG else _LOOKUP_RETRY_SECONDS)
+            return system.get_file_info(file)
+
     def _staging_base(self) -> tuple[fs.FileSystem, str]:
         system, base = self.resolve(self.staging_root or self.root)
         if not base:
@@ -160,9 +192,9 @@ class ObjectStore:
             while waiting and visited * ENTRIES_PER_FOLDER + len(rows) < budget:
                 visited += 1
                 for entry in system.get_file_info(fs.FileSelector(waiting.popleft(), allow_not_found=True)):
-                    if entry.is_file:
+                    if entry.is_file and not (self.escape_keys and file_names.is_key_note(entry.path)):
                         name = entry.path.removeprefix(base).lstrip("/")
-                        path = file_names.decode_path(name) if self.escape_keys else name
+                        path = _key_of(system, entry.path, name) if self.escape_keys else name
                         rows.append(dict(zip(_LISTING.names, (path, entry.size, (entry.mtime_ns or 0) // 1000, name))))
                     elif entry.type == fs.FileType.Directory and not STAGING_NAME.fullmatch(entry.base_name):
                         waiting.append(entry.path)
@@ -174,15 +206,14 @@ class ObjectStore:
                 upload, stream = staging.create()
                 with stream:
                     stream.write(content.as_buffer())
-                staging.commit(upload, self.locate(path)[1])
+                self.commit(staging, upload, path)
             yield pa.record_batch({"size": pc.binary_length(batch["content"]).cast(pa.int64())})
 
     def _stat(self, path: str) -> dict:
         try:
-            system, file = self.locate(path)
-            entry = system.get_file_info(file)
-        except (OSError, ValueError):
-            return {}
+            entry = self.info(path)
+        except (OSError, ValueError) as error:
+            return {"lookup_error": f"{type(error).__name__}: {error}"}
         return {"size": entry.size if entry.is_file else None}
 
     def _md5(self, path: str) -> dict:
@@ -191,3 +222,10 @@ class ObjectStore:
             digest.update(block)
             length += len(block)
         return {"content_md5": digest.hexdigest(), "bytes_read": length}
+
+
+def _key_of(system: fs.FileSystem, file: str, name: str) -> str:
+    if not file_names.is_digest(name):
+        return file_names.decode_path(name)
+    with system.open_input_stream(file_names.key_note(file), compression=None) as note:
+        return note.read().decode()

@@ -14,7 +14,7 @@ from lakeferry.plans.compaction import compact_table
 from lakeferry.plans.crawl import crawl_files, declare_table
 from lakeferry.queries.dataset import scratch_database
 from lakeferry.sources.csv_files import write_csv
-from lakeferry.sources.lake_tables import LakeTable
+from lakeferry.sources.lake_tables import WHOLE_FILE_BYTES, LakeTable
 from lakeferry.sources.lake_texts import cut_into_pieces, read_texts
 from lakeferry.sources.object_store import ObjectStore
 from tests.support import models
@@ -124,6 +124,49 @@ def test_a_large_file_without_quoted_line_breaks_is_split_among_tasks(spark, lak
     assert table.selectExpr("spark_partition_id()").distinct().count() > 3
 
 
+def test_small_large_and_compressed_files_follow_one_set_of_rules(spark, lake, database, tmp_path):
+    notes = ["a\r\nb", "a\rb", "x\ny", "   ", "lone\rreturn", "z" * 20_000]
+    body = '"{}"\n"{}"\r\n"{}"\n{}\r\n\r\n{}\n{}\r\n'.format(*notes).encode()
+    repeats = WHOLE_FILE_BYTES // len(body) + 1
+    files = {"small/a.csv": b"note\r\n" + body, "large/a.csv": b"note\r\n" + body * repeats}
+    files["packed/a.csv.gz"] = gzip.compress(files["small/a.csv"])
+    add_files(tmp_path, {f"raw/notes/kind={name}": content for name, content in files.items()})
+    table = declare_table(spark, lake, LakeTable("notes", "raw/notes", {"note": "string"}, ["kind"]), database)
+    counts = {"small": 1, "large": repeats, "packed": 1}
+    expected = [(kind, note, count) for kind, count in counts.items() for note in notes]
+    assert_same_rows(spark.table(table).groupBy("kind", "note").count(), expected)
+
+
+def test_a_refresh_shows_late_files_of_any_size_or_asks_for_a_crawl(spark, lake, database, tmp_path):
+    def count_after_adding(files):
+        add_files(tmp_path, {f"raw/orders/{name}.csv": "id\n" + "1\n" * rows for name, rows in files.items()})
+        spark.catalog.refreshTable(f"{database}.orders__files")
+        return spark.table(f"{database}.orders").count()
+
+    add_files(tmp_path, {"raw/orders/cut.csv": "id\n" + "1\n" * 100})
+    crawl_files(spark, lake, LAYOUT, database, whole_file_bytes=100)
+    assert count_after_adding({"small": 1, "large": 200}) == 301
+    with pytest.raises(RuntimeError, match="record count differs"):
+        compact_table(spark, database, "orders", [], str(tmp_path / "compact"))
+    with pytest.raises(Exception, match="crawl again"):
+        count_after_adding({"cut": 150})
+
+
+@pytest.mark.parametrize("long_part", ["day=2/{}.csv", "{}/day=2/b.csv"], ids=["file", "folder"])
+def test_files_with_very_long_keys_belong_to_their_table(spark, database, long_part):
+    lake, path = ObjectStore.scratch(spark, "lake"), "raw/orders/" + long_part.format("漢" * 400)
+    files = [("raw/orders/day=1/a.csv", "id\n1\n"), (path, "id\n2\n")]
+    lake.put(spark.createDataFrame(files, ["path", "content"]))
+    assert_same_rows(spark.table(crawl_files(spark, lake, LAYOUT, database).tables["orders"]), [(1, "1"), (2, "2")])
+    assert_same_rows(lake.listing(spark, path.rpartition("/")[0]).select("path"), [(path,)])
+
+
+def test_an_extracts_timestamps_survive_a_crawl(spark, lake, database):
+    extract = spark.createDataFrame([(1, datetime(2024, 3, 10, 2, 30)), (2, None)], "id int, placed timestamp_ntz")
+    write_csv(extract, lake.folder_uri("raw/orders"))
+    assert_same_rows(spark.table(crawl_files(spark, lake, LAYOUT, database).tables["orders"]), extract)
+
+
 def test_compressed_files_are_crawled_too(spark, lake, database, tmp_path):
     add_files(tmp_path, {"raw/days/a.csv.gz": gzip.compress(b"day\n2024-02-29\n")})
     assert_same_rows(spark.table(crawl_files(spark, lake, LAYOUT, database).tables["days"]), [(date(2024, 2, 29),)])
