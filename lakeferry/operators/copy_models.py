@@ -2,18 +2,19 @@
 
 Both are regularized linear models over what is known before a copy starts. Features are coarse, so
 the log is first reduced to one weighted row per combination; fitting then costs the same for any
-length of log. A bucket that is unseen, or too rare for the vocabulary, counts as an average one.
+length of log. Every value of a category, such as a bucket, gets an effect in a table that is joined on,
+so there may be any number of them. A value that is unseen counts as an average one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator, Model, regression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.arithmetic import MIB, positive
@@ -22,7 +23,7 @@ from lakeferry.operators.batching import BYTES_PER_MS, OVERHEAD_MS
 from lakeferry.operators.copy_log import distinct_copies, failed, source_bucket, successful
 from lakeferry.operators.copy_plan import MAX_PARTS, MIN_PART_SIZE
 from lakeferry.operators.ordering import keep_last
-from lakeferry.scaling import materialize
+from lakeferry.scaling import lookup_side, materialize
 from lakeferry.sources import filesystem
 
 # Size classes by their lowest size. Objects below the second are always copied in one piece.
@@ -35,7 +36,6 @@ SIZE_CLASSES = {
 }
 
 _SETTINGS = ("chunk_size", "max_workers", "checksum")
-_VOCABULARY_SIZE = 1000
 _CELLS_PER_TASK = 100_000
 
 _CHUNK_SIZE = f"greatest(coalesce(chunk_size, {DEFAULT_CHUNK_SIZE}), 1)"
@@ -63,6 +63,8 @@ class ModelSpec:
     fallback: float
     # How many copies' worth of evidence pull every effect towards zero.
     prior_strength: float
+    # A value's effect, from the mean label that the numbers `expected` and the `excess` of its `copies` over that.
+    effect: str
 
     @property
     def features(self) -> dict[str, str]:
@@ -88,6 +90,7 @@ SECONDS = ModelSpec(
     finish=f"round(exp(least(greatest(prediction, -9), 30)), 6) * {_NOMINAL_SECONDS}",
     fallback=1.0,
     prior_strength=1,
+    effect="excess / (copies + prior)",
 )
 FAILURE = ModelSpec(
     output="failure_probability",
@@ -104,20 +107,25 @@ FAILURE = ModelSpec(
     finish="round(prediction, 6)",
     fallback=0.5,
     prior_strength=10,
+    effect="ln(1 + excess / (copies * expected + prior)) - ln(1 - excess / (copies * (1 - expected) + prior))",
 )
 
 
 @dataclass(frozen=True)
 class CopyModel:
-    """A learned model with the category values that it knows; not ``fitted`` if there were no examples."""
+    """A learned model with the ``effect`` of each ``term``; it has neither if there were no examples."""
 
     spec: ModelSpec
-    vocabulary: list[str]
+    effects: DataFrame | None = None
     fitted: Model | None = None
 
     @classmethod
     def fit(cls, spec: ModelSpec, examples: DataFrame) -> CopyModel:
-        """Learn from rows of `logged_examples`."""
+        """Learn from rows of `logged_examples`.
+
+        A first fit knows only the numbers. What it leaves unexplained per term is that term's effect, and
+        the final fit weighs numbers and effects together.
+        """
         cells = (
             _with_features(examples, spec)
             .groupBy(*spec.features)
@@ -125,27 +133,36 @@ class CopyModel:
         )
         cells, measured = materialize(cells, examples=F.sum("weight"))
         if not measured["rows"]:
-            return cls(spec, [])
+            return cls(spec)
         cells = cells.coalesce(1 + measured["rows"] // _CELLS_PER_TASK)
-        terms = cells.select(F.explode("terms").alias("term"), "weight")
-        uses = terms.groupBy("term").agg(F.sum("weight").alias("uses"))
-        model = cls(spec, [row.term for row in uses.orderBy(F.desc("uses"), "term").take(_VOCABULARY_SIZE)])
         learner = spec.learner(weightCol="weight", regParam=spec.prior_strength / measured["examples"])
-        return replace(model, fitted=learner.fit(model._vectorized(cells)))
+        plain = VectorAssembler(inputCols=list(spec.numbers), outputCol="features").transform(cells)
+        residuals = learner.fit(plain).transform(plain).withColumn("term", F.explode("terms"))
+        evidence = residuals.groupBy("term").agg(
+            F.expr("sum(weight) AS copies"),
+            F.expr("sum(weight * prediction) / sum(weight) AS expected"),
+            F.expr("sum(weight * (label - prediction)) AS excess"),
+            F.lit(spec.prior_strength).alias("prior"),
+        )
+        effects = lookup_side(evidence.selectExpr("term", f"{spec.effect} AS effect"))
+        return cls(spec, effects, learner.fit(cls(spec, effects)._vectorized(cells)))
 
     @classmethod
     def load(cls, spec: ModelSpec, folder: str) -> CopyModel:
         card = filesystem.read_json(f"{folder}/card.json")
-        if card is None or card["features"] != spec.features:
+        if card is None or card["features"] != spec.features or "fitted" not in card:
             raise ValueError(f"{folder} holds no model of {spec.output} with the current features")
-        fitted = spec.model_type.load(f"{folder}/regression") if card["vocabulary"] else None
-        return cls(spec, card["vocabulary"], fitted)
+        if not card["fitted"]:
+            return cls(spec)
+        effects = lookup_side(SparkSession.active().read.parquet(f"{folder}/effects"))
+        return cls(spec, effects, spec.model_type.load(f"{folder}/regression"))
 
     def save(self, folder: str) -> None:
         """Save to a folder that holds no model yet."""
         if self.fitted:
             self.fitted.save(f"{folder}/regression")
-        filesystem.write_json(f"{folder}/card.json", {"features": self.spec.features, "vocabulary": self.vocabulary})
+            self.effects.write.parquet(f"{folder}/effects")
+        filesystem.write_json(f"{folder}/card.json", {"features": self.spec.features, "fitted": bool(self.fitted)})
 
     def predict(self, copies: DataFrame) -> DataFrame:
         """Add the output to rows with ``source_bucket``, ``started_at``, ``source_size`` and the copy settings."""
@@ -155,9 +172,11 @@ class CopyModel:
         return scored.selectExpr(*copies.columns, f"{self.spec.finish} AS {self.spec.output}")
 
     def _vectorized(self, rows: DataFrame) -> DataFrame:
-        one_hot = CountVectorizerModel.from_vocabulary(self.vocabulary, inputCol="terms", outputCol="one_hot")
-        assembler = VectorAssembler(inputCols=["one_hot", *self.spec.numbers], outputCol="features")
-        return assembler.transform(one_hot.transform(rows))
+        names = [f"{category}_effect" for category in self.spec.categories]
+        for position, name in enumerate(names):
+            rows = rows.withColumn("term", F.col("terms")[position]).join(self.effects, "term", "left")
+            rows = rows.withColumn(name, F.zeroifnull("effect")).drop("term", "effect")
+        return VectorAssembler(inputCols=[*names, *self.spec.numbers], outputCol="features").transform(rows)
 
 
 def logged_examples(log: DataFrame) -> DataFrame:

@@ -79,3 +79,18 @@ def test_recommendations_find_the_fast_settings_that_the_store_accepts(spark):
     assert (small.chunk_size, small.max_workers) == (64 * MIB, 2)
     assert (medium.chunk_size, medium.max_workers) == (16 * MIB, 8)
     assert huge.max_workers == 8 and huge.chunk_size * 10_000 >= 900 << 30
+
+
+def test_every_bucket_is_learned_however_many_there_are(spark):
+    examples = spark.range(1200 * 40).selectExpr(
+        "format_string('b%04d', id % 1200) AS source_bucket",
+        "timestamp_ntz '2024-01-01 00:00:00' AS started_at",
+        "100L AS source_size",
+        "100L AS chunk_size",
+        "1 AS max_workers",
+        "true AS checksum",
+        "id % 1200 IN (0, 1199) OR id % 49 = 0 AS failed",
+    )
+    predicted = CopyModel.fit(FAILURE, examples).predict(examples).select("source_bucket", "failure_probability")
+    chances = dict(predicted.distinct().collect())
+    assert chances["b0000"] == chances["b1199"] > 0.8 and chances["b0600"] < 0.1
