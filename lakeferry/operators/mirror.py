@@ -9,7 +9,7 @@ from lakeferry.functions.arithmetic import ceil_div
 from lakeferry.functions.digests import multipart_etag
 from lakeferry.functions.uris import as_template
 from lakeferry.operators.ordering import scan_in_order
-from lakeferry.scaling import lookup_side
+from lakeferry.scaling import join_lookup
 
 MIRROR_PREFIX = "mirror/"
 OUTDATED = ("MISSING", "SIZE_DIFFERS", "STALE")
@@ -64,20 +64,21 @@ def mirror_batches(
 def verify_mirror_content(objects: DataFrame, target_listing: DataFrame, prefix: str = MIRROR_PREFIX) -> DataFrame:
     """Recompute each mirror's etag from the source's ``content``, which finds damage that sizes don't show.
 
-    The listing is brought to the content while it is small enough; only chunked uploads need Python.
+    Lengths and MD5s are taken where the content is read, and only they are joined. Just the sources of
+    chunked uploads, whose etag depends on the listed chunk size, are read again.
     """
-    mirrors = lookup_side(_mirrors(target_listing, prefix).select("path", "size", "etag", "chunk_size"))
-    pairs = objects.select("path", "content").where("content IS NOT NULL").join(mirrors, "path")
-
-    byte_count, chunk_size = F.octet_length("content").cast("bigint"), F.col("chunk_size")
-    chunked = F.coalesce((chunk_size > 0) & (byte_count > 0), F.lit(False))
-    same_size = byte_count == F.col("size")
-    chunked_etag = multipart_etag(F.when(chunked & same_size, F.col("content")), chunk_size)
-    expected = F.when(chunked, chunked_etag).otherwise(F.md5("content"))
-    listed = F.translate("etag", 'ABCDEF"', "abcdef")
-    verdict = F.when(~same_size, "SIZE_DIFFERS").when(listed != expected, "CONTENT_DIFFERS").otherwise("VERIFIED")
-    parts = F.when(chunked, ceil_div(byte_count, chunk_size))
-    return pairs.select("path", byte_count.alias("byte_count"), parts.alias("parts"), verdict.alias("verdict"))
+    readable, mirrors = objects.select("path", "content").where("content IS NOT NULL"), _mirrors(target_listing, prefix)
+    digests = readable.selectExpr("path", "bigint(octet_length(content)) AS byte_count", "md5(content) AS whole_etag")
+    in_chunks = mirrors.where("chunk_size > 0 AND size > 0").select("path", "size", "chunk_size")
+    comparable = join_lookup(readable, in_chunks, "path").where("octet_length(content) = size")
+    chunked_etags = comparable.select("path", multipart_etag("content", F.col("chunk_size")).alias("chunked_etag"))
+    pairs = digests.join(mirrors, "path").join(chunked_etags, "path", "left")
+
+    byte_count, chunk_size = F.col("byte_count"), F.col("chunk_size")
+    differs = F.translate("etag", 'ABCDEF"', "abcdef") != F.coalesce("chunked_etag", "whole_etag")
+    verdict = F.when(byte_count != F.col("size"), "SIZE_DIFFERS").when(differs, "CONTENT_DIFFERS").otherwise("VERIFIED")
+    parts = F.when((chunk_size > 0) & (byte_count > 0), ceil_div(byte_count, chunk_size))
+    return pairs.select("path", "byte_count", parts.alias("parts"), verdict.alias("verdict"))
 
 
 def _mirrors(target_listing: DataFrame, prefix: str) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.arithmetic import utc_now
-from lakeferry.functions.payloads import DEFAULT_ENCRYPTION
 from lakeferry.operators.copying import Copier
 from lakeferry.plans.listing import StoredListing
 from lakeferry.plans.transfer import copy_listed, require_complete
-from lakeferry.scaling import lookup_side, materialize
+from lakeferry.scaling import join_lookup, materialize
 from lakeferry.sources.object_store import ObjectStore
 
 _TO_WRITE = "action <> 'UNCHANGED'"
@@ -22,12 +21,9 @@ def publish_files(files: DataFrame, lake: ObjectStore, listing: StoredListing) -
     actions, to_write = _decide(hashes, listing)
     if to_write:
         changed = actions.where(_TO_WRITE)
-        lake.put(files.join(lookup_side(changed.select("path")), "path", "left_semi"))
-        listing.record(
-            changed.selectExpr("path", "size", "content_md5 AS etag", "content_md5 AS source_hash").withColumns(
-                {"encryption": F.lit(DEFAULT_ENCRYPTION), "modified_at": utc_now()}
-            )
-        )
+        lake.put(join_lookup(files, changed.select("path"), "path", "left_semi"))
+        written = changed.selectExpr("path", "size", "content_md5 AS etag", "content_md5 AS source_hash")
+        listing.record(written.withColumn("modified_at", utc_now()))
     return actions
 
 

@@ -27,6 +27,8 @@ METADATA_ROWS = 1_000_000
 BYTES_PER_TASK = 1024 * MIB
 BYTES_PER_OPEN = MIB // 4
 
+_FILTER_BITS_PER_KEY = 64
+_MAX_FILTER_BITS = 1 << 28
 _MAX_FILES_INSPECTED = 64
 _SMALLEST_SPLIT_BYTES = 4 * MIB
 _NUMBERS_PER_ROW = 65_536
@@ -60,6 +62,22 @@ def measured_lookup_side(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     return frozen.hint("broadcast" if (measured["bytes"] or 0) <= BROADCAST_BYTES else "merge"), measured
 
 
+def join_lookup(heavy: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or semi join that shuffles none of the heavy rows, or hardly any that have no partner.
+
+    A lookup that is too large to broadcast is first reduced to a bit table of bounded size, with one bit
+    set per key. That table is broadcast and filters the heavy rows where they are read.
+    """
+    lookup, measured = measured_lookup_side(lookup)
+    if (measured["bytes"] or 0) > BROADCAST_BYTES:
+        bit = f"pmod(xxhash64({identifier(key)}), {min(_FILTER_BITS_PER_KEY * measured['rows'], _MAX_FILTER_BITS)})"
+        word, mask = F.expr(f"{bit} div 64"), F.expr(f"shiftleft(1L, int({bit} % 64))")
+        table = lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+        heavy = heavy.join(F.broadcast(materialize(table)[0]), is_set, "left_semi")
+    return heavy.join(lookup, key, how)
+
+
 def splittable(aggregate: DataFrame) -> DataFrame:
     """Prepare per-key aggregates for a join back to rows among which a key may be hot.
 

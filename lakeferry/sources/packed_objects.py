@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from lakeferry.scaling import lookup_side
+from lakeferry.scaling import join_lookup
 from lakeferry.sources.object_store import ObjectStore
 
 
@@ -26,15 +26,20 @@ class PackedObjects:
         """The whole listing, which the caller joins on. The scan skips the content column."""
         return self.objects.select("path", "size", "etag")
 
+    def look_up(self, paths: DataFrame) -> DataFrame:
+        """`stat`; a lookup in a table can't fail."""
+        return self.stat(paths).selectExpr("*", "string(NULL) AS lookup_error")
+
     @contextmanager
     def for_reading(self, paths: DataFrame) -> Iterator[ObjectStore]:
         """Unpack just these objects for as long as the block lasts, so that tasks can read byte ranges of them.
 
         Each is unpacked once. Joining the content to the copies would shuffle a hot source once per copy.
         """
-        spark, wanted = paths.sparkSession, lookup_side(paths.select("path").distinct())
+        spark, readable = paths.sparkSession, self.objects.where("content IS NOT NULL")
+        wanted = join_lookup(readable, paths.select("path").distinct(), "path", "left_semi")
         scratch = ObjectStore.scratch(spark, "unpacked")
         with scratch.staging(spark) as space:
             store = replace(scratch, root=f"{scratch.root}/{posixpath.basename(space.folder)}")
-            stored = store.put(self.objects.where("content IS NOT NULL").join(wanted, "path", "left_semi"))
+            stored = store.put(wanted)
             yield replace(store, max_object_bytes=stored.largest)

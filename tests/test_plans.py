@@ -65,7 +65,14 @@ def test_content_is_hashed_once_and_never_shuffled(spark, data_dir, plan_of, que
     plan = plan_of(query(spark, data_dir))
     (evaluation,) = re.findall(r"ArrowEvalPython.*", plan)
     assert evaluation.count("pythonUDF") == 1
-    assert not re.search(r"\bExchange", plan)
+    assert not re.search(r"\) Exchange\nInput.*content#", plan_of(query(spark, data_dir), "formatted"))
+
+
+def test_beside_a_large_listing_only_wanted_content_is_shuffled(spark, data_dir, plan_of, monkeypatch, many_partitions):
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", 0)
+    verified = objects.verify_mirror_content(spark, data_dir)
+    assert len(re.findall(r"\) Exchange\nInput.*content#", plan_of(verified, "formatted"))) == 1
+    assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin.*_word.*LeftSemi", plan_of(verified))
 
 
 def test_a_preview_does_not_sort_the_table(spark, data_dir, plan_of):
