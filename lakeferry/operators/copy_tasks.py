@@ -22,9 +22,15 @@ from lakeferry.sources.staging import Staging
 ENCRYPTION_HEADER = "x-amz-server-side-encryption"
 KEY_HEADER = "x-amz-server-side-encryption-aws-kms-key-id"
 
+WRITE_RETRIES = 3
+
 _MAX_PARTS_PER_WRITE = 8192
 
 
+class SourceError(OSError):
+    """A source can't be read as it is listed, so writing it again wouldn't help."""
+
+
 def _reported(step: Callable[..., dict]) -> Callable[..., dict]:
     """Time a step and turn its failure into a message, so that one object can't stop the others."""
 
@@ -40,6 +46,23 @@ def _reported(step: Callable[..., dict]) -> Callable[..., dict]:
     return run
 
 
+def _rewritten_on_failure(step: Callable[..., dict]) -> Callable[..., dict]:
+    """Run a step again if the target store fails it."""
+
+    @wraps(step)
+    def run(self, **arguments) -> dict:
+        for _ in range(WRITE_RETRIES):
+            try:
+                return step(self, **arguments)
+            except (SourceError, FileNotFoundError):
+                raise
+            except OSError:
+                time.sleep(self.retry_delay)
+        return step(self, **arguments)
+
+    return run
+
+
 @dataclass(frozen=True)
 class CopyTasks:
     """The steps of a copy. Each takes the columns of one row and returns those of its receipt."""
@@ -50,6 +73,7 @@ class CopyTasks:
     retry_delay: float
 
     @_reported
+    @_rewritten_on_failure
     def upload_whole(self, source_path: str, checksum: bool, encryption: str, kms_key_arn: str | None) -> dict:
         """Stage all that the source holds, whatever size it is listed with."""
         md5, crc = hashlib.md5(), 0 if checksum else None
@@ -61,18 +85,20 @@ class CopyTasks:
                     stream.write(block)
                     md5.update(block)
                     crc = crc32c(block, crc) if checksum else None
-        size = self._stored_size(upload)
+        stored = self._stored(upload)
         if checksum:
             stored_crc = 0
-            for block in self._stored_blocks(upload, 0, size):
+            for block in self._stored_blocks(upload, 0, stored["object_size"]):
                 stored_crc = crc32c(block, stored_crc)
             _require(stored_crc == crc, "the written bytes don't match their checksum")
         digest = md5.hexdigest()
-        return {"upload": upload, "object_size": size, "content_md5": digest, "etag": digest, "crc32c": crc}
+        return {**stored, "content_md5": digest, "etag": digest, "crc32c": crc}
 
     @_reported
+    @_rewritten_on_failure
     def upload_segment(
         self,
+        name: str,
         source_path: str,
         size: int,
         start: int,
@@ -86,8 +112,9 @@ class CopyTasks:
         parts = MultipartChecksum(chunk_size)
         ranges = (piece for part in _ranges(start, end, chunk_size) for piece in _ranges(*part, BLOCK_BYTES))
         with closing(_SourceReader(self.source, source_path, self.retry_delay)) as reader:
-            _require(reader.size() == size, f"the source is listed with {size} bytes but holds {reader.size()}")
-            upload, stream = self.staging.create(_upload_headers(encryption, kms_key_arn))
+            if reader.size() != size:
+                raise SourceError(f"the source is listed with {size} bytes but holds {reader.size()}")
+            upload, stream = self.staging.create_part(name, start, _upload_headers(encryption, kms_key_arn))
             with stream:
                 for some in batched(ranges, min(max(BLOCK_BYTES // chunk_size, 1), _MAX_PARTS_PER_WRITE)):
                     block = b"".join(map(reader.read, some))
@@ -97,6 +124,7 @@ class CopyTasks:
         return {"upload": upload, "crc32c": parts.end_segment()}
 
     @_reported
+    @_rewritten_on_failure
     def join_segments(
         self, segments: list[dict], chunk_size: int, checksum: bool, encryption: str, kms_key_arn: str | None
     ) -> dict:
@@ -105,7 +133,7 @@ class CopyTasks:
             if segment["err_message"]:
                 return {"err_message": segment["err_message"]}
         upload = segments[0]["upload"]
-        if len(segments) > 1:
+        if any(segment["upload"] != upload for segment in segments):
             upload, stream = self.staging.create(_upload_headers(encryption, kms_key_arn))
             with stream:
                 for segment in segments:
@@ -119,20 +147,34 @@ class CopyTasks:
                     digest.update(block)
             _require(parts.end_segment() == segment["crc32c"], "a written part doesn't match its checksum")
         return {
-            "upload": upload,
-            "object_size": self._stored_size(upload),
+            **self._stored(upload),
             "content_md5": md5.hexdigest(),
             "etag": etag.finish(),
             "crc32c": parts.total if checksum else None,
         }
 
     @_reported
-    def commit(self, upload: str, target_path: str) -> dict:
-        self.staging.commit(upload, self.target.locate(target_path)[1])
+    def commit(self, upload: str, target_path: str, object_size: int) -> dict:
+        """Give an upload its final name, and read its size back from there."""
+        self.target.commit(self.staging, upload, target_path)
+        size = self.target.info(target_path).size
+        _require(size == object_size, f"the target holds {size} of {object_size} bytes after its commit")
         return {}
 
-    def _stored_size(self, upload: str) -> int:
-        return self.staging.system.get_file_info(upload).size
+    @_reported
+    def confirm(self, target_path: str, object_size: int, content_md5: str, staged_at: int | None) -> dict:
+        """Whether a target is the very upload that a stopped run had staged."""
+        found = self.target.info(target_path)
+        if found.size != object_size or (found.mtime_ns or 0) < (staged_at or 0):
+            return {"committed": False}
+        md5 = hashlib.md5()
+        for block in self.target.blocks(target_path):
+            md5.update(block)
+        return {"committed": md5.hexdigest() == content_md5}
+
+    def _stored(self, upload: str) -> dict:
+        found = self.staging.system.get_file_info(upload)
+        return {"upload": upload, "object_size": found.size, "staged_at": found.mtime_ns}
 
     def _stored_blocks(self, upload: str, start: int, end: int) -> Iterator[bytes]:
         with self.staging.system.open_input_file(upload) as stream:
@@ -172,8 +214,11 @@ class _SourceReader:
         except OSError as error:
             # Waiting helps with a busy or unreachable store, not with one that answered "no such object".
             time.sleep(0 if isinstance(error, FileNotFoundError) else self._retry_delay)
+        try:
             self._stream = self._store.open(self._path)
             return action(self._stream)
+        except OSError as error:
+            raise SourceError(error) from error
 
 
 def _ranges(start: int, end: int, length: int) -> Iterator[tuple[int, int]]:

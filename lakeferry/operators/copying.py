@@ -3,7 +3,8 @@
 A copy has two phases. First it is uploaded to a hidden staging folder and verified there; entries that
 ask for the very same copy share one upload. Then, per target, the last successful upload is renamed
 into place. So no reader sees half an object, a failed copy leaves the old target, and a task that runs
-twice does no harm.
+twice does no harm. The uploads' receipts can be journalled between the phases; a run that follows a stopped
+one then finds out which of them were committed, and doesn't copy those again.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from lakeferry.operators.ordering import keep_last, since_first_of
 from lakeferry.scaling import materialize, task_count, with_task_results
 from lakeferry.sources.object_store import ObjectStore
 from lakeferry.sources.packed_objects import PackedObjects
+from lakeferry.sources.versioned_table import VersionedTable
 
 # The code of a failed copy, and the seconds before a failed read is tried again.
 FAILURE_CODE = 500
@@ -39,10 +41,11 @@ _WORK = f"""if(parts IS NULL, NULL, struct(
     {", ".join(_UPLOAD_OPTIONS)}))"""
 _REFUSAL = """
     CASE strategy WHEN 'BAD_URI' THEN 'a URI is no valid template, or lacks a bucket or key'
-                  WHEN 'SOURCE_MISSING' THEN 'source not found or not accessible'
+                  WHEN 'SOURCE_MISSING' THEN 'source not found'
                   WHEN 'BAD_CHUNK' THEN 'chunk_size must be positive' END"""
 _OUTCOME = "execution_time double, err_message string"
-_RECEIPT = f"upload string, object_size bigint, content_md5 string, etag string, crc32c bigint, {_OUTCOME}"
+_RECEIPT = f"""
+    upload string, staged_at bigint, object_size bigint, content_md5 string, etag string, crc32c bigint, {_OUTCOME}"""
 
 
 def copy_whole(copies: DataFrame, tasks: CopyTasks, partitions: int) -> DataFrame:
@@ -55,12 +58,13 @@ def copy_multipart(copies: DataFrame, tasks: CopyTasks, partitions: int) -> Data
     """Stage each object through ``workers`` tasks that each copy one run of its parts, then join the runs."""
     runs = copies.selectExpr("*", "explode(sequence(1, workers)) AS worker").selectExpr(
         "*",
+        f"sha2(to_json(struct({', '.join(copies.columns)})), 256) AS name",
         "(parts * (worker - 1) div workers) * chunk_size AS start",
         "if(worker = workers, size, (parts * worker div workers) * chunk_size) AS end",
     )
     segments = with_task_results(
         runs.repartition(partitions),
-        ["source_path", "size", "start", "end", "chunk_size", *_UPLOAD_OPTIONS],
+        ["name", "source_path", "size", "start", "end", "chunk_size", *_UPLOAD_OPTIONS],
         f"upload string, crc32c bigint, {_OUTCOME}",
         tasks.upload_segment,
     )
@@ -96,18 +100,21 @@ class Copier:
         order: Sequence[str] = (),
         earlier: DataFrame | None = None,
         together: str = "target_path",
+        journal: VersionedTable | None = None,
     ) -> None:
-        """Copy the planned entries in waves of about ``wave_bytes``, which bounds staging space and lost work.
+        """Copy the planned entries in waves of about ``wave_bytes``, which bounds staging space.
 
         ``record`` gets each wave's results and number once the wave is committed. Entries that agree in
         the column ``together`` share a wave. Of copies to one target the greatest by ``order`` stays,
-        counting the results of ``earlier`` runs.
+        counting the results of ``earlier`` runs. With a ``journal``, which needs an order, copies that a
+        stopped run committed but didn't record keep their results.
 
         Results have the plan's columns and ``status``, ``err_code``, ``err_message``, ``object_size``,
         ``content_md5``, ``etag``, ``checksum_crc32c`` and ``execution_time``.
         """
         plan, loads = materialize(plan, **{strategy: _load_of(strategy) for strategy in _STRATEGIES})
         held = [] if earlier is None else [earlier]
+        journalled = journal.read() if journal and journal.exists() else None
         with self.source.for_reading(plan.where("parts IS NOT NULL").selectExpr("source_path AS path")) as source:
             wave_count, partitions = self._divide(plan.sparkSession, loads, source.max_object_bytes)
             for wave in range(wave_count):
@@ -115,7 +122,9 @@ class Copier:
                 entries = entries.withColumn("work", F.expr(_WORK))
                 with self.target.staging(plan.sparkSession) as staging:
                     tasks = CopyTasks(source, self.target, staging, self.retry_delay)
-                    receipts = _upload_and_commit(_distinct_copies(entries, order), tasks, partitions, order, held)
+                    copies = _distinct_copies(entries, order)
+                    uploads = _upload(copies, _committed_before(copies, journalled, tasks, order), tasks, partitions)
+                    receipts = _commit(uploads, tasks, max(partitions.values()), order, held, journal)
                 results = _results(entries, receipts)
                 record(results, wave)
                 if order:
@@ -146,23 +155,54 @@ def _distinct_copies(entries: DataFrame, order: Sequence[str]) -> DataFrame:
     return copies.select("work", "work.*", "workers", *[f"last.{name}" for name in order])
 
 
-def _upload_and_commit(
-    copies: DataFrame, tasks: CopyTasks, partitions: dict[str, int], order: Sequence[str], held: list[DataFrame]
-) -> DataFrame:
+def _committed_before(
+    copies: DataFrame, journalled: DataFrame | None, tasks: CopyTasks, order: Sequence[str]
+) -> DataFrame | None:
+    """The receipts of those of these copies that a stopped run has committed; None if there are none."""
+    if journalled is None:
+        return None
+    staged = journalled.where("err_message IS NULL").join(copies, ["work", *order], "left_semi")
+    staged, measured = materialize(staged, bytes=F.sum("object_size"))
+    if not measured["rows"]:
+        return None
+    spread = staged.repartition(task_count(copies.sparkSession, measured["rows"], measured["bytes"]))
+    inputs = ["target_path", "object_size", "content_md5", "staged_at"]
+    checked = with_task_results(spread, inputs, "committed boolean", tasks.confirm)
+    return materialize(checked.where("committed").drop("committed", "upload"))[0]
+
+
+def _upload(copies: DataFrame, committed: DataFrame | None, tasks: CopyTasks, partitions: dict[str, int]) -> DataFrame:
+    """A receipt for each copy. That of a copy which is committed already names no upload."""
+    if committed is not None:
+        rest = _upload(copies.join(committed, "work", "left_anti"), None, tasks, partitions)
+        return rest.unionByName(committed, allowMissingColumns=True)
     uploads = [
         _STRATEGIES[strategy](copies.where(F.col("strategy") == strategy), tasks, count)
         for strategy, count in partitions.items()
     ]
+    return reduce(DataFrame.unionByName, uploads)
+
+
+def _commit(
+    uploads: DataFrame,
+    tasks: CopyTasks,
+    partitions: int,
+    order: Sequence[str],
+    held: list[DataFrame],
+    journal: VersionedTable | None,
+) -> DataFrame:
     staged_files = F.expr("count(upload) + zeroifnull(sum(if(parts > 1, workers, 0)))")
-    receipts, uploaded = materialize(reduce(DataFrame.unionByName, uploads), files=staged_files)
+    receipts, uploaded = materialize(uploads, files=staged_files)
+    if journal:
+        journal.overwrite(receipts)
 
-    claims = receipts.where("upload IS NOT NULL").select("target_path", *order, "upload")
+    claims = receipts.where("err_message IS NULL").select("target_path", *order, "upload", "object_size")
     for results in held:
         finished = results.where(F.col("status").isin(*SUCCESSFUL)).select("target_path", *order)
         claims = claims.unionByName(since_first_of(finished, receipts, order[0]), allowMissingColumns=True)
     winners = keep_last(claims, ["target_path"], order).where("upload IS NOT NULL")
     outcomes = with_task_results(
-        winners.repartition(max(partitions.values())), ["upload", "target_path"], _OUTCOME, tasks.commit
+        winners.repartition(partitions), ["upload", "target_path", "object_size"], _OUTCOME, tasks.commit
     )
     outcomes = outcomes.selectExpr("target_path", "err_message AS refusal")
     outcomes, committed = materialize(outcomes, refused=F.count("refusal"))

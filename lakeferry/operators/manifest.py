@@ -124,7 +124,11 @@ def manifest_of(
     return assign_encryption(objects.withColumns(columns))
 
 
-def as_requests(payload_rows: DataFrame, caller: str, first_request_id: int = 1) -> DataFrame:
-    """Make requests of rows with a ``payload``: received now, and with distinct ids from the given one on."""
-    request_id = F.monotonically_increasing_id() + first_request_id
-    return payload_rows.withColumns({"request_id": request_id, "caller": F.lit(caller), "received_at": utc_now()})
+def as_requests(payload_rows: DataFrame, caller: str) -> DataFrame:
+    """Make requests of rows with a ``payload``, received now.
+
+    An id is a 63-bit hash of caller, time and payload, so it doesn't clash with those of other callers or runs.
+    """
+    requests = payload_rows.withColumns({"caller": F.lit(caller), "received_at": utc_now()})
+    request_id = F.shiftrightunsigned(F.xxhash64("caller", "received_at", "payload"), 1)
+    return requests.withColumn("request_id", request_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.operators.copy_plan import SIZE_MATCHED, SUCCESSFUL, choose_strategy, plan_copies
+from lakeferry.operators.copy_plan import SIZE_MATCHED, SUCCESSFUL, choose_strategy
 from lakeferry.operators.copying import Copier
 from lakeferry.operators.manifest import (
     ACCEPTED,
@@ -40,9 +40,9 @@ def run_transfer(deliveries: DataFrame, copier: Copier, report_folder: str, zone
     """Serve all requests that the report doesn't hold yet, and return the whole report.
 
     The report has one row per entry, and one with ``object_no`` 0 and all errors per rejected request.
-    It is extended after every wave of copies, so it is also the record from which a stopped transfer
-    resumes: run it again with the same folder. A target never falls back to an older entry's bytes,
-    in whatever order requests are served.
+    To resume a stopped transfer, run it again with the same folder: wherever it stopped, no committed
+    object is copied again. A target never falls back to an older entry's bytes, in whatever order
+    requests are served.
     """
     report = VersionedTable(deliveries.sparkSession, report_folder)
     served = report.read() if report.exists() else None
@@ -52,15 +52,19 @@ def run_transfer(deliveries: DataFrame, copier: Copier, report_folder: str, zone
         requests = requests.join(candidates, "request_id", "left_anti")
 
     manifest = build_manifest(requests, zone, keep_rejected=True)
-    plan = plan_copies(manifest, copier.source.stat(manifest.selectExpr("source_path AS path")))
+    sources = copier.source.look_up(manifest.selectExpr("source_path AS path"))
+    sized = manifest.join(sources.selectExpr("path AS source_path", "size", "lookup_error"), "source_path", "left")
+    plan = choose_strategy(sized)
     shown = {f"{side}_uri": F.coalesce(f"{side}_uri", f"{side}_template") for side in SIDES}
     plan = plan.withColumns(shown).drop("source_template", "target_template", "source_bucket", "source_key")
-    copier.run(plan, lambda results, _: report.append(_report_rows(results)), ENTRY_ORDER, served, "request_id")
+    journal = VersionedTable(deliveries.sparkSession, f"{report_folder}/journal")
+    copier.run(plan, lambda rows, _: report.append(_report_rows(rows)), ENTRY_ORDER, served, "request_id", journal)
     return report.read()
 
 
 def _report_rows(results: DataFrame) -> DataFrame:
     accepted, copied = F.col("status_code") == ACCEPTED, F.col("status").isin(*SUCCESSFUL)
+    message = F.when(~copied, F.coalesce("lookup_error", "err_message"))
     return results.select(
         "request_id",
         "object_no",
@@ -69,7 +73,7 @@ def _report_rows(results: DataFrame) -> DataFrame:
         "status_code",
         F.when(accepted, F.col("status")).alias("status"),
         F.when(accepted, F.col("err_code")).alias("err_code"),
-        F.when(accepted, F.col("err_message")).otherwise(F.array_join("errors", ";")).alias("err_message"),
+        F.when(accepted, message).otherwise(F.array_join("errors", ";")).alias("err_message"),
         "source_uri",
         "target_uri",
         "source_path",

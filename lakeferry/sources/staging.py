@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import time
@@ -9,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import pyarrow as pa
 from py4j.protocol import Py4JError
@@ -67,6 +69,20 @@ class Staging:
             self.system.create_dir(folder, recursive=False)
             return upload, self.system.open_output_stream(upload, compression=None, metadata=metadata)
 
+    def create_part(self, name: str, offset: int, metadata: dict[str, str]) -> tuple[str, BinaryIO | pa.NativeFile]:
+        """Like `create`, for the bytes from an offset of an upload that several tasks write under one hex name.
+
+        On a mounted file system all write into the same file, so nothing has to be joined afterwards.
+        Other stores can't write at an offset, and each task gets a file of its own.
+        """
+        if not isinstance(self.system, fs.LocalFileSystem):
+            return self.create(metadata)
+        folder = self._task_folder(int(name[:2], 16))
+        self.system.create_dir(folder, recursive=False)
+        stream = os.fdopen(os.open(f"{folder}/{name}", os.O_WRONLY | os.O_CREAT, 0o666), "wb")
+        stream.seek(offset)
+        return f"{folder}/{name}", stream
+
     def commit(self, upload: str, file: str) -> None:
         """Give an upload its final name. A task that is run again finds its work done."""
         try:

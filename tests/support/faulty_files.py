@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import json
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import pyarrow as pa
@@ -27,6 +27,8 @@ class FaultyFiles:
     failing_reads: dict[str, int]
     corrupt: bytes | None = None
     fatal: str | None = None
+    failing_lookups: dict[str, int] = field(default_factory=dict)
+    failing_uploads: int = 0
 
     def system(self) -> fs.FileSystem:
         return _as_file_system(self)
@@ -48,6 +50,13 @@ class FaultyFiles:
     def get_type_name(self) -> str:
         return "faulty"
 
+    def get_file_info(self, paths: list[str]):
+        for name in {Path(path).name for path in paths} & self.failing_lookups.keys():
+            self.note("lookup", name=name)
+            if self.events("lookup").count({"kind": "lookup", "name": name}) <= self.failing_lookups[name]:
+                raise OSError("please slow down")
+        return fs.LocalFileSystem().get_file_info(paths)
+
     def get_file_info_selector(self, selector):
         return fs.LocalFileSystem().get_file_info(selector)
 
@@ -63,6 +72,8 @@ class FaultyFiles:
     def open_output_stream(self, path: str, metadata):
         writer = _Writer(path, self)
         self.note("upload", **{key.decode(): value.decode() for key, value in (metadata or {}).items()})
+        if self.failing_uploads and len(self.events("upload")) <= self.failing_uploads:
+            raise OSError("the store is busy")
         return pa.PythonFile(writer, mode="w")
 
     def __getattr__(self, name: str):

@@ -7,7 +7,7 @@ import pytest
 from lakeferry.operators import copying
 from lakeferry.operators.copy_tasks import ENCRYPTION_HEADER, KEY_HEADER
 from lakeferry.operators.copying import Copier
-from lakeferry.operators.manifest import REQUEST_SCHEMA
+from lakeferry.operators.manifest import REQUEST_SCHEMA, as_requests
 from lakeferry.plans import transfer
 from lakeferry.queries import dataset, objects
 from lakeferry.sources.connectors import load_table
@@ -105,7 +105,7 @@ def test_a_failed_read_is_retried_once_and_a_failed_copy_leaves_nothing(serve, f
         {1: [(name, name) for name in ("one", "two", "large", "larger", "absent")]}, chunk_size=MIB, max_workers=1
     )
     assert [row.status for row in report] == [MATCHED, "COPY_FAILED", MATCHED, "COPY_FAILED", "COPY_FAILED"]
-    assert "reset" in report[1].err_message and report[4].err_message == "source not found or not accessible"
+    assert "reset" in report[1].err_message and report[4].err_message == "source not found"
     assert stored(tmp_path) == {"t/one": b"1", "t/large": LARGE}
 
 
@@ -195,6 +195,53 @@ def test_a_stopped_transfer_resumes_without_repeating_finished_waves(
     assert files_under(tmp_path / "target") == before
 
 
+def test_a_transfer_stopped_after_its_commits_copies_nothing_again(serve, files, tmp_path, monkeypatch):
+    requests = {1: [("one", "a"), ("large", "b")], 2: [("two", "c"), ("three", "never committed")]}
+
+    def stop(*arguments):
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(VersionedTable, "append", stop)
+        serve(requests, chunk_size=MIB)
+    (tmp_path / "target/t/never committed").write_bytes(b"old!")
+    before, uploads = files_under(tmp_path / "target"), len(files.events("upload"))
+
+    report = serve(requests, chunk_size=MIB)
+    assert [row.status for row in report] == [MATCHED] * 4 and report[1].etag == models.etag(LARGE, MIB)
+    assert len(files.events("upload")) == uploads + 1
+    changed = files_under(tmp_path / "target").items() - before.items()
+    assert [(name, content) for name, (_, content) in changed] == [("t/never committed", b"tail")]
+
+
+def test_a_failed_lookup_is_retried_once_and_a_failed_write_three_times(serve, files, tmp_path):
+    files.failing_lookups.update(one=1, two=2)
+    files.failing_uploads = 3
+    report = serve({1: [("one", "a"), ("two", "b")]})
+    assert [row.status for row in report] == [MATCHED, "COPY_FAILED"] and "slow down" in report[1].err_message
+    assert stored(tmp_path) == {"t/a": b"1"}
+
+
+def test_workers_write_their_parts_into_the_file_that_is_committed(serve, copier, tmp_path, monkeypatch):
+    staged, choose_winners = [], copying.keep_last
+
+    def look_at_staging(*arguments):
+        staged.extend(file.stat().st_ino for file in (tmp_path / "target").rglob("*") if file.is_file())
+        return choose_winners(*arguments)
+
+    monkeypatch.setattr(copying, "keep_last", look_at_staging)
+    mounted = replace(copier, target=ObjectStore(str(tmp_path / "target")))
+    (result,) = serve({1: [("large", "large")]}, mounted, chunk_size=MIB, max_workers=4, checksum="y")
+    assert staged == [(tmp_path / "target/t/large").stat().st_ino]
+    assert stored(tmp_path) == {"t/large": LARGE} and result.checksum_crc32c == models.checksum(LARGE, MIB)
+
+
+def test_requests_of_different_callers_and_runs_have_different_ids(spark):
+    payloads = spark.createDataFrame([("a",), ("b",)], ["payload"])
+    ids = [row.request_id for caller in ("retry", "retry", "mirror") for row in as_requests(payloads, caller).collect()]
+    assert len(set(ids)) == 6 and min(ids) > 1 << 32
+
+
 def test_rejected_requests_are_quarantined_with_payload_and_errors(spark, data_dir, tmp_path):
     transfer.screen_requests(load_table(spark, data_dir, "transfer_requests"), str(tmp_path))
     payloads = {row["request_id"]: row["payload"] for row in table_rows(data_dir, "transfer_requests")}
