@@ -1,14 +1,15 @@
 """Keeps a stored listing of the target store current, so that the store needn't be listed again.
 
 A listing has ``path``, ``size``, ``etag``, ``chunk_size``, ``source_hash``, ``encryption``,
-``kms_key_arn`` and ``modified_at``. Mirroring and publishing decide by it what to copy.
+``kms_key_arn`` and ``modified_at``. Mirroring and publishing decide by it what to copy. Encryption and key
+are listed only where a store or its log has confirmed them; what a copy asked for is in that copy's report.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,8 +64,6 @@ class StoredListing:
                 "etag",
                 F.when(F.col("parts") > 1, F.col("chunk_size")).alias("chunk_size"),
                 F.col("content_md5").alias("source_hash"),
-                "encryption",
-                "kms_key_arn",
                 started_at.alias("modified_at"),
             )
         )
