@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -28,6 +29,15 @@ _STANDARD_SQL = {
     "spark.sql.runSQLOnFiles": "false",
 }
 
+_TEXT = r"(?:'[^']*+')++"
+_COMMENT = r"--[^\n]*+|/\*.*?\*/"
+_GAP = rf"(?:\s|{_COMMENT})*+"
+# The other branches skip literals, quoted names and comments, in which the word LIKE means nothing.
+_LIKE_WITHOUT_ESCAPE = re.compile(
+    rf"""(?P<like>\bI?LIKE{_GAP}{_TEXT}(?:{_GAP}\|\|{_GAP}{_TEXT})*+(?!{_GAP}ESCAPE\b))|{_TEXT}|"[^"]*"|{_COMMENT}""",
+    re.IGNORECASE | re.DOTALL,
+)
+
 
 @dataclass(frozen=True)
 class SavedQuery:
@@ -56,8 +66,7 @@ def run_named_query(spark: SparkSession, query: SavedQuery, output_folder: str)
     """
     session = isolated_session(spark, _STANDARD_SQL)
     session.catalog.setCurrentDatabase(qualified(query.database))
-    # Standard SQL has no backslash escapes.
-    text = query.sql.replace("\\", "\\\\")
+    text = _with_plain_backslashes(query.sql)
     # Only a single query parses after these words, so anything else is refused before it can run.
     session.sql(f"DESCRIBE QUERY {text}")
     result = session.sql(text)
@@ -100,5 +109,14 @@ def results_as_text(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
     return reduce(DataFrame.union, frames, empty_frame(spark, schema))
 
 
+def _with_plain_backslashes(sql: str) -> str:
+    """In standard SQL a backslash escapes nothing: not in a literal, nor in a LIKE pattern without ESCAPE."""
+
+    def doubled_in_pattern(found: re.Match) -> str:
+        return found[0].replace("\\", "\\\\") if found["like"] else found[0]
+
+    return _LIKE_WITHOUT_ESCAPE.sub(doubled_in_pattern, sql).replace("\\", "\\\\")
+
+
 def _result_folder(query: SavedQuery, output_folder: str) -> str:
     return f"{output_folder}/{encode_folder(query.workgroup)}/{encode_folder(query.name)}/{uuid.uuid4().hex[:12]}"

@@ -4,6 +4,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from lakeferry.operators.sql import sql_transform
 from lakeferry.plans.saved_queries import SavedQuery, run_named_query, run_saved_queries
 from lakeferry.queries import warehouse
 from lakeferry.queries.dataset import scratch_database
@@ -69,3 +70,17 @@ def test_names_stay_apart_in_the_catalog():
     assert len(set(map(catalog_name, names))) == len(names)
     assert [name for name in names if catalog_name(name) == name] == ["orders", "or_ders"]
     assert unique_names(["a", "A", "", "a_2"]) == ["a", "A_2", "_3", "a_2_4"]
+
+
+def test_a_backslash_in_a_pattern_is_plain_unless_it_is_named_as_escape(spark, database, tmp_path):
+    sql = r"""SELECT 'a\b' LIKE '%\%' AS a, '\N' like /* it's */ '\N' AS b, '5%' LIKE '5\%' ESCAPE '\' AS c,
+        '5%' NOT LIKE '5' || '\%' AS d, 'x LIKE ''\''' AS e"""
+    result = run_named_query(spark, SavedQuery("patterns", database, sql), str(tmp_path))
+    assert_same_rows(result.read(), duckdb.sql(sql).fetchall())
+
+
+def test_sql_over_a_cached_frame_leaves_it_cached(spark):
+    frame = spark.range(7).cache()
+    assert sql_transform(spark, "SELECT * FROM numbers", {"numbers": frame}).count() == 7
+    assert frame.storageLevel.useMemory
+    frame.unpersist()
