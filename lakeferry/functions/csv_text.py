@@ -22,9 +22,18 @@ def split_lines(content: str, delimiter: str = ",") -> str:
 
     A quote opens a quoted field only at the start of a field, and a lone CR is plain text.
     """
+    return _find_lines("regexp_extract_all", content, delimiter)
+
+
+def first_line(content: str) -> str:
+    """The first of `split_lines`, or null, without looking for the others."""
+    return f"nullif({_find_lines('regexp_extract', content, ',')}, '')"
+
+
+def _find_lines(function: str, content: str, delimiter: str) -> str:
     line = rf'(?:[^"\r\n]+|(?<![^{delimiter}\n]){QUOTED}|"|\r(?!\n))++'
     text = f"if(startswith({content}, '{BYTE_ORDER_MARK}'), substr({content}, 2), {content})"
-    return f"regexp_extract_all({text}, {literal(line)}, 0)"
+    return f"{function}({text}, {literal(line)}, 0)"
 
 
 def split_fields(line: str, delimiter: str = ",") -> str:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.csv_text import first_line, header_names
 from lakeferry.operators.components import connected_components
-from lakeferry.operators.records import line_blocks
-from lakeferry.operators.schemas import layout_of, starts_file
+from lakeferry.operators.schemas import layout_of
 from lakeferry.operators.similar_sets import similarity_links
-from lakeferry.scaling import materialize, splittable
+from lakeferry.scaling import evaluate_once, materialize, splittable
 
 
 def group_layouts(files: DataFrame, min_percent: int = 70) -> DataFrame:
@@ -20,7 +20,8 @@ def group_layouts(files: DataFrame, min_percent: int = 70) -> DataFrame:
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
-    headers = line_blocks(files).where(starts_file())
+    lines = evaluate_once(files.select("table_name", "content"), line=F.expr(first_line("content")))
+    headers = lines.selectExpr("table_name", f"coalesce({header_names('line')}, array()) AS header")
     layouts, _ = materialize(
         headers.groupBy("table_name", layout_of().alias("layout")).agg(
             F.count("*").alias("file_count"), F.min(F.sort_array(F.array_distinct("header"))).alias("names")
