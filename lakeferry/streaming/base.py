@@ -1,8 +1,8 @@
 """What all streaming jobs share.
 
 Results must not depend on how late a row arrives, so no job uses a watermark, which would drop late
-rows. Jobs that drop redeliveries therefore keep every id in Spark's state store; use its RocksDB
-provider for long-lived streams. Outputs are versioned tables, which ignore a replayed batch.
+rows. Jobs that drop redeliveries therefore keep every id in Spark's state store, which `StreamJob.watch`
+puts on disk with RocksDB. Outputs are versioned tables, which ignore a replayed batch.
 """
 
 from __future__ import annotations
@@ -19,6 +19,14 @@ from lakeferry.scaling import empty_frame, materialize
 from lakeferry.session import isolated_session, prepare
 from lakeferry.sources.versioned_table import VersionedTable
 
+# State lives on disk instead of the heap, and each batch uploads only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
     """Each integer key's first row.
@@ -75,7 +83,7 @@ class StreamJob(ABC):
         The first start fixes the number of ``state_partitions``; by default it is that of any shuffle.
         """
         settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        reader = isolated_session(self.spark, settings).readStream.schema(self.input_schema)
+        reader = isolated_session(self.spark, STATE_SETTINGS | settings).readStream.schema(self.input_schema)
         return self.start(reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox), interval)
 
     def table(self, name: str, partition_by: str | None = None) -> VersionedTable:
