@@ -19,7 +19,7 @@ import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,6 @@ FILE_IDENTITY = ["path", "size", "modified_at"]
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-_PARTITIONS_PER_STATEMENT = 1_000
 _PIECES_PER_WHOLE_FILE = 8
 _COMPRESSED = r"RLIKE r'\.(gz|bz2|zst)\z'"
 
@@ -166,13 +165,8 @@ class Registrar:
             self.spark.sql(f"""
                 CREATE TABLE {external} ({schema}, folder string) USING {reader}
                 PARTITIONED BY (folder) LOCATION {literal(location)} COMMENT '{comment}'""")
-        partitions = [
-            f"PARTITION (folder = {literal(folder)}) LOCATION {literal(posixpath.join(self.lake.root, directory))}"
-            for folder, directory in sorted(directories.items())
-        ]
-        for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
-            self.spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(some)}")
-        self.spark.catalog.refreshTable(external)
+        locations = {folder: posixpath.join(self.lake.root, directory) for folder, directory in directories.items()}
+        catalog.add_folders(self.spark, external, locations)
         return external
 
 
