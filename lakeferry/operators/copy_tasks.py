@@ -31,7 +31,7 @@ class SourceError(OSError):
     """A source can't be read as it is listed, so writing it again wouldn't help."""
 
 
-def _reported(step: Callable[..., dict]) -> Callable[..., dict]:
+def reported(step: Callable[..., dict]) -> Callable[..., dict]:
     """Time a step and turn its failure into a message, so that one object can't stop the others."""
 
     @wraps(step)
@@ -72,12 +72,12 @@ class CopyTasks:
     staging: Staging
     retry_delay: float
 
-    @_reported
+    @reported
     @_rewritten_on_failure
     def upload_whole(self, source_path: str, checksum: bool, encryption: str, kms_key_arn: str | None) -> dict:
         """Stage all that the source holds, whatever size it is listed with."""
         md5, crc = hashlib.md5(), 0 if checksum else None
-        with closing(_SourceReader(self.source, source_path, self.retry_delay)) as reader:
+        with closing(SourceReader(self.source, source_path, self.retry_delay)) as reader:
             ranges = _ranges(0, reader.size(), BLOCK_BYTES)
             upload, stream = self.staging.create(_upload_headers(encryption, kms_key_arn))
             with stream:
@@ -94,7 +94,7 @@ class CopyTasks:
         digest = md5.hexdigest()
         return {**stored, "content_md5": digest, "etag": digest, "crc32c": crc}
 
-    @_reported
+    @reported
     @_rewritten_on_failure
     def upload_segment(
         self,
@@ -111,7 +111,7 @@ class CopyTasks:
         """Stage one worker's run of consecutive parts, each read as its own byte range."""
         parts = MultipartChecksum(chunk_size)
         ranges = (piece for part in _ranges(start, end, chunk_size) for piece in _ranges(*part, BLOCK_BYTES))
-        with closing(_SourceReader(self.source, source_path, self.retry_delay)) as reader:
+        with closing(SourceReader(self.source, source_path, self.retry_delay)) as reader:
             if reader.size() != size:
                 raise SourceError(f"the source is listed with {size} bytes but holds {reader.size()}")
             upload, stream = self.staging.create_part(name, start, _upload_headers(encryption, kms_key_arn))
@@ -123,7 +123,7 @@ class CopyTasks:
                         parts.update(block)
         return {"upload": upload, "crc32c": parts.end_segment()}
 
-    @_reported
+    @reported
     @_rewritten_on_failure
     def join_segments(
         self, segments: list[dict], chunk_size: int, checksum: bool, encryption: str, kms_key_arn: str | None
@@ -153,7 +153,7 @@ class CopyTasks:
             "crc32c": parts.total if checksum else None,
         }
 
-    @_reported
+    @reported
     def commit(self, upload: str, target_path: str, object_size: int) -> dict:
         """Give an upload its final name, and read its size back from there."""
         self.target.commit(self.staging, upload, target_path)
@@ -161,7 +161,7 @@ class CopyTasks:
         _require(size == object_size, f"the target holds {size} of {object_size} bytes after its commit")
         return {}
 
-    @_reported
+    @reported
     def confirm(self, target_path: str, object_size: int, content_md5: str, staged_at: int | None) -> dict:
         """Whether a target is the very upload that a stopped run had staged."""
         found = self.target.info(target_path)
@@ -182,7 +182,7 @@ class CopyTasks:
                 yield stream.read_at(beyond - first, first)
 
 
-class _SourceReader:
+class SourceReader:
     """Reads byte ranges of one object. A failed read is tried once more on a new stream."""
 
     def __init__(self, store: ObjectStore, path: str, retry_delay: float) -> None:

@@ -44,6 +44,9 @@ ADDRESS = LakeTable(
 AS_OF = date(2024, 1, 1)
 SEED = 42
 
+# The demonstration key under which the mirror is to be kept.
+MIRROR_KEY = "arn:aws:kms:zz-test-1:000000000000:key/demo-00"
+
 # The saved query that counts the customers.
 CUSTOMER_COUNT_NAME = "customer-record-count"
 CUSTOMER_COUNT_SQL = "SELECT COUNT(*) FROM customer;"

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.operators import batching, file_formats, inventory, mirror
 from lakeferry.operators.copy_plan import MIN_PART_SIZE
 from lakeferry.operators.manifest import as_requests
-from lakeferry.plans import listing, transfer
+from lakeferry.plans import key_rotation, listing, transfer
 from lakeferry.queries import dataset
 from lakeferry.session import scratch_folder
 from lakeferry.sources.connectors import load_table
+from lakeferry.sources.object_store import ObjectStore
+from lakeferry.sources.packed_objects import PackedObjects
+from lakeferry.sources.upload_api import RehearsalClient
 
 _COPY_RESULT = ("path", "status", "parts", "object_size", "content_md5", "etag", "checksum_crc32c")
 
@@ -124,3 +129,11 @@ def _copy_to_mirror(spark: SparkSession, data_dir: str, condition: str, **option
         scratch_folder(spark, "report"),
         **options,
     )
+
+
+def rotate_mirror_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse bringing the whole mirror under one key, and show what the target then says about each due object."""
+    source, target = PackedObjects(load_table(spark, data_dir, "source_objects")), ObjectStore.scratch(spark, "target")
+    with target.staging(spark) as staging:
+        connect, listed = partial(RehearsalClient, target, staging), dataset.target_listing(spark, data_dir)
+        return key_rotation.rotate_mirror_key(source, connect, listed, dataset.MIRROR_KEY).drop("err_message")
