@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from lakeferry.llm.arrays import owners, run_lengths, run_starts
 from lakeferry.llm.batches import Columns, map_batches, text_function, text_slices

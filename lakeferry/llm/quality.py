@@ -58,9 +58,9 @@ class QualityModel:
         Null ids and labels teach nothing, nor does an id with contradicting labels. Repeated documents count
         again, and a null text is empty. With one class or none, all texts get the smoothed share of good ones.
         """
-        verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-        verdicts = verdicts.where("quality IN (0, 1)").selectExpr("doc_id", "quality = 1 AS good")
-        examples = ids_and_texts(documents).join(lookup_side(verdicts), "doc_id")
+        classes = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+        classes = classes.where("quality IN (0, 1)").selectExpr("doc_id", "quality = 1 AS good")
+        examples = ids_and_texts(documents).join(lookup_side(classes), "doc_id")
         sets, good = _sample(examples, training)
         if good.all() or not good.any():
             return cls(np.zeros(_FEATURES, np.float32), float(np.log((good.sum() + 1) / ((~good).sum() + 1))))
