@@ -50,7 +50,7 @@ def parse_pieces(pieces: DataFrame) -> FeedFiles:
         *readings.drop("body_sha256").columns,
         f"posexplode(coalesce({_by_delimiter(split_lines, 'text')}, {_LINES})) AS (index, line)",
     )
-    numbered = lines.withColumn("record_no", F.expr("rows_before + index + if(has_header, 0, 1)")).where("record_no > 0")
+    numbered = lines.selectExpr("*", "rows_before + index + if(has_header, 0, 1) AS record_no").where("record_no > 0")
     fields = f"if(format = 'parquet', from_json(line, 'array<string>'), {_by_delimiter(split_fields, 'line')})"
     entries = f"if(format = 'jsonl', map_entries(CAST({_OBJECT} AS map<string, variant>)), NULL)"
     parsed = evaluate_once(numbered, fields=F.expr(fields), entries=F.expr(entries))
@@ -85,7 +85,8 @@ def _readings(pieces: DataFrame) -> DataFrame:
     named = judged.selectExpr(
         "*",
         """CASE WHEN kind <> 'text' THEN kind WHEN all_lines = 0 THEN 'empty'
-                WHEN 2 * all_objects > all_lines THEN 'jsonl' WHEN split IS NULL THEN 'text' ELSE 'csv' END AS format""",
+                WHEN 2 * all_objects > all_lines THEN 'jsonl'
+                WHEN split IS NULL THEN 'text' ELSE 'csv' END AS format""",
         "if(format = 'csv', split, NULL) AS csv",
         f"forall(csv.first, word -> trim(word) <> '' AND ({fitting_types('word')}) = 0) AS has_header",
     )
@@ -104,8 +105,9 @@ def _trial(delimiter: str) -> str:
     well_quoted = rf'\A(?:(?:{QUOTED}|[^"{delimiter}\n]*+)(?:[{delimiter}]|\r?\n|\z))*+\z'
     lines = f"if(text RLIKE {literal(well_quoted)}, {split_lines('text', delimiter)}, NULL)"
     agreeing = f"array_size(filter(lines, line -> size({split_fields('line', delimiter)}) = size(first)))"
-    result = f"struct(first AS first, lines IS NOT NULL AS quoted_well, array_size(lines) AS rows, {agreeing} AS agreeing)"
-    return let("first", split_fields("first_line", delimiter), f"if(size(first) > 1, {let('lines', lines, result)}, NULL)")
+    counts = f"lines IS NOT NULL AS quoted_well, array_size(lines) AS rows, {agreeing} AS agreeing"
+    result = let("lines", lines, f"struct(first AS first, {counts})")
+    return let("first", split_fields("first_line", delimiter), f"if(size(first) > 1, {result}, NULL)")
 
 
 def _by_delimiter(split: Callable[[str, str], str], text: str) -> str:
@@ -116,6 +118,7 @@ def _by_delimiter(split: Callable[[str, str], str], text: str) -> str:
 def _cells() -> str:
     """SQL for a record's cells. Only in delimited text is an empty value null."""
     field = "get(fields, i)"
+    csv_value = f"if({field} <> '', {field}, NULL)"
     csv_fits = f"if({field} <> '', {fitting_types(field)}, {NO_VALUES})"
     text = "string(entry.value)"
     json_fits = f"""
@@ -127,7 +130,7 @@ def _cells() -> str:
             ELSE {fitting_types(text)} END"""
     return f"""
         CASE format
-            WHEN 'csv' THEN transform(columns, (c, i) -> {_cell("c.name", f"if({field} <> '', {field}, NULL)", csv_fits)})
+            WHEN 'csv' THEN transform(columns, (c, i) -> {_cell("c.name", csv_value, csv_fits)})
             WHEN 'parquet' THEN transform(columns, (c, i) -> {_cell("c.name", field, "c.fits")})
             ELSE coalesce(transform(entries, entry -> {_cell("entry.key", text, json_fits)}), array()) END"""
 

@@ -70,9 +70,10 @@ def crawl_feeds(
     findings = _updated_findings(lake, listed.join(lookup_side(states), "folder"), folder, piece_bytes)
 
     accepted = findings.where(F.col("format").isin(*TABLE_FORMATS))
-    typed = accepted.select("table_name", F.inline("columns")).groupBy("table_name", "name")
+    named = accepted.select("table_name", F.inline("columns"))
+    typed = named.groupBy("table_name", "name").agg(F.expr(narrowest_type("bit_and(fits)")))
     columns = defaultdict(dict)
-    for feed, name, data_type in sorted(collect_metadata(typed.agg(F.expr(narrowest_type("bit_and(fits)"))), "columns")):
+    for feed, name, data_type in sorted(collect_metadata(typed, "columns")):
         columns[feed][name] = data_type
     places = accepted.groupBy(
         "table_name", layout.table_folder().alias("root"), "folder", partition_names("partition_spec").alias("names")
@@ -108,7 +109,8 @@ def _store_records(lake: ObjectStore, files: DataFrame, location: str, piece_byt
     records = parsed.records.select("path", "record_no", "cells").join(files.select("path", "state"), "path")
     records.write.partitionBy("state").parquet(location)
     written = files.sparkSession.read.schema(_RECORDS).parquet(location, recursiveFileLookup=True)
-    by_name = written.select("path", F.inline_outer("cells")).groupBy("path", "name").agg(F.bit_and("fits").alias("fits"))
+    cells = written.select("path", F.inline_outer("cells"))
+    by_name = cells.groupBy("path", "name").agg(F.bit_and("fits").alias("fits"))
     column = F.expr("if(name IS NULL, NULL, struct(name, string(NULL) AS value, fits))")
     seen = by_name.groupBy("path").agg(F.collect_list(column).alias("seen"))
     details = {
@@ -130,7 +132,8 @@ def _register(spark: SparkSession, database: str, table: LakeTable, partitions:
         LOCATION {literal(f"{catalog.database_folder(spark, database)}/feeds.records")}""")
     catalog.add_folders(spark, records, {row.folder: row.location for row in partitions if row.location})
 
-    values = [f"try_cast({cell_named(literal(key))}.value AS {spark_type(kind)})" for key, kind in table.columns.items()]
+    texts = [f"{cell_named(literal(column))}.value" for column in table.columns]
+    values = [f"try_cast({text} AS {spark_type(kind)})" for text, kind in zip(texts, table.columns.values())]
     values += [partition_value(f"substr(folder, {len(table.folder) + 1})", key) for key in table.partition_keys]
     columns = map(identifier, catalog.unique_names([*table.columns, *table.partition_keys]))
     selected = ", ".join(f"{value} AS {column}" for value, column in zip(values, columns))

@@ -24,6 +24,7 @@ from lakeferry.sources.packed_objects import PackedObjects
 from lakeferry.sources.upload_api import UploadClient, upload_checksum
 
 _HEAD = "confirmed struct<size: bigint, etag: string, encryption: string, kms_key_arn: string>, err_message string"
+_PART = "etag string, checksum string, err_message string"
 
 
 def rotate_mirror_key(
@@ -45,7 +46,9 @@ def rotate_mirror_key(
     under_key = F.col("encryption").eqNullSafe(KEY_ENCRYPTION) & F.col("kms_key_arn").eqNullSafe(key)
     mirrors = listing.read().where(F.col("path").startswith(prefix) & ~under_key)
     due = mirrors.selectExpr(
-        "path", f"substr(path, {len(prefix) + 1}) AS source_path", "struct(size, etag, encryption, kms_key_arn) AS listed"
+        "path",
+        f"substr(path, {len(prefix) + 1}) AS source_path",
+        "struct(size, etag, encryption, kms_key_arn) AS listed",
     )
     sources = source.look_up(due.selectExpr("source_path AS path")).withColumnRenamed("path", "source_path")
     part_size = F.greatest(F.lit(MIN_PART_SIZE), ceil_div(F.col("size"), MAX_PARTS))
@@ -85,7 +88,7 @@ def _copy(copies: DataFrame, uploads: _Uploads, tasks: int) -> DataFrame:
         return settled
     numbers = F.explode(F.sequence(F.lit(1), ceil_div(F.col("size"), F.col("part_size")))).alias("number")
     parts = begun.where("upload_id IS NOT NULL").select(*copies.columns, "upload_id", numbers).repartition(tasks)
-    sent = with_task_results(parts, parts.columns, "etag string, checksum string, err_message string", uploads.send_part)
+    sent = with_task_results(parts, parts.columns, _PART, uploads.send_part)
     receipts = F.sort_array(F.collect_list(F.struct("number", "etag", "checksum", "err_message"))).alias("parts")
     objects = materialize(sent)[0].repartition(tasks, "path").groupBy("path", "upload_id").agg(receipts)
     finished, _ = materialize(with_task_results(objects, objects.columns, _HEAD, uploads.finish))
@@ -121,7 +124,8 @@ class _Uploads:
         with closing(SourceReader(self.source, source_path, self.retry_delay)) as reader:
             content = reader.read(((number - 1) * part_size, min(number * part_size, size)))
         part = {"UploadId": upload_id, "PartNumber": number, "ChecksumCRC32C": upload_checksum(content)}
-        return {"etag": self._call("upload_part", path, Body=content, **part)["ETag"], "checksum": part["ChecksumCRC32C"]}
+        answer = self._call("upload_part", path, Body=content, **part)
+        return {"etag": answer["ETag"], "checksum": part["ChecksumCRC32C"]}
 
     @reported
     def finish(self, path: str, upload_id: str, parts: list[dict]) -> dict:

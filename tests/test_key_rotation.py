@@ -31,8 +31,8 @@ def test_mirrors_come_under_the_key_and_failures_stay_as_listed(spark, tmp_path)
             return rotate_mirror_key(source, lambda: client, listing, KEY, retry_delay=0).drop("err_message")
 
     def rotated(name, status, part_size=None):
-        content = sources[name][1]
-        return f"mirror/b/{name}", f"COPY_SUCCESS_{status}", len(content), models.etag(content, part_size), "aws:kms", KEY
+        size, etag = len(sources[name][1]), models.etag(sources[name][1], part_size)
+        return f"mirror/b/{name}", f"COPY_SUCCESS_{status}", size, etag, "aws:kms", KEY
 
     expected = [rotated("small", "SIZE_MATCHED"), rotated("empty", "SIZE_MATCHED")]
     expected += [rotated("resized", "SIZE_MISMATCHED"), rotated("large", "SIZE_MATCHED", PART)]
