@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     very many links meets only partial aggregates and joins that can be split.
     """
     ship_package(links.sparkSession)
+    links, measured = materialize(links.select("left", "right").where("left <> right"))
+    # The number of links never grows, so it sizes all steps.
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(measured["rows"] / links_per_task))
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
@@ -41,10 +45,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     while True:
         ends = links.selectExpr("greatest(left, right) AS left", "least(left, right) AS right").where("left <> right")
-        stars, _ = materialize(ends.distinct().mapInArrow(contract, _STARS))
+        stars, _ = materialize(ends.coalesce(tasks).distinct().coalesce(tasks).mapInArrow(contract, _STARS))
         degrees = stars.selectExpr("explode(array(node, component)) AS child", "component").groupBy("child")
         parents = degrees.agg(F.min("component").alias("parent"), F.count("*").alias("degree")).where("parent < child")
-        parents, measured = measured_lookup_side(parents, unsettled=F.expr("count_if(degree > 1)"))
+        parents, measured = measured_lookup_side(parents.coalesce(tasks), unsettled=F.expr("count_if(degree > 1)"))
         if not measured["unsettled"]:
             return parents.selectExpr("child AS node", "parent AS component")
         links = (

@@ -59,7 +59,9 @@ def measured_lookup_side(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     """`lookup_side` with the metrics of `materialize`."""
     row_bytes = reduce(add, map(_field_bytes, frame.schema), F.lit(32).cast("bigint"))
     frozen, measured = materialize(frame, bytes=F.sum(row_bytes), **metrics)
-    return frozen.hint("broadcast" if (measured["bytes"] or 0) <= BROADCAST_BYTES else "merge"), measured
+    if (measured["bytes"] or 0) > BROADCAST_BYTES:
+        return frozen.hint("merge"), measured
+    return frozen.coalesce(frame.sparkSession.sparkContext.defaultParallelism).hint("broadcast"), measured
 
 
 def join_lookup(heavy: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
