@@ -208,7 +208,7 @@ def _commit(
     outcomes, committed = materialize(outcomes, refused=F.count("refusal"))
 
     if uploaded["files"] - committed["rows"] > MAX_SERIAL_DELETES:
-        tasks.staging.clear_in_tasks(copies.sparkSession)
+        tasks.staging.clear_in_tasks(receipts.sparkSession)
     if not committed["refused"]:
         return receipts
     # If a target can't be written, all copies to it have failed.
