@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.arithmetic import whole_div
 from lakeferry.llm.batches import Columns, map_batches, text_slices, transposed
 from lakeferry.llm.chat_template import ChatTemplate
+from lakeferry.scaling import join_null_safe, measured_lookup_side
 
 _SEQUENCES = """conv_id bigint, section bigint, part int, n_turns int, text string,
     loss_spans array<struct<start: bigint, end: bigint>>"""
@@ -31,9 +32,9 @@ def format_conversations(
 ) -> DataFrame:
     """Sequences of ``conv_id``, ``section``, ``part``, ``n_turns``, the rendered ``text`` and its ``loss_spans``.
 
-    The spans, in code points, cover exactly the learner's texts. A conversation is normally one sequence.
-    A huge one is shared among tasks in sections of ``section_turns`` turn numbers, and a new part starts
-    with the first turn after ``sequence_chars``; no turn is ever cut or left out.
+    The spans, in code points, cover exactly the learner's texts. A conversation is normally one sequence,
+    which is marked as ``whole``. A huge one is shared among tasks in sections of ``section_turns`` turn
+    numbers, and a new part starts with the first turn after ``sequence_chars``; no turn is ever cut or left out.
 
     Rows are ordered by ``turn`` with nulls last, then by role and text, and repeated rows are repeated
     turns. A null role or text is empty, and rows with a null ``conv_id`` form one conversation. Other
@@ -45,21 +46,42 @@ def format_conversations(
         "turn",
         *[F.expr(f"make_valid_utf8(coalesce(string({name}), '')) AS {name}") for name in ("role", "text")],
     )
-    ordered = turns.repartition("conv_id", "section").sortWithinPartitions(
-        "conv_id", "section", F.asc_nulls_last("turn"), "role", "text"
-    )
-    return map_batches(ordered.drop("turn"), partial(_format, template, sequence_chars), _SEQUENCES)
+
+    def sequences(rows: DataFrame, whole: bool) -> DataFrame:
+        ordered = rows.repartition("conv_id", "section").sortWithinPartitions(
+            "conv_id", "section", F.asc_nulls_last("turn"), "role", "text"
+        )
+        rendered = map_batches(ordered.drop("turn"), partial(_format, template, sequence_chars), _SEQUENCES)
+        return rendered.withColumn("whole", F.lit(whole))
+
+    huge, measured = measured_lookup_side(_huge_conversations(turns, sequence_chars))
+    if not measured["rows"]:
+        return sequences(turns, whole=True)
+    # The mark is a constant in each branch, so a filter on it runs only that branch.
+    ordinary, divided = (join_null_safe(turns, huge, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    return sequences(ordinary, whole=True).union(sequences(divided, whole=False))
 
 
 def read_back(sequences: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Audit formatted sequences from their text and spans alone, with one row per conversation.
 
     ``turns_sha256`` digests role, line feed, text and line feed of each of the ``n_turns`` parsed turns.
-    ``loss_chars`` and ``loss_sha256`` describe the unescaped text under the loss mask. A digest is
-    sequential by nature, so a conversation's sequences stream through one task without being held there.
+    ``loss_chars`` and ``loss_sha256`` describe the unescaped text under the loss mask. Whole conversations
+    are audited where they lie. A digest is sequential by nature, so the sequences of any other stream
+    through one task without being held there.
     """
-    ordered = sequences.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    return map_batches(ordered.select("conv_id", "text", "loss_spans"), partial(_summarize, template), _SUMMARIES)
+    divided = sequences.where("NOT whole").repartition("conv_id")
+    ordered = divided.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    rows = sequences.where("whole").union(ordered).select("conv_id", "text", "loss_spans")
+    return map_batches(rows, partial(_summarize, template), _SUMMARIES)
+
+
+def _huge_conversations(turns: DataFrame, sequence_chars: int) -> DataFrame:
+    """The ``conv_id`` of each conversation that may need more than one sequence."""
+    sections = F.expr("min(section) < max(section) OR count(section) BETWEEN 1 AND count(*) - 1")
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + 1)
+    sized = turns.groupBy("conv_id").agg((sections | (size > sequence_chars)).alias("huge"))
+    return sized.where("huge").select("conv_id")
 
 
 def _format(template: ChatTemplate, sequence_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

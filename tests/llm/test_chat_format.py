@@ -55,3 +55,20 @@ def test_turns_and_loss_mask_read_back(spark, limits):
 
 def test_no_conversations(spark):
     assert read_back(format_conversations(spark.createDataFrame([], SCHEMA))).collect() == []
+
+
+def test_only_undivided_conversations_are_whole_and_stored_sequences_read_back_in_any_order(spark, tmp_path):
+    turns = {1: [0, 1], 2: [3, 4], 3: [0, None], 4: [None, None], 5: [0] * 9, None: [0, 9]}
+    rows = [(conv_id, turn, "user", f"turn {turn}") for conv_id, numbers in turns.items() for turn in numbers]
+    formatted = format_conversations(spark.createDataFrame(rows, SCHEMA), section_turns=4, sequence_chars=40)
+    assert_same_rows(formatted.where("whole").select("conv_id"), [(1,), (4,)])
+
+    formatted.repartition(5).write.parquet(str(tmp_path / "sequences"))
+    audit = read_back(spark.read.parquet(str(tmp_path / "sequences")))
+    assert_same_rows(audit, read_back(formatted))
+    assert_same_rows(audit.select("conv_id", "n_turns"), [(key, len(numbers)) for key, numbers in turns.items()])
+
+
+def test_ordinary_conversations_are_shuffled_once(spark):
+    audit = read_back(format_conversations(spark.createDataFrame([(1, 0, "user", "hello")], SCHEMA)))
+    assert audit._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
