@@ -4,6 +4,9 @@ Unit vectors with a cosine of at least c have a squared distance of at most 2 -
 their coordinates into blocks: in at least one block, the squared distance is within that block's share
 of the budget. So each block is range-joined on its own, on a grid with cells of bounded size, and the
 candidates are verified on the original vectors. A pair counts in the first block that finds it.
+
+The range joins shuffle short codes. A whole vector travels only to the cells where it has a candidate,
+and no pair leaves a task.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -24,11 +27,14 @@ from lakeferry.functions.arithmetic import ceil_div, finite
 from lakeferry.llm.arrays import run_lengths, run_starts, scramble
 from lakeferry.llm.batches import Columns, map_batches
 from lakeferry.llm.rows import one_row_per_id
+from lakeferry.llm.vector_codes import BlockCode, within
 from lakeferry.operators.components import connected_components, smallest_reachable
-from lakeferry.scaling import lookup_side, materialize
+from lakeferry.scaling import join_lookup, lookup_side, materialize, splittable
 
 # Coordinates are multiples of this. Their products and sums are then exact, so all tasks agree on them.
 _QUANTUM = 2.0**-24
+_PROBES_AT_ONCE = 128
+_PLACES = "tile bigint, block int, visiting boolean, node bigint"
 
 
 @dataclass(frozen=True)
@@ -50,8 +56,8 @@ def near_duplicate_vectors(embeddings: DataFrame, method: Pigeonhole = Pigeonhol
     reach, and only that row is kept.
 
     A null label, and a vector that is null, empty, zero or holds a null or non-finite number, links with
-    nothing. Equal vectors are linked and searched for once. Null and repeated ids are settled by
-    `one_row_per_id`, other columns are ignored, and an empty table gives an empty result.
+    nothing. Equal vectors, known by a 128-bit hash, are linked and searched for once. Null and repeated ids
+    are settled by `one_row_per_id`, other columns are ignored, and an empty table gives an empty result.
     """
     rows = one_row_per_id(embeddings.select(F.col("vec_id").cast("bigint"), "label", "embedding"), "vec_id")
     usable = rows.where(
@@ -59,45 +65,62 @@ def near_duplicate_vectors(embeddings: DataFrame, method: Pigeonhole = Pigeonhol
         & F.forall("embedding", lambda value: finite(value).isNotNull())
         & F.exists("embedding", lambda value: value != 0)
     )
-    points = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    points, _ = materialize(points)
+    equal = lookup_side(_equal_vectors(usable))
+
+    def with_node(frame: DataFrame) -> DataFrame:
+        defaults = {"node": F.coalesce("node", "vec_id"), "copies": F.coalesce("copies", F.lit(1))}
+        return frame.join(equal, "vec_id", "left").withColumns(defaults)
 
-    tiles = _tiles(points, method).repartition("tile").sortWithinPartitions("tile", "visiting")
+    points, _ = materialize(with_node(usable).where("node = vec_id").drop("vec_id"))
+    places = map_batches(_by_tile(_tiles(points, method)), partial(_candidate_places, method), _PLACES)
+    tiles = _by_tile(join_lookup(points.drop("label"), places, "node"))
     found, _ = materialize(map_batches(tiles, partial(_join_tiles, method), "left bigint, right bigint, links bigint"))
     degrees = found.groupBy(F.col("left").alias("node")).agg(F.sum("links").alias("links"))
-    results = points.join(degrees, "node", "left").join(connected_components(found), "node", "left")
-    linked = results.where("copies > 1 OR links > 0")
+    linked = degrees.join(connected_components(found), "node", "left")
     return (
-        rows.join(linked, ["label", "embedding"], "left")
+        with_node(rows.select("vec_id"))
+        .join(splittable(linked), "node", "left")
         .select(
             "vec_id",
-            (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
-            F.coalesce("component", "node", "vec_id").alias("component_id"),
+            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("component", "node").alias("component_id"),
         )
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
 
 
+def _equal_vectors(usable: DataFrame) -> DataFrame:
+    """Each ``vec_id`` whose label and vector occur in several ``copies``, and the smallest id of those as ``node``."""
+    halves = [F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low")]
+    digests = usable.select("vec_id", *halves)
+    groups = digests.groupBy("high", "low").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    return digests.join(splittable(groups.where("copies > 1")), ["high", "low"]).drop("high", "low")
+
+
+def _by_tile(places: DataFrame) -> DataFrame:
+    return places.repartition("tile").sortWithinPartitions("tile", "visiting")
+
+
 def _tiles(points: DataFrame, method: Pigeonhole) -> DataFrame:
-    """Each point in every ``tile`` where it lives or is ``visiting``.
+    """Each point's ``code`` in every ``tile`` where it lives or is ``visiting``.
 
     A tile is a cell of a block's grid, or a part of a crowded cell. Of two points in different tiles
     that may be close, exactly one visits the other.
     """
     points = points.withColumn("dimensions", F.size("embedding"))
     located = points.join(lookup_side(_spaces(points)), ["label", "dimensions"]).drop("label")
-    schema = "cell bigint, block int, outside boolean, node bigint"
-    cells, _ = materialize(map_batches(located.sortWithinPartitions("space"), partial(_grid_cells, method), schema))
+    schema = "cell bigint, block int, outside boolean, node bigint, dimensions int, code binary"
+    # The cells come out the same each time, and computing them twice costs less than storing them.
+    cells = map_batches(located.sortWithinPartitions("space"), partial(_grid_cells, method), schema)
 
     sizes = cells.where("NOT outside").groupBy("cell").count()
     parts = sizes.select("cell", ceil_div(F.col("count"), 2 * method.cell_vectors).alias("parts"))
-    places = (
+    return (
         cells.join(lookup_side(parts), "cell")
         .withColumn("home", F.expr("if(outside, parts, pmod(xxhash64(node), parts))"))
         .withColumn("part", F.expr("explode(sequence(0L, least(home, parts - 1)))"))
-        .selectExpr("xxhash64(cell, part) AS tile", "block", "part <> home AS visiting", "node")
+        .selectExpr("xxhash64(cell, part) AS tile", "block", "part <> home AS visiting", "node", "dimensions", "code")
     )
-    return places.join(points.select("node", "copies", "embedding"), "node")
 
 
 def _spaces(points: DataFrame) -> DataFrame:
@@ -119,12 +142,14 @@ def _grid_cells(method: Pigeonhole, batches: Iterator[pa.RecordBatch]) -> Iterat
         rotated = _rotate(_unit_vectors(rows), method.seed)
         dimensions = rotated.shape[1]
         centre = _rotate(rows["centre"][0].values.to_numpy(), method.seed)
+        centred = rotated - centre
         spread = math.sqrt(max(1 - math.fsum(centre**2), 0) / dimensions)
         halvings = max(0, round(math.log2(rows["points"][0].as_py() / method.cell_vectors)))
         for number, (block, budget) in enumerate(_blocks(dimensions, method)):
-            members, cells, outside = _cells_in_range(rotated[:, block] - centre[block], spread, halvings, budget)
+            members, cells, outside = _cells_in_range(centred[:, block], spread, halvings, budget)
             grid = scramble(scramble(rows["space"].to_numpy()[:1]) + number).view(np.int64)
-            yield [grid + cells, np.full(len(cells), number), outside, rows["node"].take(members)]
+            nodes, codes = rows["node"].take(members), BlockCode(dimensions, block).encode(centred).take(members)
+            yield [grid + cells, np.full(len(cells), number), outside, nodes, np.full(len(cells), dimensions), codes]
 
 
 def _cells_in_range(points: np.ndarray, spread: float, halvings: int, budget: float) -> tuple[np.ndarray, ...]:
@@ -151,25 +176,50 @@ def _cells_in_range(points: np.ndarray, spread: float, halvings: int, budget: fl
     return members[wanted], cells[wanted], (cells < homes[members])[wanted]
 
 
-def _join_tiles(method: Pigeonhole, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Rows of a point, one that links reach from it, and a number of its links. Visitors only stream past."""
+def _residents_and_visitors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator]]:
+    """For each tile, all its residents and the batches of its visitors, which only stream past."""
     for _, runs in groupby(_runs(batches, "tile", "visiting"), lambda rows: rows["tile"][0]):
-        for visiting, pieces in groupby(runs, lambda rows: rows["visiting"][0].as_py()):
-            if visiting:
-                for rows in pieces:
-                    yield from tile.link(rows, among_residents=False)
-            else:
-                residents = pa.concat_batches(list(pieces))
-                tile = _Tile(residents, method)
-                yield from tile.link(residents, among_residents=True)
+        kinds = groupby(runs, lambda rows: rows["visiting"][0])
+        residents = pa.concat_batches(list(next(kinds)[1]))
+        yield residents, (rows for _, pieces in kinds for rows in pieces)
+
+
+def _candidate_places(method: Pigeonhole, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Range-join the codes in each tile, and keep the residents and visitors that may have a link there."""
+    for residents, visitors in _residents_and_visitors(batches):
+        dimensions = residents["dimensions"][0].as_py()
+        blocks = _blocks(dimensions, method)
+        block, budget = blocks[residents["block"][0].as_py()]
+        code, budgets = BlockCode(dimensions, block), (budget, sum(share for _, share in blocks))
+        outlines, wanted = code.decode(residents["code"]), np.zeros(residents.num_rows, bool)
+        for first, probes in _probes(residents):
+            probe, resident = code.possible_pairs(code.decode(probes["code"]), outlines, *budgets)
+            wanted[resident[resident != first + probe]] = True
+        for _, probes in chain.from_iterable(map(_probes, visitors)):
+            probe, resident = code.possible_pairs(code.decode(probes["code"]), outlines, *budgets)
+            wanted[resident] = True
+            yield probes.drop_columns(["dimensions", "code"]).take(probe[run_starts(probe)]).columns
+        yield residents.drop_columns(["dimensions", "code"]).filter(wanted).columns
+
+
+def _join_tiles(method: Pigeonhole, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Rows of a point, one that links reach from it, and a number of its links."""
+    for residents, visitors in _residents_and_visitors(batches):
+        tile = _Tile(residents, method)
+        yield from tile.link(residents, among_residents=True)
+        for rows in visitors:
+            yield from tile.link(rows, among_residents=False)
         yield tile.resident_links()
 
 
+def _probes(rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Slices that are small enough to compare with a whole tile, each with the number of its first row."""
+    return ((first, rows.slice(first, _PROBES_AT_ONCE)) for first in range(0, rows.num_rows, _PROBES_AT_ONCE))
+
+
 class _Tile:
     """The points that live in a tile, with the links they have gathered."""
 
-    _PROBES_AT_ONCE = 128
-
     def __init__(self, rows: pa.RecordBatch, method: Pigeonhole):
         self._method = method
         self._nodes, self._copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
@@ -179,8 +229,7 @@ class _Tile:
         self._links, self._roots = np.zeros(rows.num_rows, np.int64), np.arange(rows.num_rows)
 
     def link(self, rows: pa.RecordBatch, among_residents: bool) -> Iterator[Columns]:
-        for first in range(0, rows.num_rows, self._PROBES_AT_ONCE):
-            probes = rows.slice(first, self._PROBES_AT_ONCE)
+        for first, probes in _probes(rows):
             probe, resident = self._verified_pairs(probes, first + probes.num_rows if among_residents else None)
             if among_residents:
                 probe, resident = probe[resident < first + probe], resident[resident < first + probe]
@@ -209,10 +258,7 @@ class _Tile:
 
 
 def _in_range(left: np.ndarray, right: np.ndarray, block: slice, budget: float) -> np.ndarray:
-    left, right = left[:, block], right[:, block]
-    products = left @ right.T
-    products -= (right**2).sum(axis=1) / 2
-    return products >= ((left**2).sum(axis=1, keepdims=True) - budget) / 2
+    return within(left[:, block], right[:, block], budget)
 
 
 def _blocks(dimensions: int, method: Pigeonhole) -> list[tuple[slice, float]]:
