@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,9 @@ from lakeferry.scaling import collect_metadata, empty_frame
 from lakeferry.sources import filesystem
 from lakeferry.sources.csv_files import csv_schema, read_csv, write_csv
 
+# So many appended folders of one tier are folded into one of the next, so a row is rewritten only a few times.
+FOLDERS_PER_TIER = 16
+
 
 @dataclass(frozen=True)
 class Version:
@@ -34,6 +37,8 @@ class Version:
     batch_id: int | None
     # The folders of each partition value; an unpartitioned table has the one value "".
     folders: dict[str, list[str]]
+    # For each folder of appended rows, how often they have been folded.
+    tiers: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -48,6 +53,7 @@ class VersionedTable:
     root: str
     partition_by: str | None = None
     file_format: str = "parquet"
+    folders_per_tier: int = FOLDERS_PER_TIER
 
     def current(self) -> Version | None:
         names = filesystem.child_names(f"{self.root}/_versions")
@@ -56,6 +62,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current() is not None
 
+    def partitions(self) -> set[str]:
+        version = self.current()
+        return set(version.folders) if version else set()
+
     def holds_batch(self, batch_id: int | None) -> bool:
         version = self.current() if batch_id is not None else None
         return version is not None and version.batch_id is not None and batch_id <= version.batch_id
@@ -65,29 +75,24 @@ class VersionedTable:
         version = self.current()
         if version is None:
             raise FileNotFoundError(f"no table at {self.root}")
-        schema = StructType.fromJson(version.schema)
         chosen = version.folders if partitions is None else set(partitions) & set(version.folders)
-        paths = [f"{self.root}/{folder}" for value in sorted(chosen) for folder in version.folders[value]]
-        if not paths:
-            return empty_frame(self.spark, schema)
-        if self.file_format == "csv":
-            return read_csv(self.spark, paths, schema, self._keys, basePath=self.root)
-        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
-        return rows.select(*map(identifier, schema.names))
+        return self._read(version, [folder for value in sorted(chosen) for folder in version.folders[value]])
 
     def read_or(self, initial: DataFrame) -> DataFrame:
         """The current version, or ``initial`` while there is none."""
         return self.read() if self.exists() else initial
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._change(rows, lambda value: True, batch_id)
+        """Add rows. Earlier appends are folded now and then, so the folders grow only with their logarithm."""
+        self._fold()
+        self._change(rows, lambda value: True, batch_id, foldable=True)
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Let ``rows`` take the place of the whole table."""
         self._change(rows, lambda value: False, batch_id)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None) -> None:
-        """Let ``rows``, which must all lie in these partitions, take their place."""
+        """Let ``rows``, which must all lie in these partitions or in new ones, take their place."""
         self._change(rows, lambda value: value not in partitions, batch_id)
 
     def merge(
@@ -117,23 +122,61 @@ class VersionedTable:
     def _keys(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
-    def _change(self, rows: DataFrame, keeps: Callable[[str], bool], batch_id: int | None) -> None:
+    def _read(self, version: Version, folders: list[str]) -> DataFrame:
+        schema, paths = StructType.fromJson(version.schema), [f"{self.root}/{folder}" for folder in folders]
+        if not paths:
+            return empty_frame(self.spark, schema)
+        if self.file_format == "csv":
+            return read_csv(self.spark, paths, schema, self._keys, basePath=self.root)
+        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+        return rows.select(*map(identifier, schema.names))
+
+    def _change(
+        self, rows: DataFrame, keeps: Callable[[str], bool], batch_id: int | None, foldable: bool = False
+    ) -> None:
         if self.holds_batch(batch_id):
             return
         before = self.current() or Version(0, {}, None, {})
-        folders = {value: names for value, names in before.folders.items() if keeps(value)}
-        for value, folder in self._write(rows, f"write_id=v{before.number + 1}-{uuid.uuid4().hex[:8]}").items():
+        folders, tiers = {value: names for value, names in before.folders.items() if keeps(value)}, dict(before.tiers)
+        for value, folder in self._write(rows, before.number + 1).items():
             folders[value] = [*folders.get(value, []), folder]
+            if foldable:
+                tiers[folder] = 0
 
         schema = csv_schema(rows.schema) if self.file_format == "csv" else rows.schema.toNullable()
         newest_batch = before.batch_id if batch_id is None else batch_id
-        after = Version(before.number + 1, schema.jsonValue(), newest_batch, folders)
+        self._commit(Version(before.number + 1, schema.jsonValue(), newest_batch, folders, tiers))
+
+    def _fold(self) -> None:
+        """Rewrite each full tier as one folder, in versions of their own that hold the same rows."""
+        while (before := self.current()) and (due := self._full_tiers(before)):
+            rows = self._read(before, [folder for names in due.values() for folder in names])
+            folders = before.folders | {value: before.folders[value][: -len(names)] for value, names in due.items()}
+            tiers = dict(before.tiers)
+            for value, folder in self._write(rows, before.number + 1).items():
+                folders[value], tiers[folder] = [*folders[value], folder], tiers[due[value][0]] + 1
+            self._commit(replace(before, number=before.number + 1, folders=folders, tiers=tiers))
+
+    def _full_tiers(self, version: Version) -> dict[str, list[str]]:
+        """Each partition's newest folders, where they fill a tier."""
+
+        def fill_a_tier(folders: list[str]) -> bool:
+            tiers = [version.tiers[folder] for folder in folders if folder in version.tiers]
+            return len(tiers) == self.folders_per_tier > 1 and len(set(tiers)) == 1
+
+        newest = {value: folders[-self.folders_per_tier :] for value, folders in version.folders.items()}
+        return {value: folders for value, folders in newest.items() if fill_a_tier(folders)}
+
+    def _commit(self, after: Version) -> None:
+        used = {folder for folders in after.folders.values() for folder in folders}
+        after = replace(after, tiers={folder: tier for folder, tier in after.tiers.items() if folder in used})
         version_file = f"{self.root}/_versions/{after.number:012d}.json"
         if filesystem.exists(version_file):
             raise RuntimeError(f"another job changed {self.root} in the meantime")
         filesystem.write_json(version_file, asdict(after))
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, version_number: int) -> dict[str, str]:
+        folder = f"write_id=v{version_number}-{uuid.uuid4().hex[:8]}"
         location = f"{self.root}/{folder}"
         if self.file_format == "csv":
             write_csv(rows, location, self._keys)

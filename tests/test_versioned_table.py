@@ -45,3 +45,19 @@ def test_a_table_without_rows_keeps_its_schema(spark, tmp_path):
         table.read()
     table.merge(spark.createDataFrame([], SCHEMA), DataFrame.distinct)
     assert table.read().columns == ["part", "id", "note"] and table.read().isEmpty()
+
+
+@pytest.mark.parametrize("partition_by, file_format", [(None, "parquet"), ("part", "csv")])
+def test_appends_are_folded_without_rewriting_the_base(spark, tmp_path, partition_by, file_format):
+    table = VersionedTable(spark, str(tmp_path), partition_by, file_format, folders_per_tier=2)
+    rows = [("a/*:", -1, "base")]
+    table.overwrite(spark.createDataFrame(rows, SCHEMA))
+    base = set(table.read().inputFiles())
+    for batch_id in range(5):
+        batch = [("a/*:", batch_id, ""), (None, batch_id, None)]
+        table.append(spark.createDataFrame(batch, SCHEMA), batch_id)
+        table.append(spark.createDataFrame(batch, SCHEMA), batch_id)
+        rows += batch
+    assert_same_rows(table.read(), rows)
+    assert max(map(len, table.current().folders.values())) == 3
+    assert base < set(table.read().inputFiles())
