@@ -19,8 +19,9 @@ from lakeferry.operators.copy_plan import SUCCESSFUL
 from lakeferry.operators.copying import Copier
 from lakeferry.operators.merging import with_merge_action
 from lakeferry.operators.mirror import MIRROR_PREFIX, outdated_objects
+from lakeferry.operators.ordering import keep_last
 from lakeferry.plans.transfer import copy_listed
-from lakeferry.scaling import empty_frame
+from lakeferry.scaling import empty_frame, materialize
 from lakeferry.sources.versioned_table import VersionedTable
 
 LISTING_SCHEMA = """
@@ -30,27 +31,39 @@ LISTING_SCHEMA = """
 
 @dataclass(frozen=True)
 class StoredListing:
-    """A listing kept in ``folder``. Until it first changes it is ``initial``, or empty."""
+    """A listing kept in ``folder``. Until it first changes it is ``initial``, or empty.
+
+    Changes are appended as numbered layers. Only when those hold ``fold_share`` of the stored rows does the
+    next change rewrite the listing, so a small publication doesn't pay for a large store.
+    """
 
     spark: SparkSession
     folder: str
     initial: DataFrame | None = None
+    fold_share: float = 0.1
 
     def read(self) -> DataFrame:
         nothing = empty_frame(self.spark, StructType.fromDDL(LISTING_SCHEMA))
         initial = nothing if self.initial is None else nothing.unionByName(self.initial, allowMissingColumns=True)
-        return VersionedTable(self.spark, self.folder).read_or(initial)
+        stored = self._table.read_or(initial)
+        if "layer" not in stored.columns:
+            return stored
+        changes = stored.where("layer IS NOT NULL")
+        unchanged = stored.where("layer IS NULL").join(changes.select("path"), "path", "left_anti")
+        return unchanged.unionByName(keep_last(changes, ["path"], ["layer"])).drop("layer")
 
     def record(self, updates: DataFrame, only_newer: bool = False) -> None:
         """Insert or replace rows by path. Columns that the updates lack become null."""
         listed = self.read()
-        details = F.struct(*listed.drop("path").columns)
-        updates = listed.limit(0).unionByName(updates, allowMissingColumns=True)
-        old, new = listed.select("path", details.alias("old")), updates.select("path", details.alias("new"))
-        both = old.join(new, "path", "full")
-        stays = F.isnull("new") | (F.lit(only_newer) & (F.col("new.modified_at") <= F.col("old.modified_at")))
-        merged = both.select("path", F.when(stays, F.col("old")).otherwise(F.col("new")).alias("row"))
-        VersionedTable(self.spark, self.folder).overwrite(merged.select("path", "row.*"))
+        updates = listed.limit(0).unionByName(updates, allowMissingColumns=True).select(listed.columns)
+        if only_newer:
+            known = listed.selectExpr("path AS known_path", "modified_at AS known_at")
+            updates = updates.join(known, F.expr("path = known_path AND modified_at <= known_at"), "left_anti")
+        if self._takes_another_layer():
+            self._table.append(updates.withColumn("layer", F.lit(self._table.current().number).cast("bigint")))
+        else:
+            updates, _ = materialize(updates)
+            self._table.overwrite(listed.join(updates.select("path"), "path", "left_anti").unionByName(updates))
 
     def record_copies(self, report: DataFrame, started_at: Column) -> None:
         """Record the successful copies of a report from `copy_listed`.
@@ -68,6 +81,19 @@ class StoredListing:
             )
         )
 
+    @property
+    def _table(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.folder)
+
+    def _takes_another_layer(self) -> bool:
+        if not self._table.exists():
+            return False
+        stored = self._table.read()
+        if "layer" not in stored.columns:
+            return True
+        layered, rows = stored.agg(F.count("layer"), F.count("*")).first()
+        return layered < self.fold_share * rows
+
 
 def merge_copy_log(listing: StoredListing, log: DataFrame) -> DataFrame:
     """Merge logged copies that are newer than what is listed; returns the listing with each row's ``action``."""
