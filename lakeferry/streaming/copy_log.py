@@ -21,14 +21,14 @@ from lakeferry.streaming.base import StreamJob, drop_redeliveries
 
 
 class HourlyMetrics(StreamJob):
-    """Keeps copies, bytes and the slowest time per hour and status."""
+    """Keeps copies, bytes and the slowest time per hour and status. A batch rewrites only the months it touches."""
 
     input_schema = LOG_SCHEMA
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.metrics = self.table("metrics")
+        self.metrics = self.table("metrics", partition_by="month")
 
     def with_state(self, stream: DataFrame) -> DataFrame:
         hour_start = hour_of(F.col("started_at")).alias("hour_start")
@@ -41,8 +41,12 @@ class HourlyMetrics(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        changes = batch.withColumn("month", month_of(F.col("hour_start")))
         # An hour's count only grows, so the row with the most copies is the newest.
-        self.metrics.merge(batch, lambda hours: keep_last(hours, ["hour_start", "status"], ["copies"]), batch_id)
+        self.metrics.merge(changes, lambda hours: keep_last(hours, ["hour_start", "status"], ["copies"]), batch_id)
+
+    def hours(self) -> DataFrame:
+        return self.metrics.read().drop("month")
 
 
 class FailureBursts(StreamJob):
@@ -51,6 +55,7 @@ class FailureBursts(StreamJob):
     Time is cut into slots as long as the gap, so all failures of a slot belong to one burst. Bursts are
     therefore merged from slots, of which even the busiest bucket has only as many as the calendar.
     Runs are counted again only for bursts that a batch changes, from the months that those span.
+    Bursts are stored by the month in which they end; months that a batch can't reach aren't rewritten.
     """
 
     input_schema = LOG_SCHEMA
@@ -59,7 +64,7 @@ class FailureBursts(StreamJob):
         super().__init__(spark, folder)
         self.gap = gap_seconds * MICROS_PER_SECOND
         self.slot_runs = self.table("slot_runs", partition_by="month")
-        self.series = self.table("bursts")
+        self.series = self.table("bursts", partition_by="month")
 
     def with_state(self, stream: DataFrame) -> DataFrame:
         failures = stream.where(failed()).select("copy_id", "run_id", "started_at", source_bucket())
@@ -78,8 +83,11 @@ class FailureBursts(StreamJob):
             F.lit(None).cast("bigint").alias("run_count"),
         )
         spans, changed = by_slot.drop("slot"), F.isnull("run_count")
+        months = self._months_in_reach(batch)
+        if months:
+            spans = spans.unionByName(self.series.read(months).drop("month"))
         merged, reach = materialize(
-            self._join_spans(self.series.read_or(spans.limit(0)).unionByName(spans)),
+            self._join_spans(spans),
             first=F.min(F.when(changed, month_of(F.col("first_failed_at")))),
             last=F.max(F.when(changed, month_of(F.col("last_failed_at")))),
         )
@@ -92,10 +100,17 @@ class FailureBursts(StreamJob):
             .groupBy(*merged.drop("run_count").columns)
             .agg(F.count_distinct("run_id").alias("run_count"))
         )
-        self.series.overwrite(merged.where(~changed).unionByName(recounted), batch_id)
+        bursts = merged.where(~changed).unionByName(recounted).withColumn("month", month_of(F.col("last_failed_at")))
+        self.series.replace_partitions(bursts, months, batch_id)
 
     def bursts(self, min_failures: int = 3) -> DataFrame:
-        return self.series.read().where(F.col("failures") >= min_failures)
+        return self.series.read().where(F.col("failures") >= min_failures).drop("month")
+
+    def _months_in_reach(self, failures: DataFrame) -> set[str]:
+        """The stored months in which a burst may end that one of these failures joins."""
+        gap = F.make_dt_interval(secs=F.lit(self.gap // MICROS_PER_SECOND))
+        (first,) = failures.agg(month_of(F.min("started_at") - gap)).first()
+        return {month for month in self.series.partitions() if first is not None and month >= first}
 
     def _slot(self, moment: str) -> Column:
         micros = epoch_micros(F.col(moment))

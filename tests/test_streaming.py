@@ -133,7 +133,7 @@ def test_hourly_metrics(spark, folder, feed):
     job = feed(
         HourlyMetrics(spark, folder), [first, copy(2, at(60))], [first, copy(3, at(0), execution_time=float("inf"))]
     )
-    assert_same_rows(job.metrics.read(), [(at(0), "COPY_FAILED", 2, 4, 2.0), (at(60), "COPY_FAILED", 1, 0, None)])
+    assert_same_rows(job.hours(), [(at(0), "COPY_FAILED", 2, 4, 2.0), (at(60), "COPY_FAILED", 1, 0, None)])
 
 
 def test_a_late_failure_joins_two_bursts(spark, folder, feed):
@@ -150,3 +150,20 @@ def test_a_late_failure_joins_two_bursts(spark, folder, feed):
         job.bursts(), [("b", at(0), at(20), 3, 2), ("b", month_end[0]["started_at"], month_end[2]["started_at"], 3, 3)]
     )
     assert job.bursts(min_failures=1).count() == 3
+
+
+def test_months_out_of_a_batchs_reach_are_not_rewritten(spark, folder):
+    def apply(job, batch_id, rows):
+        job.apply(job.with_state(spark.createDataFrame(rows, job.input_schema)), batch_id)
+
+    december, month_end = datetime(2023, 12, 5), datetime(2024, 1, 31, 23, 55)
+    metrics, bursts = HourlyMetrics(spark, folder), FailureBursts(spark, folder)
+    for job, table in [(metrics, metrics.metrics), (bursts, bursts.series)]:
+        apply(job, 0, [copy(1, december), copy(2, month_end)])
+        before = table.read({"2023-12"}).inputFiles()
+        apply(job, 1, [copy(3, month_end + timedelta(minutes=10), run_id=2)])
+        assert table.read({"2023-12"}).inputFiles() == before != []
+    assert metrics.hours().count() == 3
+    assert_same_rows(
+        bursts.bursts(1), [("b", december, december, 1, 1), ("b", month_end, month_end + timedelta(minutes=10), 2, 2)]
+    )
