@@ -7,6 +7,8 @@ import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import suppress
 from functools import lru_cache
 
 from pyarrow import fs
@@ -57,6 +59,20 @@ def exists(location: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
+def children(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """Everything directly in a folder. A mounted folder is streamed; Arrow lists any other in one piece."""
+    if type(system) is not fs.LocalFileSystem or not os.path.isdir(folder):
+        yield from system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            # A link may lead nowhere, and a file may go while its folder is listed.
+            with suppress(FileNotFoundError):
+                status, kind = entry.stat(), fs.FileType.File if entry.is_file() else fs.FileType.Unknown
+                kind = fs.FileType.Directory if entry.is_dir() else kind
+                yield fs.FileInfo(entry.path, kind, mtime_ns=status.st_mtime_ns, size=status.st_size)
+
+
 def child_names(folder: str) -> list[str]:
     """The visible files and folders directly in a folder, sorted; none if it doesn't exist."""
     system, path = resolve(folder)

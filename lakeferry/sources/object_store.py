@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,6 +34,7 @@ BLOCK_BYTES = 8 * MIB
 ENTRIES_OF_FIRST_WALK = 6_000
 ENTRIES_PER_WALK = 100_000
 ENTRIES_PER_FOLDER = 10
+ENTRIES_PER_PAGE = 2_000
 
 _LOOKUP_RETRY_SECONDS = 0.5
 
@@ -105,8 +107,8 @@ class ObjectStore:
         """``path``, ``size`` and ``modified_at`` of all objects under a folder, empty and hidden ones too.
 
         ``file`` is the name under the root by which an object is stored. Tasks walk the tree and hand
-        back folders that they don't get to, so a large tree fans out over the cluster and its listing
-        is never held in one place.
+        back folders that they don't get to, so a large tree fans out over the cluster. Entries leave
+        a task in pages; see `filesystem.children` for how one folder is read.
         """
         ship_package(spark)
         start = self.resolve(self.folder_uri(folder.rstrip("/")))[1].rstrip("/")
@@ -186,19 +188,28 @@ class ObjectStore:
         return system, base
 
     def _walk(self, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = (folder for batch in batches for folder in batch["path"].to_pylist())
+        for page in batched((row for start in starts for row in self._entries(start, budget)), ENTRIES_PER_PAGE):
+            yield pa.RecordBatch.from_pylist(list(page), _LISTING)
+
+    def _entries(self, start: str, budget: int) -> Iterator[dict]:
+        """The files that a walk from one folder reaches within its budget, and the paths of the folders it leaves."""
         system, base = self.resolve(self.root)
-        for start in (folder for batch in batches for folder in batch["path"].to_pylist()):
-            waiting, rows, visited = deque([start]), [], 0
-            while waiting and visited * ENTRIES_PER_FOLDER + len(rows) < budget:
-                visited += 1
-                for entry in system.get_file_info(fs.FileSelector(waiting.popleft(), allow_not_found=True)):
-                    if entry.is_file and not (self.escape_keys and file_names.is_key_note(entry.path)):
-                        name = entry.path.removeprefix(base).lstrip("/")
-                        path = _key_of(system, entry.path, name) if self.escape_keys else name
-                        rows.append(dict(zip(_LISTING.names, (path, entry.size, (entry.mtime_ns or 0) // 1000, name))))
-                    elif entry.type == fs.FileType.Directory and not STAGING_NAME.fullmatch(entry.base_name):
+        waiting = deque([start])
+        while waiting and budget > 0:
+            budget -= ENTRIES_PER_FOLDER
+            for entry in filesystem.children(system, waiting.popleft()):
+                if entry.is_file and not (self.escape_keys and file_names.is_key_note(entry.path)):
+                    budget -= 1
+                    name = entry.path.removeprefix(base).lstrip("/")
+                    path = _key_of(system, entry.path, name) if self.escape_keys else name
+                    yield dict(zip(_LISTING.names, (path, entry.size, (entry.mtime_ns or 0) // 1000, name)))
+                elif entry.type == fs.FileType.Directory and not STAGING_NAME.fullmatch(entry.base_name):
+                    if len(waiting) * ENTRIES_PER_FOLDER < budget:
                         waiting.append(entry.path)
-            yield pa.RecordBatch.from_pylist(rows + [{"path": folder} for folder in waiting], _LISTING)
+                    else:
+                        yield {"path": entry.path}
+        yield from ({"path": folder} for folder in waiting)
 
     def _put(self, staging: Staging, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,10 +1,13 @@
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from lakeferry.functions.arithmetic import epoch_micros
 from lakeferry.sources import filesystem
 from lakeferry.sources.file_names import decode_path, encode_path
-from lakeferry.sources.object_store import ENTRIES_OF_FIRST_WALK, ENTRIES_PER_FOLDER, ObjectStore
+from lakeferry.sources.object_store import ENTRIES_OF_FIRST_WALK, ENTRIES_PER_FOLDER, ENTRIES_PER_PAGE, ObjectStore
 from tests.support import models
 from tests.support.awkward_dataset import KEYS
 from tests.support.compare import assert_same_rows
@@ -55,6 +58,21 @@ def test_listing_of_a_tree_too_large_for_one_task(spark, tmp_path):
     assert ObjectStore(str(tmp_path)).listing(spark, "absent").isEmpty()
 
 
+def test_a_wide_folder_is_listed_in_pages_with_what_a_lookup_would_tell(spark, tmp_path):
+    names = [f"{number}.csv" for number in range(ENTRIES_OF_FIRST_WALK + 10)] + ["inner/file"]
+    (tmp_path / "inner").mkdir()
+    for name in names:
+        (tmp_path / name).write_text(name)
+    (tmp_path / "broken").symlink_to(tmp_path / "absent")
+    store = ObjectStore(str(tmp_path))
+    assert_same_rows(
+        store.listing(spark).select("path", "size", epoch_micros(F.col("modified_at"))),
+        [(name, len(name), store.info(name).mtime_ns // 1000) for name in names],
+    )
+    pages = store._walk(ENTRIES_OF_FIRST_WALK, [pa.record_batch({"path": [str(tmp_path)]})])
+    assert max(page.num_rows for page in pages) == ENTRIES_PER_PAGE
+
+
 def test_stat_finds_only_files_under_the_root(spark, tmp_path):
     (tmp_path / "store/b/folder").mkdir(parents=True)
     (tmp_path / "store/b/key").write_text("abc")
