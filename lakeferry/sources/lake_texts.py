@@ -28,10 +28,19 @@ def read_texts(lake: ObjectStore, files: DataFrame, piece_bytes: int = BLOCK_BYT
     ones. The pieces of large files are dealt out again, so that many tasks parse one file.
     """
     spark = files.sparkSession
-    ship_package(spark)
     is_large = F.col("size") > piece_bytes
     files, measured = materialize(files, bytes=F.sum("size"), large=F.count_if(is_large))
     tasks = task_count(spark, measured["rows"], measured["bytes"])
+    small = with_pieces(lake, files.where(~is_large).repartition(tasks), piece_bytes)
+    if not measured["large"]:
+        return small
+    large = with_pieces(lake, files.where(is_large).repartition(tasks), piece_bytes)
+    return small.union(large.repartition(max(tasks, shuffle_width(spark)), "path", "records_before"))
+
+
+def with_pieces(lake: ObjectStore, files: DataFrame, piece_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """`read_texts` in the tasks that hold the files' rows, which also works on a stream."""
+    ship_package(files.sparkSession)
     schema = StructType(list(files.schema)).add("content", "string").add("records_before", "long")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,11 +56,7 @@ def read_texts(lake: ObjectStore, files: DataFrame, piece_bytes: int = BLOCK_BYT
             if found:
                 yield _with_texts(batch, found)
 
-    small = files.where(~is_large).repartition(tasks).mapInArrow(read, schema)
-    if not measured["large"]:
-        return small
-    large = files.where(is_large).repartition(tasks).mapInArrow(read, schema)
-    return small.union(large.repartition(max(tasks, shuffle_width(spark)), "path", "records_before"))
+    return files.mapInArrow(read, schema)
 
 
 def cut_into_pieces(blocks: Iterable[bytes]) -> Iterator[tuple[str, int]]:

@@ -15,24 +15,35 @@ from lakeferry.operators.records import data_files
 from lakeferry.operators.schemas import profile_files, starts_file
 from lakeferry.scaling import materialize
 from lakeferry.sources.lake_tables import BINARY_FILE_SCHEMA
-from lakeferry.sources.object_store import ObjectStore
+from lakeferry.sources.lake_texts import with_pieces
+from lakeferry.sources.object_store import BLOCK_BYTES, ObjectStore
 from lakeferry.streaming.base import StreamJob
 
 FILE_SCHEMA = "path string, modified_at timestamp_ntz, content string"
 
 
-def landing_files(spark: SparkSession, lake_root: str, layout: LakeLayout, files_per_batch: int = 10_000) -> DataFrame:
-    """The files that land under the layout's root as a stream for the jobs here. Each is read whole, and once."""
+def landing_files(
+    spark: SparkSession,
+    lake_root: str,
+    layout: LakeLayout,
+    files_per_batch: int = 10_000,
+    piece_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The data files that land under the layout's root as a stream for the jobs here.
+
+    Each arrives once and is read as a crawl reads it: decompressed, and in pieces of whole records.
+    """
     lake = ObjectStore(lake_root)
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     # By default Spark ignores files that are a week older than the newest it has seen.
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     root = f"^[^:]+:/*{re.escape(lake.root.split(':', 1)[-1].strip('/'))}/?"
-    return reader.load(lake.folder_uri(layout.root), **options).select(
+    landed = reader.load(lake.folder_uri(layout.root), **options).select(
         F.regexp_replace("path", root, "").alias("path"),
         F.expr("timestamp_ntz '1970-01-01' + (modificationTime - timestamp_micros(0))").alias("modified_at"),
-        F.col("content").cast("string"),
+        F.col("length").alias("size"),
     )
+    return with_pieces(lake, landed.where(layout.holds_data()), piece_bytes)
 
 
 class CustomerIngest(StreamJob):
