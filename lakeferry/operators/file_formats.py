@@ -29,6 +29,16 @@ _CONTROL_CHARACTER = r"[\x00-\x08\x0E-\x19\x1C-\x1F]"
 _COLUMN_NAME = r"\A *[a-z_][a-z0-9_]* *\z"
 
 
+def binary_format(text: Column) -> Column:
+    """The format in `SIGNATURES` of a file that was decoded as UTF-8 with replacement; null for real text.
+
+    A header such as ``ORCID`` also starts with a signature, so the file must hold zero and undecodable bytes too.
+    """
+    named = [F.when(text.startswith(start.decode(errors="replace")), name) for name, start in SIGNATURES.items()]
+    undecodable = text.contains("\0") & text.contains("\N{REPLACEMENT CHARACTER}")
+    return F.when(F.coalesce(*named).isNotNull() & undecodable, F.coalesce(*named))
+
+
 def classify_files(objects: DataFrame) -> DataFrame:
     """The ``format`` of each object's whole ``content``, and for delimited text how to read it.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.lake_paths import LakeLayout
+from lakeferry.operators.file_formats import binary_format
 from lakeferry.operators.records import data_files
 from lakeferry.operators.schemas import profile_files, starts_file, table_schemas
 from lakeferry.operators.sql import record_count
@@ -46,6 +47,9 @@ def crawl_files(
 
     The findings are kept in the database's folder, so crawling again reads only new and changed files
     and ends with the same catalog as a first crawl would. A database takes the crawls of one root.
+
+    A Parquet file or one in another binary format stops the crawl, which names it, before the catalog
+    changes. `feed_crawl.crawl_feeds` takes folders of mixed formats and delimiters.
     """
     create_database(spark, database)
     stored = stored_findings(spark, database)
@@ -109,4 +113,7 @@ def _update_findings(stored: VersionedTable, lake: ObjectStore, files: DataFrame
 
 
 def _profile(lake: ObjectStore, files: DataFrame) -> DataFrame:
-    return profile_files(read_texts(lake, files))
+    found = F.when(starts_file(), binary_format(F.col("content")))
+    refusal = F.raise_error(F.format_string("%s is %s, not CSV: move it, or crawl its folder as a feed", "path", found))
+    content = F.when(found.isNull(), F.col("content")).otherwise(refusal)
+    return profile_files(read_texts(lake, files).withColumn("content", content))

@@ -4,9 +4,12 @@ import io
 import random
 from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from lakeferry.functions.lake_paths import LakeLayout
 from lakeferry.operators import records, schemas
@@ -269,3 +272,12 @@ def test_the_null_partition_of_an_extract_survives_crawl_and_compaction(spark, l
 def test_a_table_level_above_the_root_is_refused():
     with pytest.raises(ValueError):
         LakeLayout("a/b/c", table_level=2)
+
+
+def test_a_binary_file_is_refused_by_name_and_leaves_the_catalog_alone(spark, tmp_path, lake, database):
+    add_files(tmp_path, {"raw/authors/a.csv": "ORCID,name\n1,José\n".encode("latin-1")})
+    view = crawl_files(spark, lake, LAYOUT, database).tables["authors"]
+    pq.write_table(pa.table({"orcid": range(300)}), tmp_path / "lake/raw/authors/b.csv")
+    with pytest.raises(PySparkException, match="raw/authors/b.csv is parquet"):
+        crawl_files(spark, lake, LAYOUT, database)
+    assert spark.table(view).columns == ["orcid", "name"]
