@@ -177,11 +177,12 @@ def _cells_in_range(points: np.ndarray, spread: float, halvings: int, budget: fl
 
 
 def _residents_and_visitors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator]]:
-    """For each tile, all its residents and the batches of its visitors, which only stream past."""
+    """For each tile that has any, all its residents and the batches of its visitors, which only stream past."""
     for _, runs in groupby(_runs(batches, "tile", "visiting"), lambda rows: rows["tile"][0]):
-        kinds = groupby(runs, lambda rows: rows["visiting"][0])
-        residents = pa.concat_batches(list(next(kinds)[1]))
-        yield residents, (rows for _, pieces in kinds for rows in pieces)
+        kinds = groupby(runs, lambda rows: rows["visiting"][0].as_py())
+        only_visitors, residents = next(kinds)
+        if not only_visitors:
+            yield pa.concat_batches(list(residents)), (rows for _, visitors in kinds for rows in visitors)
 
 
 def _candidate_places(method: Pigeonhole, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

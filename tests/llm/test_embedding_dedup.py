@@ -38,5 +38,12 @@ def test_links_equal_those_from_comparing_all_pairs_with_few_or_many_cells(spark
     assert_same_rows(near_duplicate_vectors(with_clashing_columns(untidy), method), brute_force(rows))
 
 
+def test_parts_of_a_crowded_cell_that_get_no_resident_add_no_links(spark):
+    crowd = 1 + np.random.default_rng(6).normal(scale=0.002, size=(80, 4))
+    rows = [(vec_id, 0, vector) for vec_id, vector in enumerate(crowd.tolist())]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), Pigeonhole(block_dimensions=1, cell_vectors=1))
+    assert_same_rows(found, brute_force(rows))
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
