@@ -28,20 +28,18 @@ _WRITE_OPTIONS = {
     "maxRecordsPerFile": str(ROWS_PER_FILE),
 }
 _NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
+_WRITTEN_AS_TEXT = (*_NESTED_TYPES, T.BinaryType, T.NullType)
 
-# In a table of one column a null would be an empty line, which readers skip. Only there it is
-# written as \N, and text that looks like that gets one more backslash.
+# In a table of one column a null would be an empty line, which readers skip. So it is written as "", which a
+# crawl takes for null too. Only among texts is that taken: there null is \N, and text that looks like that
+# gets one more backslash.
 _LONE_NULL = "\\N"
 
 
 def csv_schema(schema: T.StructType) -> T.StructType:
     """The schema with which written files read back: nested values are JSON text and binary is hex."""
-    as_text = (*_NESTED_TYPES, T.BinaryType, T.NullType)
     return T.StructType(
-        [
-            T.StructField(field.name, T.StringType() if isinstance(field.dataType, as_text) else field.dataType)
-            for field in schema
-        ]
+        [T.StructField(field.name, T.StringType() if _is_text(field) else field.dataType) for field in schema]
     )
 
 
@@ -53,7 +51,7 @@ def write_csv(frame: DataFrame, folder: str, partition_keys: Sequence[str] = ())
     rows = frame.select(*map(_as_csv_value, frame.schema))
     if lone := _lone_column(frame.schema, partition_keys):
         escaped = F.regexp_replace(F.col(identifier(lone.name)).cast("string"), r"\A\\+N\z", r"\\$0")
-        rows = rows.withColumn(lone.name, F.coalesce(escaped, F.lit(_LONE_NULL)))
+        rows = rows.withColumn(lone.name, F.coalesce(escaped, F.lit(_LONE_NULL if _is_text(lone) else "")))
     if partition_keys:
         keys = {key: F.col(identifier(key)) for key in partition_keys}
         rows = rows.withColumns({key: stored_partition(value) for key, value in keys.items()})
@@ -81,6 +79,7 @@ def read_csv(
     rows = reader.schema(stored).csv(folders)
     if lone:
         text = F.nullif(F.col(identifier(lone.name)), F.lit(_LONE_NULL))
+        text = text if _is_text(lone) else F.nullif(text, F.lit(""))
         rows = rows.withColumn(lone.name, F.regexp_replace(text, r"\A\\(\\+N)\z", "$1").cast(lone.dataType))
     return rows.select(*map(identifier, schema.names))
 
@@ -97,6 +96,10 @@ def _as_csv_value(field: T.StructField) -> Column:
     return value
 
 
+def _is_text(field: T.StructField) -> bool:
+    return isinstance(field.dataType, (T.StringType, *_WRITTEN_AS_TEXT))
+
+
 def _lone_column(schema: T.StructType, partition_keys: Sequence[str]) -> T.StructField | None:
     stored = [field for field in schema if field.name not in partition_keys]
     return stored[0] if len(stored) == 1 else None

@@ -281,3 +281,11 @@ def test_a_binary_file_is_refused_by_name_and_leaves_the_catalog_alone(spark, tm
     with pytest.raises(PySparkException, match="raw/authors/b.csv is parquet"):
         crawl_files(spark, lake, LAYOUT, database)
     assert spark.table(view).columns == ["orcid", "name"]
+
+
+def test_nulls_and_type_of_a_one_column_extract_survive_a_crawl(spark, tmp_path, lake, database):
+    ids = spark.createDataFrame([(1,), (None,), (3,)], "id int")
+    write_csv(ids, str(tmp_path / "lake/raw/ids"))
+    crawled = spark.table(crawl_files(spark, lake, LAYOUT, database).tables["ids"])
+    assert crawled.dtypes == ids.dtypes
+    assert_same_rows(crawled, ids)
