@@ -6,6 +6,7 @@ import re
 import uuid
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -29,14 +30,12 @@ _STANDARD_SQL = {
     "spark.sql.runSQLOnFiles": "false",
 }
 
-_TEXT = r"(?:'[^']*+')++"
-_COMMENT = r"--[^\n]*+|/\*.*?\*/"
-_GAP = rf"(?:\s|{_COMMENT})*+"
-# The other branches skip literals, quoted names and comments, in which the word LIKE means nothing.
-_LIKE_WITHOUT_ESCAPE = re.compile(
-    rf"""(?P<like>\bI?LIKE{_GAP}{_TEXT}(?:{_GAP}\|\|{_GAP}{_TEXT})*+(?!{_GAP}ESCAPE\b))|{_TEXT}|"[^"]*"|{_COMMENT}""",
-    re.IGNORECASE | re.DOTALL,
-)
+# Comments, literals and quoted names are single tokens, since the word LIKE means nothing inside them.
+_TOKEN = re.compile(r"""(?P<comment>--[^\n]*|/\*.*?\*/)|(?:'[^']*')+|(?:"[^"]*")+|(?:`[^`]*`)+|\w+|\|\||::|\S""", re.S)
+_NESTING = {"(": 1, "[": 1, "CASE": 1, ")": -1, "]": -1, "END": -1}
+_CONNECTING = {"||", ".", "::"}
+# After these tokens, LIKE is a name and not the operator.
+_BEFORE_NAME = {"SELECT", "DISTINCT", "AS", "WHERE", "AND", "OR", "BY", ".", ",", "("}
 
 
 @dataclass(frozen=True)
@@ -111,11 +110,24 @@ def results_as_text(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
 
 def _with_plain_backslashes(sql: str) -> str:
     """In standard SQL a backslash escapes nothing: not in a literal, nor in a LIKE pattern without ESCAPE."""
-
-    def doubled_in_pattern(found: re.Match) -> str:
-        return found[0].replace("\\", "\\\\") if found["like"] else found[0]
-
-    return _LIKE_WITHOUT_ESCAPE.sub(doubled_in_pattern, sql).replace("\\", "\\\\")
+    tokens = [token for token in _TOKEN.finditer(sql) if not token["comment"]]
+    words, insertions = [token[0].upper() for token in tokens], []
+    for at, (before, word) in enumerate(pairwise(words), 1):
+        if word in ("LIKE", "ILIKE") and before not in _BEFORE_NAME and (length := _pattern_length(words[at + 1 :])):
+            insertions += [(tokens[at].end(), " replace("), (tokens[at + length].end(), r", '\', '\\')")]
+    for place, text in sorted(insertions, reverse=True):
+        sql = sql[:place] + text + sql[place:]
+    return sql.replace("\\", "\\\\")
+
+
+def _pattern_length(words: list[str]) -> int:
+    """How many of the tokens after LIKE are its pattern; 0 if it has an ESCAPE or is Spark's list of patterns."""
+    depth = 0
+    for length, (word, following) in enumerate(pairwise([*words, ""]), 1):
+        depth += _NESTING.get(word, 0)
+        if depth == 0 and word not in _CONNECTING and following not in {*_CONNECTING, "(", "["}:
+            return 0 if following == "ESCAPE" or words[0] in ("ALL", "ANY", "SOME") else length
+    return 0
 
 
 def _result_folder(query: SavedQuery, output_folder: str) -> str:

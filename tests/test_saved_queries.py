@@ -79,6 +79,20 @@ def test_a_backslash_in_a_pattern_is_plain_unless_it_is_named_as_escape(spark, d
     assert_same_rows(result.read(), duckdb.sql(sql).fetchall())
 
 
+def test_a_backslash_is_plain_in_patterns_that_come_from_data(spark, database, tmp_path):
+    sql = r"""SELECT path, path LIKE rule AS a, path NOT ILIKE upper(t."rule") || '%' AS b, path LIKE (rule) AS c,
+        path LIKE CASE WHEN rule LIKE rule THEN rule END AS d, (path LIKE -- the same )
+        coalesce(rule, ')')) AS e, path LIKE rule || 'x' ESCAPE '\' AS f, 1 AS like
+        FROM (VALUES ('c:\tmp', 'c:\%'), ('c:%x', 'c:\%'), ('a\\b', 'a\\b'), ('\N', NULL)) AS t(path, rule)"""
+    result = run_named_query(spark, SavedQuery("rules", database, sql), str(tmp_path))
+    assert_same_rows(result.read(), duckdb.sql(sql).fetchall())
+
+
+def test_sparks_own_forms_of_like_still_run(spark, database, tmp_path):
+    sql = "SELECT like('ab', 'a%') AS a, 'ab' LIKE ANY ('x%', '%b') AS b"
+    assert_same_rows(run_named_query(spark, SavedQuery("forms", database, sql), str(tmp_path)).read(), [(True, True)])
+
+
 def test_sql_over_a_cached_frame_leaves_it_cached(spark):
     frame = spark.range(7).cache()
     assert sql_transform(spark, "SELECT * FROM numbers", {"numbers": frame}).count() == 7
