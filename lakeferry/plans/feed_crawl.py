@@ -7,6 +7,7 @@ files changed are read again, and a filter on a partition key prunes folders.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections import defaultdict
 from dataclasses import dataclass
@@ -126,11 +127,11 @@ def _register(spark: SparkSession, database: str, table: LakeTable, partitions:
     comment = catalog.state_comment(table, partitions)
     if catalog.has_comment(spark, view, comment):
         return view
-    catalog.unregister(spark, records)
-    spark.sql(f"""
-        CREATE TABLE {records} ({_RECORDS}, folder string) USING parquet PARTITIONED BY (folder)
-        LOCATION {literal(f"{catalog.database_folder(spark, database)}/feeds.records")}""")
-    catalog.add_folders(spark, records, {row.folder: row.location for row in partitions if row.location})
+    # A partition is named after its stored records too, so that a folder gets a new one when it is read again.
+    stored = [row for row in partitions if row.location]
+    locations = {f"{row.folder}/{hashlib.md5(row.location.encode()).hexdigest()}": row.location for row in stored}
+    root = f"{catalog.database_folder(spark, database)}/feeds.records"
+    catalog.register_folders(spark, records, _RECORDS, "parquet", root, locations)
 
     texts = [f"{cell_named(literal(column))}.value" for column in table.columns]
     values = [f"try_cast({text} AS {spark_type(kind)})" for text, kind in zip(texts, table.columns.values())]

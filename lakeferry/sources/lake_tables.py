@@ -159,14 +159,8 @@ class Registrar:
 
     def _external(self, name: str, schema: str, reader: str, table: LakeTable, directories: Mapping[str, str]) -> str:
         external, location = catalog.qualified(self.database, name), self.lake.folder_uri(table.folder)
-        comment = catalog.state_comment(location, schema, reader)
-        if not catalog.has_comment(self.spark, external, comment):
-            catalog.unregister(self.spark, external)
-            self.spark.sql(f"""
-                CREATE TABLE {external} ({schema}, folder string) USING {reader}
-                PARTITIONED BY (folder) LOCATION {literal(location)} COMMENT '{comment}'""")
         locations = {folder: posixpath.join(self.lake.root, directory) for folder, directory in directories.items()}
-        catalog.add_folders(self.spark, external, locations)
+        catalog.register_folders(self.spark, external, schema, reader, location, locations)
         return external
 
 

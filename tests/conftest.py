@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import hypothesis
@@ -66,3 +67,17 @@ def settings(spark):
 def many_partitions(settings):
     """Keeps small shuffles apart and joins unbroadcast, as they would be on large data."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def partition_changes(spark, monkeypatch):
+    """Collects each ``ADD`` or ``DROP`` that the catalog is asked for, with the partition's folder."""
+    changes, run = [], spark.sql
+
+    def watched(statement: str, *arguments, **named):
+        if action := re.match(r"ALTER TABLE \S+ (ADD|DROP)", statement):
+            changes.extend((action[1], folder) for folder in re.findall(r"folder = '(.*?)'", statement))
+        return run(statement, *arguments, **named)
+
+    monkeypatch.setattr(spark, "sql", watched)
+    return changes

@@ -222,6 +222,17 @@ def test_crawling_again_reads_only_new_files_and_ends_like_a_first_crawl(spark,
     assert sorted(unchanged.findings.inputFiles()) == sorted(crawl.findings.inputFiles())
 
 
+def test_crawling_again_touches_only_new_and_emptied_partitions(spark, lake, database, tmp_path, partition_changes):
+    add_files(tmp_path, {"raw/orders/day=1/a.csv": "id\n1\n", "raw/orders/day=2/a.csv": "id\n2\n"})
+    crawl_files(spark, lake, LAYOUT, database)
+    partition_changes.clear()
+    add_files(tmp_path, {"raw/orders/day=2/a.csv": "", "raw/orders/day=3/a.csv": "id\n3\n"})
+    originals = files_under(tmp_path / "lake")
+    assert_same_rows(spark.table(crawl_files(spark, lake, LAYOUT, database).tables["orders"]), [(1, "1"), (3, "3")])
+    assert partition_changes == [("DROP", "raw/orders/day=2"), ("ADD", "raw/orders/day=3")]
+    assert files_under(tmp_path / "lake") == originals
+
+
 def test_a_rewritten_file_no_longer_widens_its_column(spark, lake, database, tmp_path):
     for content, data_type in (("id\nx\n", "string"), ("id\n12\n", "int")):
         add_files(tmp_path, {"raw/orders/a.csv": content})

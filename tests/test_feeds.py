@@ -51,7 +51,7 @@ def lake(tmp_path):
     return ObjectStore(str(tmp_path / "lake"))
 
 
-def test_a_feed_of_mixed_formats_becomes_one_table(spark, lake, tmp_path):
+def test_a_feed_of_mixed_formats_becomes_one_table(spark, lake, tmp_path, partition_changes):
     database, layout = scratch_database(spark), LakeLayout("in", table_level=2)
     crawl = crawl_feeds(spark, lake, layout, database)
     assert_same_rows(crawl.refused(), [(f"in/feed/{name}", kind) for name, kind in REFUSED.items()])
@@ -64,7 +64,9 @@ def test_a_feed_of_mixed_formats_becomes_one_table(spark, lake, tmp_path):
 
     unchanged = spark.table(f"{database}.feed").where("m = '1'").selectExpr("input_file_name()").distinct().collect()
     (tmp_path / "lake/in/feed/m=2/more.tsv").write_text("rate\tok\n2.5\tTRUE\n")
+    partition_changes.clear()
     crawl_feeds(spark, lake, layout, database)
+    assert [(action, name.split("/")[2]) for action, name in partition_changes] == [("DROP", "m=2"), ("ADD", "m=2")]
     feed = spark.table(f"{database}.feed")
     assert_same_rows(feed.where("rate > 0").select("rate", "ok", "m"), [(1.0, None, "2"), (2.5, True, "2")])
     assert_same_rows(feed.where("m = '1'").selectExpr("input_file_name()").distinct(), unchanged)
