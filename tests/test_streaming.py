@@ -167,3 +167,12 @@ def test_months_out_of_a_batchs_reach_are_not_rewritten(spark, folder):
     assert_same_rows(
         bursts.bursts(1), [("b", december, december, 1, 1), ("b", month_end, month_end + timedelta(minutes=10), 2, 2)]
     )
+
+
+def test_seen_ids_are_kept_on_disk_and_checkpointed_as_changes(spark, folder, tmp_path):
+    job, inbox = RequestIntake(spark, folder), str(tmp_path / "inbox")
+    spark.createDataFrame([request(1, "one")], StructType.fromDDL(job.input_schema)).write.parquet(inbox)
+    query = job.watch(inbox, state_partitions=1)
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert list(tmp_path.glob("job/checkpoint/state/**/*.changelog"))
