@@ -3,6 +3,9 @@
 Texts become templates in which typed placeholders stand for those slots. Windows of the documents'
 templates are hash-joined with the items' windows. Windows that line up are a match if the document
 fills the slots consistently, as a re-parameterised question does and a chance resemblance doesn't.
+
+Documents that hold the same known windows in the same arrangement have the same matches, so one of them
+is judged for all. A stock phrase of many items and many documents then isn't joined into all their pairs.
 """
 
 from __future__ import annotations
@@ -10,18 +13,19 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.llm.arrays import hash_windows, scramble
 from lakeferry.llm.batches import Columns, map_batches, text_slices
 from lakeferry.llm.characters import Kind, Tokens, tokenize
 from lakeferry.llm.rows import texts_by_id
-from lakeferry.scaling import lookup_side, measured_lookup_side
+from lakeferry.scaling import join_lookup, lookup_side, materialize, measured_lookup_side, splittable
 
 # English words that stand for a number, and for a unit where they follow one.
 NUMBER_WORDS = """
@@ -79,11 +83,11 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, method: Templ
     appears with other slot values. See `benchmark_matches` for the rules.
     """
     texts = texts_by_id(documents)
-    matches = _matches(texts, benchmark, method).groupBy("doc_id")
-    totals = matches.agg(
+    suspects, matches = _search(texts, benchmark, method)
+    totals = matches.groupBy("judged_id").agg(
         F.count("*").alias("n_items"), F.sum("n_tokens").alias("n_tokens"), F.max("reparameterised").alias("changed")
     )
-    marked = texts.select("doc_id").join(lookup_side(totals), "doc_id", "left")
+    marked = texts.select("doc_id").join(lookup_side(suspects.join(splittable(totals), "judged_id")), "doc_id", "left")
     return marked.select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
@@ -105,22 +109,45 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, method: Templa
     other columns are ignored, and without documents or items there are no matches.
     """
     items = benchmark.groupBy(_item_key().alias("item")).agg(F.min("item_id").alias("item_id"))
-    matches = _matches(texts_by_id(documents), benchmark, method).join(lookup_side(items), "item")
-    return matches.select("doc_id", "item_id", "n_tokens", "reparameterised")
+    suspects, matches = _search(texts_by_id(documents), benchmark, method)
+    named = splittable(matches.join(lookup_side(items), "item"))
+    return suspects.join(named, "judged_id").select("doc_id", "item_id", "n_tokens", "reparameterised")
 
 
 def _item_key() -> Column:
     return F.xxhash64(F.col("text").cast("string"))
 
 
-def _matches(texts: DataFrame, benchmark: DataFrame, method: Templates) -> DataFrame:
+def _search(texts: DataFrame, benchmark: DataFrame, method: Templates) -> tuple[DataFrame, DataFrame]:
+    """The `_suspects`, and the `_matches` of the judged ones.
+
+    Windows take far more room than their text, so those of the judged documents are made again, not stored.
+    """
     items = benchmark.select(_item_key().alias("id"), F.col("text").cast("string")).distinct()
     known, measured = measured_lookup_side(_item_windows(items, method), widths=F.collect_set(F.size("slots")))
-    found = _document_windows(texts.withColumnRenamed("doc_id", "id"), method, measured["widths"], _screen(known))
-
+    screen = texts.sparkSession.sparkContext.broadcast(_screen(known))
+    windows_of = partial(_document_windows, method=method, widths=measured["widths"], screen=screen)
+    texts = texts.withColumnRenamed("doc_id", "id")
+    suspects, _ = materialize(_suspects(windows_of(texts).join(known, "key", "left_semi")))
+    judged = join_lookup(texts, suspects.where("doc_id = judged_id").selectExpr("doc_id AS id"), "id", "left_semi")
+    return suspects, _matches(windows_of(judged), known, method)
+
+
+def _suspects(held: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with known windows, and the smallest ``judged_id`` whose windows have the same 128-bit digest."""
+    halves = {f"half{seed}": F.xxhash64(F.lit(seed), "view", "key", "fillers") for seed in range(2)}
+    offset = F.col("position") - F.min("position").over(Window.partitionBy("id"))
+    placed = held.withColumns(halves).select("id", *halves, offset.alias("offset"))
+    digests = placed.groupBy("id").agg(*[F.bit_xor(F.xxhash64(half, "offset")).alias(half) for half in halves])
+    judged = digests.groupBy(*halves).agg(F.min("id").alias("judged_id"))
+    return digests.join(splittable(judged), list(halves)).selectExpr("id AS doc_id", "judged_id")
+
+
+def _matches(found: DataFrame, known: DataFrame, method: Templates) -> DataFrame:
+    """Which ``judged_id`` holds which ``item``, from the documents' windows and the items'."""
     hits = found.alias("doc").join(known.alias("item"), "key")
     hits = hits.selectExpr(
-        "doc.id AS doc_id",
+        "doc.id AS judged_id",
         "item.id AS item",
         "item_tokens",
         "struct(doc.view AS doc_view, item.view AS item_view, doc.position - item.position AS shift) AS alignment",
@@ -129,11 +156,11 @@ def _matches(texts: DataFrame, benchmark: DataFrame, method: Templates) -> DataF
             transform(item.slots, (slot, i) -> struct(slot, item.fillers[i] AS was, doc.fillers[i] AS now)),
             filled -> filled.slot > 0) AS filled""",
     )
-    alignments = hits.groupBy("doc_id", "item", "item_tokens", "alignment").agg(_union("covered"), _union("filled"))
+    alignments = hits.groupBy("judged_id", "item", "item_tokens", "alignment").agg(_union("covered"), _union("filled"))
     changed = F.exists("filled", lambda filled: filled["was"] != filled["now"])
     matches = (
         alignments.where(_consistent(F.col("filled")))
-        .groupBy("doc_id", "item", "item_tokens")
+        .groupBy("judged_id", "item", "item_tokens")
         .agg(F.size(_union("covered")).alias("n_tokens"), F.max(changed).alias("reparameterised"))
     )
     enough = F.least(F.lit(method.covered_tokens), F.col("item_tokens") * method.covered_share)
@@ -177,9 +204,8 @@ def _item_windows(items: DataFrame, method: Templates) -> DataFrame:
     return map_batches(items, windows, f"{_WINDOWS}, item_tokens int")
 
 
-def _document_windows(texts: DataFrame, method: Templates, widths: Sequence[int], screen: np.ndarray) -> DataFrame:
+def _document_windows(texts: DataFrame, method: Templates, widths: Sequence[int], screen: Broadcast) -> DataFrame:
     """The windows of the documents that pass the screen."""
-    shared = texts.sparkSession.sparkContext.broadcast(screen)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in text_slices(batches):
@@ -187,7 +213,7 @@ def _document_windows(texts: DataFrame, method: Templates, widths: Sequence[int]
                 for width in widths:
                     keys = template.keys(width)
                     bits = keys & (_SCREEN_BITS - 1)
-                    yield template.windows(keys, (shared.value.take(bits >> 6) >> (bits & 63)) & 1, width)[0]
+                    yield template.windows(keys, (screen.value.take(bits >> 6) >> (bits & 63)) & 1, width)[0]
 
     return map_batches(texts, windows, _WINDOWS)
 

@@ -1,5 +1,6 @@
 import random
 
+from lakeferry.llm import decontamination
 from lakeferry.llm.decontamination import benchmark_matches, mark_contamination
 from tests.llm.support import documents, prose, untidy_documents, with_clashing_columns
 from tests.support.compare import assert_same_rows
@@ -57,6 +58,23 @@ def test_inconsistent_slots_and_fragments_are_clean(spark):
     assert_same_rows(marked, [*[(doc_id, False, 0, 0, False) for doc_id in range(1, 9)], (9, True, 1, 22, False)])
 
 
+def test_a_stock_phrase_of_many_items_and_documents_is_judged_once(spark, monkeypatch, many_partitions):
+    rng, phrase = random.Random(3), "which of the following is the best answer to this"
+    items = [(number, f"{phrase} {prose(rng, 20)}") for number in range(50)]
+    held = [phrase] * 300 + [items[7][1]] * 200 + [items[8][1], f"{items[7][1]} {items[8][1]}"]
+    texts = [f"{prose(rng, rng.randint(1, 30), 'qrstuvwx')} {text} {prose(rng, 5, 'qrstuvwx')}" for text in held]
+    judged, matches = [], decontamination._matches
+
+    def watched(found, *arguments):
+        judged.extend(row.id for row in found.select("id").distinct().collect())
+        return matches(found, *arguments)
+
+    monkeypatch.setattr(decontamination, "_matches", watched)
+    marked = mark_contamination(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert_same_rows(marked.select("doc_id", "n_items"), list(enumerate([0] * 300 + [1] * 201 + [2])))
+    assert sorted(judged) == [0, 300, 500, 501]
+
+
 def test_empty_tables(spark):
     assert mark_contamination(documents(spark, {}), benchmark(spark)).collect() == []
     assert not mark_contamination(documents(spark, {1: QUESTION}), benchmark(spark, [])).first().contaminated
