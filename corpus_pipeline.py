@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.llm.curriculum import mix_documents
-from lakeferry.llm.decontamination import benchmark_matches
+from lakeferry.llm.decontamination import mark_contamination
 from lakeferry.llm.language_id import LanguageModel
 from lakeferry.llm.minhash import near_duplicate_groups
 from lakeferry.llm.queries import SHARDS, TRAINING_MIX
@@ -49,7 +49,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows without an id go, and of rows that repeat an id one stays.
     """
     docs = one_row_per_id(docs)
-    return _without(docs, benchmark_matches(docs, load_table(spark, sf_dir, "benchmark")))
+    return _without(docs, mark_contamination(docs, load_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
