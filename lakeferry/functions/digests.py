@@ -110,29 +110,44 @@ class _PartwiseDigest(ABC):
         """Add the open part to the total."""
 
 
-class MultipartEtag(_PartwiseDigest):
-    """The MD5 of a stream's part MD5s, then ``-`` and the number of parts."""
+class PartMd5s(_PartwiseDigest):
+    """Hands the MD5s of a stream's parts to ``receive``, in order and back to back."""
 
-    def __init__(self, part_size: int) -> None:
+    def __init__(self, part_size: int, receive: Callable[[bytes], None]) -> None:
         super().__init__(part_size)
-        self._total, self._part, self._parts = hashlib.md5(), hashlib.md5(), 0
+        self._receive, self._part = receive, hashlib.md5()
 
-    def finish(self) -> str:
+    def close(self) -> None:
+        """End the last part, which may be short."""
         self._end_part()
-        return f"{self._total.hexdigest()}-{self._parts}"
 
     def _add_parts(self, data: memoryview) -> None:
         for digest in _part_md5s(data, self.part_size):
-            self._total.update(digest)
-        self._parts += len(data) // self.part_size
+            self._receive(digest)
 
     def _extend_part(self, data: memoryview) -> None:
         self._part.update(data)
 
     def _close_part(self) -> None:
-        self._total.update(self._part.digest())
+        self._receive(self._part.digest())
         self._part = hashlib.md5()
-        self._parts += 1
+
+
+class MultipartEtag(PartMd5s):
+    """The MD5 of a stream's part MD5s, then ``-`` and the number of parts."""
+
+    def __init__(self, part_size: int) -> None:
+        super().__init__(part_size, self.add_md5s)
+        self._total, self._parts = hashlib.md5(), 0
+
+    def add_md5s(self, md5s: bytes) -> None:
+        """Take in whole parts by their MD5s."""
+        self._total.update(md5s)
+        self._parts += len(md5s) // self._total.digest_size
+
+    def finish(self) -> str:
+        self.close()
+        return f"{self._total.hexdigest()}-{self._parts}"
 
 
 class MultipartChecksum(_PartwiseDigest):

@@ -13,8 +13,9 @@ from itertools import batched
 import pyarrow as pa
 
 from lakeferry.functions.crc32c import crc32c
-from lakeferry.functions.digests import MultipartChecksum, MultipartEtag
+from lakeferry.functions.digests import MultipartChecksum, MultipartEtag, PartMd5s
 from lakeferry.functions.payloads import KEY_ENCRYPTION
+from lakeferry.operators.copy_plan import MAX_PARTS
 from lakeferry.sources.object_store import BLOCK_BYTES, ObjectStore
 from lakeferry.sources.staging import Staging
 
@@ -108,8 +109,12 @@ class CopyTasks:
         encryption: str,
         kms_key_arn: str | None,
     ) -> dict:
-        """Stage one worker's run of consecutive parts, each read as its own byte range."""
-        parts = MultipartChecksum(chunk_size)
+        """Stage one worker's run of consecutive parts, each read as its own byte range.
+
+        The receipt has the parts' MD5s, unless the object has so many parts that they wouldn't fit a row.
+        """
+        md5s, with_md5s = bytearray(), size <= MAX_PARTS * chunk_size
+        parts, hashed = MultipartChecksum(chunk_size), PartMd5s(chunk_size, md5s.extend)
         ranges = (piece for part in _ranges(start, end, chunk_size) for piece in _ranges(*part, BLOCK_BYTES))
         with closing(SourceReader(self.source, source_path, self.retry_delay)) as reader:
             if reader.size() != size:
@@ -121,7 +126,10 @@ class CopyTasks:
                     stream.write(block)
                     if checksum:
                         parts.update(block)
-        return {"upload": upload, "crc32c": parts.end_segment()}
+                    if with_md5s:
+                        hashed.update(block)
+        hashed.close()
+        return {"upload": upload, "crc32c": parts.end_segment(), "md5s": bytes(md5s) if with_md5s else None}
 
     @reported
     @_rewritten_on_failure
@@ -142,8 +150,13 @@ class CopyTasks:
         # Checking the finished upload against what was read from the source covers both writes.
         md5, etag, parts = hashlib.md5(), MultipartEtag(chunk_size), MultipartChecksum(chunk_size)
         for segment in segments:
+            digests = [md5, parts] if checksum else [md5]
+            if segment["md5s"] is None:
+                digests.append(etag)
+            else:
+                etag.add_md5s(segment["md5s"])
             for block in self._stored_blocks(upload, segment["start"], segment["end"]):
-                for digest in (md5, etag, parts) if checksum else (md5, etag):
+                for digest in digests:
                     digest.update(block)
             _require(parts.end_segment() == segment["crc32c"], "a written part doesn't match its checksum")
         return {

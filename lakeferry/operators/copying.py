@@ -65,14 +65,15 @@ def copy_multipart(copies: DataFrame, tasks: CopyTasks, partitions: int) -> Data
     segments = with_task_results(
         runs.repartition(partitions),
         ["name", "source_path", "size", "start", "end", "chunk_size", *_UPLOAD_OPTIONS],
-        f"upload string, crc32c bigint, {_OUTCOME}",
+        f"upload string, crc32c bigint, md5s binary, {_OUTCOME}",
         tasks.upload_segment,
     )
+    segment = F.struct("start", "end", "upload", "crc32c", "md5s", "err_message")
     objects = (
         segments.repartition(partitions, *copies.columns)
         .groupBy(*copies.columns)
         .agg(
-            F.sort_array(F.collect_list(F.struct("start", "end", "upload", "crc32c", "err_message"))).alias("segments"),
+            F.sort_array(F.collect_list(segment)).alias("segments"),
             F.max("execution_time").alias("slowest_worker"),
         )
     )

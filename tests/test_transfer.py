@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from lakeferry.operators import copying
+from lakeferry.operators.copy_plan import MAX_PARTS
 from lakeferry.operators.copy_tasks import ENCRYPTION_HEADER, KEY_HEADER
 from lakeferry.operators.copying import Copier
 from lakeferry.operators.manifest import REQUEST_SCHEMA, as_requests
@@ -122,6 +123,12 @@ def test_parts_are_ranged_reads_shared_among_at_most_max_workers(serve, files):
     assert result.execution_time > 0
 
 
+def test_etags_are_right_on_both_sides_of_the_part_count_that_workers_hash(serve):
+    for number, chunk_size in enumerate([len(LARGE) // MAX_PARTS, len(LARGE) // MAX_PARTS + 1], 1):
+        result = serve({number: [("large", "large")]}, chunk_size=chunk_size, max_workers=3)[-1]
+        assert (result.parts > MAX_PARTS) == (number == 1) and result.etag == models.etag(LARGE, chunk_size)
+
+
 def test_entries_that_ask_for_the_same_copy_share_one_upload(serve, files, tmp_path):
     report = serve({1: [("one", "hot")] * 300, 2: [("two", "hot")], 3: [("one", "hot")] * 300})
     assert [row.object_size for row in report] == [1] * 300 + [2] + [1] * 300
