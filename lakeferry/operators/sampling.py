@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.arithmetic import ceil_div
 from lakeferry.functions.sql_text import identifier
-from lakeferry.scaling import explode_count, join_null_safe
+from lakeferry.scaling import explode_count, join_null_safe, lookup_side
 
 _MIN_BAND_BITS = 8
 _ROWS_PER_BAND = 2_000_000
@@ -37,6 +37,7 @@ def stratified_sample(table: DataFrame, stratum: str, one_in: int, seed: int) ->
     places = ceil_div(F.sum("count").over(whole), one_in) - taken_before
     bands = tickets.groupBy(stratum, "_band").count().select(stratum, "_band", places.alias("_places"))
 
-    contenders = join_null_safe(tickets, bands.where("_places > 0"), [stratum, "_band"])
+    # A join that turns into a broadcast only after the tickets are shuffled may leave all of them to one task.
+    contenders = join_null_safe(tickets, lookup_side(bands.where("_places > 0")), [stratum, "_band"])
     rank = F.row_number().over(Window.partitionBy(stratum, "_band").orderBy("_ticket", *columns))
     return contenders.withColumn("_rank", rank).where("_rank <= _places").select(*columns)

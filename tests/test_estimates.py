@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from lakeferry.operators import sampling
 from lakeferry.operators.batching import pack_batches
 from lakeferry.operators.copy_log import hot_sources
 from lakeferry.operators.inventory import size_quantiles
@@ -81,6 +82,23 @@ def test_repeated_rows_are_drawn_independently_however_the_table_is_split(spark)
     assert Counter(stratified_sample(table, "stratum", 100, seed=2).collect()) != Counter(drawn)
 
 
+def test_no_task_is_left_with_most_candidates_of_a_sample(spark, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    # As on a large table, no estimate tells in advance that a side is small.
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "99k"})
+    joins, join = [], sampling.join_null_safe
+
+    def watched(*arguments):
+        joins.append(join(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(sampling, "join_null_safe", watched)
+    table = spark.range(40_000).selectExpr("id % 30 AS stratum", "id % 39990 AS value")
+    stratified_sample(table, "stratum", 100, seed=1)
+    shares = Counter(row.task for row in joins[0].withColumn("task", F.spark_partition_id()).collect())
+    assert max(shares.values()) < shares.total() / 2
+
+
 def batch_count_and_lower_bound(rows):
     members = defaultdict(list)
     for row in rows:
