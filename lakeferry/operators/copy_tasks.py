@@ -17,6 +17,7 @@ from lakeferry.functions.digests import MultipartChecksum, MultipartEtag, PartMd
 from lakeferry.functions.payloads import KEY_ENCRYPTION
 from lakeferry.operators.copy_plan import MAX_PARTS
 from lakeferry.sources.object_store import BLOCK_BYTES, ObjectStore
+from lakeferry.sources.readable import Opener, OpenObject
 from lakeferry.sources.staging import Staging
 
 # The headers with which an upload asks for server-side encryption.
@@ -68,17 +69,17 @@ def _rewritten_on_failure(step: Callable[..., dict]) -> Callable[..., dict]:
 class CopyTasks:
     """The steps of a copy. Each takes the columns of one row and returns those of its receipt."""
 
-    source: ObjectStore
+    open_source: Opener
     target: ObjectStore
     staging: Staging
     retry_delay: float
 
     @reported
     @_rewritten_on_failure
-    def upload_whole(self, source_path: str, checksum: bool, encryption: str, kms_key_arn: str | None) -> dict:
+    def upload_whole(self, address: str | None, checksum: bool, encryption: str, kms_key_arn: str | None) -> dict:
         """Stage all that the source holds, whatever size it is listed with."""
         md5, crc = hashlib.md5(), 0 if checksum else None
-        with closing(SourceReader(self.source, source_path, self.retry_delay)) as reader:
+        with closing(SourceReader(self.open_source, address, self.retry_delay)) as reader:
             ranges = _ranges(0, reader.size(), BLOCK_BYTES)
             upload, stream = self.staging.create(_upload_headers(encryption, kms_key_arn))
             with stream:
@@ -100,7 +101,7 @@ class CopyTasks:
     def upload_segment(
         self,
         name: str,
-        source_path: str,
+        address: str | None,
         size: int,
         start: int,
         end: int,
@@ -116,7 +117,7 @@ class CopyTasks:
         md5s, with_md5s = bytearray(), size <= MAX_PARTS * chunk_size
         parts, hashed = MultipartChecksum(chunk_size), PartMd5s(chunk_size, md5s.extend)
         ranges = (piece for part in _ranges(start, end, chunk_size) for piece in _ranges(*part, BLOCK_BYTES))
-        with closing(SourceReader(self.source, source_path, self.retry_delay)) as reader:
+        with closing(SourceReader(self.open_source, address, self.retry_delay)) as reader:
             if reader.size() != size:
                 raise SourceError(f"the source is listed with {size} bytes but holds {reader.size()}")
             upload, stream = self.staging.create_part(name, start, _upload_headers(encryption, kms_key_arn))
@@ -198,9 +199,9 @@ class CopyTasks:
 class SourceReader:
     """Reads byte ranges of one object. A failed read is tried once more on a new stream."""
 
-    def __init__(self, store: ObjectStore, path: str, retry_delay: float) -> None:
-        self._store, self._path, self._retry_delay = store, path, retry_delay
-        self._stream: pa.NativeFile | None = None
+    def __init__(self, open_source: Opener, address: str | None, retry_delay: float) -> None:
+        self._open, self._address, self._retry_delay = open_source, address, retry_delay
+        self._stream: OpenObject | None = None
 
     def size(self) -> int:
         return self._with_retry(lambda stream: stream.size())
@@ -222,13 +223,13 @@ class SourceReader:
     def _with_retry(self, action: Callable):
         try:
             if self._stream is None:
-                self._stream = self._store.open(self._path)
+                self._stream = self._open(self._address)
             return action(self._stream)
         except OSError as error:
             # Waiting helps with a busy or unreachable store, not with one that answered "no such object".
             time.sleep(0 if isinstance(error, FileNotFoundError) else self._retry_delay)
         try:
-            self._stream = self._store.open(self._path)
+            self._stream = self._open(self._address)
             return action(self._stream)
         except OSError as error:
             raise SourceError(error) from error

@@ -50,7 +50,7 @@ _RECEIPT = f"""
 
 def copy_whole(copies: DataFrame, tasks: CopyTasks, partitions: int) -> DataFrame:
     """Stage each object in one piece."""
-    inputs = ["source_path", *_UPLOAD_OPTIONS]
+    inputs = ["address", *_UPLOAD_OPTIONS]
     return with_task_results(copies.repartition(partitions), inputs, _RECEIPT, tasks.upload_whole)
 
 
@@ -64,7 +64,7 @@ def copy_multipart(copies: DataFrame, tasks: CopyTasks, partitions: int) -> Data
     )
     segments = with_task_results(
         runs.repartition(partitions),
-        ["name", "source_path", "size", "start", "end", "chunk_size", *_UPLOAD_OPTIONS],
+        ["name", "address", "size", "start", "end", "chunk_size", *_UPLOAD_OPTIONS],
         f"upload string, crc32c bigint, md5s binary, {_OUTCOME}",
         tasks.upload_segment,
     )
@@ -122,9 +122,10 @@ class Copier:
                 entries = plan.where(f"pmod(xxhash64({together}), {wave_count}) = {wave}")
                 entries = entries.withColumn("work", F.expr(_WORK))
                 with self.target.staging(plan.sparkSession) as staging:
-                    tasks = CopyTasks(source, self.target, staging, self.retry_delay)
+                    tasks = CopyTasks(source.open, self.target, staging, self.retry_delay)
                     copies = _distinct_copies(entries, order)
-                    uploads = _upload(copies, _committed_before(copies, journalled, tasks, order), tasks, partitions)
+                    committed = _committed_before(copies, journalled, tasks, order)
+                    uploads = _upload(source.with_address(copies), committed, tasks, partitions)
                     receipts = _commit(uploads, tasks, max(partitions.values()), order, held, journal)
                 results = _results(entries, receipts)
                 record(results, wave)
@@ -181,7 +182,7 @@ def _upload(copies: DataFrame, committed: DataFrame | None, tasks: CopyTasks, pa
         _STRATEGIES[strategy](copies.where(F.col("strategy") == strategy), tasks, count)
         for strategy, count in partitions.items()
     ]
-    return reduce(DataFrame.unionByName, uploads)
+    return reduce(DataFrame.unionByName, uploads).drop("address")
 
 
 def _commit(

@@ -21,6 +21,7 @@ from lakeferry.plans.listing import StoredListing
 from lakeferry.scaling import materialize, task_count, with_task_results
 from lakeferry.sources.object_store import ObjectStore
 from lakeferry.sources.packed_objects import PackedObjects
+from lakeferry.sources.readable import Opener
 from lakeferry.sources.upload_api import UploadClient, upload_checksum
 
 _HEAD = "confirmed struct<size: bigint, etag: string, encryption: string, kms_key_arn: string>, err_message string"
@@ -59,7 +60,8 @@ def rotate_mirror_key(
     with source.for_reading(copies.selectExpr("source_path AS path")) as readable:
         volume = min(measured["bytes"] or 0, measured["rows"] * readable.max_object_bytes)
         tasks = task_count(listing.spark, measured["rows"] + int(volume // MIN_PART_SIZE), volume)
-        outcomes = _copy(copies, _Uploads(readable, connect, key, retry_delay), tasks)
+        uploads = _Uploads(readable.open, connect, key, retry_delay)
+        outcomes = _copy(readable.with_address(copies).drop("source_path"), uploads, tasks)
 
     results = plan.join(outcomes, "path", "left")
     chunk_size = F.when(F.col("size") > F.col("part_size"), F.col("part_size")).alias("chunk_size")
@@ -99,18 +101,18 @@ def _copy(copies: DataFrame, uploads: _Uploads, tasks: int) -> DataFrame:
 class _Uploads:
     """What a task does to one object or part."""
 
-    source: ObjectStore
+    open_source: Opener
     connect: Callable[[], UploadClient]
     key: str
     retry_delay: float
 
     @reported
-    def begin(self, path: str, source_path: str, size: int, part_size: int) -> dict:
+    def begin(self, path: str, address: str | None, size: int, part_size: int) -> dict:
         """Upload a small object, or open the upload of a large one. An earlier attempt's work isn't repeated."""
         with suppress(OSError):
             return self._confirmation(path, retries=0)
         encrypted = {"ServerSideEncryption": KEY_ENCRYPTION, "SSEKMSKeyId": self.key, "ChecksumAlgorithm": "CRC32C"}
-        with closing(SourceReader(self.source, source_path, self.retry_delay)) as reader:
+        with closing(SourceReader(self.open_source, address, self.retry_delay)) as reader:
             if size <= part_size:
                 content = reader.read((0, reader.size()))
                 self._call("put_object", path, Body=content, ChecksumCRC32C=upload_checksum(content), **encrypted)
@@ -120,8 +122,8 @@ class _Uploads:
         return {"upload_id": self._call("create_multipart_upload", path, **encrypted)["UploadId"]}
 
     @reported
-    def send_part(self, path: str, source_path: str, size: int, part_size: int, upload_id: str, number: int) -> dict:
-        with closing(SourceReader(self.source, source_path, self.retry_delay)) as reader:
+    def send_part(self, path: str, address: str | None, size: int, part_size: int, upload_id: str, number: int) -> dict:
+        with closing(SourceReader(self.open_source, address, self.retry_delay)) as reader:
             content = reader.read(((number - 1) * part_size, min(number * part_size, size)))
         part = {"UploadId": upload_id, "PartNumber": number, "ChecksumCRC32C": upload_checksum(content)}
         answer = self._call("upload_part", path, Body=content, **part)

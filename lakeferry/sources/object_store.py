@@ -25,6 +25,7 @@ from lakeferry.functions.arithmetic import MIB
 from lakeferry.scaling import materialize, spread, task_count, with_task_results
 from lakeferry.session import scratch_folder, ship_package
 from lakeferry.sources import file_names, filesystem
+from lakeferry.sources.readable import Readable
 from lakeferry.sources.staging import STAGING_NAME, Staging, new_staging
 
 BLOCK_BYTES = 8 * MIB
@@ -139,9 +140,9 @@ class ObjectStore:
         answers = with_task_results(wanted, ["path"], "size bigint, etag string, lookup_error string", self._stat)
         return answers.where("size IS NOT NULL OR lookup_error IS NOT NULL")
 
-    def for_reading(self, paths: DataFrame) -> AbstractContextManager[ObjectStore]:
-        """A store from which tasks can read byte ranges of these objects."""
-        return nullcontext(self)
+    def for_reading(self, paths: DataFrame) -> AbstractContextManager[Readable]:
+        """Let tasks read byte ranges of these objects."""
+        return nullcontext(Readable(self.open, self.max_object_bytes))
 
     def with_md5(self, objects: DataFrame) -> DataFrame:
         """Add ``content_md5`` and ``bytes_read`` to objects with a ``path`` and ``size`` by reading them."""

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lakeferry.scaling import join_lookup
+from lakeferry.functions.arithmetic import MIB
+from lakeferry.scaling import join_lookup, materialize
+from lakeferry.session import ship_package
 from lakeferry.sources.object_store import ObjectStore
+from lakeferry.sources.readable import Readable
+from lakeferry.sources.staging import Staging
+
+_PLACES = pa.schema({"source_path": pa.string(), "address": pa.string(), "bytes": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -31,15 +41,56 @@ class PackedObjects:
         return self.stat(paths).selectExpr("*", "string(NULL) AS lookup_error")
 
     @contextmanager
-    def for_reading(self, paths: DataFrame) -> Iterator[ObjectStore]:
-        """Unpack just these objects for as long as the block lasts, so that tasks can read byte ranges of them.
+    def for_reading(self, paths: DataFrame) -> Iterator[Readable]:
+        """Spool just these objects for as long as the block lasts, so that tasks can read byte ranges of them.
 
-        Each is unpacked once. Joining the content to the copies would shuffle a hot source once per copy.
+        Each is written once, back to back with the others of its batch. Joining the content to the copies would
+        shuffle a hot source once per copy, and a file per object costs more to make and remove than its copy does.
         """
         spark, readable = paths.sparkSession, self.objects.where("content IS NOT NULL")
+        ship_package(spark)
         wanted = join_lookup(readable, paths.select("path").distinct(), "path", "left_semi")
-        scratch = ObjectStore.scratch(spark, "unpacked")
-        with scratch.staging(spark) as space:
-            store = replace(scratch, root=f"{scratch.root}/{posixpath.basename(space.folder)}")
-            stored = store.put(wanted)
-            yield replace(store, max_object_bytes=stored.largest)
+        contents = wanted.select("path", F.col("content").cast("binary"))
+        with ObjectStore.scratch(spark, "spool").staging(spark) as space:
+            spool = _Spool(space)
+            places = contents.mapInArrow(spool.write, from_arrow_schema(_PLACES)).dropDuplicates(["source_path"])
+            places, measured = materialize(places, largest=F.max("bytes"))
+            yield Readable(spool.open, measured["largest"] or 0, places.select("source_path", "address"))
+
+
+@dataclass(frozen=True)
+class _Spool:
+    """Many objects to a file. An address is ``file:start:size``."""
+
+    space: Staging
+
+    def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            file, stream = self.space.create()
+            with pa.BufferedOutputStream(stream, MIB) as buffered:
+                buffered.writelines(content.as_buffer() for content in batch["content"])
+            name, sizes = file.removeprefix(f"{self.space.folder}/"), pc.binary_length(batch["content"]).to_pylist()
+            addresses = [f"{name}:{start}:{size}" for start, size in zip(accumulate(sizes, initial=0), sizes)]
+            yield pa.record_batch([batch["path"], addresses, sizes], schema=_PLACES)
+
+    def open(self, address: str | None) -> _SpooledObject:
+        if address is None:
+            raise FileNotFoundError("the source has no content")
+        name, start, size = address.split(":")
+        return _SpooledObject(self.space.system.open_input_file(f"{self.space.folder}/{name}"), int(start), int(size))
+
+
+class _SpooledObject:
+    """One object's stretch of an open file."""
+
+    def __init__(self, file: pa.NativeFile, start: int, size: int) -> None:
+        self._file, self._start, self._size = file, start, size
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, nbytes: int, offset: int) -> bytes:
+        return self._file.read_at(max(min(nbytes, self._size - offset), 0), self._start + offset)
+
+    def close(self) -> None:
+        self._file.close()
