@@ -24,6 +24,7 @@ from lakeferry.operators.ordering import keep_last, since_first_of
 from lakeferry.scaling import materialize, task_count, with_task_results
 from lakeferry.sources.object_store import ObjectStore
 from lakeferry.sources.packed_objects import PackedObjects
+from lakeferry.sources.readable import Readable
 from lakeferry.sources.versioned_table import VersionedTable
 
 # The code of a failed copy, and the seconds before a failed read is tried again.
@@ -117,7 +118,7 @@ class Copier:
         held = [] if earlier is None else [earlier]
         journalled = journal.read() if journal and journal.exists() else None
         with self.source.for_reading(plan.where("parts IS NOT NULL").selectExpr("source_path AS path")) as source:
-            wave_count, partitions = self._divide(plan.sparkSession, loads, source.max_object_bytes)
+            wave_count, partitions = self._divide(plan.sparkSession, loads, source)
             for wave in range(wave_count):
                 entries = plan.where(f"pmod(xxhash64({together}), {wave_count}) = {wave}")
                 entries = entries.withColumn("work", F.expr(_WORK))
@@ -132,10 +133,10 @@ class Copier:
                 if order:
                     held.append(results)
 
-    def _divide(self, spark: SparkSession, loads: dict[str, Row], largest: float) -> tuple[int, dict[str, int]]:
+    def _divide(self, spark: SparkSession, loads: dict[str, Row], source: Readable) -> tuple[int, dict[str, int]]:
         """The number of waves, and of tasks per wave for each strategy in use."""
         used = {strategy: loads[strategy] for strategy in _STRATEGIES if loads[strategy].copies}
-        volumes = {strategy: min(load.bytes, load.copies * largest) for strategy, load in used.items()}
+        volumes = {strategy: source.volume(load.copies, load.bytes) for strategy, load in used.items()}
         waves = max(1, math.ceil(sum(volumes.values()) / self.wave_bytes))
         tasks = {name: task_count(spark, load.workers // waves, volumes[name] / waves) for name, load in used.items()}
         return waves, tasks or {"WHOLE": 1}

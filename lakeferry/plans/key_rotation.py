@@ -58,7 +58,7 @@ def rotate_mirror_key(
 
     copies = plan.where("size IS NOT NULL").select("path", "source_path", "size", "part_size")
     with source.for_reading(copies.selectExpr("source_path AS path")) as readable:
-        volume = min(measured["bytes"] or 0, measured["rows"] * readable.max_object_bytes)
+        volume = readable.volume(measured["rows"], measured["bytes"] or 0)
         tasks = task_count(listing.spark, measured["rows"] + int(volume // MIN_PART_SIZE), volume)
         uploads = _Uploads(readable.open, connect, key, retry_delay)
         outcomes = _copy(readable.with_address(copies).drop("source_path"), uploads, tasks)

@@ -20,7 +20,7 @@ from lakeferry.sources.object_store import ObjectStore
 from lakeferry.sources.readable import Readable
 from lakeferry.sources.staging import Staging
 
-_PLACES = pa.schema({"source_path": pa.string(), "address": pa.string(), "bytes": pa.int64()})
+_PLACES = pa.schema({"source_path": pa.string(), "address": pa.string(), "bytes": pa.int64(), "reads": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -49,13 +49,14 @@ class PackedObjects:
         """
         spark, readable = paths.sparkSession, self.objects.where("content IS NOT NULL")
         ship_package(spark)
-        wanted = join_lookup(readable, paths.select("path").distinct(), "path", "left_semi")
-        contents = wanted.select("path", F.col("content").cast("binary"))
+        contents = readable.select("path", F.col("content").cast("binary"))
+        wanted = join_lookup(contents, paths.groupBy("path").agg(F.count("*").alias("reads")), "path")
         with ObjectStore.scratch(spark, "spool").staging(spark) as space:
             spool = _Spool(space)
-            places = contents.mapInArrow(spool.write, from_arrow_schema(_PLACES)).dropDuplicates(["source_path"])
-            places, measured = materialize(places, largest=F.max("bytes"))
-            yield Readable(spool.open, measured["largest"] or 0, places.select("source_path", "address"))
+            places = wanted.mapInArrow(spool.write, from_arrow_schema(_PLACES)).dropDuplicates(["source_path"])
+            places, held = materialize(places, largest=F.max("bytes"), total=F.expr("sum(double(bytes) * reads)"))
+            addresses = places.select("source_path", "address")
+            yield Readable(spool.open, held["largest"] or 0, addresses, held["total"] or 0)
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ class _Spool:
                 buffered.writelines(content.as_buffer() for content in batch["content"])
             name, sizes = file.removeprefix(f"{self.space.folder}/"), pc.binary_length(batch["content"]).to_pylist()
             addresses = [f"{name}:{start}:{size}" for start, size in zip(accumulate(sizes, initial=0), sizes)]
-            yield pa.record_batch([batch["path"], addresses, sizes], schema=_PLACES)
+            yield pa.record_batch([batch["path"], addresses, sizes, batch["reads"]], schema=_PLACES)
 
     def open(self, address: str | None) -> _SpooledObject:
         if address is None:

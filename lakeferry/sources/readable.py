@@ -29,11 +29,17 @@ class Readable:
     """Objects that tasks can ``open`` by their address. None is larger than ``max_object_bytes``.
 
     An address is the object's path, unless ``addresses`` gives one ``address`` per ``source_path``.
+    Reading each object as often as it was asked for moves no more than ``max_total_bytes``.
     """
 
     open: Opener
     max_object_bytes: float = math.inf
     addresses: DataFrame | None = None
+    max_total_bytes: float = math.inf
+
+    def volume(self, copies: int, listed_bytes: float) -> float:
+        """The bytes to plan for: as many as are listed, unless the source is known to hold fewer."""
+        return min(listed_bytes, copies * self.max_object_bytes, self.max_total_bytes)
 
     def with_address(self, copies: DataFrame) -> DataFrame:
         """Add the ``address`` of each row's ``source_path``. Adaptive execution splits a hot source."""

@@ -2,8 +2,13 @@ from contextlib import closing
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakeferry.operators.copy_plan import choose_strategy
+from lakeferry.operators.copying import Copier
+from lakeferry.operators.manifest import manifest_of
 from lakeferry.sources import filesystem
+from lakeferry.sources.object_store import ObjectStore
 from lakeferry.sources.packed_objects import PackedObjects
 
 
@@ -35,3 +40,13 @@ def test_many_objects_are_read_from_a_few_temporary_files(spark, settings):
         with pytest.raises(FileNotFoundError):
             readable.open(addresses["b/null"])
     assert staged_entries(spark) == []
+
+
+@pytest.mark.parametrize(("copies_of_each", "waves"), [(1, 1), (3, 2)])
+def test_waves_follow_the_bytes_that_copies_really_move(spark, tmp_path, copies_of_each, waves):
+    source = packed(spark, [("b/large", b"." * 1000), *[(f"b/{number}", b".") for number in range(3)]])
+    listed = source.objects.selectExpr("path", "1000L AS size").crossJoin(spark.range(copies_of_each))
+    plan, counts = choose_strategy(manifest_of(listed, F.concat_ws("/", "id", "path"))), []
+    copier = Copier(source, ObjectStore(str(tmp_path)), wave_bytes=2000)
+    copier.run(plan, lambda results, _: counts.append(results.where("err_message IS NULL").count()))
+    assert (len(counts), sum(counts)) == (waves, 4 * copies_of_each)
