@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
 from functools import lru_cache
 from urllib.parse import quote, unquote
 
@@ -25,6 +26,7 @@ _MAX_FOLDER = 3300
 _MAX_NAME = 3600
 _DIGEST_MARK = "@"
 _LOADED_EXTENSIONS = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd", ".crc", "._copying_")
+_ORDINARY_KEY = re.compile(rf"(?:[\w=-]{{1,{_MAX_STEP}}}/)*+(?=.+\..)[\w=.-]{{1,{_MAX_STEP}}}", re.ASCII)
 
 
 @lru_cache(maxsize=16_384)
@@ -35,6 +37,12 @@ def encode_folder(folder: str) -> str:
 
 def encode_path(path: str) -> str:
     """The file name of a key."""
+    if len(path) <= _MAX_FOLDER and _ORDINARY_KEY.fullmatch(path) and not path.lower().endswith(_LOADED_EXTENSIONS):
+        return path
+    return _escape_path(path)
+
+
+def _escape_path(path: str) -> str:
     folder, slash, step = path.rpartition("/")
     directory = encode_folder(folder) if slash else ""
     ordinary = "." in step[1:-1] and not step.lower().endswith(_LOADED_EXTENSIONS)

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakeferry.functions.arithmetic import epoch_micros
-from lakeferry.sources import filesystem
+from lakeferry.sources import file_names, filesystem
 from lakeferry.sources.file_names import decode_path, encode_path
 from lakeferry.sources.object_store import ENTRIES_OF_FIRST_WALK, ENTRIES_PER_FOLDER, ENTRIES_PER_PAGE, ObjectStore
 from tests.support import models
@@ -31,6 +31,11 @@ def test_ordinary_keys_keep_their_name():
     assert encode_path("lake/orders/day=2024-01-01/part-0.csv") == "lake/orders/day=2024-01-01/part-0.csv"
 
 
+@given(keys | st.text("aZ9./-=_\n", max_size=8))
+def test_the_shortcut_for_ordinary_keys_changes_no_name(key):
+    assert encode_path(key) == file_names._escape_path(key)
+
+
 def test_locations_are_not_percent_decoded():
     assert {filesystem.resolve(start + "/a%20b")[1] for start in ("", "file:", "file://")} == {"/a%20b"}
 

@@ -50,3 +50,12 @@ def test_waves_follow_the_bytes_that_copies_really_move(spark, tmp_path, copies_
     copier = Copier(source, ObjectStore(str(tmp_path)), wave_bytes=2000)
     copier.run(plan, lambda results, _: counts.append(results.where("err_message IS NULL").count()))
     assert (len(counts), sum(counts)) == (waves, 4 * copies_of_each)
+
+
+def test_a_copy_of_many_objects_has_few_temporary_files_to_remove(spark, tmp_path):
+    contents = {f"b/{number}/key": str(number).encode() for number in range(500)}
+    source, staged = packed(spark, contents.items()), []
+    plan = choose_strategy(manifest_of(source.objects.select("path", "size"), F.col("path")))
+    Copier(source, ObjectStore(str(tmp_path))).run(plan, lambda *_: staged.extend(staged_entries(spark)))
+    assert 0 < len(staged) < 30
+    assert {path: (tmp_path / path).read_bytes() for path in contents} == contents
