@@ -21,7 +21,7 @@ from lakeferry.functions.digests import checksum_text
 from lakeferry.operators.copy_plan import FAILED, SIZE_MATCHED, SIZE_MISMATCHED, SUCCESSFUL
 from lakeferry.operators.copy_tasks import CopyTasks
 from lakeferry.operators.ordering import keep_last, since_first_of
-from lakeferry.scaling import materialize, task_count, with_task_results
+from lakeferry.scaling import empty_frame, materialize, task_count, with_task_results
 from lakeferry.sources.object_store import ObjectStore
 from lakeferry.sources.packed_objects import PackedObjects
 from lakeferry.sources.readable import Readable
@@ -116,7 +116,7 @@ class Copier:
         """
         plan, loads = materialize(plan, **{strategy: _load_of(strategy) for strategy in _STRATEGIES})
         held = [] if earlier is None else [earlier]
-        journalled = journal.read() if journal and journal.exists() else None
+        journalled = journal.read() if journal and journal.exists() and not journal.read().isEmpty() else None
         with self.source.for_reading(plan.where("parts IS NOT NULL").selectExpr("source_path AS path")) as source:
             wave_count, partitions = self._divide(plan.sparkSession, loads, source)
             for wave in range(wave_count):
@@ -132,6 +132,9 @@ class Copier:
                 record(results, wave)
                 if order:
                     held.append(results)
+        if journal:
+            # All is recorded, so the next run has no receipts to match with its own copies.
+            journal.overwrite(empty_frame(plan.sparkSession, uploads.schema))
 
     def _divide(self, spark: SparkSession, loads: dict[str, Row], source: Readable) -> tuple[int, dict[str, int]]:
         """The number of waves, and of tasks per wave for each strategy in use."""

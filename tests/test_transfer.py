@@ -221,6 +221,13 @@ def test_a_transfer_stopped_after_its_commits_copies_nothing_again(serve, files,
     assert [(name, content) for name, (_, content) in changed] == [("t/never committed", b"tail")]
 
 
+def test_a_finished_transfer_leaves_the_next_run_no_receipts_to_match(spark, serve, tmp_path):
+    serve({1: [("one", "a")]})
+    assert VersionedTable(spark, str(tmp_path / "report/journal")).read().isEmpty()
+    assert [row.status for row in serve({1: [("one", "a")], 2: [("two", "b")]})] == [MATCHED] * 2
+    assert stored(tmp_path) == {"t/a": b"1", "t/b": b"22"}
+
+
 def test_a_failed_lookup_is_retried_once_and_a_failed_write_three_times(serve, files, tmp_path):
     files.failing_lookups.update(one=1, two=2)
     files.failing_uploads = 3
