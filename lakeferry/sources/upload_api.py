@@ -48,7 +48,8 @@ class RehearsalClient:
     staging: Staging
 
     def head_object(self, **request) -> dict:
-        return json.loads(b"".join(self.store.blocks(f"_heads/{request['Bucket']}/{request['Key']}")))
+        with self.store.open(_head_path(f"{request['Bucket']}/{request['Key']}")) as stream:
+            return json.loads(stream.read())
 
     def put_object(self, **request) -> dict:
         return self._commit(request, [_checked_body(request)], hashlib.md5(request["Body"]).hexdigest())
@@ -74,7 +75,7 @@ class RehearsalClient:
         head = {"ContentLength": self.staging.system.get_file_info(upload).size, "ETag": f'"{etag}"'}
         head |= {field: request.get(field) for field in _ENCRYPTION_FIELDS}
         self.store.commit(self.staging, upload, path)
-        self.store.commit(self.staging, self._staged([json.dumps(head).encode()]), f"_heads/{path}")
+        self.store.commit(self.staging, self._staged([json.dumps(head).encode()]), _head_path(path))
         return head
 
     def _staged(self, contents: Iterable[bytes]) -> str:
@@ -88,6 +89,12 @@ class RehearsalClient:
             return stream.read()
 
 
+def _head_path(path: str) -> str:
+    """Where an object's metadata is noted. Notes share 256 folders, as a second tree like the keys' is costly."""
+    digest = hashlib.sha256(path.encode()).hexdigest()
+    return f"_heads/{digest[:2]}/{digest[2:]}.json"
+
+
 def _checked_body(request: dict) -> bytes:
     if upload_checksum(request["Body"]) != request["ChecksumCRC32C"]:
         raise OSError("the uploaded bytes don't match their checksum")

@@ -46,3 +46,14 @@ def test_mirrors_come_under_the_key_and_failures_stay_as_listed(spark, tmp_path)
     before = files_under(tmp_path / "target")
     assert_same_rows(rotate(StoredListing(spark, str(tmp_path / "stale listing"), initial)), expected)
     assert files_under(tmp_path / "target") == before
+
+
+def test_a_rehearsal_notes_keys_in_a_bounded_number_of_folders(spark, tmp_path):
+    objects = spark.range(400).selectExpr("concat('b/', id, '/key') AS path", "1L AS size", "'old' AS etag")
+    source, target = PackedObjects(objects.selectExpr("*", "binary('x') AS content")), ObjectStore(str(tmp_path / "t"))
+    listing = StoredListing(spark, str(tmp_path / "listing"), objects.selectExpr("concat('mirror/', path) AS path"))
+    with target.staging(spark) as staging:
+        client = RehearsalClient(target, staging)
+        rotated = rotate_mirror_key(source, lambda: client, listing, KEY, retry_delay=0)
+    assert_same_rows(rotated.select("status", "kms_key_arn"), [("COPY_SUCCESS_SIZE_MATCHED", KEY)] * 400)
+    assert sum(entry.is_dir() for entry in (tmp_path / "t/_heads").rglob("*")) <= 256
